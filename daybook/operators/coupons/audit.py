@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from daybook.functions.coupon_codes import fold_code
 from daybook.functions.expressions import record, total
-from daybook.operators.coupons.performance import active_users
 from daybook.operators.joins import join_lookup, stack
 
 
@@ -29,14 +28,14 @@ def reconcile_sources(activity: DataFrame, rates: DataFrame, signups: DataFrame)
     )
     return (
         stack(
-            active_users(activity),
+            activity.select("coupon_code", "email").distinct(),
             signups.select("coupon_code", F.lit(True).alias("is_signup")),
             rates.select("coupon_code", F.lit(True).alias("is_rate"), misstated.alias("is_bad")),
         )
         .dropna(subset="coupon_code")
         .groupBy("coupon_code")
         .agg(
-            total("coupon_active_subscriptions").alias("users"),
+            F.count("email").alias("users"),
             F.count_if("is_signup").alias("signups"),
             F.count_if("is_rate").alias("rate_rows"),
             F.count_if("is_bad").alias("bad_rate_rows"),

@@ -17,8 +17,8 @@ MAX_INLINE_IDS = 1_000
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 1_000
 
-# The most entries that one side of a report grid may have.
-MAX_GRID_ENTRIES = 100_000
+# The most entries of a list that is sent to every task.
+MAX_LIST_ENTRIES = 100_000
 
 
 def stack(*parts: DataFrame) -> DataFrame:
@@ -82,14 +82,17 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return int(estimate) <= settings.autoBroadcastJoinThreshold()
 
 
-def for_each_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Repeat rows for every entry of a configuration list, to lay out the cells of a report.
+def as_list(entries: DataFrame) -> Column:
+    """All rows of a configuration list or a catalogue as one sorted array of structs.
 
-    The list travels as one array, and the job fails if it is too long to be configuration.
+    The array is sent to every task, so the job fails if it is too long to be such a list.
     """
-    listed = F.collect_list(F.struct(*entries.columns))
-    too_long = F.raise_error(f"a report cannot list more than {MAX_GRID_ENTRIES} entries")
-    checked = entries.limit(MAX_GRID_ENTRIES + 1).agg(
-        F.when(F.size(listed) <= MAX_GRID_ENTRIES, listed).otherwise(too_long)
-    )
-    return rows.select("*", F.inline(checked.scalar()))
+    listed = F.sort_array(F.collect_list(F.struct(*entries.columns)))
+    too_long = F.raise_error(f"more than {MAX_LIST_ENTRIES} entries of {entries.columns}")
+    checked = F.when(F.size(listed) <= MAX_LIST_ENTRIES, listed).otherwise(too_long)
+    return entries.limit(MAX_LIST_ENTRIES + 1).agg(checked).scalar()
+
+
+def for_each_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    """Repeat rows for every entry of a configuration list, to lay out the cells of a report."""
+    return rows.select("*", F.inline(as_list(entries)))

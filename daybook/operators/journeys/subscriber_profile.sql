@@ -13,8 +13,8 @@ SELECT person AS email,
            AS last_cancel,
        (SELECT count(DISTINCT coupon_code) FROM coupon_activity
         WHERE email = person AND coupon_code <> 'No Coupon Code') AS coupons,
-       (SELECT coalesce(sum(num_events), 0) FROM used WHERE email = person AND kind = 'page')::BIGINT
-           AS views,
+       (SELECT coalesce(sum(num_events), 0) FROM used
+        WHERE email = person AND kind = 'page')::BIGINT AS views,
        (SELECT coalesce(sum(num_events), 0) FROM used
         WHERE email = person AND kind = 'feature')::BIGINT AS clicks,
        (SELECT count(DISTINCT event_day) FROM used WHERE email = person AND num_events > 0)

@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import FEATURE, PAGE, is_kind, views_and_clicks
+from daybook.functions.periods import day_of
 
 
 def visitor_owners(signups: DataFrame) -> DataFrame:
-    """``(visitor_id, email)``: a visitor belongs to its earliest signup, then the smallest email."""
+    """``(visitor_id, email, owned_since)``: a visitor belongs to the email of its first signup.
+
+    Of simultaneous signups, the smallest email wins.
+    """
     return (
         signups.dropna(subset=["visitor_id", "email", "signup_date"])
         .groupBy("visitor_id")
-        .agg(F.min(F.struct("signup_date", "email"))["email"].alias("email"))
+        .agg(F.min(F.struct("signup_date", "email")).alias("first"))
+        .select("visitor_id", "first.email", day_of("first.signup_date").alias("owned_since"))
     )
 
 
@@ -31,11 +36,16 @@ def visitor_days(events: DataFrame) -> DataFrame:
     )
 
 
-def email_days(events: DataFrame, signups: DataFrame) -> DataFrame:
-    """``visitor_days`` summed over each email's visitors, with ``active`` for either kind."""
+def email_days(events: DataFrame, signups: DataFrame, where: Column | bool = True) -> DataFrame:
+    """``visitor_days`` summed over each email's visitors, with ``active`` for either kind.
+
+    Args:
+        where: which days of a visitor count, in terms of ``event_day`` and ``owned_since``.
+    """
     return (
         visitor_days(events)
         .join(visitor_owners(signups), "visitor_id")
+        .where(F.lit(where))
         .groupBy("email", "event_day")
         .agg(
             F.sum("views").alias("views"),

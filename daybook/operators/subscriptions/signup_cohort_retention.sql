@@ -7,8 +7,9 @@ WITH cohorts AS (
 followed AS (
     SELECT *, least(last_day(cohort_month + to_months(months_since)), DATE '2024-03-30') AS day
     FROM (
-        SELECT *, unnest(generate_series(0, datediff('month', cohort_month, DATE '2024-03-01')))::INT
-                      AS months_since
+        SELECT *,
+               unnest(generate_series(0, datediff('month', cohort_month, DATE '2024-03-01')))::INT
+                   AS months_since
         FROM cohorts
     )
 )

@@ -8,8 +8,10 @@ SELECT 'month_coupon' AS level, month_start, coupon_code, count(*) AS signups,
        count(DISTINCT email) AS emails
 FROM signups GROUP BY month_start, coupon_code
 UNION ALL
-SELECT 'month', month_start, NULL, count(*), count(DISTINCT email) FROM signups GROUP BY month_start
+SELECT 'month', month_start, NULL, count(*), count(DISTINCT email)
+FROM signups GROUP BY month_start
 UNION ALL
-SELECT 'coupon', NULL, coupon_code, count(*), count(DISTINCT email) FROM signups GROUP BY coupon_code
+SELECT 'coupon', NULL, coupon_code, count(*), count(DISTINCT email)
+FROM signups GROUP BY coupon_code
 UNION ALL
 SELECT 'total', NULL, NULL, count(*), count(DISTINCT email) FROM signups

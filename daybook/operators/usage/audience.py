@@ -91,7 +91,7 @@ def top_visitors(
 
 
 def segment_overlap(page_events: DataFrame, members: DataFrame, days: DayRange) -> DataFrame:
-    """For every two segment ids, configured or not, their common members and those members' views."""
+    """For every two segment ids, configured or not, the members they share and their views."""
     members = members.dropna()
     views = (
         page_events.where(days.contains("event_day"))

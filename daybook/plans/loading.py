@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.dates import DEFAULT_DATES, ReportDates
 from daybook.operators.joins import stack
 from daybook.operators.quality import events, profile
 from daybook.operators.subscriptions import timeline
@@ -87,3 +88,25 @@ def merge_status_load(output: Output, batch: str, load: DataFrame, as_of: date)
     """Apply a load of status records; a late one with an older date never displaces a newer."""
     statuses = timeline.current_statuses(load, as_of)
     subscriber_status_table(output).merge(batch, statuses, timeline.combine_statuses)
+
+
+def merge_usage(
+    spark: SparkSession, source: Source, batch: str, output: str | None = None
+) -> DataFrame:
+    """Merge a source that holds one new load of events into the table of daily usage totals."""
+    target = Output(spark, output)
+    merge_usage_load(target, batch, Tables(spark, source).events())
+    return usage_daily_table(target).read()
+
+
+def merge_statuses(
+    spark: SparkSession,
+    source: Source,
+    batch: str,
+    dates: ReportDates = DEFAULT_DATES,
+    output: str | None = None,
+) -> DataFrame:
+    """Merge a source that holds one new load of status records into the current statuses."""
+    target = Output(spark, output)
+    merge_status_load(target, batch, Tables(spark, source)["signup_churn"], dates.as_of)
+    return subscriber_status_table(target).read()

@@ -59,9 +59,10 @@ def metric_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def response_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """The total in each stored reply; failed and malformed replies are recorded as alerts."""
-    replies = materialize(service_calls.reply_totals(Tables(spark, source)["responses"]))
-    record_alerts(Output(spark, output), "response_totals", replies, "request_id")
+    """Store the total in each logged reply; failed and malformed replies become alerts."""
+    target, responses = Output(spark, output), Tables(spark, source)["responses"]
+    replies = target.replace("response_totals", service_calls.reply_totals(responses))
+    record_alerts(target, "response_totals", replies, "request_id")
     return replies.drop("cause")
 
 

@@ -40,7 +40,10 @@ def kpi_snapshot(
 
 
 def daily_metrics(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    output: str | None = None,
 ) -> DataFrame:
     """Extract the day's named metrics and store them with their JSON payload."""
     target = Output(spark, output)
@@ -50,7 +53,10 @@ def daily_metrics(
 
 
 def payload_json(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    output: str | None = None,
 ) -> DataFrame:
     """Store the day's metrics as the flat JSON object that the notifying job receives."""
     payload = payloads.encode(_extract(Tables(spark, source), dates.as_of))
@@ -65,7 +71,10 @@ def report_text(
 
 
 def daily_report(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    output: str | None = None,
 ) -> DataFrame:
     """Publish the whole report: metrics, views, clicks, payload and message.
 

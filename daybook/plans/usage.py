@@ -181,7 +181,7 @@ def feature_affinity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def visitor_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated distinct visitors of each segment on each page and feature, by month and overall."""
+    """Estimated visitors of each segment on each page and feature, by month and overall."""
     return estimates.visitor_reach(*_segment_inputs(Tables(spark, source)))
 
 
