@@ -3,12 +3,13 @@
 ``from_json`` into ``map<string,string>`` keeps keys in document order, but it reads ``"5"`` and
 ``5`` alike and ignores whatever follows the first value. Two steps make up for that:
 
-* Every JSON string gets a leading mark before parsing, so the first character of a parsed value
-  tells its type.
-* The document is parsed as the first of two array elements. The second is an unmarked sentinel,
-  which the document cannot forge and which only arrives if nothing trails the document.
+* A space is put after every quote that follows a colon or an opening bracket. Where that quote
+  opens a string, the space marks the value as text. Otherwise the quote can only be closing a
+  string, and the space is harmless layout.
+* The document is parsed as the first of two array elements. The second is a sentinel with an
+  unmarked string, which the document cannot forge and which arrives only if nothing trails it.
 
-A "value" below is such a marked text; ``as_text``, ``as_long`` and ``as_double`` give it a type.
+A "value" below is a marked text, the JSON of any other type, or null for JSON's null.
 """
 
 from __future__ import annotations
@@ -18,8 +19,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.expressions import let, record
 
-_MARK = "'"
-_STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+_OBJECT = "map<string,string>"
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -27,16 +27,25 @@ _STRICT = {
 }
 
 
-def parse(text: Column) -> Column:
-    """The value of a whole JSON document; null if the text is invalid or is JSON's null."""
-    marked = F.regexp_replace(text, _STRING_TOKEN, f'"{_MARK}$1')
-    framed = F.concat(F.lit('{"items":['), marked, F.lit(',"end"]}'))
+def parse_object(text: Column) -> Column:
+    """The ``(key, value)`` pairs of a text that is exactly one JSON object, and otherwise null.
+
+    The pairs are in document order, repeated keys included.
+    """
+    marked = F.regexp_replace(text, r'[:\[]\s*+"', "$0 ")
+    framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
 
     def document(frame: Column) -> Column:
-        complete = frame["corrupt"].isNull() & (F.get(frame["items"], 1) == "end")
-        return F.when(complete, F.get(frame["items"], 0))
+        complete = frame["corrupt"].isNull() & (F.get(frame["items"], 1)["end"] == "")
+        return F.when(complete, F.map_entries(F.get(frame["items"], 0)))
+
+    return let(F.from_json(framed, f"items array<{_OBJECT}>, corrupt string", _STRICT), document)
 
-    return let(F.from_json(framed, "items array<string>, corrupt string", _STRICT), document)
+
+def parse_string(text: Column) -> Column:
+    """The content of a text that is exactly one JSON string, and otherwise null."""
+    holder = parse_object(F.concat(F.lit('{"text":'), text, F.lit("}")))
+    return let(holder, lambda pairs: F.when(F.size(pairs) == 1, as_text(F.get(pairs, 0)["value"])))
 
 
 def is_object(value: Column) -> Column:
@@ -47,49 +56,54 @@ def is_array(value: Column) -> Column:
     return value.startswith("[")
 
 
-def is_text(value: Column) -> Column:
-    return value.startswith(_MARK)
+def _is_number(value: Column) -> Column:
+    """Only numbers start with a minus sign or a digit, and those lie together in ASCII."""
+    return (value >= "-") & (value < ":")
 
 
 def as_text(value: Column) -> Column:
-    return F.when(is_text(value), F.substr(value, F.lit(len(_MARK) + 1)))
+    return F.when(value.startswith(" "), F.substr(value, F.lit(2)))
 
 
 def as_long(value: Column) -> Column:
     """A JSON integer that fits 64 bits; null for fractions, exponents and other types."""
-    return F.when(value.rlike(r"\A-?[0-9]+\z"), value.try_cast("long"))
+    return F.when(_is_number(value) & ~value.contains("."), value.try_cast("long"))
 
 
 def as_double(value: Column) -> Column:
     """Any JSON number; null for other types."""
-    return F.when(value.rlike(r"\A-?[0-9]"), value.try_cast("double"))
+    return F.when(_is_number(value), value.try_cast("double"))
+
 
+def as_pairs(value: Column) -> Column:
+    """The pairs of a nested object; null for other types."""
+    return F.map_entries(F.from_json(F.when(is_object(value), value), _OBJECT))
 
-def members(value: Column) -> Column:
-    """An object's ``(key, value)`` pairs in document order, repeated keys included."""
-    pairs = F.map_entries(F.from_json(F.when(is_object(value), value), "map<string,string>"))
-    return F.transform(pairs, lambda pair: record(key=as_text(pair["key"]), value=pair["value"]))
+
+def first_element(value: Column) -> Column:
+    """An array's first value; null for an empty array and for other types."""
+    return F.get(F.from_json(F.when(is_array(value), value), "array<string>"), 0)
 
 
 def lookup(pairs: Column, key: Column | str) -> Column:
-    """The value of a key among ``members``; a repeated key keeps its last value."""
+    """The value of a key; a repeated key keeps its last value."""
     return F.try_element_at(F.filter(pairs, lambda pair: pair["key"] == key), F.lit(-1))["value"]
 
 
-def last_per_key(pairs: Column) -> Column:
-    """``members`` with each key once, holding its last value, in no particular order."""
+def without_repeats(pairs: Column) -> Column:
+    """Each key once, where it first stood and with its last value."""
 
-    def keep_last(ordered: Column) -> Column:
-        last = F.filter(
-            ordered, lambda pair, i: ~pair["key"].eqNullSafe(F.get(ordered, i + 1)["key"])
-        )
-        return F.transform(last, lambda pair: record(key=pair["key"], value=pair["value"]))
+    def merge(by_key: Column) -> Column:
+        def unlike_neighbour(step: int) -> Column:
+            return F.filter(
+                by_key, lambda pair, i: ~pair["key"].eqNullSafe(F.get(by_key, i + step)["key"])
+            )
 
-    numbered = F.transform(pairs, lambda pair, i: record(key=pair["key"], i=i, value=pair["value"]))
-    has_repeats = F.size(F.array_distinct(pairs["key"])) < F.size(pairs)
-    return F.when(has_repeats, let(F.sort_array(numbered), keep_last)).otherwise(pairs)
+        def placed(first: Column, last: Column) -> Column:
+            return record(i=first["i"], pair=record(key=last["key"], value=last["value"]))
 
+        return F.sort_array(F.zip_with(unlike_neighbour(-1), unlike_neighbour(1), placed))["pair"]
 
-def first_element(value: Column) -> Column:
-    """An array's first value; null for an empty array and for other types."""
-    return F.get(F.from_json(F.when(is_array(value), value), "array<string>"), 0)
+    numbered = F.transform(pairs, lambda pair, i: record(key=pair["key"], i=i, value=pair["value"]))
+    has_repeats = F.size(F.array_distinct(pairs["key"])) < F.size(pairs)
+    return F.when(has_repeats, let(F.sort_array(numbered), merge)).otherwise(pairs)

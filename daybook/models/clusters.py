@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import total
 from daybook.scratch import materialize
 
 CLUSTERS = 5
-SEED = 7
+
+# K-means finds only a local optimum, so the best of this many starts is kept.
+STARTS = 3
 
 # The most used features get a coordinate each. Any others share as many again by hash, so the
 # size of a profile is bounded however many feature ids turn up, and no click is left out.
@@ -32,17 +33,23 @@ def feature_clicks(feature_events: DataFrame) -> DataFrame:
 def assign(clicks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """``(visitor_id, clicks, cluster_id)`` for every visitor of ``feature_clicks``."""
     coordinate, size = _coordinates(clicks)
-    shares = (total("clicks", F.col("coordinate") == i) / F.sum("clicks") for i in range(size))
-    visitors = clicks.withColumn("coordinate", coordinate).groupBy("visitor_id")
     if size == 0:
-        return visitors.agg(F.sum("clicks").alias("clicks"), F.lit(0).alias("cluster_id"))
-    profiles = materialize(
-        visitors.agg(
-            F.sum("clicks").alias("clicks"), array_to_vector(F.array(*shares)).alias("features")
-        )
+        return clicks.select("visitor_id", "clicks", F.lit(0).alias("cluster_id"))
+    columns = [str(position) for position in range(size)]
+    shares = (
+        clicks.withColumn("coordinate", coordinate)
+        .repartition("visitor_id")
+        .withColumn("all_clicks", F.sum("clicks").over(Window.partitionBy("visitor_id")))
+        .groupBy("visitor_id", "all_clicks")
+        .pivot("coordinate", list(range(size)))
+        .agg(F.sum("clicks") / F.max("all_clicks"))
+        .fillna(0)
     )
-    k_means = KMeans(k=clusters, seed=SEED, maxIter=50, tol=1e-3, predictionCol="cluster_id")
-    return k_means.fit(profiles).transform(profiles).drop("features")
+    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(shares)
+    profiles = materialize(vectors.drop(*columns).withColumnRenamed("all_clicks", "clicks"))
+    k_means = KMeans(k=clusters, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+    fits = (k_means.setSeed(seed).fit(profiles) for seed in range(STARTS))
+    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")
 
 
 def _coordinates(clicks: DataFrame) -> tuple[Column, int]:
@@ -53,7 +60,7 @@ def _coordinates(clicks: DataFrame) -> tuple[Column, int]:
     position = F.array_position(own, F.col("feature_id")) - 1
     shared = OWN_COORDINATES + F.pmod(F.xxhash64("feature_id"), OWN_COORDINATES)
     size = len(features) if len(features) <= OWN_COORDINATES else 2 * OWN_COORDINATES
-    return F.when(position >= 0, position).otherwise(shared), size
+    return F.when(position >= 0, position).otherwise(shared).cast("int"), size
 
 
 def as_segment_members(assigned: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 A candidate's score is the log of its popularity plus, for each feature that the visitor has
 used, the evidence that the two go together. Evidence is never negative and is zero for features
-that nobody combined. The best candidates are therefore among the visitor's features' partners
-and the most popular untried ones, and no visitor has to be paired with the whole catalogue.
+that nobody combined. The best candidates are therefore among the partners of the visitor's
+features and the most popular untried ones, so a large catalogue is never scored in full.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +28,17 @@ SUGGESTIONS = 3
 # How many visitors' worth of "no preference" each feature's observed partners are mixed with.
 SMOOTHING = 10.0
 
+# Up to this many features, the model is sent to every task as a matrix of at most 8 MiB.
+MAX_DENSE_FEATURES = 1_024
+
+# Scores are rounded, so that ties stay tied whatever order the evidence was added in.
+SCORE_PLACES = 9
+
+MODEL_SCHEMAS = {
+    "popularity": "feature_id string, share double",
+    "partners": "feature_id string, partner string, evidence double",
+}
+
 
 class Model(NamedTuple):
     """A fitted model is two tables, with the schemas in ``MODEL_SCHEMAS``."""
@@ -32,12 +47,6 @@ class Model(NamedTuple):
     partners: DataFrame
 
 
-MODEL_SCHEMAS = {
-    "popularity": "feature_id string, share double",
-    "partners": "feature_id string, partner string, share double, evidence double",
-}
-
-
 def used_features(feature_events: DataFrame) -> DataFrame:
     """``(visitor_id, items)``: the different features that each visitor has clicked."""
     return (
@@ -56,63 +65,101 @@ def fit(history: DataFrame) -> Model:
 
     baskets = history.select("items", F.try_divide(F.lit(1), F.size("items") - 1).alias("weight"))
     a, b = F.col("item_a"), F.col("item_b")
+    evidence = F.log1p(F.col("weight") / (SMOOTHING * F.col("share")))
     partners = (
         pairs.shared_totals(baskets)
         .select("weight", rows_of(record(feature_id=a, partner=b), record(feature_id=b, partner=a)))
         .join(popularity.toDF("partner", "share"), "partner")
-        .withColumn("evidence", F.log1p(F.col("weight") / (SMOOTHING * F.col("share"))))
-        .select("feature_id", "partner", "share", "evidence")
+        .select("feature_id", "partner", evidence.alias("evidence"))
     )
     return Model(popularity, partners)
 
 
-def _popular_untried(model: Model, history: DataFrame) -> DataFrame:
-    """``(visitor_id, partner, share)``: each visitor's most popular untried features."""
-    ranked = model.popularity.select(
-        (-F.col("share")).alias("rank"), F.col("feature_id").alias("partner"), "share"
-    )
-    untried = F.filter("head", lambda entry: ~F.array_contains("items", entry["partner"]))
-    return (
-        history.withColumn("head", F.slice(as_list(ranked), 1, F.size("items") + SUGGESTIONS))
-        .select("visitor_id", F.inline(F.slice(untried, 1, SUGGESTIONS)))
-        .drop("rank")
+def suggest(model: Model, history: DataFrame) -> DataFrame:
+    """``(visitor_id, place, feature_id, score)``: each visitor's best untried features."""
+    shares = dict(model.popularity.take(MAX_DENSE_FEATURES + 1))
+    if len(shares) <= MAX_DENSE_FEATURES:
+        return _suggest_by_matrix(shares, model.partners, history)
+    return _suggest_by_join(model, history)
+
+
+def _suggest_by_matrix(
+    shares: dict[str, float], partners: DataFrame, history: DataFrame
+) -> DataFrame:
+    """For a small catalogue: each batch of visitors is scored where it lies, by one product."""
+    ids = sorted(shares)
+    position = {feature: index for index, feature in enumerate(ids)}
+    priors = np.log([shares[feature] for feature in ids])
+    matrix = np.zeros((len(ids), len(ids)))
+    for feature, partner, evidence in partners.collect():
+        matrix[position[feature], position[partner]] = evidence
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        catalogue = pa.array(ids, pa.string())
+        for batch in batches:
+            owners = pc.list_parent_indices(batch["items"])
+            features = pc.index_in(pc.list_flatten(batch["items"]), catalogue)
+            tried = np.zeros((len(batch), len(ids)), bool)
+            tried[owners.filter(features.is_valid()), features.drop_null()] = True
+
+            scores = np.where(tried, -np.inf, np.round(priors + tried @ matrix, SCORE_PLACES))
+            best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
+            rows, places = np.nonzero(~np.take_along_axis(tried, best, axis=1))
+            yield pa.record_batch(
+                {
+                    "visitor_id": batch["visitor_id"].take(rows),
+                    "place": pa.array(places + 1, pa.int32()),
+                    "feature_id": catalogue.take(best[rows, places]),
+                    "score": scores[rows, best[rows, places]],
+                }
+            )
+
+    return history.mapInArrow(
+        score, "visitor_id bigint, place int, feature_id string, score double"
     )
 
 
-def suggest(model: Model, history: DataFrame) -> DataFrame:
-    """``(visitor_id, place, feature_id, score)``: each visitor's best untried features."""
+def _suggest_by_join(model: Model, history: DataFrame) -> DataFrame:
+    """For a large catalogue: the same scores from a join with each used feature's partners."""
     partner_lists = model.partners.groupBy("feature_id").agg(
-        F.collect_list(F.struct("partner", "share", "evidence")).alias("partners")
+        F.collect_list(F.struct("partner", "evidence")).alias("partners")
     )
     used = history.select("visitor_id", F.explode("items").alias("feature_id"))
-    # Rounding keeps ties tied whatever order the evidence was added in.
-    score = F.round(F.log(F.max("share")) + total("evidence"), 9)
+    partners = join_lookup(used, partner_lists, "feature_id").select(
+        "visitor_id", F.inline("partners").alias("feature_id", "evidence")
+    )
+    popular = history.select("visitor_id", F.explode(_popular_untried(model)).alias("feature_id"))
+    score = F.round(F.log("share") + F.col("evidence"), SCORE_PLACES)
     scored = (
-        stack(
-            join_lookup(used, partner_lists, "feature_id").select(
-                "visitor_id", F.inline("partners")
-            ),
-            _popular_untried(model, history),
-            used.toDF("visitor_id", "partner").withColumn("tried", F.lit(True)),
-        )
-        .groupBy("visitor_id", F.col("partner").alias("feature_id"))
-        .agg(score.alias("score"), F.count("tried").alias("tried"))
+        stack(partners, popular, used.withColumn("tried", F.lit(True)))
+        .groupBy("visitor_id", "feature_id")
+        .agg(total("evidence").alias("evidence"), F.count("tried").alias("tried"))
         .where(F.col("tried") == 0)
+        .transform(join_lookup, model.popularity, "feature_id")
+        .withColumn("score", score)
     )
     best = top_per_group(scored, ["visitor_id"], [F.desc("score"), "feature_id"], SUGGESTIONS)
     return best.select("visitor_id", "place", "feature_id", "score")
 
 
+def _popular_untried(model: Model) -> Column:
+    """The most popular features that are not among ``items``; ties go to the smaller id."""
+    ranked = as_list(model.popularity.select((-F.col("share")).alias("rank"), "feature_id"))
+    head = F.slice(ranked, 1, F.size("items") + SUGGESTIONS)["feature_id"]
+    return F.slice(F.array_except(head, "items"), 1, SUGGESTIONS)
+
+
 def count_hits(
     suggestions: DataFrame, model: Model, history: DataFrame, later: DataFrame
 ) -> DataFrame:
     """How many suggestions were used ``later``, beside the hits of suggesting the most popular."""
-
-    def hits(column: str) -> Column:
-        return F.count_if(F.array_contains("items", F.col(column)))
-
+    baseline = history.select("visitor_id", _popular_untried(model).alias("popular"))
     return (
-        stack(suggestions, _popular_untried(model, history))
+        stack(suggestions, baseline)
         .join(later, "visitor_id")
-        .agg(hits("feature_id").alias("hits"), hits("partner").alias("baseline_hits"))
+        .withColumn("popular_hits", F.array_size(F.array_intersect("items", "popular")))
+        .agg(
+            F.count_if(F.array_contains("items", F.col("feature_id"))).alias("hits"),
+            total("popular_hits").alias("baseline_hits"),
+        )
     )

@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
+import math
 import operator
 from collections import defaultdict
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Up to this many ids are written into a filter that the scan can apply; more are joined.
 MAX_INLINE_IDS = 1_000
 
-# A key is hot from this many rows on, and at most this many keys are handled apart.
-HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 1_000
+# Facts are counted in this many buckets to find skew, and no bucket is split finer than this.
+SKEW_BUCKETS = 4_096
+ROWS_PER_SALT = 50_000
 
 # The most entries of a list that is sent to every task.
 MAX_LIST_ENTRIES = 100_000
@@ -59,21 +60,29 @@ def join_lookup(
 ) -> DataFrame:
     """Join skewed facts to a lookup that has at most one row per key.
 
-    A lookup under the session's broadcast threshold is simply broadcast. Otherwise the most
-    frequent keys are found first. Their lookup rows, ``MAX_HOT_KEYS`` at most, are broadcast, so
-    their facts are joined where they lie, and only the remaining facts are shuffled. Null keys
-    match nothing; if they are frequent, they stay in place like any other key.
+    A lookup under the session's broadcast threshold is simply broadcast. Otherwise a first pass
+    counts the facts in a fixed number of hash buckets, and only the crowded buckets are salted:
+    their facts are spread over as many tasks as they need, and their lookup rows are copied to
+    each. Those copies add up to at most half the lookup's size.
+
+    The salt is the number of the task that read the row. Unlike a hash of the row, that spreads
+    identical rows too, and unlike a random number, it is the same when a lost task runs again.
     """
+    keys = [on] if isinstance(on, str) else on
     if _fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), on, how)
-    key_hash = F.xxhash64(*([on] if isinstance(on, str) else on))
-    counts = facts.groupBy(key_hash.alias("key_hash")).count()
-    hot = counts.where(F.col("count") >= HOT_KEY_ROWS).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
-        return facts.join(lookup, on, how)
-    is_hot = key_hash.isin([row["key_hash"] for row in hot])
-    in_place = facts.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return facts.where(~is_hot).join(lookup, on, how).unionByName(in_place)
+        return facts.join(F.broadcast(lookup), keys, how)
+    bucket = F.pmod(F.hash(*keys), SKEW_BUCKETS)
+    sizes = dict(facts.groupBy(bucket).count().collect())
+    limit = max(ROWS_PER_SALT, 4 * sum(sizes.values()) / SKEW_BUCKETS)
+    crowded = {number: math.ceil(rows / limit) for number, rows in sizes.items() if rows > limit}
+    if not crowded:
+        return facts.join(lookup, keys, how)
+
+    salts_of_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
+    salts = F.coalesce(F.try_element_at(salts_of_bucket, bucket), F.lit(1))
+    salted = facts.withColumn("salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:

@@ -20,7 +20,12 @@ from daybook.functions.statuses import (
     has_status,
 )
 from daybook.operators.joins import join_lookup, stack
-from daybook.operators.journeys.visitors import email_days, visitor_days, visitor_owners
+from daybook.operators.journeys.visitors import (
+    email_days,
+    email_usage,
+    visitor_days,
+    visitor_owners,
+)
 from daybook.operators.subscriptions.signups import first_signup_days
 from daybook.operators.subscriptions.timeline import conversion_days, current_statuses, status_runs
 
@@ -33,14 +38,7 @@ def activation_funnel(
     signups: DataFrame, records: DataFrame, events: DataFrame, as_of: date
 ) -> DataFrame:
     """Each week's new emails, and how many went on to view, then click, then convert."""
-    usage = (
-        email_days(events.where(is_activity() & (F.col("event_day") < as_of)), signups)
-        .groupBy("email")
-        .agg(
-            F.collect_set(F.when(F.col("viewed"), F.col("event_day"))).alias("view_days"),
-            F.collect_set(F.when(F.col("clicked"), F.col("event_day"))).alias("click_days"),
-        )
-    )
+    usage = email_usage(events.where(is_activity() & (F.col("event_day") < as_of)), signups)
     return (
         first_signup_days(signups, as_of)
         .join(usage, "email", "left")
@@ -61,17 +59,19 @@ def usage_by_status(
 ) -> DataFrame:
     """Monthly views, clicks and visitors by the status held on the day, else ``unknown``.
 
-    Each visitor carries its email's status changes as one sorted array, at most an entry per
+    Each visitor carries its email's status changes as sorted arrays, at most an entry per
     calendar day, so finding the status of a day needs no range join.
     """
     histories = (
         status_runs(records, as_of)
         .groupBy("email")
-        .agg(F.sort_array(F.collect_list(F.struct("valid_from", "status"))).alias("history"))
+        .agg(F.sort_array(F.collect_list(F.struct("valid_from", "status"))).alias("runs"))
+        .select("email", "runs.valid_from", "runs.status")
+        .toDF("email", "starts", "statuses")
     )
     of_visitor = join_lookup(visitor_owners(signups), histories, "email")
-    begun = F.filter("history", lambda run: run["valid_from"] <= F.col("event_day"))
-    status = F.coalesce(F.try_element_at(begun, F.lit(-1))["status"], F.lit("unknown"))
+    begun = F.size(F.filter("starts", lambda start: start <= F.col("event_day")))
+    status = F.coalesce(F.get("statuses", begun - 1), F.lit("unknown"))
     return (
         visitor_days(events.where(F.col("event_day") < as_of))
         .join(of_visitor, "visitor_id", "left")
@@ -153,12 +153,13 @@ def profiles(
 ) -> DataFrame:
     """One row per email of any table: signups, status dates, coupons and usage of all time."""
     codes = activity.select("email", F.when(has_coupon(), F.col("coupon_code")).alias("code"))
+    active_days = F.size(F.array_union("view_days", "click_days")).alias("active_days")
     return (
         stack(
             signups.select("email", "signup_date", F.lit(True).alias("is_signup")),
             records.select("email", "status", "status_date"),
             codes.distinct(),
-            email_days(events, signups),
+            email_usage(events, signups).select("email", "views", "clicks", active_days),
         )
         .dropna(subset="email")
         .groupBy("email")
@@ -170,6 +171,6 @@ def profiles(
             F.count("code").alias("coupons"),
             total("views").alias("views"),
             total("clicks").alias("clicks"),
-            F.count_if(F.col("active") & F.isnotnull("event_day")).alias("active_days"),
+            total("active_days").alias("active_days"),
         )
     )

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.event_kinds import FEATURE, PAGE, is_kind, views_and_clicks
+from daybook.functions.event_kinds import FEATURE, PAGE, is_activity, is_kind, views_and_clicks
+from daybook.functions.expressions import or_zero, total
 from daybook.functions.periods import day_of
 
 
@@ -55,3 +56,34 @@ def email_days(events: DataFrame, signups: DataFrame, where: Column | bool = Tru
         )
         .withColumn("active", F.col("viewed") | F.col("clicked"))
     )
+
+
+def email_usage(events: DataFrame, signups: DataFrame) -> DataFrame:
+    """``(email, views, clicks, view_days, click_days)``: totals, and the sets of active days.
+
+    When no daily counts are needed, this shuffles a row per visitor instead of one per day.
+    """
+
+    def active_days(kind: str) -> Column:
+        return F.collect_set(F.when(is_kind(kind) & is_activity(), F.col("event_day")))
+
+    # Sets are united element by element, so an email with very many visitors is never gathered.
+    elements = F.posexplode_outer(F.arrays_zip("view_days", "click_days"))
+    is_first = or_zero("position") == 0
+    return (
+        events.groupBy("visitor_id")
+        .agg(
+            *views_and_clicks(),
+            active_days(PAGE).alias("view_days"),
+            active_days(FEATURE).alias("click_days"),
+        )
+        .join(visitor_owners(signups), "visitor_id")
+        .select("*", elements.alias("position", "days"))
+        .groupBy("email")
+        .agg(
+            total("views", is_first).alias("views"),
+            total("clicks", is_first).alias("clicks"),
+            F.collect_set("days.view_days").alias("view_days"),
+            F.collect_set("days.click_days").alias("click_days"),
+        )
+    )

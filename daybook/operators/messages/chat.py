@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions import json_values as json
 from daybook.functions.coupon_codes import ACTIVE_SUFFIX, TRIALS_SUFFIX, spells_no_coupon
 from daybook.functions.expressions import let, or_zero, record, rows_of
-from daybook.operators.messages.payloads import coupons, readable
+from daybook.operators.messages.payloads import by_code, readable
 from daybook.operators.report.snapshot import REPORT_DATE
 
 # The message as its readers know it, spacing included.
@@ -33,23 +33,27 @@ def _headlines(members: Column) -> Column:
     coupon, and the others count in neither trial total.
     """
 
-    def sum_of(figures: Column) -> Column:
-        return F.aggregate(figures, F.lit(0).cast(_SUM_TYPE), lambda so_far, n: so_far + or_zero(n))
+    def count(value: Column) -> Column:
+        return or_zero(json.as_long(value))
 
-    active_keys = F.filter(members["key"], lambda key: key.endswith(ACTIVE_SUFFIX))
-    codes = F.transform(active_keys, lambda key: F.left(key, F.length(key) - len(ACTIVE_SUFFIX)))
-    no_coupon = F.get(F.filter(codes, spells_no_coupon), 0)
-    without = let(F.concat(no_coupon, F.lit(TRIALS_SUFFIX)), lambda key: json.lookup(members, key))
+    def coupon(code: Column, active: Column, trials: Column) -> Column:
+        figures = record(is_real=~spells_no_coupon(code), active=active, trials=or_zero(trials))
+        return F.when(active.isNotNull(), figures)
 
-    def totals(listed: Column) -> Column:
-        real = F.filter(listed, lambda coupon: ~spells_no_coupon(coupon["coupon_code"]))
+    def sum_of(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0).cast(_SUM_TYPE), lambda so_far, one: so_far + one)
+
+    def totals(coupons: Column) -> Column:
+        real = F.filter(coupons, lambda entry: entry["is_real"])
+        no_coupon = F.filter(coupons, lambda entry: ~entry["is_real"])
         return record(
-            total_active_users=sum_of(listed["active"]),
-            trials_without_coupon=or_zero(json.as_long(without)),
-            trials_with_coupon=sum_of(real["total_trials"]),
+            total_active_users=sum_of(coupons["active"]),
+            trials_without_coupon=or_zero(F.get(no_coupon, 0)["trials"]),
+            trials_with_coupon=sum_of(real["trials"]),
         )
 
-    return let(coupons(members), totals)
+    active, trials = (by_code(members, suffix, count) for suffix in (ACTIVE_SUFFIX, TRIALS_SUFFIX))
+    return let(F.array_compact(F.map_values(F.map_zip_with(active, trials, coupon))), totals)
 
 
 def headline_totals(parsed: DataFrame, *ids: str) -> DataFrame:

@@ -6,6 +6,8 @@ understand it, and one that cannot be read is reported instead of failing the jo
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,6 @@ from daybook.functions.coupon_codes import (
 from daybook.functions.expressions import let, record, rows_of
 from daybook.operators.report.snapshot import REPORT_DATE
 
-_COUPON_SUFFIXES = (ACTIVE_SUFFIX, TRIALS_SUFFIX, CONVERSIONS_SUFFIX, RATE_SUFFIX)
 _VALUE_COLUMNS = ("long_value", "double_value", "text_value")
 
 
@@ -47,22 +48,23 @@ def encode(metrics: DataFrame) -> DataFrame:
 def parse(payloads: DataFrame) -> DataFrame:
     """Add ``members``, the object's keys and values, or else the ``cause`` why it is unreadable.
 
-    A payload is readable if it is a JSON object or a JSON string that holds one.
+    A payload is readable if it is a JSON object or a JSON string that holds one. A repeated key
+    keeps its last value.
     """
-
-    def unwrap(value: Column) -> Column:
-        return F.when(json.is_text(value), json.parse(json.as_text(value))).otherwise(value)
-
-    def examine(value: Column) -> Column:
-        cause = (
-            F.when(F.isnull("payload"), "the payload is missing")
-            .when(value.isNull(), "the payload is not valid JSON or holds nothing")
-            .when(~json.is_object(value), "the payload is not a JSON object")
-        )
-        return record(members=json.members(value), cause=cause)
-
-    # Coming out of a generator, the result is not parsed again for a filter that follows.
-    return payloads.select("*", rows_of(let(let(json.parse(F.col("payload")), unwrap), examine)))
+    payload = F.col("payload")
+    is_wrapped = payload.rlike(r'\A\s*"')
+    document = F.when(is_wrapped, json.parse_string(payload)).otherwise(payload)
+    members = let(json.parse_object(document), json.without_repeats)
+    cause = (
+        F.when(payload.isNull(), "the payload is missing")
+        .when(is_wrapped, "the payload is a string that holds no valid JSON object")
+        .when(payload.rlike(r"\A\s*\{"), "the payload is cut off or otherwise invalid JSON")
+        .otherwise("the payload is not a JSON object")
+    )
+    # Coming out of a generator, the members are not parsed again for a filter that follows.
+    return payloads.select("*", rows_of(record(members=members))).withColumn(
+        "cause", F.when(F.isnull("members"), cause)
+    )
 
 
 def readable(parsed: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def metric_rows(parsed: DataFrame, *ids: str) -> DataFrame:
     is_date, is_rate = key == REPORT_DATE, key.endswith(RATE_SUFFIX)
     return (
         readable(parsed)
-        .select(*ids, F.inline_outer(json.last_per_key(F.col("members"))))
+        .select(*ids, F.inline_outer("members"))
         .select(
             *ids,
             "key",
@@ -93,57 +95,39 @@ def metric_rows(parsed: DataFrame, *ids: str) -> DataFrame:
     )
 
 
-def coupons(members: Column) -> Column:
-    """A payload's coupons as an array of structs; a coupon exists if its active-users key does.
+def by_code(members: Column, suffix: str, convert: Callable[[Column], Column]) -> Column:
+    """A map from coupon code to the converted value of each key that ends in ``suffix``."""
 
-    Sorting by code makes a coupon's keys neighbours, so none has to be searched for.
-    """
+    def entry(member: Column) -> Column:
+        code = F.left(member["key"], F.length(member["key"]) - len(suffix))
+        return F.struct(code, convert(member["value"]))
 
-    def split(member: Column) -> Column:
-        key = member["key"]
-        return F.coalesce(
-            *(
-                F.when(
-                    key.endswith(suffix),
-                    record(
-                        code=F.left(key, F.length(key) - len(suffix)),
-                        figure=figure,
-                        value=member["value"],
-                    ),
-                )
-                for figure, suffix in enumerate(_COUPON_SUFFIXES)
-            )
-        )
-
-    def coupon(own: Column) -> Column:
-        def value_of(suffix: str) -> Column:
-            figure = _COUPON_SUFFIXES.index(suffix)
-            return F.get(F.filter(own, lambda part: part["figure"] == figure), 0)["value"]
-
-        return record(
-            coupon_code=F.get(own, 0)["code"],
-            active=json.as_long(value_of(ACTIVE_SUFFIX)),
-            total_trials=json.as_long(value_of(TRIALS_SUFFIX)),
-            total_conversions=json.as_long(value_of(CONVERSIONS_SUFFIX)),
-            conversion_rate=json.as_double(value_of(RATE_SUFFIX)),
-        )
-
-    def gather(parts: Column) -> Column:
-        def starting_at(first: Column, index: Column) -> Column:
-            neighbours = F.slice(parts, index + 1, len(_COUPON_SUFFIXES))
-            own = F.filter(neighbours, lambda part: part["code"] == first["code"])
-            return F.when(first["figure"] == 0, let(own, coupon))
-
-        return F.array_compact(F.transform(parts, starting_at))
-
-    return let(
-        F.sort_array(F.array_compact(F.transform(json.last_per_key(members), split))), gather
-    )
+    matching = F.filter(members, lambda member: member["key"].endswith(suffix))
+    return F.map_from_entries(F.transform(matching, entry))
 
 
 def coupon_rows(parsed: DataFrame, *ids: str) -> DataFrame:
-    """One row per payload and coupon."""
-    return readable(parsed).select(*ids, F.inline(coupons(F.col("members"))))
+    """One row per payload and coupon. A coupon exists if its active-users key does."""
+    members = F.col("members")
+    # Zipping maps is a hash join inside the row. A code without an active-users key stays null.
+    coupons = by_code(members, ACTIVE_SUFFIX, F.array)
+    for suffix in (TRIALS_SUFFIX, CONVERSIONS_SUFFIX, RATE_SUFFIX):
+        figures = by_code(members, suffix, lambda value: value)
+        coupons = F.map_zip_with(coupons, figures, lambda _, known, new: F.array_append(known, new))
+    active, trials, conversions, rate = (F.get("figures", position) for position in range(4))
+    return (
+        readable(parsed)
+        .select(*ids, F.explode(coupons).alias("coupon_code", "figures"))
+        .dropna(subset="figures")
+        .select(
+            *ids,
+            "coupon_code",
+            json.as_long(active).alias("active"),
+            json.as_long(trials).alias("total_trials"),
+            json.as_long(conversions).alias("total_conversions"),
+            json.as_double(rate).alias("conversion_rate"),
+        )
+    )
 
 
 def daily_changes(parsed: DataFrame) -> DataFrame:

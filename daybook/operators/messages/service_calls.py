@@ -34,7 +34,7 @@ def _reply() -> Column:
         return F.when(mistyped, flawed("the total is not a whole number")).otherwise(found)
 
     def from_first(first: Column) -> Column:
-        found = let(json.lookup(json.members(first), field), from_value)
+        found = let(json.lookup(json.as_pairs(first), field), from_value)
         return F.when(~json.is_object(first), flawed("the result is no object")).otherwise(found)
 
     def from_results(results: Column) -> Column:
@@ -42,10 +42,10 @@ def _reply() -> Column:
         return F.when(~json.is_array(results), flawed("results is no array")).otherwise(found)
 
     def from_body(body: Column) -> Column:
-        found = let(json.lookup(json.members(body), "results"), from_results)
-        return F.when(json.is_object(body), found).otherwise(flawed("the body is no JSON object"))
+        found = let(json.lookup(body, "results"), from_results)
+        return F.when(body.isNotNull(), found).otherwise(flawed("the body is no JSON object"))
 
-    found = let(json.parse(F.col("body")), from_body)
+    found = let(json.parse_object(F.col("body")), from_body)
     return F.when(field.isNull(), flawed("the kind is unknown")).otherwise(found)
 
 

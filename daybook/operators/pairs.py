@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.expressions import total
 from daybook.scratch import materialize
+from daybook.session import shuffle_partitions
 
 # A tile pairs at most this many items with as many others.
 TILE_ITEMS = 256
@@ -27,11 +28,11 @@ def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
             tiny next to the answer.
 
     Returns:
-        ``item_a`` before ``item_b``, each summed column, and ``weight_a`` and ``weight_b``, the
-        total weight of each item's own baskets.
+        ``item_a`` before ``item_b`` and each summed column, with ``weight_a`` and ``weight_b``,
+        the weight of each item's own baskets, and ``weight_all``, that of all baskets.
     """
     sums = [total(name).alias(name) for name in baskets.columns if name != "items"]
-    merged = baskets.groupBy(F.sort_array("items").alias("items")).agg(*sums)
+    merged = materialize(baskets.groupBy(F.sort_array("items").alias("items")).agg(*sums))
 
     def tile_starts(first: Column) -> Column:
         return F.explode(F.sequence(first, F.size("items"), F.lit(tile_items)))
@@ -42,7 +43,7 @@ def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
         .withColumn("b", tile_starts(F.col("a")))
         .withColumns({side: F.slice("items", side, tile_items) for side in ("a", "b")})
         .drop("items")
-        .repartition(_shuffle_partitions(baskets), "a", "b")
+        .repartition(shuffle_partitions(baskets.sparkSession), "a", "b")
     )
     # The diagonal, where an item meets itself, holds the item's own total.
     cells = materialize(
@@ -58,14 +59,10 @@ def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
         cells.where(~on_diagonal)
         .join(own.toDF("item_a", "weight_a"), "item_a")
         .join(own.toDF("item_b", "weight_b"), "item_b")
+        .withColumn("weight_all", merged.agg(F.sum("weight")).scalar())
     )
 
 
 def jaccard() -> Column:
     """The Jaccard index of a row of ``shared_totals``."""
     return F.col("weight") / (F.col("weight_a") + F.col("weight_b") - F.col("weight"))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    """Tiles are small but slow, so their count is fixed rather than chosen from their bytes."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

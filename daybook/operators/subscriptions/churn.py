@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.dates import DayRange
-from daybook.functions import periods
-from daybook.functions.expressions import or_zero, record, rows_of
+from daybook.functions import periods, sketches
+from daybook.functions.expressions import record, rows_of
 from daybook.functions.statuses import CANCELED, CONVERSION, LAPSED, NEW_SIGNUP, has_status
 from daybook.operators.spans import span, totals_by_day
 
@@ -31,9 +31,6 @@ PERIODS = ("all", "week", "month")
 COUNTS = [(measure, period) for period in PERIODS for measure in (*STATUS_OF_MEASURE, ANY_STATUS)]
 COUNT_COLUMNS = [f"churn_{measure}_{period}" for measure, period in COUNTS]
 
-# A summary has 2**14 buckets: at most 16 KiB, with a standard error of 0.8%.
-SKETCH_LG_BUCKETS = 14
-
 
 def _conditions(as_of: date) -> list[Column]:
     """For each of ``COUNTS``, whether a record belongs to it."""
@@ -162,21 +159,18 @@ def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
 
 
 def daily_summaries(records: DataFrame) -> DataFrame:
-    """One HyperLogLog sketch of emails per status and date. Sketches of any loads can be united.
-
-    Emails are hashed first because the sketch skips empty text, which is a value here.
-    """
+    """A sketch of the emails per status and date. Summaries of any loads can be put together."""
     return (
         records.dropna(subset="email")
         .groupBy("status", "status_date")
-        .agg(F.hll_sketch_agg(F.xxhash64("email"), SKETCH_LG_BUCKETS).alias("emails"))
+        .agg(sketches.sketch_of("email").alias("emails"))
     )
 
 
 def estimate_counts(summaries: DataFrame, as_of: date) -> DataFrame:
     """The 15 counts as ``(measure, period, estimate)``, from daily summaries alone."""
     estimates = (
-        or_zero(F.hll_sketch_estimate(F.hll_union_agg(F.when(met, F.col("emails"))))).alias(name)
+        sketches.united_estimate(F.when(met, F.col("emails"))).alias(name)
         for met, name in zip(_conditions(as_of), COUNT_COLUMNS)
     )
     listings = (

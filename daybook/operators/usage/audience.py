@@ -126,8 +126,7 @@ def feature_affinity(feature_events: DataFrame) -> DataFrame:
         .agg(F.collect_set("target_id").alias("items"))
         .select("items", F.lit(1).alias("weight"))
     )
-    all_visits = visits.agg(F.count("*")).scalar()
-    lift = F.col("weight") / F.col("weight_a") * (all_visits / F.col("weight_b"))
+    lift = F.col("weight") / F.col("weight_a") * (F.col("weight_all") / F.col("weight_b"))
     return pairs.shared_totals(visits).select(
         F.col("item_a").alias("feature_a"),
         F.col("item_b").alias("feature_b"),

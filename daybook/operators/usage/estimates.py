@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.dates import DayRange
+from daybook.functions import sketches
 from daybook.functions.event_kinds import is_activity
 from daybook.functions.periods import month_start
 from daybook.operators.joins import join_lookup
 from daybook.operators.usage.config import memberships, segment_visitors
 
-# A sketch has 2**14 buckets: at most 16 KiB, with a standard error of 0.8%.
-SKETCH_LG_BUCKETS = 14
-
 PERCENTS = (25, 50, 75, 90, 99)
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
@@ -22,22 +20,24 @@ HEAVY_SHARE = 0.002
 HEAVY_BUCKETS = 16_384
 
 
-def visitor_reach(events: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
-    """Estimated distinct members of each segment on each id, per month and in period ``all``.
-
-    The overall figure is the union of the monthly HyperLogLog sketches, not a second pass.
-    """
-    keys = ("segment", "kind", "target_id")
+def monthly_reach_sketches(events: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
+    """A sketch of the active members per ``segment, kind, target_id, month``."""
     activity = events.dropna(subset=["target_id", "event_day"]).where(is_activity())
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
     return (
         join_lookup(activity, segment_visitors(members, segments), "visitor_id")
         .withColumn("segment", F.explode("segments"))
-        .groupBy(*keys, month_start("event_day").alias("month"))
-        .agg(F.hll_sketch_agg("visitor_id", SKETCH_LG_BUCKETS).alias("visitors"))
-        .withColumn("period", F.explode(periods))
-        .groupBy(*keys, "period")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("estimate"))
+        .groupBy("segment", "kind", "target_id", month_start("event_day").alias("month"))
+        .agg(sketches.sketch_of("visitor_id").alias("visitors"))
+    )
+
+
+def estimate_reach(monthly_sketches: DataFrame) -> DataFrame:
+    """Estimated visitors per month and, by uniting the months' sketches, in period ``all``."""
+    periods = F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))
+    return (
+        monthly_sketches.withColumn("period", F.explode(periods))
+        .groupBy("segment", "kind", "target_id", "period")
+        .agg(sketches.united_estimate(F.col("visitors")).alias("estimate"))
     )
 
 

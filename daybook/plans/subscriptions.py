@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook import session
 from daybook.dates import DEFAULT_DATES, ReportDates
+from daybook.functions import sketches
 from daybook.operators.report import metrics
 from daybook.operators.subscriptions import churn, lifecycle, retention, signups, timeline
 from daybook.sinks.output import Output
@@ -56,8 +58,11 @@ def churn_stats_approx(
 ) -> DataFrame:
     """Store a small summary per status and day, and estimate the churn counts from those alone."""
     summaries = churn.daily_summaries(Tables(spark, source)["signup_churn"])
-    stored = Output(spark, output).replace("churn_summaries", summaries)
-    return churn.estimate_counts(stored, dates.as_of)
+    target = Output(spark, output)
+    with session.defaults(spark, sketches.BUILD_SETTINGS):
+        stored = target.replace("churn_summaries", summaries)
+    estimates = churn.estimate_counts(stored, dates.as_of)
+    return target.replace_day("churn_estimates", estimates, dates.report_day)
 
 
 def signup_stats(

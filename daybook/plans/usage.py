@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook import session
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates
+from daybook.functions import sketches
 from daybook.functions.event_kinds import FEATURE, PAGE, is_kind
 from daybook.operators.usage import audience, config, estimates, totals, trends
+from daybook.scratch import materialize
 from daybook.sinks.output import Output
 from daybook.sources.tables import Source, Tables
 
@@ -182,7 +185,9 @@ def feature_affinity(spark: SparkSession, source: Source) -> DataFrame:
 
 def visitor_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated visitors of each segment on each page and feature, by month and overall."""
-    return estimates.visitor_reach(*_segment_inputs(Tables(spark, source)))
+    monthly = estimates.monthly_reach_sketches(*_segment_inputs(Tables(spark, source)))
+    with session.defaults(spark, sketches.BUILD_SETTINGS):
+        return estimates.estimate_reach(materialize(monthly))
 
 
 def usage_quantiles_approx(

@@ -7,8 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook import session
 from daybook.sinks.upsert import UpsertTable
 
+# Without a watermark, state only grows, so it has to live on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def run_into(
     table: UpsertTable,
@@ -35,13 +44,14 @@ def run_into(
         else:
             apply(batch, rows)
 
-    query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", table.checkpoint_location)
-        .foreachBatch(on_batch)
-        .trigger(**trigger)
-        .start()
-    )
+    with session.defaults(stream.sparkSession, STATE_SETTINGS):
+        query = (
+            stream.writeStream.outputMode("update")
+            .option("checkpointLocation", table.checkpoint_location)
+            .foreachBatch(on_batch)
+            .trigger(**trigger)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:
