@@ -1,7 +1,7 @@
 """The few file system calls that Spark's readers and writers do not cover.
 
 They go through the session's Hadoop configuration, so they work wherever Spark can read and
-write. Nothing here removes or renames anything.
+write.
 """
 
 from __future__ import annotations
@@ -40,3 +40,9 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file unless it exists. Having no content, it is never half written."""
     system, location = _resolve(spark, path)
     system.createNewFile(location)
+
+
+def remove_at_exit(spark: SparkSession, folder: str) -> None:
+    """Have a scratch folder that this application made removed when the application ends."""
+    system, location = _resolve(spark, folder)
+    system.deleteOnExit(location)

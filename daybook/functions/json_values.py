@@ -6,8 +6,8 @@
 * A space is put after every quote that follows a colon or an opening bracket. Where that quote
   opens a string, the space marks the value as text. Otherwise the quote can only be closing a
   string, and the space is harmless layout.
-* The document is parsed as the first of two array elements. The second is a sentinel with an
-  unmarked string, which the document cannot forge and which arrives only if nothing trails it.
+* The document is parsed as an array element between two sentinels. They hold an unmarked
+  string, which the document cannot forge, and enclose it only if it is exactly one value.
 
 A "value" below is a marked text, the JSON of any other type, or null for JSON's null.
 """
@@ -33,11 +33,12 @@ def parse_object(text: Column) -> Column:
     The pairs are in document order, repeated keys included.
     """
     marked = F.regexp_replace(text, r'[:\[]\s*+"', "$0 ")
-    framed = F.concat(F.lit('{"items":['), marked, F.lit(',{"end":""}]}'))
+    framed = F.concat(F.lit('{"items":[{"edge":""},'), marked, F.lit(',{"edge":""}]}'))
 
     def document(frame: Column) -> Column:
-        complete = frame["corrupt"].isNull() & (F.get(frame["items"], 1)["end"] == "")
-        return F.when(complete, F.map_entries(F.get(frame["items"], 0)))
+        before, content, after = (F.get(frame["items"], position) for position in range(3))
+        intact = frame["corrupt"].isNull() & (before["edge"] == "") & (after["edge"] == "")
+        return F.when(intact, F.map_entries(content))
 
     return let(F.from_json(framed, f"items array<{_OBJECT}>, corrupt string", _STRICT), document)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.expressions import or_zero
@@ -13,10 +13,9 @@ FORECAST_DAYS = 28
 TRAINING_DAYS = 182
 BASELINE_DAYS = 28
 
-# A day above the fit by more than this many standard deviations of a count is taken for a
-# campaign, and is cut down to that height before the next fit.
-CAMPAIGN_DEVIATIONS = 3
-FITS = 3
+# A day is taken for a campaign, and not learned from, if it exceeds this multiple of the same
+# weekday's median in the weeks around it by more than three standard deviations of a count.
+CAMPAIGN_MULTIPLE = 1.5
 
 
 def forecast(series: DataFrame, first_day: date) -> DataFrame:
@@ -25,37 +24,30 @@ def forecast(series: DataFrame, first_day: date) -> DataFrame:
     Args:
         series: the result of ``signups.daily_series``. Only its earlier days are learned from.
     """
-    day = F.col("day")
+    day, past, ordinary = F.col("day"), F.col("past"), F.col("ordinary")
     whole_series = Window.partitionBy("with_coupon")
-    first_signup = F.min(F.when((day < 0) & (F.col("signups") > 0), day)).over(whole_series)
-    recent = F.when(day.between(-BASELINE_DAYS, -1), F.col("signups"))
-    fitted = series.withColumn("day", F.datediff("signup_day", F.lit(first_day))).withColumns(
-        {
-            "known": F.when(day.between(first_signup, -1), F.col("signups")),
-            "baseline": F.avg(recent).over(whole_series),
-            "forecast": F.lit(None).cast("double"),
-        }
-    )
-    for _ in range(FITS):
-        ceiling = F.col("forecast") + CAMPAIGN_DEVIATIONS * F.sqrt(F.col("forecast") + 1)
-        fitted = _fit(fitted, F.when(F.isnotnull("known"), F.least("known", ceiling)))
-    return fitted.where(day >= 0).select(*series.columns, "forecast", "baseline")
+    same_weekday = Window.partitionBy("with_coupon", F.weekday("signup_day"))
 
+    launched = day >= F.min(F.when(past > 0, day)).over(whole_series)
+    median = F.percentile(past, 0.5).over(same_weekday.orderBy(day).rowsBetween(-3, 3))
+    no_campaign = past <= CAMPAIGN_MULTIPLE * median + 3 * F.sqrt(median + 1)
+
+    slope = F.regr_slope(ordinary, day).over(whole_series)
+    line = F.regr_intercept(ordinary, day).over(whole_series) + slope * day
+    trend = F.greatest(F.coalesce(line, F.avg(ordinary).over(whole_series)), F.lit(0.0))
 
-def _fit(series: DataFrame, counts: Column) -> DataFrame:
-    """Set ``forecast`` on all days from the days where ``counts`` is not null."""
-    whole_series = Window.partitionBy("with_coupon")
-    same_weekday = Window.partitionBy("with_coupon", F.weekday("signup_day"))
-    slope = F.regr_slope("counts", "day").over(whole_series)
-    line = F.regr_intercept("counts", "day").over(whole_series) + slope * F.col("day")
-    trend = F.greatest(F.coalesce(line, F.avg("counts").over(whole_series)), F.lit(0.0))
-    expected = F.sum(F.when(F.isnotnull("counts"), F.col("trend"))).over(same_weekday)
     # The added signup pulls a weekday with little history towards the factor 1.
-    factor = (or_zero(F.sum("counts").over(same_weekday)) + 1) / (or_zero(expected) + 1)
+    on_trend = F.sum(F.when(ordinary.isNotNull(), F.col("trend"))).over(same_weekday)
+    weekday_factor = (or_zero(F.sum(ordinary).over(same_weekday)) + 1) / (or_zero(on_trend) + 1)
     return (
-        series.withColumn("counts", counts)
+        series.withColumn("day", F.datediff("signup_day", F.lit(first_day)))
+        .withColumn("past", F.when(day < 0, F.col("signups")))
+        .withColumn("baseline", F.avg(F.when(day >= -BASELINE_DAYS, past)).over(whole_series))
+        .withColumn("ordinary", F.when(launched & no_campaign, past))
         .withColumn("trend", trend)
-        .withColumn("forecast", F.col("trend") * factor)
+        .withColumn("forecast", F.col("trend") * weekday_factor)
+        .where(day >= 0)
+        .select(*series.columns, "forecast", "baseline")
     )
 
 

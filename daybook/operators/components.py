@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.expressions import record, rows_of
 from daybook.operators.joins import join_lookup
-from daybook.scratch import materialize
+from daybook.scratch import materialize_measured
 
 
 def label_components(edges: DataFrame) -> DataFrame:
@@ -23,18 +23,18 @@ def label_components(edges: DataFrame) -> DataFrame:
 
     ``component`` is one of the component's nodes, the same for all of them.
     """
-    edges = materialize(_both_ways(edges))
+    edges = materialize_measured(_both_ways(edges))
     passes = []
     for seed in count():
         if edges.isEmpty():
             break
-        merges = materialize(_choose_merges(edges, seed))
+        merges = materialize_measured(_choose_merges(edges, seed))
         passes.append(merges)
-        edges = materialize(_both_ways(_rename(_rename(edges, merges, "a"), merges, "b")))
+        edges = materialize_measured(_both_ways(_rename(_rename(edges, merges, "a"), merges, "b")))
 
     labels = passes.pop() if passes else edges.toDF("node", "into")
     for merges in reversed(passes):
-        labels = materialize(_rename(merges, labels, "into"))
+        labels = materialize_measured(_rename(merges, labels, "into"))
     return labels.select("node", F.col("into").alias("component"))
 
 
@@ -52,7 +52,7 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(node: str) -> Column:
         return record(rank=F.xxhash64(F.lit(seed), node), node=F.col(node))
 
-    lowest = materialize(edges.groupBy("a").agg(F.min(ranked("b"))["node"].alias("near")))
+    lowest = materialize_measured(edges.groupBy("a").agg(F.min(ranked("b"))["node"].alias("near")))
     return join_lookup(lowest, lowest.toDF("near", "far"), "near").select(
         F.col("a").alias("node"), F.least(ranked("near"), ranked("far"))["node"].alias("into")
     )

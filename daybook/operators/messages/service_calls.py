@@ -15,7 +15,7 @@ from daybook.functions.event_kinds import FEATURE, KINDS, PAGE, is_kind
 from daybook.functions.expressions import let, or_zero, record, rows_of, total
 from daybook.operators.joins import for_each_entry, join_lookup, keep_listed, stack
 from daybook.operators.usage.config import listings, report_cells
-from daybook.scratch import materialize
+from daybook.scratch import materialize_measured
 
 OK = "ok"
 _SERIES = ("kind", "segment_id", "target_id")
@@ -131,7 +131,7 @@ def answer_requests(responses: DataFrame, events: DataFrame, members: DataFrame)
     asked = [*_SERIES, "first_day", "last_day"]
     point = [*_SERIES, "event_day"]
     requests = _with_range(responses).select("request_id", *asked)
-    questions = materialize(
+    questions = materialize_measured(
         requests.select(*asked).dropna().where(F.col("kind").isin(*KINDS)).distinct()
     )
     before_start = F.date_sub("first_day", 1)
@@ -152,13 +152,13 @@ def answer_requests(responses: DataFrame, events: DataFrame, members: DataFrame)
         .join(asked_members.distinct(), "visitor_id")
     )
     so_far = F.sum("events").over(Window.partitionBy(*_SERIES).orderBy("event_day"))
-    running = materialize(
+    running = materialize_measured(
         stack(daily, ends)
         .groupBy(*point)
         .agg(total("events").alias("events"))
         .select(*point, so_far.alias("running_total"))
     )
-    answers = materialize(
+    answers = materialize_measured(
         join_lookup(ends, running, point)
         .groupBy(*asked)
         .agg(F.sum(F.col("sign") * F.col("running_total")).alias("total"))

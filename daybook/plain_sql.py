@@ -17,6 +17,10 @@ def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def names() -> set[str]:
+    return set(_files())
+
+
 def statement(name: str) -> str:
     text = _files()[name].read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)\}\}", lambda match: f"\n{statement(match[1])}", text)

@@ -120,6 +120,8 @@ def feature_recommendations(
     if retrain:
         for part, rows in recommendations.fit(history)._asdict().items():
             target.replace(f"{folder}/{part}", rows)
+    elif not target.holds(folder):
+        raise FileNotFoundError(f"there is no saved model in {target.location(folder)}")
     parts = recommendations.MODEL_SCHEMAS.items()
     model = recommendations.Model(*(target.read(f"{folder}/{part}", ddl) for part, ddl in parts))
 

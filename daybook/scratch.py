@@ -38,3 +38,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that several actions read."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize_measured(rows: DataFrame) -> DataFrame:
+    """``materialize`` by way of a Parquet table, so that later joins know the rows' true size.
+
+    A checkpoint inherits the size estimate of its plan, and in a loop of joins those estimates
+    multiply without limit. The table lasts until the application ends.
+    """
+    spark = rows.sparkSession
+    folder = files.join(shared_folder(spark), f"table-{uuid.uuid4().hex}")
+    rows.write.parquet(folder)
+    files.remove_at_exit(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
