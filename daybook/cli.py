@@ -32,12 +32,22 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
-        _add_locations(command)
+        if "table" in parameters(job):
+            _add_export(command)
+        else:
+            _add_source(command)
+        command.add_argument("--output", metavar="PATH", required=True, help="folder to write into")
         _add_settings(command, parameters(job))
     return parser
 
 
-def _add_locations(command: argparse.ArgumentParser) -> None:
+def _add_export(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--source", metavar="PATH", required=True, help="the exported text files")
+    command.add_argument("--table", required=True, choices=WAREHOUSE_TABLES)
+    command.set_defaults(catalog=None, database=None, format=None)
+
+
+def _add_source(command: argparse.ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group(required=True)
     source.add_argument("--source", metavar="PATH", help="folder that holds the input files")
     source.add_argument("--catalog", metavar="NAMESPACE", help="namespace of the input tables")
@@ -48,7 +58,6 @@ def _add_locations(command: argparse.ArgumentParser) -> None:
         help="JSON file with a JDBC url and optional properties, names and connections",
     )
     command.add_argument("--format", help="file format of --source, if not Parquet")
-    command.add_argument("--output", metavar="PATH", required=True, help="folder to write into")
 
 
 def _add_settings(command: argparse.ArgumentParser, names: Sequence[str]) -> None:
@@ -65,8 +74,6 @@ def _add_settings(command: argparse.ArgumentParser, names: Sequence[str]) -> Non
     if "runs" in names:
         add_day("--first-as-of", None, "first day on which a run was due")
         add_day("--as-of", today, "last day on which a run was due, by default today in UTC")
-    if "table" in names:
-        command.add_argument("--table", required=True, choices=WAREHOUSE_TABLES)
     if "batch" in names:
         command.add_argument("--batch", required=True, help="name of the load; it counts once")
     if "interval" in names:

@@ -6,6 +6,8 @@ write.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -23,17 +25,23 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
+def names_from_last(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """A folder's entries that match a pattern, in descending order, as far as they are asked for.
+
+    A missing folder has none, and entries that Spark would ignore are left out.
+    """
+    system, location = _resolve(spark, join(folder, pattern))
+    entries = system.globStatus(location) or []
+    names = (entry.getPath().getName() for entry in reversed(entries))
+    return (name for name in names if not name.startswith(("_", ".")))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of a folder's entries in sorted order; none if the folder does not exist."""
-    system, location = _resolve(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return sorted(names_from_last(spark, folder))
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder has entries that Spark would read, not just markers and unfinished work."""
-    return any(not name.startswith(("_", ".")) for name in list_names(spark, folder))
+    return any(names_from_last(spark, folder))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the scan."""
+    return reduce(operator.and_, map(F.isnotnull, columns))
+
+
 def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.expressions import present
 from daybook.operators.joins import stack
 
 REGULARIZATION = 0.01
@@ -52,7 +53,7 @@ def quality(scored: DataFrame, outcome: str, by: str) -> DataFrame:
     lower_negatives = F.sum("negatives").over(Window.partitionBy(by).orderBy("level"))
     rows = F.sum("positives") + F.sum("negatives")
     return (
-        scored.dropna(subset=outcome)
+        scored.where(present(outcome))
         .groupBy(by, F.round("score", RANKING_PLACES).alias("level"))
         .agg(
             F.count_if(happened).cast("double").alias("positives"),

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
+from daybook.functions.expressions import present
 from daybook.scratch import materialize
+from daybook.session import side_by_side
 
 CLUSTERS = 5
 
@@ -23,7 +27,7 @@ OWN_COORDINATES = 128
 def feature_clicks(feature_events: DataFrame) -> DataFrame:
     """``(visitor_id, feature_id, clicks)`` over all time."""
     return (
-        feature_events.dropna(subset="target_id")
+        feature_events.where(present("target_id"))
         .where(is_activity())
         .groupBy("visitor_id", F.col("target_id").alias("feature_id"))
         .agg(F.sum("num_events").alias("clicks"))
@@ -47,9 +51,14 @@ def assign(clicks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     )
     vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(shares)
     profiles = materialize(vectors.drop(*columns).withColumnRenamed("all_clicks", "clicks"))
-    k_means = KMeans(k=clusters, maxIter=50, tol=1e-3, predictionCol="cluster_id")
-    fits = (k_means.setSeed(seed).fit(profiles) for seed in range(STARTS))
-    return min(fits, key=lambda fit: fit.summary.trainingCost).transform(profiles).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id")
+        return k_means.fit(profiles)
+
+    fits = side_by_side(clicks.sparkSession, *(partial(fit, seed) for seed in range(STARTS)))
+    best = min(fits, key=lambda model: model.summary.trainingCost)
+    return best.transform(profiles).drop("features")
 
 
 def _coordinates(clicks: DataFrame) -> tuple[Column, int]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import record, rows_of, total
+from daybook.functions.expressions import present, record, rows_of, total
 from daybook.operators import pairs
 from daybook.operators.joins import as_list, join_lookup, stack
 from daybook.operators.ranking import top_per_group
@@ -50,7 +50,7 @@ class Model(NamedTuple):
 def used_features(feature_events: DataFrame) -> DataFrame:
     """``(visitor_id, items)``: the different features that each visitor has clicked."""
     return (
-        feature_events.dropna(subset="target_id")
+        feature_events.where(present("target_id"))
         .where(is_activity())
         .groupBy("visitor_id")
         .agg(F.collect_set("target_id").alias("items"))

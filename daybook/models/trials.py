@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from daybook.dates import shift_days
 from daybook.functions.coupon_codes import code_or_label, has_coupon
 from daybook.functions.event_kinds import is_activity
+from daybook.functions.expressions import present
 from daybook.functions.periods import WEEK_DAYS, day_of
 from daybook.functions.statuses import CONVERSION_WINDOW_DAYS, first_on_or_after
 from daybook.operators.journeys.visitors import email_days
@@ -48,7 +49,7 @@ def first_trials(signups: DataFrame, records: DataFrame, as_of: date) -> DataFra
     converted = F.coalesce(wait <= CONVERSION_WINDOW_DAYS, F.lit(False))
     return (
         signed_up_before(signups, as_of)
-        .dropna(subset="email")
+        .where(present("email"))
         .groupBy("email")
         .agg(first.alias("first"))
         .withColumn("signup_day", day_of("first.signup_date"))

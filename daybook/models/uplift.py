@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.coupon_codes import has_coupon
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import total
+from daybook.functions.expressions import present, total
 from daybook.operators.joins import join_lookup
 from daybook.scratch import materialize
 
@@ -42,7 +42,7 @@ def stratify(trials: DataFrame, events: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     return (
-        join_lookup(trials.dropna(subset="converted"), active_days, "visitor_id", "left")
+        join_lookup(trials.where(present("converted")), active_days, "visitor_id", "left")
         .groupBy(
             "coupon_code",
             F.trunc("signup_day", "month").alias("month"),

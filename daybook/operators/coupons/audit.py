@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.coupon_codes import fold_code
-from daybook.functions.expressions import record, total
+from daybook.functions.expressions import present, record, total
 from daybook.operators.joins import join_lookup, stack
 
 
@@ -32,7 +32,7 @@ def reconcile_sources(activity: DataFrame, rates: DataFrame, signups: DataFrame)
             signups.select("coupon_code", F.lit(True).alias("is_signup")),
             rates.select("coupon_code", F.lit(True).alias("is_rate"), misstated.alias("is_bad")),
         )
-        .dropna(subset="coupon_code")
+        .where(present("coupon_code"))
         .groupBy("coupon_code")
         .agg(
             F.count("email").alias("users"),
@@ -48,7 +48,7 @@ def code_variants(activity: DataFrame, signups: DataFrame) -> DataFrame:
     """Spellings that differ from another only in case or padding, each with the commonest one."""
     spellings = (
         stack(activity.select("coupon_code"), signups.select("coupon_code"))
-        .dropna()
+        .where(present("coupon_code"))
         .groupBy("coupon_code")
         .agg(F.count("*").alias("uses"))
         .withColumn("folded_code", fold_code())
@@ -67,7 +67,7 @@ def code_variants(activity: DataFrame, signups: DataFrame) -> DataFrame:
 def active_user_overcount(activity: DataFrame, rates: DataFrame) -> DataFrame:
     """The message's active users, who count once per coupon, beside real emails and people."""
     rated = rates.select("coupon_code").distinct().withColumn("reported", F.lit(True))
-    uses = activity.dropna(subset="email").select("email", "coupon_code")
+    uses = activity.where(present("email")).select("email", "coupon_code")
     codes, reported = F.col("codes"), F.col("codes") > 0
     return (
         join_lookup(uses, rated, "coupon_code", "left")

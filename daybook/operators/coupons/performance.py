@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange
 from daybook.functions.coupon_codes import code_or_label, has_coupon, spells_no_coupon
-from daybook.functions.expressions import or_zero, record, rows_of
+from daybook.functions.expressions import or_zero, present, record, rows_of
 from daybook.functions.periods import day_of, midnight, week_start
 from daybook.functions.statuses import CONVERSION, first_on_or_after, has_status, took_effect
 from daybook.operators import pairs
@@ -23,7 +23,7 @@ from daybook.operators.subscriptions.timeline import conversion_days
 def active_users(activity: DataFrame) -> DataFrame:
     """Distinct emails per code, whatever their status or dates."""
     return (
-        activity.dropna(subset="email")
+        activity.where(present("email"))
         .groupBy("coupon_code")
         .agg(F.count_distinct("email").alias("coupon_active_subscriptions"))
     )
@@ -38,7 +38,7 @@ def headline_history(activity: DataFrame, rates: DataFrame, days: DayRange) -> D
     """The message's totals as each report day would have shown them, from rows loaded by then."""
     trials = rates.groupBy("coupon_code").agg(or_zero(F.max("total_trials")).alias("trials"))
     arrivals = (
-        activity.dropna(subset=["coupon_code", "email"])
+        activity.where(present("coupon_code", "email"))
         .groupBy("coupon_code", "email")
         .agg(F.min(day_of("loaded_at")).alias("day"))
         .groupBy("coupon_code", "day")
@@ -79,7 +79,7 @@ def conversion_rates(signups: DataFrame, records: DataFrame, as_of: date) -> Dat
     """
     trials = (
         signed_up_before(signups, as_of)
-        .dropna(subset="email")
+        .where(present("email"))
         .groupBy(code_or_label().alias("coupon_code"), "email")
         .agg(F.min(day_of("signup_date")).alias("start"))
     )
@@ -111,7 +111,7 @@ def conversion_rates(signups: DataFrame, records: DataFrame, as_of: date) -> Dat
 def last_touch_attribution(records: DataFrame, activity: DataFrame, as_of: date) -> DataFrame:
     """Each email's first conversion with the last coupon entered by the end of that day."""
     conversions = (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .where(has_status(CONVERSION) & took_effect(as_of))
         .groupBy("email")
         .agg(F.min("status_date").alias("converted_on"))
@@ -166,7 +166,7 @@ def weekly_top(signups: DataFrame, as_of: date, places: int = 5) -> DataFrame:
 def shared_users(activity: DataFrame) -> DataFrame:
     """Every two coupons that have users in common, with the Jaccard index of their users."""
     baskets = (
-        activity.dropna(subset="email")
+        activity.where(present("email"))
         .where(has_coupon())
         .groupBy("email")
         .agg(F.collect_set("coupon_code").alias("items"))

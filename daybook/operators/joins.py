@@ -58,7 +58,7 @@ def join_lookup(
     on: str | list[str],
     how: Literal["inner", "left"] = "inner",
 ) -> DataFrame:
-    """Join skewed facts to a lookup that has at most one row per key.
+    """Join skewed facts to a lookup that has few rows per key.
 
     A lookup under the session's broadcast threshold is simply broadcast. Otherwise a first pass
     counts the facts in a fixed number of hash buckets, and only the crowded buckets are salted:
@@ -85,6 +85,21 @@ def join_lookup(
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_config(facts: DataFrame, entries: DataFrame, on: str | list[str]) -> DataFrame:
+    """``join_lookup`` for configuration, which is cheaper to count than the facts are.
+
+    That matters for a database or a view, where Spark has no size to go by.
+    """
+    if is_small(entries):
+        return facts.join(F.broadcast(entries), on)
+    return join_lookup(facts, entries, on)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether rows may be broadcast: by Spark's estimate, or failing that by counting them."""
+    return _fits_broadcast(rows) or rows.limit(MAX_LIST_ENTRIES + 1).count() <= MAX_LIST_ENTRIES
+
+
 def _fits_broadcast(rows: DataFrame) -> bool:
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()

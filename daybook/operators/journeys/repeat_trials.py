@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.expressions import total
+from daybook.functions.expressions import present, total
 from daybook.operators.components import label_components
 from daybook.operators.joins import join_lookup, stack
 
@@ -16,9 +16,10 @@ def email_clusters(signups: DataFrame) -> DataFrame:
     A device's emails are each linked to its smallest one, not to one another, so a device shared
     by n emails makes n links.
     """
-    signups = signups.dropna(subset="email").select("email", "visitor_id")
-    devices = signups.dropna().groupBy("visitor_id").agg(F.min("email").alias("hub"))
-    links = join_lookup(signups, devices, "visitor_id").select("email", "hub").toDF("a", "b")
+    signups = signups.where(present("email")).select("email", "visitor_id")
+    on_device = signups.where(present("visitor_id"))
+    devices = on_device.groupBy("visitor_id").agg(F.min("email").alias("hub"))
+    links = join_lookup(on_device, devices, "visitor_id").select("email", "hub").toDF("a", "b")
     emails = (
         stack(
             signups.select("email", F.lit(1).alias("signups")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.dates import shift_months
 from daybook.functions.coupon_codes import has_coupon
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import or_zero, total
+from daybook.functions.expressions import or_zero, present, total
 from daybook.functions.periods import WEEK_DAYS, month_start, week_start
 from daybook.functions.statuses import (
     CANCELED,
@@ -90,7 +90,7 @@ def usage_before_cancel(
     """Usage in each of the weeks before a paying subscriber's first cancellation."""
     after_conversion = F.date_add(F.min(_date_if(CONVERSION)), 1)
     cancellations = (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .where(F.col("status").isin(CONVERSION, CANCELED) & (F.col("status_date") < as_of))
         .groupBy("email")
         .agg(after_conversion.alias("paying_since"), dates_of(CANCELED).alias("cancellations"))
@@ -161,7 +161,7 @@ def profiles(
             codes.distinct(),
             email_usage(events, signups).select("email", "views", "clicks", active_days),
         )
-        .dropna(subset="email")
+        .where(present("email"))
         .groupBy("email")
         .agg(
             F.count_if("is_signup").alias("signups"),

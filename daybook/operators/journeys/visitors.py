@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import FEATURE, PAGE, is_activity, is_kind, views_and_clicks
-from daybook.functions.expressions import or_zero, total
+from daybook.functions.expressions import or_zero, present, total
 from daybook.functions.periods import day_of
 
 
@@ -16,7 +16,7 @@ def visitor_owners(signups: DataFrame) -> DataFrame:
     Of simultaneous signups, the smallest email wins.
     """
     return (
-        signups.dropna(subset=["visitor_id", "email", "signup_date"])
+        signups.where(present("visitor_id", "email", "signup_date"))
         .groupBy("visitor_id")
         .agg(F.min(F.struct("signup_date", "email")).alias("first"))
         .select("visitor_id", "first.email", day_of("first.signup_date").alias("owned_since"))

@@ -18,11 +18,11 @@ from daybook.functions.coupon_codes import (
     RATE_SUFFIX,
     TRIALS_SUFFIX,
 )
-from daybook.functions.expressions import let, record, rows_of
+from daybook.functions.expressions import let, present, record, rows_of
+from daybook.functions.periods import day_of
+from daybook.operators.report.metrics import VALUE_COLUMNS
 from daybook.operators.report.snapshot import REPORT_DATE
 
-_VALUE_COLUMNS = ("long_value", "double_value", "text_value")
-
 
 def encode(metrics: DataFrame) -> DataFrame:
     """``(report_day, key_count, null_count, payload)`` with the keys in code point order.
@@ -33,11 +33,11 @@ def encode(metrics: DataFrame) -> DataFrame:
 
     def member(row: Column) -> Column:
         return F.struct(
-            row["key"], F.coalesce(*(row[name].cast("variant") for name in _VALUE_COLUMNS))
+            row["key"], F.coalesce(*(row[name].cast("variant") for name in VALUE_COLUMNS))
         )
 
-    rows = F.sort_array(F.collect_list(F.struct("key", *_VALUE_COLUMNS)))
-    values = sum(F.count(name) for name in _VALUE_COLUMNS)
+    rows = F.sort_array(F.collect_list(F.struct("key", *VALUE_COLUMNS)))
+    values = sum(F.count(name) for name in VALUE_COLUMNS)
     return metrics.groupBy("report_day").agg(
         F.count("*").alias("key_count"),
         (F.count("*") - values).alias("null_count"),
@@ -118,7 +118,7 @@ def coupon_rows(parsed: DataFrame, *ids: str) -> DataFrame:
     return (
         readable(parsed)
         .select(*ids, F.explode(coupons).alias("coupon_code", "figures"))
-        .dropna(subset="figures")
+        .where(present("figures"))
         .select(
             *ids,
             "coupon_code",
@@ -134,14 +134,14 @@ def daily_changes(parsed: DataFrame) -> DataFrame:
     """Each count of each sender's final report of a day, against its previous appearance."""
     final_reports = (
         readable(parsed)
-        .dropna(subset=["sender_id", "report_day"])
+        .where(present("sender_id", "report_day"))
         .groupBy("sender_id", "report_day")
         .agg(F.max_by("members", F.struct("sent_at", "payload_id")).alias("members"))
     )
     in_order = Window.partitionBy("sender_id", "key").orderBy("report_day")
     return (
         metric_rows(final_reports, "sender_id", "report_day")
-        .dropna(subset="long_value")
+        .where(present("long_value"))
         .select(
             "sender_id",
             "report_day",
@@ -151,3 +151,32 @@ def daily_changes(parsed: DataFrame) -> DataFrame:
             F.try_subtract("long_value", F.lag("long_value").over(in_order)).alias("delta"),
         )
     )
+
+
+def delivery_audit(parsed: DataFrame) -> DataFrame:
+    """How reliably each sender delivered, between its first and its last report day.
+
+    A report is due on the day after the one it describes. A day is missing without any payload,
+    unreadable without a readable one, late if the first readable one came after the due day, and
+    restated if its readable payloads differ in content.
+    """
+    content = F.when(F.isnotnull("members"), F.xxhash64(F.sort_array("members")))
+    readable_on = F.when(F.isnotnull("members"), day_of("sent_at"))
+    span_days = F.datediff(F.max("report_day"), F.min("report_day")) + 1
+    return (
+        parsed.where(present("sender_id", "report_day"))
+        .groupBy("sender_id", "report_day")
+        .agg(
+            F.datediff(F.min(readable_on), "report_day").alias("delay"),
+            (F.min(content) != F.max(content)).alias("restated"),
+        )
+        .groupBy("sender_id")
+        .agg(
+            F.min("report_day").alias("first_day"),
+            F.max("report_day").alias("last_day"),
+            (span_days - F.count("*")).alias("missing_days"),
+            F.count_if(F.isnull("delay")).alias("unreadable_days"),
+            F.count_if(F.col("delay") > 1).alias("late_days"),
+            F.count_if("restated").alias("restated_days"),
+        )
+    )

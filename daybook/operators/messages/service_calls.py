@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from daybook.functions import json_values as json
 from daybook.functions.epoch import day_of_epoch_ms, midnight_epoch_ms, parse_day
 from daybook.functions.event_kinds import FEATURE, KINDS, PAGE, is_kind
-from daybook.functions.expressions import let, or_zero, record, rows_of, total
-from daybook.operators.joins import for_each_entry, join_lookup, keep_listed, stack
-from daybook.operators.usage.config import listings, report_cells
+from daybook.functions.expressions import let, or_zero, present, record, rows_of, total
+from daybook.operators.joins import for_each_entry, join_config, join_lookup, keep_listed, stack
+from daybook.operators.usage.config import report_cells, with_labels
 from daybook.scratch import materialize_measured
 
 OK = "ok"
@@ -79,13 +79,11 @@ def run_tables(responses: DataFrame, segments: DataFrame, targets: DataFrame) ->
     A retry replaces earlier attempts. ``run_complete`` tells whether the run has every total.
     """
     last_attempts = (
-        with_outcome(responses.dropna(subset="run_id"))
+        with_outcome(responses.where(present("run_id")))
         .groupBy("run_id", *_SERIES)
         .agg(F.max_by("total", "request_id").alias("total"))
     )
-    answers = last_attempts.join(segments, "segment_id").join(
-        listings(targets), ["kind", "target_id"]
-    )
+    answers = with_labels(join_config(last_attempts, segments, "segment_id"), targets)
     cells = report_cells(segments, targets).select(
         "segment", "kind", "label", F.size("target_ids").alias("calls_needed")
     )
@@ -101,6 +99,22 @@ def run_tables(responses: DataFrame, segments: DataFrame, targets: DataFrame) ->
     )
 
 
+def complete_views_and_clicks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The complete runs of ``run_tables`` as a views table and a clicks table."""
+
+    def table(kind: str, label: str, figure: str) -> DataFrame:
+        rows = cells.where(F.col("run_complete") & is_kind(kind)).drop("kind", "run_complete")
+        return rows.withColumnsRenamed({"label": label, "total": figure})
+
+    return table(PAGE, "page", "views"), table(FEATURE, "feature_group", "clicks")
+
+
+def incomplete_runs(cells: DataFrame) -> DataFrame:
+    """``(run_id, cause)`` for the runs of ``run_tables`` that lack a total."""
+    cause = F.format_string("%d of its totals lack a successful call", F.count("*"))
+    return cells.where(F.isnull("total")).groupBy("run_id").agg(cause.alias("cause"))
+
+
 def _with_range(responses: DataFrame) -> DataFrame:
     return responses.withColumns(
         {"first_day": parse_day(F.col("start_date")), "last_day": day_of_epoch_ms(F.col("last_ms"))}
@@ -146,7 +160,7 @@ def answer_requests(responses: DataFrame, events: DataFrame, members: DataFrame)
     asked_events = keep_listed(events, questions.select("kind", "target_id").distinct())
     asked_members = keep_listed(members, questions.select("segment_id").distinct())
     daily = (
-        asked_events.dropna(subset="event_day")
+        asked_events.where(present("event_day"))
         .groupBy("visitor_id", "kind", "target_id", "event_day")
         .agg(F.sum("num_events").alias("events"))
         .join(asked_members.distinct(), "visitor_id")

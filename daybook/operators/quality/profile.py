@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.expressions import record, rows_of, total
+from daybook.functions.expressions import present, record, rows_of, total
 from daybook.functions.periods import WEEK_DAYS, day_of
 from daybook.operators.joins import stack
 
@@ -55,7 +55,7 @@ def load_delays(tables: Mapping[str, DataFrame]) -> DataFrame:
     covers_95 = F.sum("count").over(day.orderBy("lag")) * 100 >= F.sum("count").over(day) * 95
     return (
         stack(*dated)
-        .dropna(subset="business_day")
+        .where(present("business_day"))
         .withColumn("lag", F.datediff(day_of("loaded_at"), "business_day"))
         .groupBy("table_name", "business_day", "lag")
         .count()

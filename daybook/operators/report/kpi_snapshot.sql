@@ -1,5 +1,6 @@
 SELECT '03/30/2024' AS report_date, * EXCLUDE (snapshot_day)
 FROM stats_daily
-WHERE snapshot_day < DATE '2024-03-31'
-ORDER BY COLUMNS(stats_daily.*) DESC NULLS LAST
+WHERE snapshot_day = (
+    SELECT max(snapshot_day) FROM stats_daily WHERE snapshot_day < DATE '2024-03-31')
+ORDER BY ALL DESC NULLS LAST
 LIMIT 1

@@ -6,7 +6,7 @@ its schema never depends on the input. A null figure keeps its row.
 
 from __future__ import annotations
 
-from functools import reduce
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,10 +18,12 @@ from daybook.functions.coupon_codes import (
     TRIALS_SUFFIX,
 )
 from daybook.functions.expressions import record, rows_of
+from daybook.operators.joins import stack
 from daybook.operators.report.snapshot import REPORT_DATE
 from daybook.operators.subscriptions.signups import SIGNUP_COUNTS
 from daybook.sources.schemas import SNAPSHOT_COUNTERS
 
+VALUE_COLUMNS = ("long_value", "double_value", "text_value")
 METRICS_SCHEMA = (
     "report_day date, key string, long_value bigint, double_value double, text_value string"
 )
@@ -88,10 +90,31 @@ def metric_set(
     snapshot: DataFrame, churn: DataFrame, coupons: DataFrame, signups: DataFrame
 ) -> DataFrame:
     """The 38 fixed values and four per coupon. Keys of different parts cannot collide."""
-    parts = [
+    return stack(
         snapshot_metrics(snapshot),
         churn_metrics(churn),
         coupon_metrics(coupons),
         signup_metrics(signups),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    )
+
+
+def whole_report(
+    report_day: date, metrics: DataFrame, views: DataFrame, clicks: DataFrame, message: DataFrame
+) -> DataFrame:
+    """A day's four tables as named values in one, told apart by ``section`` and ``segment``."""
+    sections = {
+        "metrics": metrics.drop("report_day"),
+        "views": views.select("segment", rows_of(metric(F.col("page"), F.col("views")))),
+        "clicks": clicks.select(
+            "segment", rows_of(metric(F.col("feature_group"), F.col("clicks")))
+        ),
+        "report": message.select(rows_of(metric("text", text=F.col("text")))),
+    }
+    labelled = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    return stack(*labelled).select(
+        F.lit(report_day).alias("report_day"),
+        "section",
+        F.coalesce("segment", F.lit("")).alias("segment"),
+        "key",
+        *VALUE_COLUMNS,
+    )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange
 from daybook.functions import periods, sketches
-from daybook.functions.expressions import record, rows_of
+from daybook.functions.expressions import present, record, rows_of
 from daybook.functions.statuses import CANCELED, CONVERSION, LAPSED, NEW_SIGNUP, has_status
 from daybook.operators.spans import span, totals_by_day
 
@@ -65,7 +65,7 @@ def churn_counts(records: DataFrame, as_of: date) -> DataFrame:
     records into a bit set takes one scan and shuffles one integer per email.
     """
     return (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .groupBy("email")
         .agg(_memberships(_conditions(as_of)))
         .agg(*(F.count_if(_is_member(bit)).alias(name) for bit, name in enumerate(COUNT_COLUMNS)))
@@ -84,7 +84,7 @@ def churn_members(records: DataFrame, as_of: date) -> DataFrame:
         for bit, ((measure, period), name) in enumerate(zip(COUNTS, COUNT_COLUMNS))
     )
     return (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .groupBy("email")
         .agg(_memberships(conditions), *last_dates)
         .select("email", rows_of(*listings))
@@ -122,7 +122,7 @@ def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
         )
     )
     first_seen = (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .groupBy("email", "status_date", F.try_element_at(measures, "status").alias("status"))
         .agg(F.min(periods.day_of("loaded_at")).alias("load_day"))
         .repartition("email")
@@ -161,7 +161,7 @@ def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
 def daily_summaries(records: DataFrame) -> DataFrame:
     """A sketch of the emails per status and date. Summaries of any loads can be put together."""
     return (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .groupBy("status", "status_date")
         .agg(sketches.sketch_of("email").alias("emails"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.dates import DayRange, shift_months
-from daybook.functions.expressions import or_zero, record, rows_of, total
+from daybook.functions.expressions import or_zero, present, record, rows_of, total
 from daybook.functions.periods import month_start, months_apart
 from daybook.functions.statuses import (
     CANCELED,
@@ -27,7 +27,7 @@ STATES = (NEW_SIGNUP, CONVERSION, PAST_DUE, CANCELED, LAPSED, OTHER)
 def transitions(runs: DataFrame) -> DataFrame:
     """Changes of status per month, with the mean days spent in the status that was left."""
     return (
-        runs.dropna(subset="valid_to")
+        runs.where(present("valid_to"))
         .groupBy(
             month_start("valid_to").alias("month_start"),
             F.col("status").alias("from_status"),

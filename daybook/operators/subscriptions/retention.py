@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange, shift_days
 from daybook.functions.coupon_codes import has_coupon
-from daybook.functions.expressions import record, rows_of, total
+from daybook.functions.expressions import present, record, rows_of, total
 from daybook.functions.periods import each_month, month_start, months_apart
 from daybook.functions.statuses import (
     CANCELED,
@@ -37,7 +37,7 @@ def paying_changes(runs: DataFrame) -> DataFrame:
                 record(month=month_start("valid_to"), change=-1),
             ),
         )
-        .dropna(subset="month")
+        .where(present("month"))
         .groupBy("email", "month")
         .agg(F.sum("change").alias("change"))
         .withColumn("first_month", F.min("month").over(Window.partitionBy("email")))
@@ -104,14 +104,14 @@ def survival_curves(records: DataFrame, signups: DataFrame, as_of: date) -> Data
     Those still running are censored on the day before ``as_of``.
     """
     subscriptions = (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .where(took_effect(as_of) & F.col("status").isin(CONVERSION, CANCELED))
         .groupBy("email")
         .agg(
             F.min(F.when(has_status(CONVERSION), F.col("status_date"))).alias("start"),
             dates_of(CANCELED).alias("cancellations"),
         )
-        .dropna(subset="start")
+        .where(present("start"))
         .withColumn("end", first_on_or_after("cancellations", F.col("start")))
     )
     coupon_users = signups.where(has_coupon()).select("email").distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from daybook.dates import DayRange, shift_days
 from daybook.functions import periods
 from daybook.functions.coupon_codes import code_or_label, has_coupon
-from daybook.functions.expressions import record, rows_of, total
+from daybook.functions.expressions import present, record, rows_of, total
 from daybook.operators.spans import span, totals_by_day
 
 PERIODS = ("all", "last_week", "last_month")
@@ -28,7 +28,7 @@ def first_signup_days(signups: DataFrame, as_of: date) -> DataFrame:
     """``(email, signup_day)`` for each email's earliest signup before ``as_of``."""
     return (
         signed_up_before(signups, as_of)
-        .dropna(subset="email")
+        .where(present("email"))
         .groupBy("email")
         .agg(F.min(periods.day_of("signup_date")).alias("signup_day"))
     )

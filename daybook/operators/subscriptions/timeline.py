@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.expressions import present
 from daybook.functions.statuses import CONVERSION, has_status, took_effect
 
 CURRENT_STATUS_SCHEMA = (
@@ -21,7 +22,7 @@ CURRENT_STATUS_SCHEMA = (
 
 def usable_records(records: DataFrame, as_of: date) -> DataFrame:
     """Records with an email, a status and a real date before ``as_of``."""
-    return records.dropna(subset=["email", "status"]).where(took_effect(as_of))
+    return records.where(present("email", "status")).where(took_effect(as_of))
 
 
 def daily_statuses(records: DataFrame, as_of: date) -> DataFrame:
@@ -84,7 +85,7 @@ def combine_statuses(statuses: DataFrame) -> DataFrame:
 def conversion_days(records: DataFrame) -> DataFrame:
     """``(email, conversions)``: the distinct dates on which an email converted or renewed."""
     return (
-        records.dropna(subset="email")
+        records.where(present("email"))
         .where(has_status(CONVERSION))
         .groupBy("email")
         .agg(F.collect_set("status_date").alias("conversions"))

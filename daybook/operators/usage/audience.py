@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange
 from daybook.functions.event_kinds import is_activity, views_and_clicks
-from daybook.functions.expressions import or_zero, total
+from daybook.functions.expressions import or_zero, present, total
 from daybook.operators import pairs
 from daybook.operators.joins import stack
 from daybook.operators.ranking import top_per_group
-from daybook.operators.usage.config import listed_events, listings, memberships, report_cells
+from daybook.operators.usage.config import listed_events, memberships, report_cells, with_labels
 
 
 def _uses(events: DataFrame, targets: DataFrame, days: DayRange) -> DataFrame:
     """Activity on listed ids, with the ``label`` of each target that lists the id."""
-    used = listed_events(events.where(is_activity()), targets, days)
-    return used.join(listings(targets), ["kind", "target_id"])
+    return with_labels(listed_events(events.where(is_activity()), targets, days), targets)
 
 
 def feature_adoption(
@@ -92,7 +91,7 @@ def top_visitors(
 
 def segment_overlap(page_events: DataFrame, members: DataFrame, days: DayRange) -> DataFrame:
     """For every two segment ids, configured or not, the members they share and their views."""
-    members = members.dropna()
+    members = members.where(present("segment_id", "visitor_id"))
     views = (
         page_events.where(days.contains("event_day"))
         .groupBy("visitor_id")
@@ -120,7 +119,7 @@ def segment_overlap(page_events: DataFrame, members: DataFrame, days: DayRange)
 def feature_affinity(feature_events: DataFrame) -> DataFrame:
     """Features used in the same visit, a visitor's day, with their lift over independent use."""
     visits = (
-        feature_events.dropna(subset=["target_id", "event_day"])
+        feature_events.where(present("target_id", "event_day"))
         .where(is_activity())
         .groupBy("visitor_id", "event_day")
         .agg(F.collect_set("target_id").alias("items"))

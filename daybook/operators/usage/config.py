@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.dates import DayRange
-from daybook.operators.joins import for_each_entry, keep_listed
+from daybook.functions.expressions import present
+from daybook.operators.joins import for_each_entry, join_config, keep_listed
 
 
 def listings(targets: DataFrame) -> DataFrame:
@@ -17,6 +18,11 @@ def listings(targets: DataFrame) -> DataFrame:
     return targets.select("kind", "label", F.explode("target_ids").alias("target_id"))
 
 
+def with_labels(rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each row once per list entry of its ``kind`` and ``target_id``, with that ``label``."""
+    return join_config(rows, listings(targets), ["kind", "target_id"])
+
+
 def report_cells(segments: DataFrame, targets: DataFrame) -> DataFrame:
     """One row per segment and target: the cells that a report shows even when they are 0."""
     return for_each_entry(targets, segments)
@@ -25,8 +31,7 @@ def report_cells(segments: DataFrame, targets: DataFrame) -> DataFrame:
 def segment_visitors(members: DataFrame, segments: DataFrame) -> DataFrame:
     """``(visitor_id, segments)``: each member once, with the names of its configured segments."""
     return (
-        members.dropna(subset="visitor_id")
-        .join(segments, "segment_id")
+        join_config(members.where(present("visitor_id")), segments, "segment_id")
         .groupBy("visitor_id")
         .agg(F.collect_set("segment").alias("segments"))
     )

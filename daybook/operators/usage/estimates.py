@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.dates import DayRange
 from daybook.functions import sketches
 from daybook.functions.event_kinds import is_activity
+from daybook.functions.expressions import present
 from daybook.functions.periods import month_start
 from daybook.operators.joins import join_lookup
 from daybook.operators.usage.config import memberships, segment_visitors
@@ -22,7 +23,7 @@ HEAVY_BUCKETS = 16_384
 
 def monthly_reach_sketches(events: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
     """A sketch of the active members per ``segment, kind, target_id, month``."""
-    activity = events.dropna(subset=["target_id", "event_day"]).where(is_activity())
+    activity = events.where(present("target_id", "event_day")).where(is_activity())
     return (
         join_lookup(activity, segment_visitors(members, segments), "visitor_id")
         .withColumn("segment", F.explode("segments"))
@@ -70,7 +71,7 @@ def heavy_visitors(events: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     per kind can, which bounds the broadcast. A second pass counts just their visitors, so nobody
     is missed, the counts are exact and the long tail is never shuffled.
     """
-    rows = events.dropna(subset="visitor_id").select(
+    rows = events.where(present("visitor_id")).select(
         "kind", "visitor_id", F.pmod(F.xxhash64("visitor_id"), HEAVY_BUCKETS).alias("bucket")
     )
     is_heavy = F.col("estimate") / F.col("table_rows") >= share

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
+from daybook.functions.expressions import present
 
 MAX_GAP_DAYS = 7
 
@@ -16,7 +17,7 @@ SPELLS_SCHEMA = "visitor_id bigint, first_day date, days array<date>, event_tota
 def single_day_spells(events: DataFrame) -> DataFrame:
     """Every active day of every visitor as a spell of its own."""
     return (
-        events.dropna(subset="event_day")
+        events.where(present("event_day"))
         .where(is_activity())
         .groupBy("visitor_id", F.col("event_day").alias("first_day"))
         .agg(F.sum("num_events").alias("event_total"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from daybook.dates import DayRange
 from daybook.functions.epoch import midnight_epoch_ms
 from daybook.functions.event_kinds import FEATURE, PAGE, is_kind
-from daybook.functions.expressions import or_zero, total
+from daybook.functions.expressions import or_zero, present, total
 from daybook.operators.joins import for_each_entry, join_lookup, stack
 from daybook.operators.usage.config import (
     listed_events,
@@ -21,6 +21,7 @@ from daybook.operators.usage.config import (
     memberships,
     report_cells,
     segment_visitors,
+    with_labels,
 )
 
 DAILY_TOTALS_SCHEMA = (
@@ -53,9 +54,7 @@ def target_totals(
     """
     counted = _id_totals(listed_events(events, targets, days), members, segments)
     return (
-        stack(
-            counted.join(listings(targets), ["kind", "target_id"]), report_cells(segments, targets)
-        )
+        stack(with_labels(counted, targets), report_cells(segments, targets))
         .groupBy("segment", "kind", "label")
         .agg(
             F.max("segment_pos").alias("segment_pos"),
@@ -104,7 +103,7 @@ def target_history(
     cells = report_cells(segments, targets).withColumn("event_day", days.each_day())
     so_far = Window.partitionBy("segment", "kind", "label").orderBy("event_day")
     return (
-        stack(counted.join(listings(targets), ["kind", "target_id"]), cells)
+        stack(with_labels(counted, targets), cells)
         .groupBy("segment", "kind", "label", "event_day")
         .agg(total("total").alias("day_total"))
         .withColumn("running_total", F.sum("day_total").over(so_far))
@@ -129,7 +128,7 @@ def events_by_segment(
 def daily_totals(events: DataFrame) -> DataFrame:
     """Event count, rows and latest load of every page and feature on every day."""
     return combine_daily_totals(
-        events.dropna(subset=["target_id", "event_day"]).withColumns(
+        events.where(present("target_id", "event_day")).withColumns(
             {
                 "event_total": or_zero("num_events"),
                 "row_count": F.lit(1),
@@ -151,7 +150,7 @@ def combine_daily_totals(totals: DataFrame) -> DataFrame:
 def epoch_series(events: DataFrame) -> DataFrame:
     """Each kind's daily event count, with the day also as the usage service's milliseconds."""
     return (
-        events.dropna(subset="event_day")
+        events.where(present("event_day"))
         .groupBy("kind", "event_day")
         .agg(total("num_events").alias("event_total"))
         .withColumn("epoch_ms", midnight_epoch_ms(F.col("event_day")))
@@ -170,7 +169,7 @@ def tracking_coverage(
     )
     return (
         stack(per_visitor, listings(targets))
-        .dropna(subset="target_id")
+        .where(present("target_id"))
         .groupBy("kind", "target_id")
         .agg(
             F.count("label").alias("listings"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange, shift_days
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import record, rows_of, total
+from daybook.functions.expressions import present, record, rows_of, total
 from daybook.functions.periods import WEEK_DAYS, week_start
 from daybook.functions.statuses import PLACEHOLDER_DATE
 from daybook.operators.ranking import top_per_group
@@ -63,7 +63,7 @@ def weekly_movers(events: DataFrame, days: DayRange, places: int = 5) -> DataFra
         shift_days(days.first, WEEK_DAYS), shift_days(days.last, 1 - WEEK_DAYS)
     )
     compared = (
-        events.dropna(subset="target_id")
+        events.where(present("target_id"))
         .where(days.contains("event_day"))
         .groupBy("kind", "target_id", week_start("event_day").alias("week"))
         .agg(total("num_events").alias("events"))

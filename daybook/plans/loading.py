@@ -13,6 +13,7 @@ from daybook.operators.quality import events, profile
 from daybook.operators.subscriptions import timeline
 from daybook.operators.usage import totals
 from daybook.scratch import materialize
+from daybook.session import side_by_side
 from daybook.sinks.output import Output
 from daybook.sinks.upsert import UpsertTable
 from daybook.sources import delimited
@@ -20,20 +21,19 @@ from daybook.sources.schemas import WAREHOUSE_TABLES
 from daybook.sources.tables import Source, Tables
 
 
+def _staged(table: str) -> str:
+    return f"staged/{table}.parquet"
+
+
 def warehouse_scan(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Stage the five warehouse tables and profile every column of the staged copies.
 
     All schemas are checked before anything is copied. The folder ``staged`` of the output is a
     source in its own right, so later jobs need not go back to the warehouse.
     """
-    target, tables = Output(spark, output), Tables(spark, source)
-    checked = {table: tables[table] for table in WAREHOUSE_TABLES}
-    return stack(
-        *(
-            profile.column_profile(table, target.replace(f"staged/{table}.parquet", rows))
-            for table, rows in checked.items()
-        )
-    )
+    target, tables = Output(spark, output), Tables(spark, source).check(*WAREHOUSE_TABLES)
+    staged = target.replace_all({_staged(table): tables[table] for table in WAREHOUSE_TABLES})
+    return stack(*map(profile.column_profile, WAREHOUSE_TABLES, staged))
 
 
 def load_export(
@@ -45,9 +45,7 @@ def load_export(
     records = materialize(delimited.read_export(spark, source, table))
     unparsed = F.col(delimited.UNPARSED)
     target.replace(f"{table}_quarantine", records.select(unparsed).dropna())
-    return target.replace(
-        f"staged/{table}.parquet", records.where(unparsed.isNull()).drop(unparsed)
-    )
+    return target.replace(_staged(table), records.where(unparsed.isNull()).drop(unparsed))
 
 
 def usage_events_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -57,11 +55,13 @@ def usage_events_load(spark: SparkSession, source: Source, output: str | None =
     usable = F.col("verdict") == events.LOADED
     # Rebalancing gives each day few files, and still splits a busy day among many tasks.
     by_day = judged.where(usable).drop("verdict").hint("rebalance", "event_day")
-    loaded = target.replace("usage_events", by_day, folders_by=["event_day"])
-    quarantined = target.replace("usage_events_quarantine", judged.where(~usable).hint("rebalance"))
-    return events.load_summary(
-        stack(loaded.withColumn("verdict", F.lit(events.LOADED)), quarantined)
+    loaded, quarantined = side_by_side(
+        spark,
+        lambda: target.replace("usage_events", by_day, folders_by=["event_day"]),
+        lambda: target.replace("usage_events_quarantine", judged.where(~usable).hint("rebalance")),
     )
+    stored = stack(loaded.withColumn("verdict", F.lit(events.LOADED)), quarantined)
+    return events.load_summary(stored)
 
 
 def late_row_audit(spark: SparkSession, source: Source) -> DataFrame:

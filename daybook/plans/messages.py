@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.event_kinds import FEATURE, PAGE, is_kind
 from daybook.operators.messages import chat, payloads, service_calls
 from daybook.scratch import materialize
 from daybook.sinks.alerts import alert_on_failure, record_alerts
@@ -48,9 +47,9 @@ def payload_decode(spark: SparkSession, source: Source, output: str | None = Non
     """Store the payloads as typed metric rows, and quarantine the unreadable ones."""
     target, deliveries = Output(spark, output), Tables(spark, source)["payloads"]
     rejected = payloads.unreadable(payloads.parse(deliveries)).drop("members").distinct()
-    target.replace("payload_quarantine", rejected)
     rows = payloads.metric_rows(payloads.parse(deliveries.distinct()), *_PAYLOAD_IDS)
-    return target.replace("payload_metrics", rows)
+    stored, _ = target.replace_all({"payload_metrics": rows, "payload_quarantine": rejected})
+    return stored
 
 
 def metric_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -58,6 +57,11 @@ def metric_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
     return payloads.daily_changes(_parsed_payloads(spark, source))
 
 
+def payload_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Which senders skip days, send unreadable or late payloads, or restate their figures."""
+    return payloads.delivery_audit(_parsed_payloads(spark, source))
+
+
 def response_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the total in each logged reply; failed and malformed replies become alerts."""
     target, responses = Output(spark, output), Tables(spark, source)["responses"]
@@ -74,12 +78,9 @@ def response_usage_tables(
     cells = materialize(
         service_calls.run_tables(tables["responses"], tables["dim_segment"], tables["dim_target"])
     )
-    for kind, label, figure in ((PAGE, "page", "views"), (FEATURE, "feature_group", "clicks")):
-        rows = cells.where(F.col("run_complete") & is_kind(kind)).drop("kind", "run_complete")
-        target.replace(f"run_{figure}", rows.withColumnsRenamed({"label": label, "total": figure}))
-    cause = F.format_string("%d of its totals lack a successful call", F.count("*"))
-    incomplete = cells.where(F.isnull("total")).groupBy("run_id").agg(cause.alias("cause"))
-    record_alerts(target, "response_usage_tables", incomplete, "run_id")
+    views, clicks = service_calls.complete_views_and_clicks(cells)
+    target.replace_all({"run_views": views, "run_clicks": clicks})
+    record_alerts(target, "response_usage_tables", service_calls.incomplete_runs(cells), "run_id")
     return cells
 
 

@@ -36,11 +36,10 @@ SUGGESTION_TEST_DAYS = 30
 def _classifier(
     output: Output, name: str, retrain: bool, fit: Callable[[], PipelineModel]
 ) -> PipelineModel:
-    location = output.location("models", name)
     if not retrain:
-        return PipelineModel.load(location)
+        return PipelineModel.load(output.location("models", name))
     model = fit()
-    model.write().overwrite().save(location)
+    model.write().overwrite().save(output.claim(f"models/{name}"))
     return model
 
 

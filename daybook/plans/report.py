@@ -5,22 +5,22 @@ from __future__ import annotations
 from contextlib import suppress
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates, shift_days
-from daybook.functions.expressions import rows_of
 from daybook.functions.periods import midnight
 from daybook.operators.coupons import performance
-from daybook.operators.joins import stack
 from daybook.operators.messages import chat, payloads
 from daybook.operators.report import metrics, snapshot
 from daybook.operators.subscriptions import churn, signups
 from daybook.operators.usage import totals
 from daybook.plans.usage import CLICKS, VIEWS, usage_inputs
 from daybook.scratch import materialize
+from daybook.session import side_by_side
 from daybook.sinks.alerts import alert_on_failure
 from daybook.sinks.output import Output
+from daybook.sources.schemas import USAGE_TABLES, WAREHOUSE_TABLES
 from daybook.sources.tables import Source, Tables
 
 METRICS = "metrics"
@@ -49,7 +49,7 @@ def daily_metrics(
     target = Output(spark, output)
     with alert_on_failure(target, "daily_metrics", f"report of {dates.report_day}"):
         day_metrics = _extract(Tables(spark, source), dates.as_of)
-        return _publish_metrics(target, day_metrics, dates.report_day)
+        return target.publish_day(_extract_tables(day_metrics), dates.report_day)[METRICS]
 
 
 def payload_json(
@@ -83,36 +83,21 @@ def daily_report(
     """
     target, day = Output(spark, output), dates.report_day
     with alert_on_failure(target, "daily_report", f"report of {day}"):
-        tables = Tables(spark, source)
-        usage = totals.target_totals(*usage_inputs(tables), dates.usage_days)
-        day_metrics = _extract(tables, dates.as_of)
-        usage = materialize(usage)
-
-        views = target.replace_day(VIEWS, totals.views_table(usage), day)
-        clicks = target.replace_day(CLICKS, totals.clicks_table(usage), day)
-        stored_metrics = _publish_metrics(target, day_metrics, day)
-        message = target.replace_day(MESSAGE, _message(day_metrics), day)
-
-    def section(name: str, segment: Column) -> list[Column]:
-        return [
-            F.lit(day).alias("report_day"), F.lit(name).alias("section"), segment.alias("segment")
-        ]
-
-    segment, no_segment = F.col("segment"), F.lit("")
-    return stack(
-        stored_metrics.select(
-            *section("metrics", no_segment), *stored_metrics.drop("report_day").columns
-        ),
-        views.select(
-            *section("views", segment), rows_of(metrics.metric(F.col("page"), F.col("views")))
-        ),
-        clicks.select(
-            *section("clicks", segment),
-            rows_of(metrics.metric(F.col("feature_group"), F.col("clicks"))),
-        ),
-        message.select(
-            *section("report", no_segment), rows_of(metrics.metric("text", text=F.col("text")))
-        ),
+        tables = Tables(spark, source).check(*WAREHOUSE_TABLES, *USAGE_TABLES)
+        day_metrics, usage = side_by_side(
+            spark,
+            lambda: _extract(tables, dates.as_of),
+            lambda: materialize(totals.target_totals(*usage_inputs(tables), dates.usage_days)),
+        )
+        results = {
+            **_extract_tables(day_metrics),
+            VIEWS: totals.views_table(usage),
+            CLICKS: totals.clicks_table(usage),
+            MESSAGE: _message(day_metrics),
+        }
+        stored = target.publish_day(results, day)
+    return metrics.whole_report(
+        day, stored[METRICS], stored[VIEWS], stored[CLICKS], stored[MESSAGE]
     )
 
 
@@ -128,11 +113,10 @@ def catch_up(
     published = set(target.published_days())
     for as_of in runs:
         day = shift_days(as_of, -1)
-        if day not in published:
-            with suppress(MissingSnapshot), alert_on_failure(
-                target, "catch_up", f"report of {day}"
-            ):
-                _publish_metrics(target, _extract(tables, as_of, as_loaded=True), day)
+        if day in published:
+            continue
+        with suppress(MissingSnapshot), alert_on_failure(target, "catch_up", f"report of {day}"):
+            target.publish_day(_extract_tables(_extract(tables, as_of, as_loaded=True)), day)
     return metrics_history(target)
 
 
@@ -161,11 +145,8 @@ def _extract(tables: Tables, as_of: date, as_loaded: bool = False) -> DataFrame:
     return materialize(values.select(F.lit(shift_days(as_of, -1)).alias("report_day"), "*"))
 
 
-def _publish_metrics(output: Output, day_metrics: DataFrame, day: date) -> DataFrame:
-    output.replace_day(PAYLOAD, payloads.encode(day_metrics), day)
-    stored = output.replace_day(METRICS, day_metrics.hint("rebalance"), day)
-    output.mark_published(day)
-    return stored
+def _extract_tables(day_metrics: DataFrame) -> dict[str, DataFrame]:
+    return {METRICS: day_metrics.hint("rebalance"), PAYLOAD: payloads.encode(day_metrics)}
 
 
 def _message(day_metrics: DataFrame) -> DataFrame:

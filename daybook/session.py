@@ -1,12 +1,17 @@
-"""Session settings that these jobs run best with. Results are the same without them."""
+"""Setting up and using the Spark session. No result depends on any setting here."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,3 +48,13 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
 def shuffle_partitions(spark: SparkSession) -> int:
     """For steps that do much work per byte, which adaptive execution would give too few tasks."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
+
+    All steps have ended by the time this returns their results or raises the first failure.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

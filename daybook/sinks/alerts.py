@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.expressions import present
 from daybook.sinks.output import Output
 
 ALERTS = "alerts"
@@ -20,7 +21,7 @@ _log = logging.getLogger(__name__)
 def record_alerts(output: Output, job: str, rows: DataFrame, id_column: str) -> None:
     """Store an alert, with a subject like ``run_id 7``, for each row whose ``cause`` is set."""
     subject = F.format_string(f"{id_column} %s", id_column)
-    _store(output, job, rows.dropna(subset="cause").select(subject.alias("subject"), "cause"))
+    _store(output, job, rows.where(present("cause")).select(subject.alias("subject"), "cause"))
 
 
 def read_alerts(output: Output) -> DataFrame:
@@ -43,6 +44,6 @@ def alert_on_failure(output: Output, job: str, subject: str) -> Iterator[None]:
 
 
 def _store(output: Output, job: str, problems: DataFrame) -> None:
-    """The same job, subject and cause are stored once, however often the job runs."""
-    alerts = problems.select(F.lit(job).alias("job"), "*", F.current_timestamp().alias("raised_at"))
-    output.append_new(ALERTS, alerts, ["job", "subject", "cause"])
+    """Store a subject and cause once. A folder per job lets jobs run side by side."""
+    alerts = problems.withColumn("raised_at", F.current_timestamp())
+    output.append_new(f"{ALERTS}/job={job}", alerts, ["subject", "cause"])

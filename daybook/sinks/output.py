@@ -1,13 +1,15 @@
 """An output location and the ways in which jobs write Parquet tables into it.
 
-Every table is a folder of its own, named by the job, so a write never touches anything else in
-the location. Each write returns the rows as they were stored.
+Every table is a folder of its own, named by the job. The location itself is never replaced, and
+neither is a folder in it that these jobs did not create. Each write returns the stored rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,10 @@ from pyspark.sql.types import StructType
 from daybook import files, scratch
 from daybook.dates import DayRange
 from daybook.functions.periods import month_start
+from daybook.session import side_by_side
 
+# Folders of empty marker files: one per table that a job created, one per finished report day.
+_OWN_TABLES = "_tables"
 _PUBLISHED = "_published"
 
 
@@ -33,6 +38,15 @@ class Output:
     def holds(self, table: str) -> bool:
         return files.holds_data(self.spark, self.location(table))
 
+    def claim(self, table: str) -> str:
+        """The location of a table that is about to be written, unless other data lies there."""
+        marker = quote(table, safe="")
+        if marker not in files.list_names(self.spark, self.location(_OWN_TABLES)):
+            if self.holds(table):
+                raise FileExistsError(f"{self.location(table)} was not written by these jobs")
+            files.create_marker(self.spark, self.location(_OWN_TABLES, marker))
+        return self.location(table)
+
     def read(self, table: str, schema: StructType | str) -> DataFrame:
         """A stored table's columns in the order of ``schema``; empty if none was written yet."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -41,53 +55,56 @@ class Output:
 
     def replace(self, table: str, rows: DataFrame, folders_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table."""
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.location(table), partitionBy=list(folders_by)
-        )
+        _overwrite(rows, self.claim(table), "static", folders_by)
         return self.read(table, rows.schema)
 
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """``replace`` for several tables at once."""
+        return side_by_side(self.spark, *(partial(self.replace, *item) for item in tables.items()))
+
     def replace_day(self, table: str, rows: DataFrame, report_day: date) -> DataFrame:
         """Replace one report day of a table that has a folder per day, and keep the others."""
-        folder = self.location(table, f"report_day={report_day}")
-        before = files.list_names(self.spark, folder)
-        dated = rows.withColumn("report_day", F.lit(report_day))
-        self._replace_folders(table, dated, "report_day")
-        if before and files.list_names(self.spark, folder) == before:
+        folder = f"{table}/report_day={report_day}"
+        before = files.list_names(self.spark, self.location(folder))
+        undated, day = rows.drop("report_day"), F.lit(report_day)
+        _overwrite(rows.withColumn("report_day", day), self.claim(table), "dynamic", ["report_day"])
+        if before and files.list_names(self.spark, self.location(folder)) == before:
             # Spark swaps in only folders that received rows, but an empty result replaces too.
-            dated.drop("report_day").limit(0).write.mode("overwrite").parquet(folder)
-        stored = self.read(table, dated.schema)
-        return stored.where(F.col("report_day") == report_day).select(*rows.columns)
+            _overwrite(undated.limit(0), self.location(folder), "static")
+        return self.read(folder, undated.schema).withColumn("report_day", day).select(*rows.columns)
 
     def replace_range(self, table: str, rows: DataFrame, day: str, days: DayRange) -> DataFrame:
         """Replace a range of days in a history table, and keep the days outside it.
 
-        A history has few rows per day, so it is stored in folders by month. Days that share a
-        month with the range are carried over into the rewritten folder.
+        A history has a few rows for every day, so it is stored in folders by month. Days that
+        share a month with the range are carried over into the rewritten folder.
         """
         by_month = rows.withColumn("month", month_start(day))
         edge_months = F.col("month").isin(days.first.replace(day=1), days.last.replace(day=1))
         neighbours = self.read(table, by_month.schema).where(edge_months & ~days.contains(day))
         months = by_month.unionByName(neighbours).hint("rebalance", "month")
-        self._replace_folders(table, months, "month")
+        _overwrite(months, self.claim(table), "dynamic", ["month"])
         return self.read(table, rows.schema).where(days.contains(day))
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
         stored_keys = self.read(table, rows.schema).select(*keys)
-        rows.join(stored_keys, list(keys), "left_anti").write.parquet(
-            self.location(table), mode="append"
-        )
+        new_rows = rows.join(stored_keys, list(keys), "left_anti")
+        new_rows.write.parquet(self.claim(table), mode="append")
         return self.read(table, rows.schema)
 
-    def mark_published(self, report_day: date) -> None:
-        """Record that every table of a report day has been written."""
-        files.create_marker(self.spark, self.location(_PUBLISHED, report_day.isoformat()))
+    def publish_day(self, tables: Mapping[str, DataFrame], day: date) -> dict[str, DataFrame]:
+        """``replace_day`` for several tables. The day counts as published once all are written."""
+        writes = (partial(self.replace_day, table, rows, day) for table, rows in tables.items())
+        stored = side_by_side(self.spark, *writes)
+        files.create_marker(self.spark, self.location(_PUBLISHED, day.isoformat()))
+        return dict(zip(tables, stored))
 
     def published_days(self) -> list[date]:
         names = files.list_names(self.spark, self.location(_PUBLISHED))
-        return [date.fromisoformat(name) for name in names if not name.startswith(".")]
+        return [date.fromisoformat(name) for name in names]
+
 
-    def _replace_folders(self, table: str, rows: DataFrame, column: str) -> None:
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
-            self.location(table), partitionBy=column
-        )
+def _overwrite(rows: DataFrame, location: str, mode: str, folders_by: Sequence[str] = ()) -> None:
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+    writer.parquet(location, partitionBy=list(folders_by))

@@ -3,7 +3,7 @@
 A batch is written to a new folder and counts only when its marker file exists, so a stop at any
 point leaves the previous state readable, and a batch costs what it changes rather than a rewrite
 of the table. Readers take each key's newest version. From time to time the versions are folded
-into a snapshot, after which older folders are no longer read and may be expired.
+into a snapshot, after which older data folders are no longer read and may be expired.
 
 One job writes to a table at a time.
 """
@@ -12,15 +12,15 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
-from functools import reduce
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import files
+from daybook.operators.joins import is_small, stack
 from daybook.scratch import materialize
 from daybook.sinks.output import Output
 
@@ -29,20 +29,17 @@ _SNAPSHOT = "snapshot"
 
 
 class _Commit(NamedTuple):
-    """What the name of a marker file records."""
+    """The parts of a marker file's name, which are joined by hyphens."""
 
-    number: int
+    number: str
     kind: str
     folder: str
     batch: str
 
-    @classmethod
-    def from_marker(cls, name: str) -> _Commit:
-        number, kind, folder, batch = name.split("-", 3)
-        return cls(int(number), kind, folder, unquote(batch))
 
-    def marker(self) -> str:
-        return f"{self.number:010d}-{self.kind}-{self.folder}-{quote(self.batch, safe='')}"
+def _escaped(batch: str) -> str:
+    """A batch's name without hyphens or anything that means something in a path or a pattern."""
+    return quote(batch, safe="").replace("-", "%2D")
 
 
 class UpsertTable:
@@ -59,6 +56,7 @@ class UpsertTable:
     ) -> None:
         self._spark = output.spark
         self._path = output.location(name)
+        self._markers = output.location(name, "commits")
         self._schema = StructType.fromDDL(schema)
         self._stored_schema = StructType.fromDDL(f"{schema}, removed boolean")
         self._keys = list(keys)
@@ -70,7 +68,7 @@ class UpsertTable:
         return files.join(self._path, "checkpoint")
 
     def has_batch(self, batch: str) -> bool:
-        return any(commit.batch == batch for commit in self._commits())
+        return any(files.names_from_last(self._spark, self._markers, f"*-{_escaped(batch)}"))
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that share its values of key columns.
@@ -78,15 +76,15 @@ class UpsertTable:
         Versions are narrowed before they are compared, so reading the keys of a small batch
         shuffles little, however large the table is.
         """
-        commits = self._live(self._commits())
-        versions = reduce(DataFrame.unionByName, map(self._versions, commits or [None]))
-        if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+        commits = self._live_commits()
+        versions = stack(*map(self._versions, commits or [None]))
+        if commits and matching is not None:
+            wanted = F.broadcast(matching) if is_small(matching) else matching
+            versions = versions.join(wanted, matching.columns, "left_semi")
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("commit"))
-            versions = versions.withColumn("age", F.row_number().over(newest_first)).where(
-                "age = 1"
-            )
+            is_newest = F.row_number().over(newest_first) == 1
+            versions = versions.withColumn("is_newest", is_newest).where("is_newest")
         return versions.where(~F.col("removed").eqNullSafe(True)).select(*self._schema.names)
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
@@ -97,7 +95,7 @@ class UpsertTable:
         if self.has_batch(batch):
             return
         self._commit(_CHANGES, batch, changes)
-        if len(self._live(self._commits())) > self._snapshot_every:
+        if len(self._live_commits()) > self._snapshot_every:
             self._commit(_SNAPSHOT, batch, self.read())
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
@@ -108,30 +106,30 @@ class UpsertTable:
         """
         if self.has_batch(batch):
             return
-        if self._commits():
+        if self._live_commits():
             rows = materialize(rows)
             rows = rows.unionByName(self.read(matching=rows.select(*self._keys)))
         self.upsert(batch, combine(rows))
 
     def _commit(self, kind: str, batch: str, rows: DataFrame) -> None:
-        commit = _Commit(len(self._commits()), kind, uuid.uuid4().hex, batch)
+        number = max((int(commit.number) for commit in self._live_commits()), default=0) + 1
+        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, _escaped(batch))
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
         rows.select(*typed).write.parquet(files.join(self._path, "data", commit.folder))
-        files.create_marker(self._spark, files.join(self._path, "commits", commit.marker()))
+        files.create_marker(self._spark, files.join(self._markers, "-".join(commit)))
 
-    def _commits(self) -> list[_Commit]:
-        names = files.list_names(self._spark, files.join(self._path, "commits"))
-        return [_Commit.from_marker(name) for name in names if not name.startswith(".")]
-
-    @staticmethod
-    def _live(commits: list[_Commit]) -> list[_Commit]:
-        """The latest snapshot and everything after it."""
-        start = max((commit.number for commit in commits if commit.kind == _SNAPSHOT), default=0)
-        return [commit for commit in commits if commit.number >= start]
+    def _live_commits(self) -> list[_Commit]:
+        """The commits back to the latest snapshot, newest first."""
+        commits = []
+        for name in files.names_from_last(self._spark, self._markers):
+            commits.append(_Commit(*name.split("-")))
+            if commits[-1].kind == _SNAPSHOT:
+                break
+        return commits
 
     def _versions(self, commit: _Commit | None) -> DataFrame:
         paths = [files.join(self._path, "data", commit.folder)] if commit else []
         rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
-        return rows.withColumn("commit", F.lit(commit.number if commit else 0))
+        return rows.withColumn("commit", F.lit(int(commit.number) if commit else 0))

@@ -100,6 +100,7 @@ WAREHOUSE_TABLES = (
     "coupon_rates",
     "trial_signups",
 )
+USAGE_TABLES = ("page_events", "feature_events", "segment_members", "dim_segment", "dim_target")
 
 # For each declared type, a pattern of the stored types that are accepted in its place.
 _WHOLE_NUMBER = r"tinyint|smallint|int|bigint|decimal\(\d+,0\)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook import files
 from daybook.functions.event_kinds import KINDS
+from daybook.session import side_by_side
 from daybook.sources.schemas import SCHEMAS, conform, ddl
 
 # Columns by which a growing table is split among parallel database reads, best first.
@@ -37,8 +38,10 @@ class Folder:
 
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
         location = self._location(table)
-        schema = self.read(spark, table).schema if files.holds_data(spark, location) else ddl(table)
-        if not files.is_folder(spark, location):
+        is_folder = files.is_folder(spark, location)
+        nothing_yet = is_folder and not files.holds_data(spark, location)
+        schema = ddl(table) if nothing_yet else self.read(spark, table).schema
+        if not is_folder:
             # A file stream takes a folder or a pattern, so a single file is named by a pattern.
             location = files.join(self.path, f"{{{table}.{self.format}}}")
         reader = spark.readStream.format(self.format).option("maxBytesPerTrigger", self.batch_bytes)
@@ -130,6 +133,11 @@ class Tables:
             self._opened[table] = conform(self._read(self._spark, table), table)
         return self._opened[table]
 
+    def check(self, *tables: str) -> Tables:
+        """Open tables now, so that a job fails on a mismatch before it has done any work."""
+        side_by_side(self._spark, *(partial(self.__getitem__, table) for table in tables))
+        return self
+
     def events(self, *kinds: str) -> DataFrame:
         """Events of the given kinds, or of both, in one shape.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from daybook.functions.expressions import present
 from daybook.functions.periods import day_of
 from daybook.functions.statuses import (
     CONVERSION,
@@ -73,7 +74,7 @@ def match_conversions(trials: DataFrame, records: DataFrame) -> DataFrame:
         records.where(has_status(CONVERSION)).select("email", "status_date"),
     )
     return (
-        days.dropna(subset="email")
+        days.where(present("email"))
         .groupBy("email")
         .agg(
             F.collect_set("signup_day").alias("trials"), F.collect_set("status_date").alias("paid")

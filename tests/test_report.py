@@ -76,6 +76,14 @@ def files_of(output, *names):
     return sorted(Path(output.location(*names)).rglob("*.parquet"))
 
 
+def test_the_latest_snapshot_wins_and_then_its_greatest_counters(spark, warehouse):
+    warehouse.add("stats_daily", ("2024-03-01", 9, 9, 9), ("2024-03-31", 9, 9, 9), (None, 9, 9, 9))
+    warehouse.add("stats_daily", ("2024-03-02", None, 9, 9), ("2024-03-02", 5, None, 9))
+    warehouse.add("stats_daily", ("2024-03-02", 5, -1, None))
+    [snapshot] = report.kpi_snapshot(spark, warehouse.path).collect()
+    assert snapshot[:4] == ("03/30/2024", 5, -1, None)
+
+
 def test_views_and_clicks_come_in_configured_order(spark, product):
     views = usage.segment_page_views(spark, product.path).select("segment", "page", "views")
     assert views.collect() == [
@@ -113,7 +121,7 @@ def test_a_rerun_replaces_its_own_day_only(spark, product, output):
 def test_nothing_is_published_without_a_snapshot(spark, product, output, job):
     with pytest.raises(report.MissingSnapshot):
         job(spark, product.path, ReportDates(date(2024, 3, 20)), output.path)
-    assert [entry.name for entry in Path(output.path).iterdir()] == ["alerts"]
+    assert {entry.name for entry in Path(output.path).iterdir()} == {"_tables", "alerts"}
     [alert] = read_alerts(output).collect()
     assert alert["job"] == job.__name__
     assert "no snapshot before 2024-03-20" in alert["cause"]
@@ -124,7 +132,7 @@ def test_nothing_is_published_from_a_table_of_the_wrong_shape(spark, product, ou
         pq.write_table(pa.table({"visitor_id": ["text"]}), file)
     with pytest.raises(SchemaError, match="feature_events.visitor_id is string"):
         report.daily_report(spark, product.path, output=output.path)
-    assert [entry.name for entry in Path(output.path).iterdir()] == ["alerts"]
+    assert {entry.name for entry in Path(output.path).iterdir()} == {"_tables", "alerts"}
 
 
 def test_of_several_rates_rows_the_metrics_take_the_greatest(spark, product):
@@ -149,15 +157,15 @@ def test_the_payload_holds_exactly_the_metrics(spark, odd_source):
 
 def test_catching_up_after_a_stop_equals_undisturbed_runs(spark, product, output, monkeypatch):
     product.add("trial_signups", ("SAVE", "2024-03-01", "late", 1, "2024-03-30"))
-    mark_published = Output.mark_published
+    replace_day = Output.replace_day
 
-    def stop_before_second_day(self, report_day):
-        if report_day == day("2024-03-29"):
+    def stop_halfway_through_second_day(self, table, rows, report_day):
+        if (table, report_day) == ("payload", day("2024-03-29")):
             raise ConnectionError("outage")
-        mark_published(self, report_day)
+        return replace_day(self, table, rows, report_day)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Output, "mark_published", stop_before_second_day)
+        patch.setattr(Output, "replace_day", stop_halfway_through_second_day)
         report.catch_up(spark, product.path, DUE_RUNS, output.path)
     assert {row[0] for row in report.metrics_history(output).collect()} == {day("2024-03-28")}
     finished_day = files_of(output, "metrics", "report_day=2024-03-28")

@@ -18,6 +18,13 @@ from tests.comparison import assert_same_rows
 from tests.warehouse import day
 
 
+def test_a_folder_that_no_job_created_is_never_replaced(spark, output):
+    spark.range(5).write.parquet(output.location("numbers"))
+    with pytest.raises(FileExistsError):
+        output.replace("numbers", spark.range(1))
+    assert spark.read.parquet(output.location("numbers")).count() == 5
+
+
 def test_an_empty_result_also_replaces_its_day(spark, output):
     for report_day in (day("2024-03-01"), day("2024-03-02")):
         output.replace_day("numbers", spark.range(3), report_day)

@@ -30,12 +30,15 @@ def test_a_stream_survives_stops_on_either_side_of_a_commit(
             warehouse.add(table, *rows[quarter::4])
         return JOBS[name](spark, warehouse.path, output=output.path)
 
-    def stop_before_commit(*_):
-        raise ConnectionError
+    def stop_before_commit(session, marker):
+        if "/commits/" in marker:
+            raise ConnectionError
+        create_marker(session, marker)
 
-    def stop_after_commit(*arguments):
-        create_marker(*arguments)
-        raise ConnectionError
+    def stop_after_commit(session, marker):
+        create_marker(session, marker)
+        if "/commits/" in marker:
+            raise ConnectionError
 
     deliver_and_run(0)
     for quarter, stop in ((1, stop_before_commit), (2, stop_after_commit)):
