@@ -27,11 +27,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="daybook", description=__doc__)
+    parser = argparse.ArgumentParser(prog="daybook", description="Run one reporting job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=job.__doc__)
+        description = job.__doc__.replace("``", "")
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         if "table" in parameters(job):
             _add_export(command)
         else:

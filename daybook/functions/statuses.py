@@ -14,6 +14,9 @@ PAST_DUE = "Past Due"
 CANCELED = "Canceled"
 LAPSED = "None"
 
+# The name under which jobs gather all statuses that they do not tell apart.
+OTHER = "other"
+
 # What upstream systems write when they do not know a date.
 PLACEHOLDER_DATE = date(1970, 1, 1)
 

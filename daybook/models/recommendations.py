@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
@@ -128,7 +128,7 @@ def _suggest_by_join(model: Model, history: DataFrame) -> DataFrame:
     partners = join_lookup(used, partner_lists, "feature_id").select(
         "visitor_id", F.inline("partners").alias("feature_id", "evidence")
     )
-    popular = history.select("visitor_id", F.explode(_popular_untried(model)).alias("feature_id"))
+    popular = _popular_untried(model, history).withColumn("feature_id", F.explode("popular"))
     score = F.round(F.log("share") + F.col("evidence"), SCORE_PLACES)
     scored = (
         stack(partners, popular, used.withColumn("tried", F.lit(True)))
@@ -142,20 +142,25 @@ def _suggest_by_join(model: Model, history: DataFrame) -> DataFrame:
     return best.select("visitor_id", "place", "feature_id", "score")
 
 
-def _popular_untried(model: Model) -> Column:
-    """The most popular features that are not among ``items``; ties go to the smaller id."""
-    ranked = as_list(model.popularity.select((-F.col("share")).alias("rank"), "feature_id"))
-    head = F.slice(ranked, 1, F.size("items") + SUGGESTIONS)["feature_id"]
-    return F.slice(F.array_except(head, "items"), 1, SUGGESTIONS)
+def _popular_untried(model: Model, history: DataFrame) -> DataFrame:
+    """``(visitor_id, popular)``: the most popular untried features; ties go to the smaller id.
+
+    Nobody has to look further down the ranking than their own features and three more.
+    """
+    depth = F.size("items") + SUGGESTIONS
+    deepest = history.agg(F.max(depth)).first()[0] or 0
+    ranking = model.popularity.select((-F.col("share")).alias("rank"), "feature_id")
+    head = F.slice(as_list(ranking.orderBy(*ranking.columns).limit(deepest)), 1, depth)
+    popular = F.slice(F.array_except(head["feature_id"], "items"), 1, SUGGESTIONS)
+    return history.select("visitor_id", popular.alias("popular"))
 
 
 def count_hits(
     suggestions: DataFrame, model: Model, history: DataFrame, later: DataFrame
 ) -> DataFrame:
     """How many suggestions were used ``later``, beside the hits of suggesting the most popular."""
-    baseline = history.select("visitor_id", _popular_untried(model).alias("popular"))
     return (
-        stack(suggestions, baseline)
+        stack(suggestions, _popular_untried(model, history))
         .join(later, "visitor_id")
         .withColumn("popular_hits", F.array_size(F.array_intersect("items", "popular")))
         .agg(

@@ -4,21 +4,25 @@ from __future__ import annotations
 
 import math
 import operator
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from daybook.session import fits_broadcast, shuffle_partitions
+
 # Up to this many ids are written into a filter that the scan can apply; more are joined.
 MAX_INLINE_IDS = 1_000
 
-# Facts are counted in this many buckets to find skew, and no bucket is split finer than this.
-SKEW_BUCKETS = 4_096
+# To find skew, facts are counted in several hash buckets per shuffle task. A bucket that holds
+# more than a task's share is split, but not into parts smaller than ROWS_PER_SALT.
+BUCKETS_PER_TASK = 4
+MIN_SKEW_BUCKETS = 4_096
 ROWS_PER_SALT = 50_000
 
-# The most entries of a list that is sent to every task.
+# A list of unknown size is sent to every task if it turns out to have at most this many entries.
 MAX_LIST_ENTRIES = 100_000
 
 
@@ -61,30 +65,39 @@ def join_lookup(
     """Join skewed facts to a lookup that has few rows per key.
 
     A lookup under the session's broadcast threshold is simply broadcast. Otherwise a first pass
-    counts the facts in a fixed number of hash buckets, and only the crowded buckets are salted:
+    counts the facts in a bounded number of hash buckets, and only the crowded buckets are salted:
     their facts are spread over as many tasks as they need, and their lookup rows are copied to
-    each. Those copies add up to at most half the lookup's size.
+    each. Those copies add at most about a quarter to the lookup's size.
 
     The salt is the number of the task that read the row. Unlike a hash of the row, that spreads
     identical rows too, and unlike a random number, it is the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else on
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
-    bucket = F.pmod(F.hash(*keys), SKEW_BUCKETS)
-    sizes = dict(facts.groupBy(bucket).count().collect())
-    limit = max(ROWS_PER_SALT, 4 * sum(sizes.values()) / SKEW_BUCKETS)
-    crowded = {number: math.ceil(rows / limit) for number, rows in sizes.items() if rows > limit}
-    if not crowded:
+    salts = _salts_needed(facts, keys)
+    if salts is None:
         return facts.join(lookup, keys, how)
-
-    salts_of_bucket = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    salts = F.coalesce(F.try_element_at(salts_of_bucket, bucket), F.lit(1))
     salted = facts.withColumn("salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def _salts_needed(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Among how many tasks a row's key has to be shared out; nothing if no key is crowded."""
+    buckets = max(MIN_SKEW_BUCKETS, BUCKETS_PER_TASK * shuffle_partitions(facts.sparkSession))
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
+    sizes = Counter(dict(facts.groupBy(bucket).count().collect()))
+    limit = max(ROWS_PER_SALT, sizes.total() / buckets * BUCKETS_PER_TASK)
+    salts = {
+        number: math.ceil(rows / limit) for number, rows in sizes.most_common() if rows > limit
+    }
+    if not salts:
+        return None
+    salts_by_bucket = F.map_from_arrays(F.lit(list(salts)), F.lit(list(salts.values())))
+    return F.when(bucket.isin(list(salts)), salts_by_bucket[bucket.cast("int")]).otherwise(1)
+
+
 def join_config(facts: DataFrame, entries: DataFrame, on: str | list[str]) -> DataFrame:
     """``join_lookup`` for configuration, which is cheaper to count than the facts are.
 
@@ -97,26 +110,22 @@ def join_config(facts: DataFrame, entries: DataFrame, on: str | list[str]) -> Da
 
 def is_small(rows: DataFrame) -> bool:
     """Whether rows may be broadcast: by Spark's estimate, or failing that by counting them."""
-    return _fits_broadcast(rows) or rows.limit(MAX_LIST_ENTRIES + 1).count() <= MAX_LIST_ENTRIES
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(estimate) <= settings.autoBroadcastJoinThreshold()
+    return fits_broadcast(rows) or rows.limit(MAX_LIST_ENTRIES + 1).count() <= MAX_LIST_ENTRIES
 
 
 def as_list(entries: DataFrame) -> Column:
-    """All rows of a configuration list or a catalogue as one sorted array of structs.
-
-    The array is sent to every task, so the job fails if it is too long to be such a list.
-    """
-    listed = F.sort_array(F.collect_list(F.struct(*entries.columns)))
-    too_long = F.raise_error(f"more than {MAX_LIST_ENTRIES} entries of {entries.columns}")
-    checked = F.when(F.size(listed) <= MAX_LIST_ENTRIES, listed).otherwise(too_long)
-    return entries.limit(MAX_LIST_ENTRIES + 1).agg(checked).scalar()
+    """All rows as one sorted array of structs. It goes to every task, so the caller bounds it."""
+    return entries.agg(F.sort_array(F.collect_list(F.struct(*entries.columns)))).scalar()
 
 
 def for_each_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Repeat rows for every entry of a configuration list, to lay out the cells of a report."""
-    return rows.select("*", F.inline(as_list(entries)))
+    """Repeat rows for every entry of a configuration list, to lay out the cells of a report.
+
+    A list too long to send to every task is cut into pages, which are joined by their number.
+    """
+    if is_small(entries):
+        return rows.select("*", F.inline(as_list(entries)))
+    pages = math.ceil(entries.count() / MAX_LIST_ENTRIES)
+    paged = entries.withColumn("page_number", F.pmod(F.hash(*entries.columns), pages))
+    every_page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))
+    return rows.withColumn("page_number", every_page).join(paged, "page_number").drop("page_number")

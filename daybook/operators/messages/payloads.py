@@ -32,9 +32,8 @@ def encode(metrics: DataFrame) -> DataFrame:
     """
 
     def member(row: Column) -> Column:
-        return F.struct(
-            row["key"], F.coalesce(*(row[name].cast("variant") for name in VALUE_COLUMNS))
-        )
+        value = F.coalesce(*(row[name].cast("variant") for name in VALUE_COLUMNS))
+        return F.struct(row["key"], value)
 
     rows = F.sort_array(F.collect_list(F.struct("key", *VALUE_COLUMNS)))
     values = sum(F.count(name) for name in VALUE_COLUMNS)
@@ -62,9 +61,8 @@ def parse(payloads: DataFrame) -> DataFrame:
         .otherwise("the payload is not a JSON object")
     )
     # Coming out of a generator, the members are not parsed again for a filter that follows.
-    return payloads.select("*", rows_of(record(members=members))).withColumn(
-        "cause", F.when(F.isnull("members"), cause)
-    )
+    parsed = payloads.select("*", rows_of(record(members=members)))
+    return parsed.withColumn("cause", F.when(F.isnull("members"), cause))
 
 
 def readable(parsed: DataFrame) -> DataFrame:

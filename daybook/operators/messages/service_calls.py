@@ -1,7 +1,7 @@
 """The log of calls to the usage service: what was asked and what came back.
 
 A call that was logged twice repeats its whole row. Bodies are reduced to an outcome and a total
-before repeats are removed, so no body is ever shuffled.
+before repeats are removed, so that step shuffles no bodies.
 """
 
 from __future__ import annotations
@@ -56,9 +56,9 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         status >= 400, F.concat(F.lit("HTTP status "), status.cast("string"))
     )
     outcome = (
-        F.when(failure.isNotNull(), "http_error").when(F.isnotnull("flaw"), "malformed").otherwise(
-            OK
-        )
+        F.when(failure.isNotNull(), "http_error")
+        .when(F.isnotnull("flaw"), "malformed")
+        .otherwise(OK)
     )
     return responses.select("*", rows_of(_reply())).select(
         *responses.drop("body").columns,
@@ -159,8 +159,10 @@ def answer_requests(responses: DataFrame, events: DataFrame, members: DataFrame)
 
     asked_events = keep_listed(events, questions.select("kind", "target_id").distinct())
     asked_members = keep_listed(members, questions.select("segment_id").distinct())
+    earliest = questions.agg(F.min("first_day")).scalar()
+    latest = questions.agg(F.max("last_day")).scalar()
     daily = (
-        asked_events.where(present("event_day"))
+        asked_events.where(F.col("event_day").between(earliest, latest))
         .groupBy("visitor_id", "kind", "target_id", "event_day")
         .agg(F.sum("num_events").alias("events"))
         .join(asked_members.distinct(), "visitor_id")

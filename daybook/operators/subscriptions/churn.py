@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 from daybook.dates import DayRange
 from daybook.functions import periods, sketches
 from daybook.functions.expressions import present, record, rows_of
-from daybook.functions.statuses import CANCELED, CONVERSION, LAPSED, NEW_SIGNUP, has_status
+from daybook.functions.statuses import (
+    CANCELED,
+    CONVERSION,
+    LAPSED,
+    NEW_SIGNUP,
+    OTHER,
+    PLACEHOLDER_DATE,
+    has_status,
+)
 from daybook.operators.spans import span, totals_by_day
 
 STATUS_OF_MEASURE = {
@@ -31,6 +39,8 @@ PERIODS = ("all", "week", "month")
 COUNTS = [(measure, period) for period in PERIODS for measure in (*STATUS_OF_MEASURE, ANY_STATUS)]
 COUNT_COLUMNS = [f"churn_{measure}_{period}" for measure, period in COUNTS]
 
+SUMMARIES_SCHEMA = "status string, status_date date, emails binary, loaded_at timestamp_ntz"
+
 
 def _conditions(as_of: date) -> list[Column]:
     """For each of ``COUNTS``, whether a record belongs to it."""
@@ -159,11 +169,26 @@ def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
 
 
 def daily_summaries(records: DataFrame) -> DataFrame:
-    """A sketch of the emails per status and date. Summaries of any loads can be put together."""
+    """A sketch of the emails per status and date, with the latest load that it covers.
+
+    Statuses without a measure of their own share one, and a missing date is filed under the
+    placeholder, which is in no week or month either.
+    """
+    is_measured = F.col("status").isin(*STATUS_OF_MEASURE.values())
     return (
         records.where(present("email"))
-        .groupBy("status", "status_date")
-        .agg(sketches.sketch_of("email").alias("emails"))
+        .groupBy(
+            F.when(is_measured, F.col("status")).otherwise(OTHER).alias("status"),
+            F.coalesce("status_date", F.lit(PLACEHOLDER_DATE)).alias("status_date"),
+        )
+        .agg(sketches.sketch_of("email").alias("emails"), F.max("loaded_at").alias("loaded_at"))
+    )
+
+
+def combine_summaries(summaries: DataFrame) -> DataFrame:
+    """Unite ``daily_summaries`` of separate loads. An email that is in several counts once."""
+    return summaries.groupBy("status", "status_date").agg(
+        F.hll_union_agg("emails").alias("emails"), F.max("loaded_at").alias("loaded_at")
     )
 
 

@@ -15,12 +15,12 @@ from daybook.functions.statuses import (
     CONVERSION,
     LAPSED,
     NEW_SIGNUP,
+    OTHER,
     PAST_DUE,
     has_status,
 )
 from daybook.operators.spans import span, totals_by_day
 
-OTHER = "other"
 STATES = (NEW_SIGNUP, CONVERSION, PAST_DUE, CANCELED, LAPSED, OTHER)
 
 
@@ -84,23 +84,19 @@ def project_mix(runs: DataFrame, days: DayRange, months_ahead: int = 12) -> Data
     """
     flows = _month_end_flows(runs, days)
 
-    def shares_from(state: str) -> Column:
+    def share(state: str, to: str) -> Column:
         here = F.col("state") == state
-        moves = total("moves", here)
-        return F.array(
-            *(
-                F.when(moves > 0, total("moves", here & (F.col("to") == to)) / moves).otherwise(
-                    float(to == state)
-                )
-                for to in STATES
-            )
-        )
+        observed = F.try_divide(total("moves", here & (F.col("to") == to)), total("moves", here))
+        return F.coalesce(observed, F.lit(float(to == state)))
+
+    def shares_from(state: str) -> Column:
+        return F.array(*(share(state, to) for to in STATES))
 
     def add_month(mixes: Column, _: Column) -> Column:
         outflows = F.zip_with(
             F.element_at(mixes, -1),
             "shares",
-            lambda held, shares: F.transform(shares, lambda share: held * share),
+            lambda held, shares: F.transform(shares, lambda part: held * part),
         )
         nobody = F.array_repeat(F.lit(0.0), len(STATES))
         inflows = F.aggregate(outflows, nobody, lambda a, b: F.zip_with(a, b, lambda x, y: x + y))

@@ -19,6 +19,7 @@ from daybook.functions.statuses import (
     has_status,
     took_effect,
 )
+from daybook.operators.joins import stack
 
 
 def paying_changes(runs: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def monthly_churn(runs: DataFrame, days: DayRange) -> DataFrame:
         return total("emails", this_month & (F.col("flow") == name)).alias(name)
 
     return (
-        carried.unionByName(months, allowMissingColumns=True)
+        stack(carried, months)
         .groupBy("month_start")
         .agg(
             total("change", ~this_month).alias("opening"),
@@ -89,7 +90,7 @@ def cohort_retention(first_signups: DataFrame, runs: DataFrame, as_of: date) ->
     )
     from_then_on = each_month(F.greatest("month", "cohort_month"), F.lit(shift_days(as_of, -1)))
     return (
-        sizes.unionByName(changes, allowMissingColumns=True)
+        stack(sizes, changes)
         .withColumn("month", from_then_on)
         .groupBy("cohort_month", months_apart("month", "cohort_month").alias("months_since"))
         .agg(total("cohort_size").alias("cohort_size"), total("paying").alias("paying"))
@@ -121,13 +122,10 @@ def survival_curves(records: DataFrame, signups: DataFrame, as_of: date) -> Data
         .groupBy(F.col("coupon").isNotNull().alias("with_coupon"), tenure.alias("tenure_days"))
         .agg(F.count("end").alias("canceled"), F.count_if(F.isnull("end")).alias("censored"))
     )
-    curve = Window.partitionBy("with_coupon")
-    at_risk = F.sum(F.col("canceled") + F.col("censored")).over(
-        curve.orderBy(F.desc("tenure_days"))
-    )
-    survival = F.product(1 - F.col("canceled") / F.col("at_risk")).over(
-        curve.orderBy("tenure_days")
-    )
+    shorter_first = Window.partitionBy("with_coupon").orderBy("tenure_days")
+    longer_first = Window.partitionBy("with_coupon").orderBy(F.desc("tenure_days"))
+    at_risk = F.sum(F.col("canceled") + F.col("censored")).over(longer_first)
+    survival = F.product(1 - F.col("canceled") / F.col("at_risk")).over(shorter_first)
     return endings.withColumn("at_risk", at_risk).select(
         "with_coupon", "tenure_days", "at_risk", "canceled", "censored", survival.alias("survival")
     )

@@ -11,6 +11,7 @@ from daybook.dates import DayRange, shift_days
 from daybook.functions import periods
 from daybook.functions.coupon_codes import code_or_label, has_coupon
 from daybook.functions.expressions import present, record, rows_of, total
+from daybook.operators.joins import stack
 from daybook.operators.spans import span, totals_by_day
 
 PERIODS = ("all", "last_week", "last_month")
@@ -126,7 +127,7 @@ def rollup_by_month_and_coupon(signups: DataFrame, as_of: date) -> DataFrame:
     # A cube of no rows has no grand total either, and the report always shows one.
     grand_total = signups.sparkSession.range(1).select(F.lit("total").alias("level"))
     return (
-        cells.unionByName(grand_total, allowMissingColumns=True)
+        stack(cells, grand_total)
         .groupBy("level", "month_start", "coupon_code")
         .agg(total("signups").alias("signups"), total("emails").alias("emails"))
     )
@@ -148,7 +149,7 @@ def daily_series(signups: DataFrame, days: DayRange) -> DataFrame:
         .withColumn("with_coupon", F.explode(F.lit([False, True])))
     )
     return (
-        counted.unionByName(calendar, allowMissingColumns=True)
+        stack(counted, calendar)
         .groupBy("signup_day", "with_coupon")
         .agg(total("signups").alias("signups"))
     )

@@ -53,8 +53,21 @@ def target_totals(
         ``segment, kind, label, segment_pos, label_pos, total``.
     """
     counted = _id_totals(listed_events(events, targets, days), members, segments)
+    return sum_into_cells(with_labels(counted, targets), segments, targets)
+
+
+def daily_target_totals(
+    events: DataFrame, members: DataFrame, segments: DataFrame, targets: DataFrame, days: DayRange
+) -> DataFrame:
+    """``(segment, kind, label, event_day, total)`` with a row per list entry that has events."""
+    counted = _id_totals(listed_events(events, targets, days), members, segments, "event_day")
+    return with_labels(counted, targets).drop("target_id")
+
+
+def sum_into_cells(counted: DataFrame, segments: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add up labelled totals into the shape of ``target_totals``."""
     return (
-        stack(with_labels(counted, targets), report_cells(segments, targets))
+        stack(counted, report_cells(segments, targets))
         .groupBy("segment", "kind", "label")
         .agg(
             F.max("segment_pos").alias("segment_pos"),
@@ -99,11 +112,11 @@ def target_history(
     events: DataFrame, members: DataFrame, segments: DataFrame, targets: DataFrame, days: DayRange
 ) -> DataFrame:
     """``target_totals`` day by day, with the running total since the first day."""
-    counted = _id_totals(listed_events(events, targets, days), members, segments, "event_day")
+    counted = daily_target_totals(events, members, segments, targets, days)
     cells = report_cells(segments, targets).withColumn("event_day", days.each_day())
     so_far = Window.partitionBy("segment", "kind", "label").orderBy("event_day")
     return (
-        stack(with_labels(counted, targets), cells)
+        stack(counted, cells)
         .groupBy("segment", "kind", "label", "event_day")
         .agg(total("total").alias("day_total"))
         .withColumn("running_total", F.sum("day_total").over(so_far))

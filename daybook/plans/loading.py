@@ -85,7 +85,11 @@ def subscriber_status_table(output: Output) -> UpsertTable:
 
 
 def merge_status_load(output: Output, batch: str, load: DataFrame, as_of: date) -> None:
-    """Apply a load of status records; a late one with an older date never displaces a newer."""
+    """Apply a load of status records; a late one with an older date never displaces a newer.
+
+    Records dated ``as_of`` or later have not taken effect and are left out. Offering a record
+    twice does no harm, so a later load may simply include them again.
+    """
     statuses = timeline.current_statuses(load, as_of)
     subscriber_status_table(output).merge(batch, statuses, timeline.combine_statuses)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.messages import chat, payloads, service_calls
 from daybook.scratch import materialize
+from daybook.session import on_all_cores
 from daybook.sinks.alerts import alert_on_failure, record_alerts
 from daybook.sinks.output import Output
 from daybook.sources.tables import Source, Tables
@@ -16,7 +17,11 @@ _PAYLOAD_IDS = ("payload_id", "report_day")
 
 
 def _parsed_payloads(spark: SparkSession, source: Source) -> DataFrame:
-    return payloads.parse(Tables(spark, source)["payloads"])
+    return payloads.parse(on_all_cores(Tables(spark, source)["payloads"], "payload_id"))
+
+
+def _replies(tables: Tables) -> DataFrame:
+    return on_all_cores(tables["responses"], "request_id")
 
 
 def report_outbox(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
@@ -45,7 +50,8 @@ def payload_coupons(spark: SparkSession, source: Source) -> DataFrame:
 
 def payload_decode(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the payloads as typed metric rows, and quarantine the unreadable ones."""
-    target, deliveries = Output(spark, output), Tables(spark, source)["payloads"]
+    target = Output(spark, output)
+    deliveries = on_all_cores(Tables(spark, source)["payloads"], "payload_id")
     rejected = payloads.unreadable(payloads.parse(deliveries)).drop("members").distinct()
     rows = payloads.metric_rows(payloads.parse(deliveries.distinct()), *_PAYLOAD_IDS)
     stored, _ = target.replace_all({"payload_metrics": rows, "payload_quarantine": rejected})
@@ -64,7 +70,7 @@ def payload_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def response_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the total in each logged reply; failed and malformed replies become alerts."""
-    target, responses = Output(spark, output), Tables(spark, source)["responses"]
+    target, responses = Output(spark, output), _replies(Tables(spark, source))
     replies = target.replace("response_totals", service_calls.reply_totals(responses))
     record_alerts(target, "response_totals", replies, "request_id")
     return replies.drop("cause")
@@ -76,7 +82,7 @@ def response_usage_tables(
     """Store the views and clicks tables of every complete run; alert on incomplete runs."""
     target, tables = Output(spark, output), Tables(spark, source)
     cells = materialize(
-        service_calls.run_tables(tables["responses"], tables["dim_segment"], tables["dim_target"])
+        service_calls.run_tables(_replies(tables), tables["dim_segment"], tables["dim_target"])
     )
     views, clicks = service_calls.complete_views_and_clicks(cells)
     target.replace_all({"run_views": views, "run_clicks": clicks})

@@ -74,7 +74,7 @@ def cancel_risk_model(
     """Score those who were paying 30 days ago by their risk of cancelling, beside what they did.
 
     Scores use nothing dated within those 30 days, so a run with ``as_of`` 30 days ahead scores
-    today's payers.
+    today's payers. Its ``canceled`` and its recorded quality then mean nothing yet.
     """
     target, inputs = Output(spark, output), journey_inputs(Tables(spark, source))
     moment = cancellations.scoring_moment(dates.as_of)

@@ -25,7 +25,7 @@ from daybook.sources.tables import Source, Tables
 
 METRICS = "metrics"
 PAYLOAD = "payload"
-MESSAGE = "message"
+OUTBOX = "daily_outbox"
 
 
 class MissingSnapshot(RuntimeError):
@@ -93,11 +93,11 @@ def daily_report(
             **_extract_tables(day_metrics),
             VIEWS: totals.views_table(usage),
             CLICKS: totals.clicks_table(usage),
-            MESSAGE: _message(day_metrics),
+            OUTBOX: _message(day_metrics),
         }
         stored = target.publish_day(results, day)
     return metrics.whole_report(
-        day, stored[METRICS], stored[VIEWS], stored[CLICKS], stored[MESSAGE]
+        day, stored[METRICS], stored[VIEWS], stored[CLICKS], stored[OUTBOX]
     )
 
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook import session
 from daybook.dates import DEFAULT_DATES, ReportDates
@@ -10,6 +13,7 @@ from daybook.functions import sketches
 from daybook.operators.report import metrics
 from daybook.operators.subscriptions import churn, lifecycle, retention, signups, timeline
 from daybook.sinks.output import Output
+from daybook.sinks.upsert import UpsertTable
 from daybook.sources.tables import Source, Tables
 
 
@@ -56,12 +60,19 @@ def churn_stats_approx(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store a small summary per status and day, and estimate the churn counts from those alone."""
-    summaries = churn.daily_summaries(Tables(spark, source)["signup_churn"])
-    target = Output(spark, output)
+    """Store a small summary per status and day, and estimate the churn counts from those alone.
+
+    A later run reads only the records loaded since the stored summaries were made.
+    """
+    target, records = Output(spark, output), Tables(spark, source)["signup_churn"]
+    keys = ["status", "status_date"]
+    summaries = UpsertTable(target, "churn_summaries", churn.SUMMARIES_SCHEMA, keys)
+    covered_until = summaries.read().agg(F.max("loaded_at").cast("string")).first()[0]
+    if covered_until:
+        records = records.where(F.col("loaded_at") >= F.lit(covered_until).cast("timestamp_ntz"))
     with session.defaults(spark, sketches.BUILD_SETTINGS):
-        stored = target.replace("churn_summaries", summaries)
-    estimates = churn.estimate_counts(stored, dates.as_of)
+        summaries.merge(uuid.uuid4().hex, churn.daily_summaries(records), churn.combine_summaries)
+    estimates = churn.estimate_counts(summaries.read(), dates.as_of)
     return target.replace_day("churn_estimates", estimates, dates.report_day)
 
 

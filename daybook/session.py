@@ -8,10 +8,13 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
+# By default, Spark gives a task no less of a file than this.
+SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -50,6 +53,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: from the files, or huge where it has nothing to go by."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the estimated size is within the session's broadcast threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Spread a table too small to be read by every core, before a step that is slow per row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = estimated_bytes(rows) < cores * SMALLEST_SPLIT_BYTES / 2
+    return rows.repartition(cores, key) if is_small else rows
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at once, so that one's last tasks do not leave the cluster idle.
 

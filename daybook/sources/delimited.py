@@ -1,4 +1,4 @@
-"""Warehouse exports as comma-separated UTF-8 text with a header.
+"""Warehouse exports as comma-separated UTF-8 text with a header and line feeds.
 
 Null is an empty field and empty text is ``""``. A quote inside quotes is doubled, a backslash
 means nothing, and a quoted field may span lines. That last point makes a file the unit of

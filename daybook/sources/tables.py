@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -89,8 +90,9 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         name = self.names.get(table, table)
+        whole = conform(self._query(spark, name), table)
         column = next((column for column in _SPLIT_COLUMNS if column in SCHEMAS[table]), None)
-        return self._query(spark, name, self._slices(spark, name, column) if column else None)
+        return self._query(spark, name, self._slices(spark, name, column)) if column else whole
 
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
         raise ValueError(f"{table} cannot be streamed over JDBC; use files or a catalog table")
@@ -116,14 +118,15 @@ class Database:
 
 
 # A plain path stands for a folder of Parquet tables.
-Source = str | Folder | Catalog | Database
+Source = str | os.PathLike | Folder | Catalog | Database
 
 
 class Tables:
     """A source's tables by name, each checked against its declared schema on first use."""
 
     def __init__(self, spark: SparkSession, source: Source, streaming: bool = False) -> None:
-        source = Folder(source) if isinstance(source, str) else source
+        if isinstance(source, str | os.PathLike):
+            source = Folder(os.fspath(source))
         self._spark = spark
         self._read = source.read_stream if streaming else source.read
         self._opened: dict[str, DataFrame] = {}

@@ -36,7 +36,7 @@ def stream_status_counts(
     def count_in(batch: str, new_records: DataFrame) -> None:
         table.merge(batch, add_up(new_records.withColumn("emails", F.lit(1))), add_up)
 
-    new_records = first_arrivals(records.select(*keys, "email").dropna())
+    new_records = first_arrivals(records.select(*keys, "email").where(present(*keys, "email")))
     return run_into(table, new_records, count_in, interval)
 
 
@@ -45,9 +45,8 @@ def stream_signup_windows(
 ) -> DataFrame:
     """Keep the last-week signup counts of every report day current. State is a row per day."""
     windows = signups.weekly_windows(Tables(spark, source, streaming=True)["trial_signups"])
-    table = UpsertTable(
-        Output(spark, output), "signup_windows", windows.schema.toDDL(), ["window_start"]
-    )
+    keys = ["window_start"]
+    table = UpsertTable(Output(spark, output), "signup_windows", windows.schema.toDDL(), keys)
     return run_into(table, windows, table.upsert, interval)
 
 

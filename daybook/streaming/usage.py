@@ -6,10 +6,12 @@ batch that can be summed per visitor before any join or window, which a hot visi
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.dates import DEFAULT_DATES, ReportDates
+from daybook.dates import DEFAULT_DATES, DayRange, ReportDates
 from daybook.operators.joins import stack
 from daybook.operators.usage import spells, totals
 from daybook.scratch import materialize
@@ -28,24 +30,28 @@ def stream_segment_usage(
 ) -> DataFrame:
     """Keep every segment's views and clicks current.
 
-    Totals hold for one range of days, so each range has a table and a checkpoint of its own.
+    Totals are stored by event day, so the same table and checkpoint serve every later ``as_of``.
+    An event counts under the memberships and the configuration at the time it arrives.
     """
-    days, keys = dates.usage_days, ["segment", "kind", "label"]
-    schema = "segment string, kind string, label string, total bigint"
-    name = f"segment_usage/{days.first}_{days.last}"
+    keys = ["segment", "kind", "label", "event_day"]
+    schema = "segment string, kind string, label string, event_day date, total bigint"
+    name = f"segment_usage_since_{dates.usage_start}"
     table = UpsertTable(Output(spark, output), name, schema, keys)
-    tables = Tables(spark, source)
-    config = [tables[static] for static in ("segment_members", "dim_segment", "dim_target")]
+    open_ended = DayRange(dates.usage_start, date.max)
 
     def add_up(counts: DataFrame) -> DataFrame:
         return counts.groupBy(*keys).agg(F.sum("total").alias("total"))
 
     def count_in(batch: str, events: DataFrame) -> None:
-        counted = totals.target_totals(events, *config, days)
-        table.merge(batch, counted.select(*keys, "total"), add_up)
+        current = Tables(spark, source)
+        config = (current[static] for static in ("segment_members", "dim_segment", "dim_target"))
+        table.merge(batch, totals.daily_target_totals(events, *config, open_ended), add_up)
 
     events = Tables(spark, source, streaming=True).events().drop("loaded_at")
-    return run_into(table, events.where(days.contains("event_day")), count_in, interval)
+    stored = run_into(table, events.where(open_ended.contains("event_day")), count_in, interval)
+    tables, so_far = Tables(spark, source), stored.where(dates.usage_days.contains("event_day"))
+    cells = totals.sum_into_cells(so_far, tables["dim_segment"], tables["dim_target"])
+    return cells.drop("segment_pos", "label_pos")
 
 
 def stream_visitor_spells(

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -17,9 +18,14 @@ from tests.warehouse import Warehouse
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
+    java_options = [
+        f"-Dderby.system.home={folder}",
+        # Without Hadoop's native library, every local file written starts a chmod process.
+        *(["-Djdk.lang.Process.launchMechanism=vfork"] if sys.platform == "linux" else []),
+    ]
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={folder}",
+        "spark.driver.extraJavaOptions": " ".join(java_options),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(folder / "catalog"),
         "spark.ui.showConsoleProgress": "false",

@@ -2,10 +2,9 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from daybook.operators import components, joins, pairs
@@ -27,11 +26,14 @@ def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_are_identical(spark, co
     assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 10
 
 
-def test_a_list_too_long_to_send_everywhere_fails_rather_than_being_cut(spark, monkeypatch):
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("entries", [0, 3, 20])
+def test_a_grid_is_whole_whether_or_not_its_list_can_be_sent_everywhere(
+    spark, monkeypatch, entries
+):
     monkeypatch.setattr(joins, "MAX_LIST_ENTRIES", 3)
-    assert joins.for_each_entry(spark.range(2), spark.range(3).toDF("entry")).count() == 6
-    with pytest.raises(Py4JJavaError, match="more than 3 entries"):
-        joins.for_each_entry(spark.range(2), spark.range(4).toDF("entry")).collect()
+    grid = joins.for_each_entry(spark.range(2), spark.range(entries).toDF("entry"))
+    assert sorted(grid.collect()) == list(product(range(2), range(entries)))
 
 
 @pytest.mark.parametrize("tile_items", [1, 3, 256])

@@ -33,7 +33,10 @@ def test_churn_estimates(spark, source):
 def test_summaries_stay_small_and_those_of_separate_loads_can_be_united(spark):
     def load(first, last):
         return spark.range(first, last).selectExpr(
-            "string(id) AS email", "'Canceled' AS status", "DATE '2024-03-30' AS status_date"
+            "string(id) AS email",
+            "'Canceled' AS status",
+            "DATE '2024-03-30' AS status_date",
+            "TIMESTAMP_NTZ '2024-03-30' AS loaded_at",
         )
 
     summaries = churn.daily_summaries(load(0, 300_000)).union(
@@ -44,6 +47,19 @@ def test_summaries_stay_small_and_those_of_separate_loads_can_be_united(spark):
     assert [row["estimate"] for row in estimates.collect()] == [close_to(500_000)] * 3
 
 
+def test_a_later_run_adds_new_loads_without_rereading_the_history(spark, warehouse, output):
+    def canceled():
+        estimates = subscriptions.churn_stats_approx(spark, warehouse.path, output=output.path)
+        return estimates.where("measure = 'canceled' AND period = 'all'").first()["estimate"]
+
+    warehouse.add("signup_churn", ("a", "Canceled", None, "2024-03-01"))
+    warehouse.add("signup_churn", ("", "Canceled", None, "2024-03-05"))
+    assert canceled() == 2
+    warehouse.add("signup_churn", ("rest of that load", "Canceled", None, "2024-03-05"))
+    warehouse.add("signup_churn", ("in the history only", "Canceled", None, "2024-03-02"))
+    assert canceled() == 3
+
+
 def test_reach_estimates(spark, source):
     exact = run_sql(
         source,

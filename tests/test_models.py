@@ -46,6 +46,14 @@ def test_models_run_without_any_rows(spark, warehouse, job):
     assert job(spark, warehouse.path).count() == (56 if job is predictions.signup_forecast else 0)
 
 
+@pytest.mark.parametrize(("job", "rows"), list(zip(MODEL_JOBS, (1, 1, 1, 0, 56, 1))))
+def test_models_run_on_a_single_subscriber(spark, warehouse, job, rows):
+    warehouse.add("trial_signups", ("SAVE", "2023-12-01", "a", 1))
+    warehouse.add("signup_churn", ("a", "Conversion", "2023-12-08"))
+    warehouse.add("feature_events", (1, "only", "2023-12-02", 3))
+    assert job(spark, warehouse.path).count() == rows
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("job", MODEL_JOBS)
 def test_scores_of_odd_rows_are_finite(spark, odd_source, job):

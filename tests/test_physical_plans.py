@@ -42,9 +42,8 @@ def test_days_and_ids_reach_each_event_scan(spark, sample_tables, plan_of):
     filters = re.findall(
         r"PushedFilters: \[(.*GreaterThanOrEqual\(event_day.*)\], ReadSchema", plan
     )
-    assert sorted(re.search(r"In\((\w+)", pushed)[1] for pushed in filters) == [
-        "feature_id", "page_id"
-    ]
+    listed_columns = [re.search(r"In\((\w+)", pushed)[1] for pushed in filters]
+    assert listed_columns == ["page_id", "feature_id"]
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 

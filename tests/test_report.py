@@ -100,7 +100,7 @@ def test_the_report_publishes_all_its_tables(spark, product, output):
     assert stored(output, "views").count() == 6
     assert stored(output, "clicks").count() == 4
     assert json.loads(stored(output, "payload").first()["payload"])["VIP_conversion_rate"] == 12.5
-    assert json.loads(stored(output, "message").first()["body"]) == {"text": MESSAGE}
+    assert json.loads(stored(output, "daily_outbox").first()["body"]) == {"text": MESSAGE}
     assert read_alerts(output).isEmpty()
 
 
@@ -114,7 +114,7 @@ def test_a_rerun_replaces_its_own_day_only(spark, product, output):
     assert len(second) == len(first)
     assert {(row["key"], row["long_value"]) for row in set(second) - set(first)} == {("Tablet", 6)}
     assert files_of(output, "metrics", "report_day=2024-03-29") == other_day
-    assert stored(output, "message").count() == 2
+    assert stored(output, "daily_outbox").count() == 2
 
 
 @pytest.mark.parametrize("job", [report.daily_report, report.daily_metrics])
