@@ -17,7 +17,11 @@ def coupon_active_users(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coupon_stats(spark: SparkSession, source: Source) -> DataFrame:
-    """Each coupon's distinct users beside its lifetime trials, conversions and rate."""
+    """Each coupon's distinct users beside its lifetime trials, conversions and rate.
+
+    The lifetime figures are copied from upstream. A code missing on either side is dropped, and
+    one with several rates rows appears for each.
+    """
     tables = Tables(spark, source)
     return performance.users_and_rates(tables["coupon_activity"], tables["coupon_rates"])
 
@@ -33,7 +37,11 @@ def headline_backfill(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Recompute and store the message's three coupon totals for every past report day."""
+    """Recompute and store the message's three coupon totals for every past report day.
+
+    Each day sees only the coupon uses loaded by its end. Trials have no history upstream, so
+    today's figures stand for all days.
+    """
     tables, days = Tables(spark, source), dates.history_days
     history = performance.headline_history(tables["coupon_activity"], tables["coupon_rates"], days)
     return Output(spark, output).replace_range("headline_history", history, "report_day", days)
@@ -45,7 +53,10 @@ def coupon_conversion_rates(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store each coupon's trials, conversions, rate and time to convert, from raw records."""
+    """Store each coupon's trials, conversions, rate and time to convert, from raw records.
+
+    The upstream rates cannot be traced to any rows. These can, and are a check on them.
+    """
     tables = Tables(spark, source)
     rates = performance.conversion_rates(
         tables["trial_signups"], tables["signup_churn"], dates.as_of
@@ -56,7 +67,11 @@ def coupon_conversion_rates(
 def conversion_attribution(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Credit each subscriber's first conversion to the last coupon entered before it."""
+    """Credit each subscriber's first conversion to the last coupon entered before it.
+
+    A coupon entered on the day of the conversion counts. A subscriber who entered none keeps a
+    row, with a null code.
+    """
     tables = Tables(spark, source)
     return performance.last_touch_attribution(
         tables["signup_churn"], tables["coupon_activity"], dates.as_of
@@ -66,17 +81,27 @@ def conversion_attribution(
 def top_coupons_weekly(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The five coupons that brought the most signups in each week."""
+    """The five coupons that brought the most signups in each week.
+
+    Weeks start on Monday. The share is of all the week's signups with a coupon.
+    """
     return performance.weekly_top(Tables(spark, source)["trial_signups"], dates.as_of)
 
 
 def coupon_overlap(spark: SparkSession, source: Source) -> DataFrame:
-    """Coupons that are used by the same people, to spot stacking and competing campaigns."""
+    """Coupons that are used by the same people, to spot stacking and competing campaigns.
+
+    Only codes with at least one user in common get a row.
+    """
     return performance.shared_users(Tables(spark, source)["coupon_activity"])
 
 
 def coupon_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Which codes the report silently drops, doubles or misstates."""
+    """Which codes the report silently drops, doubles or misstates.
+
+    Each code gets the first finding that applies: no_rate, no_users, several_rates, bad_rate or
+    ok.
+    """
     tables = Tables(spark, source)
     return audit.reconcile_sources(
         tables["coupon_activity"], tables["coupon_rates"], tables["trial_signups"]
@@ -84,12 +109,20 @@ def coupon_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def coupon_code_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Map differently typed codes to their usual spelling."""
+    """Map differently typed codes to their usual spelling.
+
+    The report counts every spelling as a coupon of its own. Spellings belong together if they
+    differ only in case or in surrounding white space.
+    """
     tables = Tables(spark, source)
     return audit.code_variants(tables["coupon_activity"], tables["trial_signups"])
 
 
 def active_user_overcount(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the message's total of active users with the real number of people."""
+    """Compare the message's total of active users with the real number of people.
+
+    That total counts a person once per coupon and once per spelling of their email, and misses
+    those whose codes have no rates.
+    """
     tables = Tables(spark, source)
     return audit.active_user_overcount(tables["coupon_activity"], tables["coupon_rates"])

@@ -18,33 +18,49 @@ def journey_inputs(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
 def activation_funnel(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Follow each week's signups through first view, first click and conversion, in that order."""
+    """Follow each week's signups through first view, first click and conversion, in that order.
+
+    A stage counts only on or after the day of the stage before it, so the counts never rise.
+    """
     return subscribers.activation_funnel(*journey_inputs(Tables(spark, source)), dates.as_of)
 
 
 def usage_by_status(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Each month's views and clicks by the subscription status held on the day."""
+    """Each month's views and clicks by the subscription status held on the day.
+
+    Every event counts once. Usage that cannot be tied to a subscriber with a status is unknown.
+    """
     return subscribers.usage_by_status(*journey_inputs(Tables(spark, source)), dates.as_of)
 
 
 def usage_before_cancel(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """How usage fades in the eight weeks before paying subscribers cancel."""
+    """How usage fades in the eight weeks before paying subscribers cancel.
+
+    Week 1 is the seven days before a subscriber's first cancellation after converting.
+    """
     return subscribers.usage_before_cancel(*journey_inputs(Tables(spark, source)), dates.as_of)
 
 
 def dormant_subscribers(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Paying subscribers who have not used the product in the last month."""
+    """Paying subscribers who have not used the product in the last month.
+
+    They are the ones to win back before they cancel. Those with no known visitor id are listed
+    too, with 0 visitors.
+    """
     return subscribers.dormant_payers(*journey_inputs(Tables(spark, source)), dates.as_of)
 
 
 def subscriber_profile(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store one row per subscriber with signups, status dates, coupons and usage."""
+    """Store one row per subscriber with signups, status dates, coupons and usage.
+
+    Rows of any date count. The table saves everyday questions from joining five others.
+    """
     tables = Tables(spark, source)
     signups, records, events = journey_inputs(tables)
     profiles = subscribers.profiles(signups, records, tables["coupon_activity"], events)
@@ -52,5 +68,9 @@ def subscriber_profile(spark: SparkSession, source: Source, output: str | None =
 
 
 def repeat_trial_clusters(spark: SparkSession, source: Source) -> DataFrame:
-    """Link emails through shared devices to find people who take the trial again and again."""
+    """Link emails through shared devices to find people who take the trial again and again.
+
+    Chains of any length count and no device is left out, so one that many people share merges them
+    all.
+    """
     return repeat_trials.email_clusters(Tables(spark, source)["trial_signups"])

@@ -39,7 +39,11 @@ def warehouse_scan(spark: SparkSession, source: Source, output: str | None = Non
 def load_export(
     spark: SparkSession, source: str, table: str, output: str | None = None
 ) -> DataFrame:
-    """Stage one table from a folder of text exports, and quarantine records that do not parse."""
+    """Stage one table from a folder of text exports, and quarantine records that do not parse.
+
+    A header that differs from the declared columns fails the job, because the fields could
+    otherwise land in the wrong columns.
+    """
     target = Output(spark, output)
     # Text is parsed once and in full: Spark would not notice faults in columns that it can prune.
     records = materialize(delimited.read_export(spark, source, table))
@@ -49,7 +53,11 @@ def load_export(
 
 
 def usage_events_load(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store usable events in folders by day, quarantine the rest, and describe what was written."""
+    """Store usable events in folders by day, quarantine the rest, and describe what was written.
+
+    A row is unusable if it lacks its day, id, visitor or count. Folders by day let every later job
+    read only the days that it needs.
+    """
     target = Output(spark, output)
     judged = events.with_verdict(Tables(spark, source).events())
     usable = F.col("verdict") == events.LOADED
@@ -65,7 +73,11 @@ def usage_events_load(spark: SparkSession, source: Source, output: str | None =
 
 
 def late_row_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """How many rows of each day arrived too late for that day's report."""
+    """How many rows of each day arrived too late for that day's report.
+
+    A report sees only what was loaded by midnight, so the days with many late rows are the ones
+    worth backfilling.
+    """
     tables = Tables(spark, source)
     return profile.load_delays({table: tables[table] for table in profile.BUSINESS_DAY_COLUMNS})
 
@@ -97,7 +109,10 @@ def merge_status_load(output: Output, batch: str, load: DataFrame, as_of: date)
 def merge_usage(
     spark: SparkSession, source: Source, batch: str, output: str | None = None
 ) -> DataFrame:
-    """Merge a source that holds one new load of events into the table of daily usage totals."""
+    """Merge a source that holds one new load of events into the table of daily usage totals.
+
+    The name of the load is what makes it count once, so give the same name when you try again.
+    """
     target = Output(spark, output)
     merge_usage_load(target, batch, Tables(spark, source).events())
     return usage_daily_table(target).read()

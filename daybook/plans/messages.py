@@ -25,7 +25,11 @@ def _replies(tables: Tables) -> DataFrame:
 
 
 def report_outbox(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Queue the chat message of every delivered payload once; alert on unreadable ones."""
+    """Queue the chat message of every delivered payload once; alert on unreadable ones.
+
+    A row of the outbox holds the JSON body for a chat webhook. Redeliveries and reruns add nothing
+    to it.
+    """
     target = Output(spark, output)
     with alert_on_failure(target, "report_outbox", "payloads"):
         rendered = chat.render(_parsed_payloads(spark, source), *_PAYLOAD_IDS)
@@ -39,17 +43,29 @@ def report_outbox(spark: SparkSession, source: Source, output: str | None = None
 
 
 def coupon_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """The three headline totals of every readable payload."""
+    """The three headline totals of every readable payload.
+
+    These are the figures of the chat message. A value that is missing or not a whole number counts
+    as 0.
+    """
     return chat.headline_totals(_parsed_payloads(spark, source), *_PAYLOAD_IDS).distinct()
 
 
 def payload_coupons(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per coupon, rebuilt from the flat key names of every readable payload."""
+    """One row per coupon, rebuilt from the flat key names of every readable payload.
+
+    A payload names each figure after its coupon code. This undoes that, so that coupons can be
+    grouped and joined.
+    """
     return payloads.coupon_rows(_parsed_payloads(spark, source), *_PAYLOAD_IDS).distinct()
 
 
 def payload_decode(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the payloads as typed metric rows, and quarantine the unreadable ones."""
+    """Store the payloads as typed metric rows, and quarantine the unreadable ones.
+
+    The rows have the shape of the metrics table, so reports of other deployments can be queried
+    like our own.
+    """
     target = Output(spark, output)
     deliveries = on_all_cores(Tables(spark, source)["payloads"], "payload_id")
     rejected = payloads.unreadable(payloads.parse(deliveries)).drop("members").distinct()
@@ -59,17 +75,28 @@ def payload_decode(spark: SparkSession, source: Source, output: str | None = Non
 
 
 def metric_daily_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """How every reported count changed since the sender's previous report."""
+    """How every reported count changed since the sender's previous report.
+
+    Of several payloads for a day, the last readable one counts. A key that skips a report is
+    compared with the last report that had it.
+    """
     return payloads.daily_changes(_parsed_payloads(spark, source))
 
 
 def payload_delivery_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Which senders skip days, send unreadable or late payloads, or restate their figures."""
+    """Which senders skip days, send unreadable or late payloads, or restate their figures.
+
+    A sender never learns what became of a payload, so nobody else would notice these.
+    """
     return payloads.delivery_audit(_parsed_payloads(spark, source))
 
 
 def response_totals(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store the total in each logged reply; failed and malformed replies become alerts."""
+    """Store the total in each logged reply; failed and malformed replies become alerts.
+
+    A reply without results means that nothing happened, and gives 0. A failure gives null, so that
+    an outage never looks like a quiet day.
+    """
     target, responses = Output(spark, output), _replies(Tables(spark, source))
     replies = target.replace("response_totals", service_calls.reply_totals(responses))
     record_alerts(target, "response_totals", replies, "request_id")
@@ -79,7 +106,11 @@ def response_totals(spark: SparkSession, source: Source, output: str | None = No
 def response_usage_tables(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
-    """Store the views and clicks tables of every complete run; alert on incomplete runs."""
+    """Store the views and clicks tables of every complete run; alert on incomplete runs.
+
+    A run needs one good reply for each segment and listed id. A table with some missing would
+    understate usage, so none is written.
+    """
     target, tables = Output(spark, output), Tables(spark, source)
     cells = materialize(
         service_calls.run_tables(_replies(tables), tables["dim_segment"], tables["dim_target"])
@@ -91,12 +122,19 @@ def response_usage_tables(
 
 
 def request_epoch_ms(spark: SparkSession, source: Source) -> DataFrame:
-    """Validate each usage request's range and give its start in epoch milliseconds."""
+    """Validate each usage request's range and give its start in epoch milliseconds.
+
+    The service wants UTC milliseconds as text. A date or a time that is not strictly well formed
+    gives null instead of a guess.
+    """
     return service_calls.request_ranges(Tables(spark, source)["responses"])
 
 
 def usage_request_totals(spark: SparkSession, source: Source) -> DataFrame:
-    """Answer every logged usage request from the event tables."""
+    """Answer every logged usage request from the event tables.
+
+    Each request has its own segment, id and range of days. One that lacks any of them gives null.
+    """
     tables = Tables(spark, source)
     return service_calls.answer_requests(
         tables["responses"], tables.events(), tables["segment_members"]

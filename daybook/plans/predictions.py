@@ -50,7 +50,11 @@ def trial_conversion_model(
     output: str | None = None,
     retrain: bool = True,
 ) -> DataFrame:
-    """Predict from a trial's first week whether it will convert within 30 days."""
+    """Predict from a trial's first week whether it will convert within 30 days.
+
+    Older signups train a logistic regression and the latest 60 days with a known outcome test it.
+    Newer ones are open and only scored.
+    """
     target, inputs = Output(spark, output), journey_inputs(Tables(spark, source))
     examples = materialize(trials.first_week_examples(*inputs, dates.as_of))
 
@@ -93,7 +97,11 @@ def cancel_risk_model(
 
 
 def visitor_clusters(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Discover five usage segments, and store them as memberships with their mean profiles."""
+    """Discover five usage segments, and store them as memberships with their mean profiles.
+
+    Visitors are compared by each feature's share of their clicks, so light and heavy users with
+    the same habits end up together.
+    """
     target = Output(spark, output)
     clicks = materialize(clusters.feature_clicks(Tables(spark, source).events(FEATURE)))
     assigned = clusters.assign(clicks)
@@ -109,7 +117,11 @@ def feature_recommendations(
     output: str | None = None,
     retrain: bool = True,
 ) -> DataFrame:
-    """Suggest three untried features to each visitor as of 30 days ago; count the hits since."""
+    """Suggest three untried features to each visitor as of 30 days ago; count the hits since.
+
+    The model learns which features are used together. Its hits are recorded beside those of
+    suggesting the most popular features.
+    """
     target, events = Output(spark, output), Tables(spark, source).events(FEATURE)
     test_days = DayRange(shift_days(dates.as_of, -SUGGESTION_TEST_DAYS), dates.as_of)
     earlier = events.where(F.col("event_day") < test_days.first)
@@ -137,7 +149,11 @@ def signup_forecast(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Forecast the last four weeks' signups from earlier ones, beside what happened."""
+    """Forecast the last four weeks' signups from earlier ones, beside what happened.
+
+    The error is recorded beside that of the mean of the four weeks before. A run with ``as_of``
+    four weeks ahead forecasts the days to come.
+    """
     days = DayRange(shift_days(dates.as_of, -forecast.FORECAST_DAYS), dates.report_day)
     with_training = days.extended_back(forecast.TRAINING_DAYS)
     series = signups.daily_series(Tables(spark, source)["trial_signups"], with_training)
@@ -150,7 +166,11 @@ def signup_forecast(
 def coupon_uplift(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Estimate the extra conversions that each coupon causes, against similar signups without."""
+    """Estimate the extra conversions that each coupon causes, against similar signups without.
+
+    A raw conversion rate also reflects who gets a coupon. The uplift is per trial and comes with a
+    95% interval.
+    """
     trial_signups, records, events = journey_inputs(Tables(spark, source))
     first_trials = trials.first_trials(trial_signups, records, dates.as_of)
     return uplift.estimate(uplift.stratify(first_trials, events))

@@ -35,7 +35,11 @@ class MissingSnapshot(RuntimeError):
 def kpi_snapshot(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The current snapshot of the 13 headline counters, labelled with the report date."""
+    """The current snapshot of the 13 headline counters, labelled with the report date.
+
+    The counters are kept upstream and only passed on. A stale snapshot is still used, and without
+    any the result is empty.
+    """
     return snapshot.latest_snapshot(Tables(spark, source)["stats_daily"], dates.as_of)
 
 
@@ -45,7 +49,11 @@ def daily_metrics(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Extract the day's named metrics and store them with their JSON payload."""
+    """Extract the day's named metrics and store them with their JSON payload.
+
+    This is the warehouse half of the report: 38 fixed figures and four per coupon. Without a
+    snapshot it fails, records an alert and writes nothing else.
+    """
     target = Output(spark, output)
     with alert_on_failure(target, "daily_metrics", f"report of {dates.report_day}"):
         day_metrics = _extract(Tables(spark, source), dates.as_of)
@@ -58,7 +66,11 @@ def payload_json(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the day's metrics as the flat JSON object that the notifying job receives."""
+    """Store the day's metrics as the flat JSON object that the notifying job receives.
+
+    Counts stay integers and a null figure stays a JSON null, so the receiver can tell "none" from
+    "unknown".
+    """
     payload = payloads.encode(_extract(Tables(spark, source), dates.as_of))
     return Output(spark, output).replace_day(PAYLOAD, payload, dates.report_day)
 
@@ -104,7 +116,7 @@ def daily_report(
 def catch_up(
     spark: SparkSession, source: Source, runs: DayRange, output: str | None = None
 ) -> DataFrame:
-    """Run the extract for each ``as_of`` in ``runs`` that has not been published yet.
+    """After an outage, run the extract for each due day that has not been published yet.
 
     Each run sees only the rows loaded before its day began, so the history is what undisturbed
     runs would have stored. A day without a snapshot is skipped with an alert.

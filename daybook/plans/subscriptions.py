@@ -24,14 +24,21 @@ def _status_runs(spark: SparkSession, source: Source, dates: ReportDates) -> Dat
 def churn_stats(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Distinct subscribers per status over all time, the last week and the last month."""
+    """Distinct subscribers per status over all time, the last week and the last month.
+
+    An email counts under every status that it has a record of. The past_due counts test no status:
+    they count everyone with a recent record.
+    """
     return churn.churn_counts(Tables(spark, source)["signup_churn"], dates.as_of)
 
 
 def churn_members(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The subscribers behind each of the 15 churn counts, for follow-up."""
+    """The subscribers behind each of the 15 churn counts, for follow-up.
+
+    Each email comes with the latest date that puts it into the count.
+    """
     return churn.churn_members(Tables(spark, source)["signup_churn"], dates.as_of)
 
 
@@ -48,7 +55,11 @@ def churn_stats_backfill(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Recompute and store the 15 churn counts of every past report day."""
+    """Recompute and store the 15 churn counts of every past report day.
+
+    Each day sees only the records loaded by its end, so the history shows what the report said,
+    not what is known now.
+    """
     days = dates.history_days
     history = churn.churn_history(Tables(spark, source)["signup_churn"], days)
     return Output(spark, output).replace_range("churn_history", history, "report_day", days)
@@ -79,7 +90,11 @@ def churn_stats_approx(
 def signup_stats(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Trial signups without a coupon, with one and in total for three periods."""
+    """Trial signups without a coupon, with one and in total for three periods.
+
+    Rows are counted, not people, and none from the day of the run on. A period without signups
+    gives null, null and 0.
+    """
     return signups.signup_counts(Tables(spark, source)["trial_signups"], dates.as_of)
 
 
@@ -96,7 +111,10 @@ def signup_stats_backfill(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Recompute and store the signup counts of every past report day."""
+    """Recompute and store the signup counts of every past report day.
+
+    Each day sees only the signups loaded by its end.
+    """
     days = dates.history_days
     history = signups.signup_history(Tables(spark, source)["trial_signups"], days)
     return Output(spark, output).replace_range("signup_history", history, "report_day", days)
@@ -105,14 +123,22 @@ def signup_stats_backfill(
 def signup_rollup(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Signups by month and coupon, with subtotals and distinct people at every level."""
+    """Signups by month and coupon, with subtotals and distinct people at every level.
+
+    People do not add up across rows, since one may sign up many times, so each level counts them
+    afresh.
+    """
     return signups.rollup_by_month_and_coupon(Tables(spark, source)["trial_signups"], dates.as_of)
 
 
 def signup_anomaly_days(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Flag days whose signups stray far from the preceding four weeks."""
+    """Flag days whose signups stray far from the preceding four weeks.
+
+    Signups with and without a coupon are judged apart. More than three standard deviations either
+    way points to a campaign or to broken tracking.
+    """
     return signups.anomaly_days(Tables(spark, source)["trial_signups"], dates.history_days)
 
 
@@ -122,7 +148,11 @@ def status_intervals(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store each subscriber's history as status intervals without gaps or overlaps."""
+    """Store each subscriber's history as status intervals without gaps or overlaps.
+
+    Renewals merge into one interval. Its end is exclusive and null while it lasts, so the status
+    on any day is a simple range test.
+    """
     intervals = _status_runs(spark, source, dates).drop("next_status")
     return Output(spark, output).replace("status_intervals", intervals)
 
@@ -130,42 +160,63 @@ def status_intervals(
 def status_transitions(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """How subscribers move between statuses each month, and how long they stayed first."""
+    """How subscribers move between statuses each month, and how long they stayed first.
+
+    A subscriber's first status and a renewal are not moves.
+    """
     return lifecycle.transitions(_status_runs(spark, source, dates))
 
 
 def status_headcount_daily(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The subscribers in each status on every day."""
+    """The subscribers in each status on every day.
+
+    The snapshot has such counts for today only. Here a status holds until the subscriber's next
+    one.
+    """
     return lifecycle.daily_headcount(_status_runs(spark, source, dates), dates.history_days)
 
 
 def past_due_recovery(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Real past-due episodes, how long they last and how they end."""
+    """Real past-due episodes, how long they last and how they end.
+
+    An episode ends as recovered, canceled or other, or is still open. The report's past_due counts
+    cannot show this, as they test no status.
+    """
     return lifecycle.past_due_outcomes(_status_runs(spark, source, dates), dates.as_of)
 
 
 def status_mix_projection(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Project today's subscribers twelve months ahead from the observed monthly moves."""
+    """Project today's subscribers twelve months ahead from the observed monthly moves.
+
+    No new signups are assumed, so the result shows where the present base is heading.
+    """
     return lifecycle.project_mix(_status_runs(spark, source, dates), dates.history_days)
 
 
 def monthly_churn_rate(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Reconcile paying subscribers month by month, with the churn rate."""
+    """Reconcile paying subscribers month by month, with the churn rate.
+
+    Only month ends are compared. Closing equals opening plus new and returned payers less those
+    lost, and the rate is lost over opening.
+    """
     return retention.monthly_churn(_status_runs(spark, source, dates), dates.history_days)
 
 
 def signup_cohort_retention(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The share of each monthly signup cohort that is paying at every later month's end."""
+    """The share of each monthly signup cohort that is paying at every later month's end.
+
+    An email belongs to the month of its first signup. The current month ends on the report day.
+    """
     first_signups = signups.first_signup_days(Tables(spark, source)["trial_signups"], dates.as_of)
     return retention.cohort_retention(
         first_signups, _status_runs(spark, source, dates), dates.as_of
@@ -175,6 +226,10 @@ def signup_cohort_retention(
 def subscription_survival(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """How long paid subscriptions last, with and without a coupon, allowing for running ones."""
+    """How long paid subscriptions last, with and without a coupon, allowing for running ones.
+
+    An average over ended subscriptions would leave out the longest. Here a running one counts for
+    as long as it has been seen.
+    """
     tables = Tables(spark, source)
     return retention.survival_curves(tables["signup_churn"], tables["trial_signups"], dates.as_of)

@@ -61,7 +61,11 @@ def segment_page_views(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the day's views table: every segment and page, in configured order."""
+    """Store the day's views table: every segment and page, in configured order.
+
+    Views count from the usage start through the day of the run. A visitor counts in each of its
+    segments, and a cell without events is 0.
+    """
     counted = totals.target_totals(*usage_inputs(Tables(spark, source), PAGE), dates.usage_days)
     stored = Output(spark, output).replace_day(VIEWS, totals.views_table(counted), dates.report_day)
     return stored.orderBy("segment_pos", "segment", "page_pos", "page")
@@ -73,7 +77,10 @@ def feature_group_clicks(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the day's clicks table: every segment and feature group, in configured order."""
+    """Store the day's clicks table: every segment and feature group, in configured order.
+
+    Clicks count as views do. A feature counts once for every time that a group lists it.
+    """
     counted = totals.target_totals(*usage_inputs(Tables(spark, source), FEATURE), dates.usage_days)
     stored = Output(spark, output).replace_day(
         CLICKS, totals.clicks_table(counted), dates.report_day
@@ -84,7 +91,10 @@ def feature_group_clicks(
 def segment_feature_clicks(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Clicks of every segment on each single configured feature."""
+    """Clicks of every segment on each single configured feature.
+
+    This shows which feature is behind a change in its group's total.
+    """
     inputs = usage_inputs(Tables(spark, source), FEATURE)
     counted = totals.single_id_totals(*inputs, dates.usage_days)
     return counted.drop("kind").toDF("segment", "feature_id", "clicks")
@@ -96,7 +106,10 @@ def segment_events(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Export the event rows behind each segment's views and clicks, a folder per segment."""
+    """Export the event rows behind each segment's views and clicks, a folder per segment.
+
+    Repeated events stay repeated, so the export can be summed to check a published figure.
+    """
     rows = totals.events_by_segment(*usage_inputs(Tables(spark, source)), dates.usage_days)
     stored = Output(spark, output).replace("segment_events", rows, folders_by=["segment"])
     # A folder name cannot tell empty text from null, and a segment's name is never null.
@@ -109,7 +122,10 @@ def usage_totals_backfill(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Store the daily and running views and clicks of every segment since the usage start."""
+    """Store the daily and running views and clicks of every segment since the usage start.
+
+    The last running total is the figure that the report publishes.
+    """
     history = totals.target_history(*usage_inputs(Tables(spark, source)), dates.usage_days)
     return Output(spark, output).replace_range(
         "usage_history", history, "event_day", dates.usage_days
@@ -119,14 +135,21 @@ def usage_totals_backfill(
 def tracking_coverage(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Find ids that never fire, usage that nobody configured and usage outside every segment."""
+    """Find ids that never fire, usage that nobody configured and usage outside every segment.
+
+    A mistyped id shows in the report as a plausible 0. Here it shows as a listing without rows.
+    """
     return totals.tracking_coverage(*usage_inputs(Tables(spark, source)), dates.usage_days)
 
 
 def active_visitors_rolling(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Each segment's daily, weekly and monthly active visitors on every day."""
+    """Each segment's daily, weekly and monthly active visitors on every day.
+
+    The windows are the 1, 7 and 30 days that end with the day, and the counts are exact.
+    Stickiness is daily over monthly.
+    """
     days = DayRange(dates.history_start, dates.as_of)
     return trends.rolling_active_visitors(*_segment_inputs(Tables(spark, source)), days)
 
@@ -134,7 +157,10 @@ def active_visitors_rolling(
 def usage_weekly_movers(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The five pages and five features whose use changed most in each week."""
+    """The five pages and five features whose use changed most in each week.
+
+    All ids take part, configured or not, including those that appear or vanish.
+    """
     days = DayRange(dates.history_start, dates.as_of)
     return trends.weekly_movers(Tables(spark, source).events(), days)
 
@@ -142,14 +168,21 @@ def usage_weekly_movers(
 def usage_retention_cohorts(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Visitors by first active week, and the share that comes back in each later week."""
+    """Visitors by first active week, and the share that comes back in each later week.
+
+    Weeks start on Monday. A week in which nobody of a cohort was active has no row.
+    """
     return trends.weekly_retention(Tables(spark, source).events(), dates.as_of)
 
 
 def feature_adoption(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The share of each segment that has used each feature group, and how many came back."""
+    """The share of each segment that has used each feature group, and how many came back.
+
+    Members without any events count towards the segment's size. Coming back means use on at least
+    two days.
+    """
     inputs = usage_inputs(Tables(spark, source), FEATURE)
     return audience.feature_adoption(*inputs, dates.usage_days)
 
@@ -157,21 +190,32 @@ def feature_adoption(
 def platform_mix(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Each segment's visitors by the combination of configured pages that they use."""
+    """Each segment's visitors by the combination of configured pages that they use.
+
+    Every member counts once, those who use none under the empty set, so a segment's shares add up
+    to 1.
+    """
     return audience.platform_mix(*usage_inputs(Tables(spark, source), PAGE), dates.usage_days)
 
 
 def top_segment_visitors(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """The ten visitors that contribute most to each segment's usage."""
+    """The ten visitors that contribute most to each segment's usage.
+
+    A large share suggests that a total rests on one shared or automated id.
+    """
     return audience.top_visitors(*_segment_inputs(Tables(spark, source)), dates.usage_days)
 
 
 def segment_overlap(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """How far every two segments overlap, and how many views are counted in both."""
+    """How far every two segments overlap, and how many views are counted in both.
+
+    Segments overlap, so their views must not be added up. This shows by how much that would be
+    wrong.
+    """
     tables = Tables(spark, source)
     return audience.segment_overlap(
         tables.events(PAGE), tables["segment_members"], dates.usage_days
@@ -179,12 +223,18 @@ def segment_overlap(
 
 
 def feature_affinity(spark: SparkSession, source: Source) -> DataFrame:
-    """Features that are used together on the same day, as a guide for feature groups."""
+    """Features that are used together on the same day, as a guide for feature groups.
+
+    A lift above 1 means that two features meet in more visits than chance would have it.
+    """
     return audience.feature_affinity(Tables(spark, source).events(FEATURE))
 
 
 def visitor_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimated visitors of each segment on each page and feature, by month and overall."""
+    """Estimated visitors of each segment on each page and feature, by month and overall.
+
+    The standard error is 0.8%, and small counts are practically exact.
+    """
     monthly = estimates.monthly_reach_sketches(*_segment_inputs(Tables(spark, source)))
     with session.defaults(spark, sketches.BUILD_SETTINGS):
         return estimates.estimate_reach(materialize(monthly))
@@ -193,10 +243,17 @@ def visitor_reach_approx(spark: SparkSession, source: Source) -> DataFrame:
 def usage_quantiles_approx(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
 ) -> DataFrame:
-    """Estimated quartiles and upper quantiles of usage per visitor in each segment."""
+    """Estimated quartiles and upper quantiles of usage per visitor in each segment.
+
+    Totals hide whether many use a little or few a lot. Each estimate is some member's real total,
+    within 0.1% of the right rank.
+    """
     return estimates.usage_quantiles(*_segment_inputs(Tables(spark, source)), dates.usage_days)
 
 
 def heavy_visitors_approx(spark: SparkSession, source: Source) -> DataFrame:
-    """Shared or automated visitor ids that send at least 0.2% of an event table's rows."""
+    """Shared or automated visitor ids that send at least 0.2% of an event table's rows.
+
+    Such ids distort every usage total. None is missed, and the count of each is exact.
+    """
     return estimates.heavy_visitors(Tables(spark, source).events())

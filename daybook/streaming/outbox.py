@@ -23,7 +23,10 @@ _SCHEMA = (
 def stream_report_outbox(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the latest message of each sender and day; unusable payloads become alerts."""
+    """Keep the latest message of each sender and day; unusable payloads become alerts.
+
+    A payload that is unreadable, older or delivered again never replaces a message.
+    """
     target = Output(spark, output)
     table = UpsertTable(target, "current_messages", _SCHEMA, _KEYS)
     parsed = payloads.parse(Tables(spark, source, streaming=True)["payloads"])

@@ -24,7 +24,10 @@ from daybook.streaming.runner import first_arrivals, run_into
 def stream_status_counts(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep an exact count of distinct subscribers per day and status."""
+    """Keep an exact count of distinct subscribers per day and status.
+
+    A record that is delivered again, however much later, counts once.
+    """
     keys = ["status_date", "status"]
     schema = "status_date date, status string, emails bigint"
     table = UpsertTable(Output(spark, output), "status_counts", schema, keys)
@@ -43,7 +46,10 @@ def stream_status_counts(
 def stream_signup_windows(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the last-week signup counts of every report day current. State is a row per day."""
+    """Keep the last-week signup counts of every report day current. State is a row per day.
+
+    A late signup updates all seven windows that contain its day.
+    """
     windows = signups.weekly_windows(Tables(spark, source, streaming=True)["trial_signups"])
     keys = ["window_start"]
     table = UpsertTable(Output(spark, output), "signup_windows", windows.schema.toDDL(), keys)
@@ -53,7 +59,10 @@ def stream_signup_windows(
 def stream_trial_conversions(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep a table of the trials that convert within 30 days, whichever record comes first."""
+    """Keep a table of the trials that convert within 30 days, whichever record comes first.
+
+    A trial is an email's signups of one day. One conversion may serve several trials.
+    """
     streams = Tables(spark, source, streaming=True)
     matches = match_conversions(streams["trial_signups"], streams["signup_churn"])
     keys = ["email", "signup_day"]

@@ -57,7 +57,10 @@ def stream_segment_usage(
 def stream_visitor_spells(
     spark: SparkSession, source: Source, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep each visitor's spells of continued use; a late row may extend one or unite two."""
+    """Keep each visitor's spells of continued use; a late row may extend one or unite two.
+
+    A spell ends when more than seven days pass before the next active day.
+    """
     keys = ["visitor_id", "first_day"]
     table = UpsertTable(Output(spark, output), "visitor_spells", spells.SPELLS_SCHEMA, keys)
 

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from daybook import cli
@@ -18,6 +20,12 @@ def test_help_lists_every_job(capsys):
     assert set(JOBS) <= set(capsys.readouterr().out.split())
 
 
+@pytest.mark.parametrize(("page", "form"), [("README.md", "`{}`"), ("docs/jobs.md", "### {}\n")])
+def test_every_job_is_documented(page, form):
+    text = (Path(__file__).parents[1] / page).read_text(encoding="utf-8")
+    assert [name for name in JOBS if form.format(name) not in text] == []
+
+
 def test_the_result_of_a_query_is_stored_under_its_name(spark, warehouse, output):
     warehouse.add("stats_daily", ("2024-01-01", 5), ("2024-01-02", 6))
     run("kpi_snapshot", warehouse, output, "--as-of", "2024-01-02")
