@@ -34,18 +34,31 @@ def users_and_rates(activity: DataFrame, rates: DataFrame) -> DataFrame:
     return active_users(activity).join(rates, "coupon_code")
 
 
-def headline_history(activity: DataFrame, rates: DataFrame, days: DayRange) -> DataFrame:
-    """The message's totals as each report day would have shown them, from rows loaded by then."""
-    trials = rates.groupBy("coupon_code").agg(or_zero(F.max("total_trials")).alias("trials"))
-    arrivals = (
+def _new_users(activity: DataFrame) -> DataFrame:
+    """``(coupon_code, day, users)``: how many emails' first use of a code was loaded on a day."""
+    return (
         activity.where(present("coupon_code", "email"))
         .groupBy("coupon_code", "email")
         .agg(F.min(day_of("loaded_at")).alias("day"))
         .groupBy("coupon_code", "day")
         .agg(F.count("*").alias("users"))
-        .join(trials, "coupon_code")
     )
 
+
+def users_and_rates_history(activity: DataFrame, rates: DataFrame, days: DayRange) -> DataFrame:
+    """``users_and_rates`` as each ``report_day`` would have shown it, from rows loaded by then."""
+    users = "coupon_active_subscriptions"
+    from_then_on = span(users, F.col("day"), amount=F.col("users"))
+    spans = _new_users(activity).select("coupon_code", rows_of(from_then_on))
+    daily = totals_by_day(spans, [users], days).withColumnRenamed("day", "report_day")
+    return daily.join(rates, "coupon_code")
+
+
+def headline_history(activity: DataFrame, rates: DataFrame, days: DayRange) -> DataFrame:
+    """The message's totals as each report day would have shown them, from rows loaded by then."""
+    trials = rates.groupBy("coupon_code").agg(or_zero(F.max("total_trials")).alias("trials"))
+    arrivals = _new_users(activity).join(trials, "coupon_code")
+
     # All spellings of "no coupon" share one window, because the smallest seen so far displaces
     # the others. Every real code has a window of its own.
     no_coupon = spells_no_coupon(F.col("coupon_code"))

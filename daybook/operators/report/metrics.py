@@ -20,6 +20,7 @@ from daybook.functions.coupon_codes import (
 from daybook.functions.expressions import record, rows_of
 from daybook.operators.joins import stack
 from daybook.operators.report.snapshot import REPORT_DATE
+from daybook.operators.subscriptions.churn import COUNT_COLUMNS
 from daybook.operators.subscriptions.signups import SIGNUP_COUNTS
 from daybook.sources.schemas import SNAPSHOT_COUNTERS
 
@@ -44,22 +45,26 @@ def metric(
     )
 
 
+def _day(rows: DataFrame) -> list[str]:
+    """Figures of several reports carry a ``report_day``, which their metrics keep."""
+    return [name for name in rows.columns if name == "report_day"]
+
+
 def snapshot_metrics(snapshot: DataFrame) -> DataFrame:
+    label = metric(REPORT_DATE, text=F.col(REPORT_DATE))
     counters = (metric(name, F.col(name)) for name in SNAPSHOT_COUNTERS)
-    return snapshot.select(rows_of(metric(REPORT_DATE, text=F.col(REPORT_DATE)), *counters))
+    return snapshot.select(*_day(snapshot), rows_of(label, *counters))
 
 
 def churn_metrics(counts: DataFrame) -> DataFrame:
-    return counts.select(rows_of(*(metric(name, F.col(name)) for name in counts.columns)))
+    values = (metric(name, F.col(name)) for name in COUNT_COLUMNS)
+    return counts.select(*_day(counts), rows_of(*values))
 
 
 def signup_metrics(periods: DataFrame) -> DataFrame:
     """Three ``{period}_{count}`` values for each period."""
-    return periods.select(
-        rows_of(
-            *(metric(F.concat("period", F.lit(f"_{name}")), F.col(name)) for name in SIGNUP_COUNTS)
-        )
-    )
+    values = (metric(F.concat("period", F.lit(f"_{name}")), F.col(name)) for name in SIGNUP_COUNTS)
+    return periods.select(*_day(periods), rows_of(*values))
 
 
 def coupon_metrics(coupons: DataFrame) -> DataFrame:
@@ -73,15 +78,16 @@ def coupon_metrics(coupons: DataFrame) -> DataFrame:
         return F.concat("coupon_code", F.lit(suffix))
 
     return (
-        coupons.groupBy("coupon_code")
+        coupons.groupBy(*_day(coupons), "coupon_code")
         .agg(F.max(figures).alias("best"))
         .select(
+            *_day(coupons),
             rows_of(
                 metric(key(ACTIVE_SUFFIX), best["coupon_active_subscriptions"]),
                 metric(key(TRIALS_SUFFIX), best["total_trials"]),
                 metric(key(CONVERSIONS_SUFFIX), best["total_conversions"]),
                 metric(key(RATE_SUFFIX), double=best["percent_converted"]),
-            )
+            ),
         )
     )
 

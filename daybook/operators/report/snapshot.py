@@ -4,24 +4,39 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.dates import shift_days
+from daybook.dates import DayRange, shift_days
+from daybook.operators.ranking import top_per_group
 from daybook.sources.schemas import SNAPSHOT_COUNTERS
 
 REPORT_DATE = "report_date"
 
 
-def latest_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
-    """The last snapshot taken before ``as_of``, labelled with the day before it; none if absent.
+def _best_first() -> list[Column]:
+    """The latest day, and of its snapshots the greatest counters, so row order never matters."""
+    return [F.desc(name) for name in ("snapshot_day", *SNAPSHOT_COUNTERS)]
+
+
+def _label(report_day: Column) -> Column:
+    return F.date_format(report_day, "MM/dd/yyyy").alias(REPORT_DATE)
+
 
-    Of several snapshots of that day the greatest counters win, so row order never matters.
-    """
-    label = F.date_format(F.lit(shift_days(as_of, -1)), "MM/dd/yyyy")
+def latest_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
+    """The last snapshot taken before ``as_of``, labelled with the day before it; none if absent."""
     return (
         snapshots.where(F.col("snapshot_day") < as_of)
-        .orderBy(*map(F.desc, ("snapshot_day", *SNAPSHOT_COUNTERS)))
+        .orderBy(*_best_first())
         .limit(1)
-        .select(label.alias(REPORT_DATE), *SNAPSHOT_COUNTERS)
+        .select(_label(F.lit(shift_days(as_of, -1))), *SNAPSHOT_COUNTERS)
     )
+
+
+def snapshot_history(snapshots: DataFrame, days: DayRange) -> DataFrame:
+    """``latest_snapshot`` for every ``report_day`` of a range that has one."""
+    report_day = F.col("report_day")
+    each_day = snapshots.withColumn("report_day", days.each_day())
+    taken = each_day.where(F.col("snapshot_day") <= report_day)
+    latest = top_per_group(taken, ["report_day"], _best_first(), 1)
+    return latest.select(report_day, _label(report_day), *SNAPSHOT_COUNTERS)

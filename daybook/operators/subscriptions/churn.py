@@ -131,8 +131,11 @@ def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
             )
         )
     )
+    # A date before the range's first month counts as a missing one does, so such records merge.
+    in_reach = periods.since_last_month(F.col("status_date"), days.first)
     first_seen = (
         records.where(present("email"))
+        .withColumn("status_date", F.when(in_reach, F.col("status_date")))
         .groupBy("email", "status_date", F.try_element_at(measures, "status").alias("status"))
         .agg(F.min(periods.day_of("loaded_at")).alias("load_day"))
         .repartition("email")

@@ -10,8 +10,7 @@ from daybook.functions import sketches
 from daybook.functions.event_kinds import is_activity
 from daybook.functions.expressions import present
 from daybook.functions.periods import month_start
-from daybook.operators.joins import join_lookup
-from daybook.operators.usage.config import memberships, segment_visitors
+from daybook.operators.usage.config import memberships
 
 PERCENTS = (25, 50, 75, 90, 99)
 # A quantile's rank is off by at most one part in this many.
@@ -23,11 +22,12 @@ HEAVY_BUCKETS = 16_384
 
 def monthly_reach_sketches(events: DataFrame, members: DataFrame, segments: DataFrame) -> DataFrame:
     """A sketch of the active members per ``segment, kind, target_id, month``."""
-    activity = events.where(present("target_id", "event_day")).where(is_activity())
     return (
-        join_lookup(activity, segment_visitors(members, segments), "visitor_id")
-        .withColumn("segment", F.explode("segments"))
-        .groupBy("segment", "kind", "target_id", month_start("event_day").alias("month"))
+        events.where(present("target_id", "event_day") & is_activity())
+        .select("visitor_id", "kind", "target_id", month_start("event_day").alias("month"))
+        .distinct()
+        .join(memberships(members, segments), "visitor_id")
+        .groupBy("segment", "kind", "target_id", "month")
         .agg(sketches.sketch_of("visitor_id").alias("visitors"))
     )
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
 from daybook.functions.expressions import present
+from daybook.operators.joins import stack
 
 MAX_GAP_DAYS = 7
 
@@ -25,20 +26,31 @@ def single_day_spells(events: DataFrame) -> DataFrame:
     )
 
 
-def unite(spells: DataFrame) -> DataFrame:
-    """Join a visitor's spells that overlap or lie at most ``MAX_GAP_DAYS`` apart."""
+def changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """What has to change in a table of spells to take in new ones.
+
+    A visitor's spells are united if they overlap or lie at most ``MAX_GAP_DAYS`` apart. The result
+    has each spell that gained something, and a ``removed`` row for each stored spell that now
+    lies inside one with an earlier start.
+    """
     in_order = Window.partitionBy("visitor_id").orderBy("first_day")
     reach = F.max(F.array_max("days")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spells.withColumn("after_gap", F.datediff("first_day", reach) > MAX_GAP_DAYS)
+        stack(stored.withColumn("stored_start", F.col("first_day")), arrived)
+        .withColumn("after_gap", F.datediff("first_day", reach) > MAX_GAP_DAYS)
         .withColumn("spell", F.count_if("after_gap").over(in_order))
         .groupBy("visitor_id", "spell")
         .agg(
-            F.min("first_day").alias("first_day"),
+            F.min("first_day").alias("start"),
             F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
             F.sum("event_total").alias("event_total"),
+            F.collect_list("stored_start").alias("stored_starts"),
+            F.bool_or(F.isnull("stored_start")).alias("gained"),
         )
-        .drop("spell")
+        .where("gained")
+        .withColumn("first_day", F.explode(F.array_union(F.array("start"), "stored_starts")))
+        .withColumn("removed", F.col("first_day") != F.col("start"))
+        .select(*stored.columns, "removed")
     )
 
 

@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates, shift_days
-from daybook.functions.periods import midnight
 from daybook.operators.coupons import performance
 from daybook.operators.messages import chat, payloads
 from daybook.operators.report import metrics, snapshot
@@ -18,7 +16,7 @@ from daybook.operators.usage import totals
 from daybook.plans.usage import CLICKS, VIEWS, usage_inputs
 from daybook.scratch import materialize
 from daybook.session import side_by_side
-from daybook.sinks.alerts import alert_on_failure
+from daybook.sinks.alerts import alert_on_failure, record_failure
 from daybook.sinks.output import Output
 from daybook.sources.schemas import USAGE_TABLES, WAREHOUSE_TABLES
 from daybook.sources.tables import Source, Tables
@@ -31,6 +29,9 @@ OUTBOX = "daily_outbox"
 class MissingSnapshot(RuntimeError):
     """There are no headline counters to report, so nothing is published."""
 
+    def __init__(self, as_of: date) -> None:
+        super().__init__(f"stats_daily has no snapshot before {as_of}")
+
 
 def kpi_snapshot(
     spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
@@ -118,17 +119,15 @@ def catch_up(
 ) -> DataFrame:
     """After an outage, run the extract for each due day that has not been published yet.
 
-    Each run sees only the rows loaded before its day began, so the history is what undisturbed
-    runs would have stored. A day without a snapshot is skipped with an alert.
+    Each day sees only the rows loaded before its run was due, so the history is what undisturbed
+    runs would have stored. The missing days are computed together, in one pass over the tables,
+    and published one by one. A day without a snapshot is skipped with an alert.
     """
-    target, tables = Output(spark, output), Tables(spark, source)
-    published = set(target.published_days())
-    for as_of in runs:
-        day = shift_days(as_of, -1)
-        if day in published:
-            continue
-        with suppress(MissingSnapshot), alert_on_failure(target, "catch_up", f"report of {day}"):
-            target.publish_day(_extract_tables(_extract(tables, as_of, as_loaded=True)), day)
+    target = Output(spark, output)
+    missing = sorted({shift_days(as_of, -1) for as_of in runs} - set(target.published_days()))
+    if missing:
+        with alert_on_failure(target, "catch_up", f"reports from {missing[0]} on"):
+            _publish_past_days(Tables(spark, source).check(*WAREHOUSE_TABLES), missing, target)
     return metrics_history(target)
 
 
@@ -138,25 +137,40 @@ def metrics_history(output: Output) -> DataFrame:
     return stored.where(F.col("report_day").isin(output.published_days()))
 
 
-def _extract(tables: Tables, as_of: date, as_loaded: bool = False) -> DataFrame:
-    """Compute the metric set of one run; with ``as_loaded``, from rows loaded before that day."""
-
-    def facts(table: str) -> DataFrame:
-        rows = tables[table]
-        return rows.where(F.col("loaded_at") < midnight(as_of)) if as_loaded else rows
-
-    counters = snapshot.latest_snapshot(tables["stats_daily"], as_of)
+def _extract(tables: Tables, as_of: date) -> DataFrame:
+    """Compute the metric set of one run."""
+    counters = snapshot.latest_snapshot(tables.check(*WAREHOUSE_TABLES)["stats_daily"], as_of)
+    if counters.isEmpty():
+        raise MissingSnapshot(as_of)
     values = metrics.metric_set(
         counters,
-        churn.churn_counts(facts("signup_churn"), as_of),
-        performance.users_and_rates(facts("coupon_activity"), tables["coupon_rates"]),
-        signups.signup_counts(facts("trial_signups"), as_of),
+        churn.churn_counts(tables["signup_churn"], as_of),
+        performance.users_and_rates(tables["coupon_activity"], tables["coupon_rates"]),
+        signups.signup_counts(tables["trial_signups"], as_of),
     )
-    if counters.isEmpty():
-        raise MissingSnapshot(f"stats_daily has no snapshot before {as_of}")
     return materialize(values.select(F.lit(shift_days(as_of, -1)).alias("report_day"), "*"))
 
 
+def _publish_past_days(tables: Tables, report_days: list[date], output: Output) -> None:
+    days = DayRange(min(report_days), max(report_days))
+    activity, rates = tables["coupon_activity"], tables["coupon_rates"]
+    history = materialize(
+        metrics.metric_set(
+            snapshot.snapshot_history(tables["stats_daily"], days),
+            churn.churn_history(tables["signup_churn"], days),
+            performance.users_and_rates_history(activity, rates, days),
+            signups.signup_history(tables["trial_signups"], days),
+        )
+    )
+    first_snapshot = tables["stats_daily"].agg(F.min("snapshot_day")).first()[0] or date.max
+    for day in report_days:
+        if day >= first_snapshot:
+            output.publish_day(_extract_tables(history.where(F.col("report_day") == day)), day)
+        else:
+            error = MissingSnapshot(shift_days(day, 1))
+            record_failure(output, "catch_up", f"report of {day}", error)
+
+
 def _extract_tables(day_metrics: DataFrame) -> dict[str, DataFrame]:
     return {METRICS: day_metrics.hint("rebalance"), PAYLOAD: payloads.encode(day_metrics)}
 

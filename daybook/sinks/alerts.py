@@ -24,6 +24,12 @@ def record_alerts(output: Output, job: str, rows: DataFrame, id_column: str) ->
     _store(output, job, rows.where(present("cause")).select(subject.alias("subject"), "cause"))
 
 
+def record_failure(output: Output, job: str, subject: str, error: Exception) -> None:
+    """Store one alert, with an exception as its cause."""
+    cause = F.lit(f"{type(error).__name__}: {error}").alias("cause")
+    _store(output, job, output.spark.range(1).select(F.lit(subject).alias("subject"), cause))
+
+
 def read_alerts(output: Output) -> DataFrame:
     return output.read(ALERTS, ALERTS_SCHEMA)
 
@@ -35,9 +41,7 @@ def alert_on_failure(output: Output, job: str, subject: str) -> Iterator[None]:
         yield
     except Exception as error:
         try:
-            cause = F.lit(f"{type(error).__name__}: {error}").alias("cause")
-            failure = output.spark.range(1).select(F.lit(subject).alias("subject"), cause)
-            _store(output, job, failure)
+            record_failure(output, job, subject, error)
         except Exception:
             _log.exception("could not record the failure of %s", job)
         raise

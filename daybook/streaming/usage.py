@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates
-from daybook.operators.joins import stack
 from daybook.operators.usage import spells, totals
 from daybook.scratch import materialize
 from daybook.sinks.output import Output
@@ -66,10 +65,8 @@ def stream_visitor_spells(
 
     def unite_with_stored(batch: str, events: DataFrame) -> None:
         arrived = materialize(spells.single_day_spells(events))
-        stored = table.read(matching=arrived.select("visitor_id").distinct())
-        united = spells.unite(stored.unionByName(arrived))
-        absorbed = stored.select(*keys).join(united, keys, "left_anti")
-        table.upsert(batch, stack(united, absorbed.withColumn("removed", F.lit(True))))
+        stored = table.read(matching=arrived.select("visitor_id"))
+        table.upsert(batch, spells.changes(stored, arrived))
 
     events = Tables(spark, source, streaming=True).events()
     activity = events.select("visitor_id", "event_day", "num_events")

@@ -1,5 +1,6 @@
 """The command line."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -43,3 +44,25 @@ def test_a_named_load_is_merged_once(warehouse, output):
     for batch in ("monday", "tuesday", "monday"):
         run("merge_usage", warehouse, output, "--batch", batch)
     assert loading.usage_daily_table(output).read().first()["event_total"] == 10
+
+
+def test_an_export_is_staged_and_then_merged(output, tmp_path):
+    export = tmp_path / "statuses.csv"
+    export.write_text("email,status,status_date,loaded_at\na,None,2024-03-01,2024-03-02 06:00:00\n")
+    into_output = ["--output", output.path]
+    cli.main(["load_export", "--source", str(export), "--table", "signup_churn", *into_output])
+    cli.main(
+        ["merge_statuses", "--source", output.location("staged"), "--batch", "1", *into_output]
+    )
+    assert loading.subscriber_status_table(output).read().first()[:2] == ("a", "None")
+
+
+def test_a_database_is_described_in_a_file(spark, output, tmp_path):
+    url = "jdbc:derby:memory:cli;create=true"
+    uses = "SELECT 'A' COUPON_CODE, 'a' EMAIL, DATE '2024' USED_AT, DATE '2024' LOADED_AT"
+    text_types = {"createTableColumnTypes": "COUPON_CODE VARCHAR(20), EMAIL VARCHAR(20)"}
+    spark.sql(uses).write.options(**text_types).jdbc(url, "uses")
+    connection = tmp_path / "connection.json"
+    connection.write_text(json.dumps({"url": url, "names": {"coupon_activity": "uses"}}))
+    cli.main(["coupon_active_users", "--database", str(connection), "--output", output.path])
+    assert spark.read.parquet(output.location("coupon_active_users")).collect() == [("A", 1)]

@@ -177,6 +177,12 @@ def test_catching_up_after_a_stop_equals_undisturbed_runs(spark, product, output
     assert [row["long_value"] for row in signups.collect()] == [0, 0, 1]
 
 
+def test_a_day_that_is_caught_up_equals_the_run_of_that_day(spark, product):
+    caught_up = report.catch_up(spark, product.path, DUE_RUNS).where("report_day = '2024-03-29'")
+    on_time = report.daily_metrics(spark, product.path, ReportDates(date(2024, 3, 30)))
+    assert_same_rows(caught_up.collect(), on_time.collect())
+
+
 def test_catching_up_skips_a_day_without_a_snapshot(spark, product, output):
     runs = DayRange(date(2024, 3, 20), date(2024, 3, 21))
     history = report.catch_up(spark, product.path, runs, output.path)

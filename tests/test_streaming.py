@@ -1,13 +1,17 @@
 """Arrival order, batch sizes and restarts must not change what a stream ends up storing."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from daybook import files, plain_sql
 from daybook.jobs import JOBS
 from daybook.sinks.alerts import read_alerts
-from daybook.sources.tables import Folder
+from daybook.sources.tables import Catalog, Folder, Tables
 from daybook.streaming.outbox import stream_report_outbox
+from daybook.streaming.subscriptions import stream_status_counts
 from daybook.streaming.usage import stream_visitor_spells
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import odd_tables
@@ -71,3 +75,29 @@ def test_an_unreadable_payload_never_replaces_a_message(spark, warehouse, output
     assert outbox.select("payload_id", "versions").collect() == [(1, 1)]
     alerts = sorted(row["subject"] for row in read_alerts(output).collect())
     assert alerts == ["payload_id 2", "payload_id 3"]
+
+
+def test_with_an_interval_a_stream_keeps_taking_new_rows(spark, warehouse, output):
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_visitor_spells, spark, warehouse.path, output.path, "1 second")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for event_day in ("2024-03-01", "2024-03-02"):
+                warehouse.add("page_events", (1, "p", event_day, 1))
+                # The first wait may be ended by a look that began before the file was there.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert running.result().collect() == [(1, day("2024-03-01"), day("2024-03-02"), 2, 2)]
+
+
+def test_a_catalog_table_in_folders_by_day_can_be_streamed(spark, warehouse, output):
+    warehouse.add("signup_churn", ("a", "None", "2024-03-01"), ("b", "None", "2024-03-01"))
+    records = Tables(spark, warehouse.path)["signup_churn"]
+    records.write.saveAsTable("default.status_records", partitionBy="status_date")
+    catalog = Catalog("default", {"signup_churn": "status_records"})
+    counts = stream_status_counts(spark, catalog, output.path)
+    assert counts.collect() == [(day("2024-03-01"), "None", 2)]

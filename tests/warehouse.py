@@ -62,5 +62,8 @@ class Warehouse:
                 columns[name].append(value)
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in SCHEMAS[table].items()})
         file = self.folder(table) / f"part-{next(self._file_numbers):04d}.parquet"
-        pq.write_table(pa.table(columns, schema=schema), file)
+        # A running stream must not see the file before it is complete.
+        hidden = file.with_name(f".{file.name}")
+        pq.write_table(pa.table(columns, schema=schema), hidden)
+        hidden.rename(file)
         return self
