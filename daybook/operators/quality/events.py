@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.expressions import total
+from daybook.functions.expressions import present, total
 from daybook.functions.periods import day_of
 
 LOADED = "loaded"
@@ -19,8 +19,13 @@ _VERDICT_IF_NULL = {
 }
 
 
+def is_usable() -> Column:
+    """Whether a row has every required column. Repeats, odd dates and corrections pass."""
+    return present(*_VERDICT_IF_NULL)
+
+
 def with_verdict(events: DataFrame) -> DataFrame:
-    """Add ``verdict``. Repeats, odd dates and corrections are data, and pass."""
+    """Add ``verdict``: ``loaded`` for a usable row, and otherwise what it lacks."""
     faults = (F.when(F.isnull(column), verdict) for column, verdict in _VERDICT_IF_NULL.items())
     return events.withColumn("verdict", F.coalesce(*faults, F.lit(LOADED)))
 

@@ -58,15 +58,14 @@ def usage_events_load(spark: SparkSession, source: Source, output: str | None =
     A row is unusable if it lacks its day, id, visitor or count. Folders by day let every later job
     read only the days that it needs.
     """
-    target = Output(spark, output)
-    judged = events.with_verdict(Tables(spark, source).events())
-    usable = F.col("verdict") == events.LOADED
+    target, raw = Output(spark, output), Tables(spark, source).events()
     # Rebalancing gives each day few files, and still splits a busy day among many tasks.
-    by_day = judged.where(usable).drop("verdict").hint("rebalance", "event_day")
+    by_day = raw.where(events.is_usable()).hint("rebalance", "event_day")
+    unusable = events.with_verdict(raw.where(~events.is_usable())).hint("rebalance")
     loaded, quarantined = side_by_side(
         spark,
         lambda: target.replace("usage_events", by_day, folders_by=["event_day"]),
-        lambda: target.replace("usage_events_quarantine", judged.where(~usable).hint("rebalance")),
+        lambda: target.replace("usage_events_quarantine", unusable),
     )
     stored = stack(loaded.withColumn("verdict", F.lit(events.LOADED)), quarantined)
     return events.load_summary(stored)

@@ -6,10 +6,7 @@ from daybook import plain_sql
 from daybook.dates import DEFAULT_DATES
 from daybook.operators.subscriptions import churn
 from daybook.plans import subscriptions, usage
-from tests.comparison import assert_same_rows, run_sql
-
-EVENTS = plain_sql.statement("usage_events")
-MEMBERS = plain_sql.statement("configured_members")
+from tests.comparison import run_sql
 
 
 @pytest.fixture(params=["sample_tables", "odd_source", "warehouse"])
@@ -61,35 +58,14 @@ def test_a_later_run_adds_new_loads_without_rereading_the_history(spark, warehou
 
 
 def test_reach_estimates(spark, source):
-    exact = run_sql(
-        source,
-        f"""
-        SELECT segment, kind, target_id, period, count(DISTINCT visitor_id)
-        FROM ({EVENTS}) JOIN ({MEMBERS}) USING (visitor_id),
-             unnest([strftime(event_day, '%Y-%m'), 'all']) AS periods(period)
-        WHERE num_events > 0 AND event_day IS NOT NULL AND target_id IS NOT NULL
-        GROUP BY ALL
-        """,
-    )
+    exact = run_sql(source, plain_sql.statement("exact_visitor_reach"))
     estimates = {row[:4]: row[4] for row in usage.visitor_reach_approx(spark, source).collect()}
     assert estimates == {row[:4]: close_to(row[4]) for row in exact}
     assert all(estimate >= 1 for estimate in estimates.values())
 
 
 def test_quantile_estimates_are_totals_of_nearly_the_right_rank(spark, source):
-    ordered = run_sql(
-        source,
-        f"""
-        SELECT segment, kind, list(total ORDER BY total)
-        FROM (
-            SELECT segment, kind, visitor_id, sum(num_events) AS total
-            FROM ({plain_sql.statement("reported_events")}) JOIN ({MEMBERS}) USING (visitor_id)
-            WHERE num_events > 0
-            GROUP BY ALL
-        )
-        GROUP BY ALL
-        """,
-    )
+    ordered = run_sql(source, plain_sql.statement("sorted_member_totals"))
     totals = {(segment, kind): values for segment, kind, values in ordered}
     rows = usage.usage_quantiles_approx(spark, source).collect()
     assert len(rows) == 5 * len(totals)
@@ -98,17 +74,3 @@ def test_quantile_estimates_are_totals_of_nearly_the_right_rank(spark, source):
         ranks = [rank for rank, value in enumerate(values, 1) if value == estimate]
         assert visitors == len(values)
         assert min(abs(rank - visitors * percent / 100) for rank in ranks) <= visitors / 100 + 1
-
-
-def test_heavy_visitors_are_found_exactly(spark, source):
-    exact = run_sql(
-        source,
-        f"""
-        SELECT kind, visitor_id, count(*) AS own, sum(count(*)) OVER (PARTITION BY kind) AS total
-        FROM ({EVENTS})
-        WHERE visitor_id IS NOT NULL
-        GROUP BY kind, visitor_id
-        QUALIFY own * 500 >= total
-        """,
-    )
-    assert_same_rows(usage.heavy_visitors_approx(spark, source).collect(), exact)

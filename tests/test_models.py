@@ -7,6 +7,7 @@ from datetime import date
 import numpy as np
 import pytest
 
+from daybook import plain_sql
 from daybook.dates import DayRange
 from daybook.models import classifier, recommendations
 from daybook.plans import predictions
@@ -22,9 +23,6 @@ MODEL_JOBS = [
     predictions.signup_forecast,
     predictions.coupon_uplift,
 ]
-CLICKS = """
-    FROM feature_events WHERE visitor_id IS NOT NULL AND feature_id IS NOT NULL AND num_events > 0
-"""
 
 
 def roc_auc(rows, outcome):
@@ -64,16 +62,7 @@ def test_scores_of_odd_rows_are_finite(spark, odd_source, job):
 
 def test_trial_conversion_is_predicted_on_later_signups(spark, sample_tables, output, monkeypatch):
     rows = predictions.trial_conversion_model(spark, sample_tables, output=output.path).collect()
-    labels = """
-        SELECT email, day,
-               CASE WHEN day < '2024-01-01' THEN 'train' WHEN day < '2024-03-01' THEN 'test'
-                    ELSE 'open' END AS split,
-               CASE WHEN split <> 'open' THEN EXISTS (
-                   FROM signup_churn WHERE email = trials.email AND status = 'Conversion'
-                    AND status_date BETWEEN day AND day + 30) END
-        FROM (SELECT email, min(signup_date)::DATE AS day FROM trial_signups GROUP BY ALL) AS trials
-        WHERE email IS NOT NULL AND day <= '2024-03-24'
-    """
+    labels = plain_sql.statement("trial_outcomes")
     assert_same_rows([row[:4] for row in rows], run_sql(sample_tables, labels))
     held_out = [row for row in rows if row["split"] == "test"]
     assert roc_auc(held_out, "converted") >= 0.62
@@ -90,15 +79,7 @@ def test_trial_conversion_is_predicted_on_later_signups(spark, sample_tables, ou
 
 def test_cancellations_are_predicted_a_month_ahead(spark, sample_tables):
     rows = predictions.cancel_risk_model(spark, sample_tables).collect()
-    labels = """
-        SELECT email, count(*) FILTER (status = 'Canceled' AND status_date >= '2024-03-01') > 0
-        FROM signup_churn
-        WHERE email IS NOT NULL AND status IS NOT NULL
-          AND status_date BETWEEN '1970-01-02' AND '2024-03-30'
-        GROUP BY email
-        HAVING last(status ORDER BY status_date, loaded_at, status)
-               FILTER (status_date < '2024-03-01') = 'Conversion'
-    """
+    labels = plain_sql.statement("payer_outcomes")
     assert_same_rows([row[:2] for row in rows], run_sql(sample_tables, labels))
     assert roc_auc(rows, "canceled") >= 0.6
 
@@ -129,7 +110,7 @@ def test_later_rows_change_no_score(spark, warehouse, job, columns):
 def test_clusters_fit_the_profiles_and_are_stored_as_segments(spark, sample_tables, output):
     assigned = predictions.visitor_clusters(spark, sample_tables, output.path).toPandas()
     assigned = assigned.set_index("visitor_id").sort_index()
-    events = connect(sample_tables).execute(CLICKS).df()
+    events = connect(sample_tables).execute(plain_sql.statement("feature_uses")).df()
     clicks = events.pivot_table("num_events", "visitor_id", "feature_id", "sum", fill_value=0)
     assert assigned["clicks"].to_dict() == clicks.sum(axis=1).to_dict()
 
@@ -162,9 +143,9 @@ def test_equal_profiles_share_a_cluster_however_many_features_there_are(spark, w
 
 def test_suggestions_beat_the_most_popular_features(spark, sample_tables, output, monkeypatch):
     rows = predictions.feature_recommendations(spark, sample_tables, output=output.path).collect()
-    uses = f"SELECT DISTINCT visitor_id, feature_id {CLICKS} AND event_day"
-    history = run_sql(sample_tables, f"{uses} < '2024-03-01'")
-    later = set(run_sql(sample_tables, f"{uses} BETWEEN '2024-03-01' AND '2024-03-31'"))
+    uses = [use for use in run_sql(sample_tables, plain_sql.statement("feature_uses")) if use[2]]
+    history = {use[:2] for use in uses if use[2] < date(2024, 3, 1)}
+    later = {use[:2] for use in uses if date(2024, 3, 1) <= use[2] <= date(2024, 3, 31)}
     tried = defaultdict(set)
     for visitor, feature in history:
         tried[visitor].add(feature)
