@@ -5,13 +5,15 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import present
-from daybook.scratch import materialize
+from daybook.functions.expressions import present, record
+from daybook.operators.joins import as_list, join_lookup
+from daybook.scratch import materialize, materialize_measured
 from daybook.session import side_by_side
 
 CLUSTERS = 5
@@ -21,7 +23,7 @@ STARTS = 3
 
 # The most used features get a coordinate each. Any others share as many again by hash, so the
 # size of a profile is bounded however many feature ids turn up, and no click is left out.
-OWN_COORDINATES = 128
+OWN_COORDINATES = 50_000
 
 
 def feature_clicks(feature_events: DataFrame) -> DataFrame:
@@ -36,21 +38,11 @@ def feature_clicks(feature_events: DataFrame) -> DataFrame:
 
 def assign(clicks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     """``(visitor_id, clicks, cluster_id)`` for every visitor of ``feature_clicks``."""
-    coordinate, size = _coordinates(clicks)
-    if size == 0:
-        return clicks.select("visitor_id", "clicks", F.lit(0).alias("cluster_id"))
-    columns = [str(position) for position in range(size)]
-    shares = (
-        clicks.withColumn("coordinate", coordinate)
-        .repartition("visitor_id")
-        .withColumn("all_clicks", F.sum("clicks").over(Window.partitionBy("visitor_id")))
-        .groupBy("visitor_id", "all_clicks")
-        .pivot("coordinate", list(range(size)))
-        .agg(F.sum("clicks") / F.max("all_clicks"))
-        .fillna(0)
-    )
-    vectors = VectorAssembler(inputCols=columns, outputCol="features").transform(shares)
-    profiles = materialize(vectors.drop(*columns).withColumnRenamed("all_clicks", "clicks"))
+    profiles = materialize(_profiles(clicks))
+    # Spark's k-means fails unless there are at least two different points.
+    fingerprint = F.xxhash64("features")
+    if not profiles.agg(F.min(fingerprint) != F.max(fingerprint)).first()[0]:
+        return profiles.drop("features").withColumn("cluster_id", F.lit(0))
 
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id")
@@ -61,15 +53,35 @@ def assign(clicks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     return best.transform(profiles).drop("features")
 
 
-def _coordinates(clicks: DataFrame) -> tuple[Column, int]:
-    """A feature's position in a profile, and the number of positions."""
-    by_use = clicks.groupBy("feature_id").count().orderBy(F.desc("count"), "feature_id")
-    features = [row["feature_id"] for row in by_use.take(OWN_COORDINATES + 1)]
-    own = F.lit(features[:OWN_COORDINATES]).cast("array<string>")
-    position = F.array_position(own, F.col("feature_id")) - 1
-    shared = OWN_COORDINATES + F.pmod(F.xxhash64("feature_id"), OWN_COORDINATES)
-    size = len(features) if len(features) <= OWN_COORDINATES else 2 * OWN_COORDINATES
-    return F.when(position >= 0, position).otherwise(shared).cast("int"), size
+def _profiles(clicks: DataFrame) -> DataFrame:
+    """``(visitor_id, clicks, features)``, with the features' shares as a sparse vector."""
+    use = clicks.groupBy("feature_id").agg((-F.count("*")).alias("rank"))
+    most_used = use.orderBy("rank", "feature_id").limit(OWN_COORDINATES).select("feature_id")
+    listed = F.posexplode(as_list(most_used)["feature_id"]).alias("own", "feature_id")
+    numbered = materialize_measured(clicks.sparkSession.range(1).select(listed))
+    own = numbered.count()
+
+    coordinate = F.coalesce("own", own + F.pmod(F.hash("feature_id"), own))
+    shares = F.transform("entries.clicks", lambda part: part / F.col("clicks"))
+    return (
+        join_lookup(clicks, numbered, "feature_id", "left")
+        .repartition("visitor_id")
+        .groupBy("visitor_id", coordinate.alias("coordinate"))
+        .agg(F.sum("clicks").alias("clicks"))
+        .groupBy("visitor_id")
+        .agg(
+            F.sum("clicks").alias("clicks"),
+            F.sort_array(F.collect_list(F.struct("coordinate", "clicks"))).alias("entries"),
+        )
+        .withColumn("features", _sparse_vector(2 * own, F.col("entries.coordinate"), shares))
+        .drop("entries")
+    )
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from its JSON form."""
+    stored = record(vector=record(type=0, size=size, indices=indices, values=values))
+    return F.from_json(F.to_json(stored), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def as_segment_members(assigned: DataFrame) -> DataFrame:

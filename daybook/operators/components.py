@@ -1,8 +1,8 @@
 """Connected components by randomised contraction.
 
 Each pass merges every node into a nearby one, chosen by a hash that changes from pass to pass,
-and goes on with the smaller graph that results. The graph shrinks by a constant factor each time
-whatever its shape, so a chain of n nodes takes O(log n) passes and the total work is linear
+and goes on with the smaller graph that results. The graph is expected to shrink by a constant
+factor each time, so a chain of n nodes takes O(log n) passes instead of n
 (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 

@@ -9,7 +9,7 @@ import pytest
 
 from daybook import plain_sql
 from daybook.dates import DayRange
-from daybook.models import classifier, recommendations
+from daybook.models import classifier, clusters, recommendations
 from daybook.plans import predictions
 from daybook.sources.schemas import conform
 from tests.comparison import assert_same_rows, connect, run_sql
@@ -129,7 +129,9 @@ def test_clusters_fit_the_profiles_and_are_stored_as_segments(spark, sample_tabl
         assert row["mean_share"] == pytest.approx(mean)
 
 
-def test_equal_profiles_share_a_cluster_however_many_features_there_are(spark, warehouse):
+@pytest.mark.parametrize("own_coordinates", [128, clusters.OWN_COORDINATES])
+def test_equal_profiles_share_a_cluster(spark, warehouse, monkeypatch, own_coordinates):
+    monkeypatch.setattr(clusters, "OWN_COORDINATES", own_coordinates)
     rows = [
         (100 * scale + taste, f"feature {taste} {number}", None, scale * (number + 1))
         for taste in range(5)
