@@ -8,39 +8,51 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.session import on_all_cores
 
 Batches = Iterator[pa.RecordBatch]
 
+BATCH_BYTES = 4 * 2**20
+
 
 def map_texts(
-    rows: DataFrame,
-    task: Callable[[Batches], Batches],
-    schema: str,
-    batch_bytes: int = 4 * 2**20,
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """``mapInArrow`` over rows that start with an id and have a ``text``.
 
     The task sees the id as a 64-bit integer and the text as valid UTF-8, empty where it was null.
     A batch holds whole texts, and at most ``batch_bytes`` of them besides its last one.
     """
+
+    def bounded(batches: Batches) -> Batches:
+        return task(batch[part] for batch in batches for part in _parts(batch["text"], batch_bytes))
+
     key = rows.columns[0]
-    text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-    rows = rows.withColumns({key: F.col(key).cast("long"), "text": text})
-    return on_all_cores(rows, key).mapInArrow(
-        lambda batches: task(_bounded(batches, batch_bytes)), schema
-    )
-
-
-def _bounded(batches: Batches, batch_bytes: int) -> Batches:
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy()
-        _, firsts = np.unique(bounds_of(sizes)[:-1] // batch_bytes, return_index=True)
-        for first, end in pairwise([*firsts, len(batch)]):
-            yield batch.slice(first, end - first)
+    rows = rows.withColumns({key: F.col(key).cast("long"), "text": _readable("text")})
+    return on_all_cores(rows, key).mapInArrow(bounded, schema)
+
+
+def per_text(text: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """A column with one value per text. ``compute`` sees the texts as in ``map_texts``."""
+
+    @F.arrow_udf(result_type)
+    def bounded(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(texts[part]) for part in _parts(texts, BATCH_BYTES)])
+
+    return bounded(_readable(text))
+
+
+def _readable(text: str) -> Column:
+    return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+
+def _parts(texts: pa.Array, batch_bytes: int) -> list[slice]:
+    starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
+    _, firsts = np.unique(starts // batch_bytes, return_index=True)
+    return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -10,12 +10,27 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.llm import exact_dedup, mixing, packing, simhash
+from daybook.llm import (
+    embedding_dedup,
+    exact_dedup,
+    html_text,
+    licenses,
+    mixing,
+    packing,
+    simhash,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 from daybook.scratch import materialize_measured
 from daybook.sources.tables import Folder
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
+MIN_COSINE = 0.93
+
+TOXIC_FROM = 0.5
+FOLDS = 5
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT_ID = 1
@@ -36,6 +51,42 @@ RECIPE = mixing.Recipe(
     max_epochs=3,
 )
 
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+# Words of gambling, adult, drug, advertising and fraud sites. A host with one is a blocked example.
+UNWANTED_HOST_WORDS = (
+    "bets betting casino gambling jackpot lottery poker roulette slots"
+    " adult escort nude porn xxx"
+    " cialis pills steroids viagra"
+    " ads adserver clickbait popunder"
+    " keygen malware phishing scam spam warez"
+).split()
+
+# Neutral words that are common in host names but rare in titles.
+COMMON_HOST_WORDS = (
+    "www com net org edu gov info blog shop store news forum wiki mail online web site"
+    " best buy cheap club free live my now top win"
+).split()
+
+
+def license_matches(spark: SparkSession, source: str) -> DataFrame:
+    """The licenses that each document carries, with the passage that shows it."""
+    return licenses.scan(read(spark, source, "documents"))
+
+
+def document_tokens(
+    spark: SparkSession, source: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Every document's token count under a unigram model of 32,000 pieces."""
+    pieces = token_counts.read_pieces(_tokenizer_file("piece_bpe_32k.model", tokenizer_dir))
+    documents = read(spark, source, "documents")
+    return token_counts.count_tokens(documents, token_counts.Vocabulary(pieces))
+
 
 def source_mix(spark: SparkSession, source: str) -> DataFrame:
     """A mix as large as the corpus by ``RECIPE``: each chosen document once per epoch."""
@@ -52,16 +103,61 @@ def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Every page's main text and its length."""
+    texts = html_text.extract(read(spark, source, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def packed_pieces(spark: SparkSession, source: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
     return packing_layout(read(spark, source, "documents"), tokenizer_dir)
 
 
+def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each page's URL is allowed, by ``URL_RULES`` or else by its words.
+
+    Word frequencies come from the pages' titles and paths. No URL is labelled, so hosts with an
+    unwanted word stand in as blocked examples, and the model learns what else goes with them.
+    """
+    pages = read(spark, source, "pages")
+    title = F.regexp_extract("html", r"(?i)<title[^<>]*>([^<]*)", 1)
+    wording = pages.select(F.concat_ws(" ", title, url_filter.path_of_url()).alias("text"))
+    segmenter = url_filter.Segmenter.learn(wording, UNWANTED_HOST_WORDS + COMMON_HOST_WORDS)
+    parsed = materialize_measured(url_filter.parse(pages.select("page_id", "url"), segmenter))
+    is_unwanted = F.arrays_overlap("host_words", F.lit(UNWANTED_HOST_WORDS))
+    model = url_filter.NaiveBayes.train(parsed, is_unwanted)
+    return url_filter.judge(parsed, URL_RULES, model).select(
+        "page_id", "host", "path", "rule", "verdict", "log_odds", "host_words"
+    )
+
+
+def embedding_groups(spark: SparkSession, source: str) -> DataFrame:
+    """For every vector, its number of near copies and the smallest id in its group."""
+    return embedding_dedup.near_duplicate_groups(read(spark, source, "embeddings"), MIN_COSINE)
+
+
 def exact_duplicates(spark: SparkSession, source: str) -> DataFrame:
     """For every document, how many have the same text and which of them stays."""
     return exact_dedup.duplicate_groups(read(spark, source, "documents"))
 
 
+def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was withheld from training."""
+    documents = read(spark, source, "documents").select("doc_id", "text")
+    return toxicity.score(documents, toxicity_model(spark, source)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def toxicity_model(spark: SparkSession, source: str) -> toxicity.Model:
+    labels = read(spark, source, "labels").where(~_is_held_out())
+    return toxicity.train(read(spark, source, "documents"), labels)
+
+
 def read(spark: SparkSession, source: str, table: str) -> DataFrame:
     return Folder(source).read(spark, table)
 
@@ -81,5 +177,9 @@ def packing_layout(documents: DataFrame, tokenizer_dir: str | None = None) -> Da
     return packing.place(digests, SEQUENCE_TOKENS)
 
 
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(0)
+
+
 def _tokenizer_file(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
