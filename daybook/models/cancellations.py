@@ -17,7 +17,7 @@ from daybook.operators.subscriptions.timeline import daily_statuses
 HORIZON_DAYS = 30
 LOOKBACK_DAYS = 56
 
-# Training looks at this many earlier moments, one horizon apart, whose outcomes are all known.
+# Unless told otherwise, training looks at this many earlier moments, one horizon apart.
 TRAINING_MOMENTS = 4
 
 FEATURES = (
@@ -38,8 +38,9 @@ def scoring_moment(as_of: date) -> date:
     return shift_days(as_of, -HORIZON_DAYS)
 
 
-def training_moments(moment: date) -> list[date]:
-    return [shift_days(moment, -back * HORIZON_DAYS) for back in range(1, TRAINING_MOMENTS + 1)]
+def training_moments(moment: date, count: int) -> list[date]:
+    """The latest ``count`` moments whose outcomes are all known at ``moment``."""
+    return [shift_days(moment, -back * HORIZON_DAYS) for back in range(1, count + 1)]
 
 
 def payer_examples(

@@ -6,24 +6,23 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.functions.event_kinds import is_activity
 from daybook.functions.expressions import present, record
-from daybook.operators.joins import as_list, join_lookup
+from daybook.operators.joins import join_lookup
 from daybook.scratch import materialize, materialize_measured
-from daybook.session import side_by_side
+from daybook.session import shuffle_partitions, side_by_side
 
 CLUSTERS = 5
 
 # K-means finds only a local optimum, so the best of this many starts is kept.
 STARTS = 3
 
-# The most used features get a coordinate each. Any others share as many again by hash, so the
-# size of a profile is bounded however many feature ids turn up, and no click is left out.
-OWN_COORDINATES = 50_000
+# Features are numbered in this many hash ranges, so that no task sorts them all.
+NUMBERING_RANGES = 1_024
 
 
 def feature_clicks(feature_events: DataFrame) -> DataFrame:
@@ -36,7 +35,9 @@ def feature_clicks(feature_events: DataFrame) -> DataFrame:
     )
 
 
-def assign(clicks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
+def assign(
+    clicks: DataFrame, clusters: int = CLUSTERS, distance: str = "euclidean", starts: int = STARTS
+) -> DataFrame:
     """``(visitor_id, clicks, cluster_id)`` for every visitor of ``feature_clicks``."""
     profiles = materialize(_profiles(clicks))
     # Spark's k-means fails unless there are at least two different points.
@@ -46,35 +47,42 @@ def assign(clicks: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=clusters, seed=seed, maxIter=50, tol=1e-3, predictionCol="cluster_id")
-        return k_means.fit(profiles)
+        return k_means.setDistanceMeasure(distance).fit(profiles)
 
-    fits = side_by_side(clicks.sparkSession, *(partial(fit, seed) for seed in range(STARTS)))
+    fits = side_by_side(clicks.sparkSession, *(partial(fit, seed) for seed in range(starts)))
     best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(profiles).drop("features")
 
 
+def coordinates(clicks: DataFrame) -> DataFrame:
+    """``(feature_id, coordinate)``: every feature with a number of its own, from 0 without gaps."""
+    features = clicks.select("feature_id").distinct()
+    ranged = features.withColumn("range", F.pmod(F.hash("feature_id"), NUMBERING_RANGES))
+    range_end = F.sum(F.count("*")).over(Window.orderBy("range")).alias("end")
+    from_end = F.row_number().over(Window.partitionBy("range").orderBy("feature_id"))
+    return ranged.join(ranged.groupBy("range").agg(range_end), "range").select(
+        "feature_id", (F.col("end") - from_end).alias("coordinate")
+    )
+
+
 def _profiles(clicks: DataFrame) -> DataFrame:
-    """``(visitor_id, clicks, features)``, with the features' shares as a sparse vector."""
-    use = clicks.groupBy("feature_id").agg((-F.count("*")).alias("rank"))
-    most_used = use.orderBy("rank", "feature_id").limit(OWN_COORDINATES).select("feature_id")
-    listed = F.posexplode(as_list(most_used)["feature_id"]).alias("own", "feature_id")
-    numbered = materialize_measured(clicks.sparkSession.range(1).select(listed))
-    own = numbered.count()
-
-    coordinate = F.coalesce("own", own + F.pmod(F.hash("feature_id"), own))
+    """``(visitor_id, clicks, features)``, with the features' shares as a sparse vector.
+
+    K-means draws its starts by position, so the rows are put in an order of their own.
+    """
+    numbered = materialize_measured(coordinates(clicks))
     shares = F.transform("entries.clicks", lambda part: part / F.col("clicks"))
+    vector = _sparse_vector(numbered.count(), F.col("entries.coordinate"), shares)
     return (
-        join_lookup(clicks, numbered, "feature_id", "left")
-        .repartition("visitor_id")
-        .groupBy("visitor_id", coordinate.alias("coordinate"))
-        .agg(F.sum("clicks").alias("clicks"))
+        join_lookup(clicks, numbered, "feature_id")
+        .repartition(shuffle_partitions(clicks.sparkSession), "visitor_id")
         .groupBy("visitor_id")
         .agg(
             F.sum("clicks").alias("clicks"),
             F.sort_array(F.collect_list(F.struct("coordinate", "clicks"))).alias("entries"),
         )
-        .withColumn("features", _sparse_vector(2 * own, F.col("entries.coordinate"), shares))
-        .drop("entries")
+        .sortWithinPartitions("visitor_id")
+        .select("visitor_id", "clicks", vector.alias("features"))
     )
 
 

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from daybook.functions.expressions import or_zero
 
 FORECAST_DAYS = 28
-TRAINING_DAYS = 182
 BASELINE_DAYS = 28
 
+# Every earlier day is learned from, with half the weight for each time that it is this much older.
+HALF_LIFE_DAYS = 120
+
 # A day is taken for a campaign, and not learned from, if it exceeds this multiple of the same
 # weekday's median in the weeks around it by more than three standard deviations of a count.
 CAMPAIGN_MULTIPLE = 1.5
@@ -32,18 +34,27 @@ def forecast(series: DataFrame, first_day: date) -> DataFrame:
     median = F.percentile(past, 0.5).over(same_weekday.orderBy(day).rowsBetween(-3, 3))
     no_campaign = past <= CAMPAIGN_MULTIPLE * median + 3 * F.sqrt(median + 1)
 
-    slope = F.regr_slope(ordinary, day).over(whole_series)
-    line = F.regr_intercept(ordinary, day).over(whole_series) + slope * day
-    trend = F.greatest(F.coalesce(line, F.avg(ordinary).over(whole_series)), F.lit(0.0))
+    def weighted_sum(value: Column, over: WindowSpec) -> Column:
+        weight = F.when(ordinary.isNotNull(), F.pow(2, day / HALF_LIFE_DAYS))
+        return or_zero(F.sum(weight * value).over(over))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(weighted_sum(value, whole_series), weighted_sum(F.lit(1), whole_series))
+
+    offset, level = F.col("offset"), F.col("level")
+    has_slope = F.count(ordinary).over(whole_series) > 1
+    slope = F.when(has_slope, F.try_divide(mean(offset * (ordinary - level)), mean(offset**2)))
+    trend = F.greatest(level + or_zero(slope) * offset, F.lit(0.0))
 
     # The added signup pulls a weekday with little history towards the factor 1.
-    on_trend = F.sum(F.when(ordinary.isNotNull(), F.col("trend"))).over(same_weekday)
-    weekday_factor = (or_zero(F.sum(ordinary).over(same_weekday)) + 1) / (or_zero(on_trend) + 1)
+    on_trend = weighted_sum(F.col("trend"), same_weekday)
+    weekday_factor = (weighted_sum(ordinary, same_weekday) + 1) / (on_trend + 1)
     return (
         series.withColumn("day", F.datediff("signup_day", F.lit(first_day)))
         .withColumn("past", F.when(day < 0, F.col("signups")))
         .withColumn("baseline", F.avg(F.when(day >= -BASELINE_DAYS, past)).over(whole_series))
         .withColumn("ordinary", F.when(launched & no_campaign, past))
+        .withColumns({"offset": day - mean(day), "level": mean(ordinary)})
         .withColumn("trend", trend)
         .withColumn("forecast", F.col("trend") * weekday_factor)
         .where(day >= 0)

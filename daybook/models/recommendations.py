@@ -1,170 +1,104 @@
-"""Features to try next, by naive Bayes over what other visitors use together.
+"""Features to try next: the most popular untried ones among visitors of the same taste.
 
-A candidate's score is the log of its popularity plus, for each feature that the visitor has
-used, the evidence that the two go together. Evidence is never negative and is zero for features
-that nobody combined. The best candidates are therefore among the partners of the visitor's
-features and the most popular untried ones, so a large catalogue is never scored in full.
+K-means sorts visitors into a fixed number of tastes, and the model is each taste's ranking of the
+features. It has a row per taste and feature, whatever anybody has used. A visitor gets the taste
+under which their features are likeliest, and has to look no further down its ranking than their own
+features and three more. So one who has used everything adds only their own rows to the work.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.event_kinds import is_activity
-from daybook.functions.expressions import present, record, rows_of, total
-from daybook.operators import pairs
-from daybook.operators.joins import as_list, join_lookup, stack
+from daybook.functions.expressions import present, record, rows_of
+from daybook.models import clusters
+from daybook.operators.joins import join_lookup
 from daybook.operators.ranking import top_per_group
+from daybook.scratch import materialize_measured
 
 SUGGESTIONS = 3
+TASTES = 8
 
-# How many visitors' worth of "no preference" each feature's observed partners are mixed with.
-SMOOTHING = 10.0
-
-# Up to this many features, the model is sent to every task as a matrix of at most 8 MiB.
-MAX_DENSE_FEATURES = 1_024
+# How many uses' worth of overall popularity each taste's own counts are mixed with.
+SMOOTHING = 50.0
 
-# Scores are rounded, so that ties stay tied whatever order the evidence was added in.
+# Likelihoods are rounded, so that ties stay tied whatever order they were added in.
 SCORE_PLACES = 9
 
-MODEL_SCHEMAS = {
-    "popularity": "feature_id string, share double",
-    "partners": "feature_id string, partner string, evidence double",
-}
-
-
-class Model(NamedTuple):
-    """A fitted model is two tables, with the schemas in ``MODEL_SCHEMAS``."""
-
-    popularity: DataFrame
-    partners: DataFrame
+MODEL_SCHEMA = "taste int, rank int, feature_id string, score double"
 
 
 def used_features(feature_events: DataFrame) -> DataFrame:
-    """``(visitor_id, items)``: the different features that each visitor has clicked."""
+    """The distinct ``(visitor_id, feature_id)`` that have a click."""
     return (
         feature_events.where(present("target_id"))
         .where(is_activity())
-        .groupBy("visitor_id")
-        .agg(F.collect_set("target_id").alias("items"))
+        .select("visitor_id", F.col("target_id").alias("feature_id"))
+        .distinct()
     )
 
 
-def fit(history: DataFrame) -> Model:
-    """Learn from ``used_features``. A visitor who uses everything says little about any pair."""
-    users = history.select(F.explode("items").alias("feature_id")).groupBy("feature_id").count()
-    share = F.col("count") / users.agg(F.sum("count")).scalar()
-    popularity = users.select("feature_id", share.alias("share"))
-
-    baskets = history.select("items", F.try_divide(F.lit(1), F.size("items") - 1).alias("weight"))
-    a, b = F.col("item_a"), F.col("item_b")
-    evidence = F.log1p(F.col("weight") / (SMOOTHING * F.col("share")))
-    partners = (
-        pairs.shared_totals(baskets)
-        .select("weight", rows_of(record(feature_id=a, partner=b), record(feature_id=b, partner=a)))
-        .join(popularity.toDF("partner", "share"), "partner")
-        .select("feature_id", "partner", evidence.alias("evidence"))
-    )
-    return Model(popularity, partners)
+def fit(history: DataFrame) -> DataFrame:
+    """Learn from ``used_features``. ``score`` is the log of a feature's share in a taste."""
+    assigned = clusters.assign(history.withColumn("clicks", F.lit(1)), TASTES, "cosine", starts=1)
+    by_taste = [
+        record(taste=taste, own_users=F.count_if(F.col("cluster_id") == taste))
+        for taste in range(TASTES)
+    ]
 
+    def share(count: Column) -> Column:
+        return count / F.sum(count).over(Window.partitionBy("taste"))
 
-def suggest(model: Model, history: DataFrame) -> DataFrame:
-    """``(visitor_id, place, feature_id, score)``: each visitor's best untried features."""
-    shares = dict(model.popularity.take(MAX_DENSE_FEATURES + 1))
-    if len(shares) <= MAX_DENSE_FEATURES:
-        return _suggest_by_matrix(shares, model.partners, history)
-    return _suggest_by_join(model, history)
-
-
-def _suggest_by_matrix(
-    shares: dict[str, float], partners: DataFrame, history: DataFrame
-) -> DataFrame:
-    """For a small catalogue: each batch of visitors is scored where it lies, by one product."""
-    ids = sorted(shares)
-    position = {feature: index for index, feature in enumerate(ids)}
-    priors = np.log([shares[feature] for feature in ids])
-    matrix = np.zeros((len(ids), len(ids)))
-    for feature, partner, evidence in partners.collect():
-        matrix[position[feature], position[partner]] = evidence
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        catalogue = pa.array(ids, pa.string())
-        for batch in batches:
-            owners = pc.list_parent_indices(batch["items"])
-            features = pc.index_in(pc.list_flatten(batch["items"]), catalogue)
-            tried = np.zeros((len(batch), len(ids)), bool)
-            tried[owners.filter(features.is_valid()), features.drop_null()] = True
-
-            scores = np.where(tried, -np.inf, np.round(priors + tried @ matrix, SCORE_PLACES))
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :SUGGESTIONS]
-            rows, places = np.nonzero(~np.take_along_axis(tried, best, axis=1))
-            yield pa.record_batch(
-                {
-                    "visitor_id": batch["visitor_id"].take(rows),
-                    "place": pa.array(places + 1, pa.int32()),
-                    "feature_id": catalogue.take(best[rows, places]),
-                    "score": scores[rows, best[rows, places]],
-                }
-            )
-
-    return history.mapInArrow(
-        score, "visitor_id bigint, place int, feature_id string, score double"
+    return _ranked(
+        join_lookup(history, materialize_measured(assigned), "visitor_id")
+        .groupBy("feature_id")
+        .agg(F.count("*").alias("users"), rows_of(*by_taste))
+        .withColumn("smoothed", F.col("own_users") + SMOOTHING * share(F.col("users")))
+        .withColumn("score", F.round(F.log(share(F.col("smoothed"))), SCORE_PLACES))
     )
 
 
-def _suggest_by_join(model: Model, history: DataFrame) -> DataFrame:
-    """For a large catalogue: the same scores from a join with each used feature's partners."""
-    partner_lists = model.partners.groupBy("feature_id").agg(
-        F.collect_list(F.struct("partner", "evidence")).alias("partners")
-    )
-    used = history.select("visitor_id", F.explode("items").alias("feature_id"))
-    partners = join_lookup(used, partner_lists, "feature_id").select(
-        "visitor_id", F.inline("partners").alias("feature_id", "evidence")
-    )
-    popular = _popular_untried(model, history).withColumn("feature_id", F.explode("popular"))
-    score = F.round(F.log("share") + F.col("evidence"), SCORE_PLACES)
-    scored = (
-        stack(partners, popular, used.withColumn("tried", F.lit(True)))
-        .groupBy("visitor_id", "feature_id")
-        .agg(total("evidence").alias("evidence"), F.count("tried").alias("tried"))
-        .where(F.col("tried") == 0)
-        .transform(join_lookup, model.popularity, "feature_id")
-        .withColumn("score", score)
-    )
-    best = top_per_group(scored, ["visitor_id"], [F.desc("score"), "feature_id"], SUGGESTIONS)
+def _ranked(scored: DataFrame) -> DataFrame:
+    """Number each taste's features from the best on; ties go to the smaller id."""
+    rank = F.row_number().over(Window.partitionBy("taste").orderBy(F.desc("score"), "feature_id"))
+    return scored.select("taste", rank.alias("rank"), "feature_id", "score")
+
+
+def suggest(model: DataFrame, history: DataFrame, tastes: int = TASTES) -> DataFrame:
+    """``(visitor_id, place, feature_id, score)``: each visitor's best untried features."""
+    untried = candidates(model, history, tastes).join(history, history.columns, "left_anti")
+    best = top_per_group(untried, ["visitor_id"], ["rank"], SUGGESTIONS)
     return best.select("visitor_id", "place", "feature_id", "score")
 
 
-def _popular_untried(model: Model, history: DataFrame) -> DataFrame:
-    """``(visitor_id, popular)``: the most popular untried features; ties go to the smaller id.
+def candidates(model: DataFrame, history: DataFrame, tastes: int = TASTES) -> DataFrame:
+    """For each visitor, the rows of the model that can hold their suggestions."""
 
-    Nobody has to look further down the ranking than their own features and three more.
-    """
-    depth = F.size("items") + SUGGESTIONS
-    deepest = history.agg(F.max(depth)).first()[0] or 0
-    ranking = model.popularity.select((-F.col("share")).alias("rank"), "feature_id")
-    head = F.slice(as_list(ranking.orderBy(*ranking.columns).limit(deepest)), 1, depth)
-    popular = F.slice(F.array_except(head["feature_id"], "items"), 1, SUGGESTIONS)
-    return history.select("visitor_id", popular.alias("popular"))
+    def fit_with(taste: int) -> Column:
+        likelihood = F.sum(F.when(F.col("taste") == taste, F.col("score")))
+        return record(likelihood=F.round(likelihood, SCORE_PLACES), taste=taste)
+
+    visitors = materialize_measured(
+        join_lookup(history, model, "feature_id", "left")
+        .groupBy("visitor_id")
+        .agg(
+            F.array_max(F.array(*map(fit_with, range(tastes))))["taste"].alias("taste"),
+            F.count_if(F.col("taste") == 0).cast("int").alias("tried"),
+        )
+    )
+    ranks = F.explode(F.sequence(F.lit(1), F.col("tried") + SUGGESTIONS)).alias("rank")
+    return join_lookup(visitors.select("visitor_id", "taste", ranks), model, ["taste", "rank"])
 
 
-def count_hits(
-    suggestions: DataFrame, model: Model, history: DataFrame, later: DataFrame
-) -> DataFrame:
+def count_hits(suggestions: DataFrame, history: DataFrame, later: DataFrame) -> DataFrame:
     """How many suggestions were used ``later``, beside the hits of suggesting the most popular."""
+    users = history.groupBy("feature_id").agg(F.count("*").alias("score"), F.lit(0).alias("taste"))
+    popular = suggest(materialize_measured(_ranked(users)), history, tastes=1)
     return (
-        stack(suggestions, _popular_untried(model, history))
-        .join(later, "visitor_id")
-        .withColumn("popular_hits", F.array_size(F.array_intersect("items", "popular")))
-        .agg(
-            F.count_if(F.array_contains("items", F.col("feature_id"))).alias("hits"),
-            total("popular_hits").alias("baseline_hits"),
-        )
+        suggestions.withColumn("is_own", F.lit(True))
+        .unionByName(popular.withColumn("is_own", F.lit(False)))
+        .join(later, later.columns)
+        .agg(F.count_if("is_own").alias("hits"), F.count_if(~F.col("is_own")).alias("baseline_hits"))
     )

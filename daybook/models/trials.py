@@ -36,8 +36,10 @@ def last_settled_day(as_of: date) -> date:
     return shift_days(as_of, -1 - CONVERSION_WINDOW_DAYS)
 
 
-def first_trials(signups: DataFrame, records: DataFrame, as_of: date) -> DataFrame:
-    """Each email's first signup before ``as_of``.
+def first_trials(
+    signups: DataFrame, records: DataFrame, as_of: date, per_code: bool = False
+) -> DataFrame:
+    """Each email's first signup before ``as_of``, or with ``per_code`` its first with each code.
 
     Returns:
         ``email, signup_day, coupon_code, visitor_id, converted``, the last of them null while
@@ -50,7 +52,7 @@ def first_trials(signups: DataFrame, records: DataFrame, as_of: date) -> DataFra
     return (
         signed_up_before(signups, as_of)
         .where(present("email"))
-        .groupBy("email")
+        .groupBy("email", *([code_or_label()] if per_code else []))
         .agg(first.alias("first"))
         .withColumn("signup_day", day_of("first.signup_date"))
         .join(conversion_days(records), "email", "left")

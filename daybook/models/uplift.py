@@ -53,13 +53,14 @@ def stratify(trials: DataFrame, events: DataFrame) -> DataFrame:
     )
 
 
-def estimate(strata: DataFrame) -> DataFrame:
+def estimate(strata: DataFrame, signups: DataFrame) -> DataFrame:
     """Each coupon's conversions against those expected of the same signups without it.
 
     Returns:
         ``coupon_code, trials, conversions, expected_conversions, extra_conversions, uplift,
         uplift_low, uplift_high``. ``uplift`` is extra conversions per trial, with a 95% interval.
-        The estimates are null for a coupon used in a month in which nobody went without one.
+        Every coupon of ``signups`` has a row. Its estimates are null if it has no settled trial, or
+        one in a month in which nobody went without a coupon.
     """
     strata = materialize(strata)
     month = Window.partitionBy("month")
@@ -75,25 +76,32 @@ def estimate(strata: DataFrame) -> DataFrame:
     )
 
     trials, rate = F.col("trials"), F.col("rate")
-    # Two added conversions and failures keep the interval honest for a coupon with few trials.
-    own_rate = (F.col("conversions") + 2) / (trials + 4)
-    margin = Z_95 * F.sqrt(_variance(own_rate, trials) + F.col("expected_variance") / trials**2)
-    return (
+    expected, uplift = F.col("expected_conversions"), F.col("uplift")
+    # The margins of two rates combine into those of their difference (Newcombe, 1998).
+    own_below, own_above = _margins(F.col("conversions") / trials, trials)
+    expected_below, expected_above = _margins(expected / trials, F.col("effective_controls"))
+    estimates = (
         join_lookup(strata.where(has_coupon()), rates, _STRATUM)
         .groupBy("coupon_code")
         .agg(
             F.sum(trials).alias("trials"),
             F.sum("conversions").alias("conversions"),
             F.when(F.every(rate.isNotNull()), F.sum(trials * rate)).alias("expected_conversions"),
-            F.sum(trials**2 * _variance(rate, evidence)).alias("expected_variance"),
+            (F.sum(trials) ** 2 / F.sum(trials**2 / evidence)).alias("effective_controls"),
         )
-        .withColumn("extra_conversions", F.col("conversions") - F.col("expected_conversions"))
+        .withColumn("extra_conversions", F.col("conversions") - expected)
         .withColumn("uplift", F.col("extra_conversions") / trials)
-        .withColumn("uplift_low", F.col("uplift") - margin)
-        .withColumn("uplift_high", F.col("uplift") + margin)
-        .drop("expected_variance")
+        .withColumn("uplift_low", uplift - F.hypot(own_below, expected_above))
+        .withColumn("uplift_high", uplift + F.hypot(own_above, expected_below))
+        .drop("effective_controls")
     )
+    codes = signups.where(has_coupon()).select("coupon_code").distinct()
+    return codes.join(estimates, "coupon_code", "left").fillna(0, ["trials", "conversions"])
 
 
-def _variance(rate: Column, observations: Column) -> Column:
-    return rate * (1 - rate) / observations
+def _margins(rate: Column, observations: Column) -> tuple[Column, Column]:
+    """How far the Wilson interval of a rate reaches below and above it: never beyond 0 or 1."""
+    spread = Z_95**2 / observations
+    centre = (rate + spread / 2) / (1 + spread)
+    half_width = F.sqrt(spread * rate * (1 - rate) + spread**2 / 4) / (1 + spread)
+    return rate - centre + half_width, centre + half_width - rate

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates, shift_days
 from daybook.functions.event_kinds import FEATURE
+from daybook.functions.periods import day_of
 from daybook.models import (
     cancellations,
     classifier,
@@ -25,7 +26,7 @@ from daybook.models import (
 )
 from daybook.operators.subscriptions import signups
 from daybook.plans.journeys import journey_inputs
-from daybook.scratch import materialize
+from daybook.scratch import materialize, materialize_measured
 from daybook.sinks.output import Output
 from daybook.sources.tables import Source, Tables
 
@@ -74,15 +75,19 @@ def cancel_risk_model(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
     retrain: bool = True,
+    training_moments: int = cancellations.TRAINING_MOMENTS,
 ) -> DataFrame:
     """Score those who were paying 30 days ago by their risk of cancelling, beside what they did.
 
     Scores use nothing dated within those 30 days, so a run with ``as_of`` 30 days ahead scores
     today's payers. Its ``canceled`` and its recorded quality then mean nothing yet.
+
+    ``training_moments`` bounds the training sample: it holds everyone who was paying at each of
+    that many earlier moments, 30 days apart.
     """
     target, inputs = Output(spark, output), journey_inputs(Tables(spark, source))
     moment = cancellations.scoring_moment(dates.as_of)
-    earlier = cancellations.training_moments(moment) if retrain else []
+    earlier = cancellations.training_moments(moment, training_moments) if retrain else []
     examples = materialize(cancellations.payer_examples(*inputs, [moment, *earlier]))
     is_scored = F.col("moment") == moment
 
@@ -119,26 +124,24 @@ def feature_recommendations(
 ) -> DataFrame:
     """Suggest three untried features to each visitor as of 30 days ago; count the hits since.
 
-    The model learns which features are used together. Its hits are recorded beside those of
-    suggesting the most popular features.
+    The model learns what visitors of each taste use. Its hits are recorded beside those of
+    suggesting the features that are most popular with everyone.
     """
     target, events = Output(spark, output), Tables(spark, source).events(FEATURE)
     test_days = DayRange(shift_days(dates.as_of, -SUGGESTION_TEST_DAYS), dates.as_of)
     earlier = events.where(F.col("event_day") < test_days.first)
-    history = materialize(recommendations.used_features(earlier))
+    history = materialize_measured(recommendations.used_features(earlier))
 
     folder = "models/feature_recommendations"
     if retrain:
-        for part, rows in recommendations.fit(history)._asdict().items():
-            target.replace(f"{folder}/{part}", rows)
+        target.replace(folder, recommendations.fit(history))
     elif not target.holds(folder):
         raise FileNotFoundError(f"there is no saved model in {target.location(folder)}")
-    parts = recommendations.MODEL_SCHEMAS.items()
-    model = recommendations.Model(*(target.read(f"{folder}/{part}", ddl) for part, ddl in parts))
+    model = target.read(folder, recommendations.MODEL_SCHEMA)
 
     suggestions = target.replace("feature_suggestions", recommendations.suggest(model, history))
     later = recommendations.used_features(events.where(test_days.contains("event_day")))
-    hits = recommendations.count_hits(suggestions, model, history, later)
+    hits = recommendations.count_hits(suggestions, history, later)
     target.replace_day("quality/feature_recommendations", hits, dates.report_day)
     return suggestions
 
@@ -149,14 +152,16 @@ def signup_forecast(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Forecast the last four weeks' signups from earlier ones, beside what happened.
+    """Forecast the last four weeks' signups from all earlier ones, beside what happened.
 
     The error is recorded beside that of the mean of the four weeks before. A run with ``as_of``
     four weeks ahead forecasts the days to come.
     """
     days = DayRange(shift_days(dates.as_of, -forecast.FORECAST_DAYS), dates.report_day)
-    with_training = days.extended_back(forecast.TRAINING_DAYS)
-    series = signups.daily_series(Tables(spark, source)["trial_signups"], with_training)
+    rows = Tables(spark, source)["trial_signups"]
+    baseline_start = F.lit(shift_days(days.first, -forecast.BASELINE_DAYS))
+    first_day = rows.agg(F.least(F.min(day_of("signup_date")), baseline_start)).first()[0]
+    series = signups.daily_series(rows, DayRange(first_day, days.last))
     target = Output(spark, output)
     forecasts = target.replace("signup_forecast", forecast.forecast(series, days.first))
     target.replace_day("quality/signup_forecast", forecast.errors(forecasts), dates.report_day)
@@ -169,8 +174,9 @@ def coupon_uplift(
     """Estimate the extra conversions that each coupon causes, against similar signups without.
 
     A raw conversion rate also reflects who gets a coupon. The uplift is per trial and comes with a
-    95% interval.
+    95% interval. A subscriber counts once for each code that they signed up with, and every code
+    has a row, with nulls where there is no evidence.
     """
     trial_signups, records, events = journey_inputs(Tables(spark, source))
-    first_trials = trials.first_trials(trial_signups, records, dates.as_of)
-    return uplift.estimate(uplift.stratify(first_trials, events))
+    first_trials = trials.first_trials(trial_signups, records, dates.as_of, per_code=True)
+    return uplift.estimate(uplift.stratify(first_trials, events), trial_signups)

@@ -11,7 +11,9 @@ from daybook import plain_sql
 from daybook.dates import DayRange
 from daybook.models import classifier, clusters, recommendations
 from daybook.plans import predictions
+from daybook.scratch import materialize_measured
 from daybook.sources.schemas import conform
+from daybook.sources.tables import Tables
 from tests.comparison import assert_same_rows, connect, run_sql
 from tests.odd_rows import odd_tables
 
@@ -58,6 +60,19 @@ def test_scores_of_odd_rows_are_finite(spark, odd_source, job):
     rows = [row.asDict() for row in job(spark, odd_source).collect()]
     assert rows
     assert all(math.isfinite(row.get(name, 0)) for row in rows for name in ("score", "forecast"))
+    assert all(row.get("cluster_id", 0) in range(5) and row.get("clicks", 1) > 0 for row in rows)
+
+
+def test_every_coupon_has_a_row_and_a_possible_interval(spark, odd_source):
+    rows = predictions.coupon_uplift(spark, odd_source).collect()
+    settled_emails = """
+        SELECT coupon_code, count(DISTINCT email) FILTER (signup_date < DATE '2024-03-01')
+        FROM trial_signups WHERE coupon_code <> 'No Coupon Code' GROUP BY coupon_code"""
+    assert_same_rows([row[:2] for row in rows], run_sql(odd_source, settled_emails))
+    estimates = [row for row in rows if row["uplift"] is not None]
+    assert estimates and all(row["trials"] for row in estimates)
+    for row in estimates:
+        assert -1 <= row["uplift_low"] <= row["uplift"] <= row["uplift_high"] <= 1
 
 
 def test_trial_conversion_is_predicted_on_later_signups(spark, sample_tables, output, monkeypatch):
@@ -77,11 +92,28 @@ def test_trial_conversion_is_predicted_on_later_signups(spark, sample_tables, ou
     assert_same_rows(again.collect(), rows)
 
 
-def test_cancellations_are_predicted_a_month_ahead(spark, sample_tables):
-    rows = predictions.cancel_risk_model(spark, sample_tables).collect()
+def test_cancellations_are_predicted_a_month_ahead(spark, sample_tables, output, monkeypatch):
+    rows = predictions.cancel_risk_model(spark, sample_tables, output=output.path).collect()
     labels = plain_sql.statement("payer_outcomes")
     assert_same_rows([row[:2] for row in rows], run_sql(sample_tables, labels))
     assert roc_auc(rows, "canceled") >= 0.6
+    [quality] = recorded(output, "cancel_risk").collect()
+    assert quality["rows"] == len(rows)
+    assert quality["roc_auc"] == pytest.approx(roc_auc(rows, "canceled"), abs=1e-3)
+
+    monkeypatch.setattr(classifier, "fit", refuse_to_train)
+    again = predictions.cancel_risk_model(spark, sample_tables, output=output.path, retrain=False)
+    assert_same_rows(again.collect(), rows)
+
+
+def test_the_caller_bounds_the_moments_that_risk_is_learned_from(spark, warehouse, monkeypatch):
+    def count_examples(examples, *_):
+        raise StopIteration(examples.count())
+
+    monkeypatch.setattr(classifier, "fit", count_examples)
+    warehouse.add("signup_churn", ("a", "Conversion", "2023-01-01"))
+    with pytest.raises(StopIteration, match="^9$"):
+        predictions.cancel_risk_model(spark, warehouse.path, training_moments=9)
 
 
 @pytest.mark.parametrize(
@@ -129,9 +161,13 @@ def test_clusters_fit_the_profiles_and_are_stored_as_segments(spark, sample_tabl
         assert row["mean_share"] == pytest.approx(mean)
 
 
-@pytest.mark.parametrize("own_coordinates", [128, clusters.OWN_COORDINATES])
-def test_equal_profiles_share_a_cluster(spark, warehouse, monkeypatch, own_coordinates):
-    monkeypatch.setattr(clusters, "OWN_COORDINATES", own_coordinates)
+def test_every_feature_has_a_coordinate_of_its_own(spark):
+    clicks = spark.range(130_000).selectExpr("string(id % 120000) AS feature_id")
+    numbers = clusters.coordinates(clicks).toArrow()["coordinate"].to_pylist()
+    assert sorted(numbers) == list(range(120_000))
+
+
+def test_equal_profiles_share_a_cluster(spark, warehouse):
     rows = [
         (100 * scale + taste, f"feature {taste} {number}", None, scale * (number + 1))
         for taste in range(5)
@@ -167,16 +203,23 @@ def test_suggestions_beat_the_most_popular_features(spark, sample_tables, output
     assert hits[:2] == (len(suggested & later), len(baseline & later))
 
     monkeypatch.setattr(recommendations, "fit", refuse_to_train)
-    monkeypatch.setattr(recommendations, "MAX_DENSE_FEATURES", 1)
-    by_join = predictions.feature_recommendations(
+    again = predictions.feature_recommendations(
         spark, sample_tables, output=output.path, retrain=False
     )
-    assert_same_rows(by_join.collect(), rows)
+    assert_same_rows(again.collect(), rows)
+
 
+def test_a_visitor_who_uses_everything_adds_only_linear_work(spark, warehouse):
+    ordinary = [(visitor, str(visitor % 400 * 5 + n)) for visitor in range(3000) for n in range(4)]
+    uses = [*ordinary, *((-1, str(feature)) for feature in range(2000))]
+    warehouse.add("feature_events", *((*use, "2024-01-01", 1) for use in uses))
+    history = recommendations.used_features(Tables(spark, warehouse.path).events("feature"))
+    model = materialize_measured(recommendations.fit(history))
+    assert model.count() == recommendations.TASTES * 2000
+    assert recommendations.candidates(model, history).count() == len(uses) + 3 * 3000
 
-@pytest.mark.parametrize("dense_limit", [1, 100])
-def test_fewer_suggestions_when_fewer_features_are_left(spark, warehouse, monkeypatch, dense_limit):
-    monkeypatch.setattr(recommendations, "MAX_DENSE_FEATURES", dense_limit)
+
+def test_fewer_suggestions_when_fewer_features_are_left(spark, warehouse):
     used = {1: "abc", 2: "ab", 3: "z"}
     rows = ((visitor, feature, "2024-01-01", 1) for visitor in used for feature in used[visitor])
     suggested = predictions.feature_recommendations(
@@ -195,10 +238,30 @@ def test_scoring_needs_a_saved_model(spark, odd_source, output):
 
 def test_the_forecast_beats_the_recent_mean(spark, sample_tables, output):
     rows = predictions.signup_forecast(spark, sample_tables, output=output.path).collect()
-    errors = recorded(output, "signup_forecast").first()
+    by_day = """
+        SELECT signup_date::DATE, coalesce(coupon_code <> 'No Coupon Code', false)
+        FROM trial_signups"""
+    actual = Counter(run_sql(sample_tables, by_day))
+    assert [row["actual"] for row in rows] == [actual[row[:2]] for row in rows]
+
+    before = DayRange(date(2024, 2, 4), date(2024, 3, 2))
+    baseline = [np.mean([actual[day, with_coupon] for day in before]) for with_coupon in (0, 1)]
+    baseline_error = np.mean([abs(row["actual"] - baseline[row["with_coupon"]]) for row in rows])
     mean_error = np.mean([abs(row["actual"] - row["forecast"]) for row in rows])
-    assert errors["mean_error"] == pytest.approx(mean_error)
-    assert mean_error <= 0.9 * errors["baseline_mean_error"]
+    errors = recorded(output, "signup_forecast").first()
+    assert errors[:2] == pytest.approx((mean_error, baseline_error))
+    assert mean_error <= 0.9 * baseline_error
+
+
+def test_the_forecast_learns_from_the_earliest_days_too(spark, warehouse):
+    def forecast_after(first, last, daily):
+        warehouse.add("trial_signups", *[(None, str(day)) for day in DayRange(first, last)] * daily)
+        return sum(row["forecast"] for row in predictions.signup_forecast(spark, source).collect())
+
+    source = warehouse.path
+    steady = forecast_after(date(2023, 8, 1), date(2024, 3, 2), daily=5)
+    assert steady == pytest.approx(5 * 28)
+    assert forecast_after(date(2023, 3, 1), date(2023, 7, 31), daily=1) > 1.05 * steady
 
 
 def test_the_forecast_follows_growth_and_weekends_but_not_a_campaign(spark, warehouse):
