@@ -36,8 +36,14 @@ def names_from_last(spark: SparkSession, folder: str, pattern: str = "*") -> Ite
     return (name for name in names if not name.startswith(("_", ".")))
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(names_from_last(spark, folder))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The paths under a folder that match a pattern, in order, as ``names_from_last`` sees them."""
+    system, location = _resolve(spark, join(folder, pattern))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(location))
+    # One call for the whole listing, instead of several for each entry.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n") if paths else ""
+    found = (path.split("/")[-1 - pattern.count("/") :] for path in listing.splitlines())
+    return sorted("/".join(names) for names in found if not names[-1].startswith(("_", ".")))
 
 
 def holds_data(spark: SparkSession, folder: str) -> bool:

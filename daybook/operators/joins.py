@@ -11,7 +11,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.session import fits_broadcast, shuffle_partitions
+from daybook.session import broadcast_limit, estimated_bytes, explodes, shuffle_partitions
 
 # Up to this many ids are written into a filter that the scan can apply; more are joined.
 MAX_INLINE_IDS = 1_000
@@ -22,9 +22,15 @@ BUCKETS_PER_TASK = 4
 MIN_SKEW_BUCKETS = 4_096
 ROWS_PER_SALT = 50_000
 
-# A list of unknown size is sent to every task if it turns out to have at most this many entries.
+# A list that is sent to every task has at most this many entries, however short they are.
 MAX_LIST_ENTRIES = 100_000
 
+# Rows are repeated up to this many times where they lie; for more they are first dealt out.
+MAX_REPEATS_IN_PLACE = 100
+
+# The Bloom filter of ``possibly_matching`` has at most this many words: 8 MiB of bits.
+FILTER_WORDS = 2**20
+
 
 def stack(*parts: DataFrame) -> DataFrame:
     """Rows of all parts, with null for the columns that a part lacks.
@@ -56,6 +62,21 @@ def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
     return rows.where(matches)
 
 
+def possibly_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All rows that equal some row of ``keys`` in its columns, and a few others, without a shuffle.
+
+    This thins out a table ahead of an exact join, by a Bloom filter whose size is bounded whatever
+    the keys. Of the other rows, under 1% pass at 5 million keys. Types must agree on both sides.
+    """
+    digest, one = F.xxhash64(*keys.columns), F.lit(1).cast("long")
+    word = F.pmod(F.shiftright(digest, 18), FILTER_WORDS)
+    positions = (F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in positions))
+    words = keys.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    passes = (F.col("filter_word") == word) & (F.col("filter_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def join_lookup(
     facts: DataFrame,
     lookup: DataFrame,
@@ -73,8 +94,14 @@ def join_lookup(
     identical rows too, and unlike a random number, it is the same when a lost task runs again.
     """
     keys = [on] if isinstance(on, str) else on
-    if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), keys, how)
+    if estimated_bytes(lookup) > broadcast_limit(lookup.sparkSession):
+        return _join_salted(facts, lookup, keys, how)
+    if explodes(lookup) and not is_small(lookup):
+        return _join_salted(facts, lookup.hint("merge"), keys, how)
+    return facts.join(F.broadcast(lookup), keys, how)
+
+
+def _join_salted(facts: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     salts = _salts_needed(facts, keys)
     if salts is None:
         return facts.join(lookup, keys, how)
@@ -105,27 +132,45 @@ def join_config(facts: DataFrame, entries: DataFrame, on: str | list[str]) -> Da
     """
     if is_small(entries):
         return facts.join(F.broadcast(entries), on)
-    return join_lookup(facts, entries, on)
+    return _join_salted(facts, entries.hint("merge"), [on] if isinstance(on, str) else on, "inner")
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether rows may be broadcast: by Spark's estimate, or failing that by counting them."""
-    return fits_broadcast(rows) or rows.limit(MAX_LIST_ENTRIES + 1).count() <= MAX_LIST_ENTRIES
+    """Whether rows may be broadcast, by reading them until they are too many or have all been."""
+    return _count_if_small(rows) is not None
 
 
-def as_list(entries: DataFrame) -> Column:
-    """All rows as one sorted array of structs. It goes to every task, so the caller bounds it."""
-    return entries.agg(F.sort_array(F.collect_list(F.struct(*entries.columns)))).scalar()
+def _count_if_small(rows: DataFrame) -> int | None:
+    """The number of rows, if their uncompressed size is within the session's broadcast limit."""
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0:
+        return None
+    sizes = rows.selectExpr("octet_length(to_json(struct(*)))").take(MAX_LIST_ENTRIES + 1)
+    fits = len(sizes) <= MAX_LIST_ENTRIES and sum(size for (size,) in sizes) <= limit
+    return len(sizes) if fits else None
 
 
 def for_each_entry(rows: DataFrame, entries: DataFrame) -> DataFrame:
-    """Repeat rows for every entry of a configuration list, to lay out the cells of a report.
+    """The cross product of rows and a configuration list, to lay out the cells of a report.
 
-    A list too long to send to every task is cut into pages, which are joined by their number.
+    A list too large to send to every task is cut into pages, and the rows into blocks. Each pair of
+    a page and a block is then a join key of its own, and there are several for every task.
     """
-    if is_small(entries):
-        return rows.select("*", F.inline(as_list(entries)))
-    pages = math.ceil(entries.count() / MAX_LIST_ENTRIES)
-    paged = entries.withColumn("page_number", F.pmod(F.hash(*entries.columns), pages))
-    every_page = F.explode(F.sequence(F.lit(0), F.lit(pages - 1)))
-    return rows.withColumn("page_number", every_page).join(paged, "page_number").drop("page_number")
+    tasks, count = shuffle_partitions(rows.sparkSession), _count_if_small(entries)
+    if count is not None:
+        if count > MAX_REPEATS_IN_PLACE:
+            rows = rows.repartition(tasks, *rows.columns)
+        return rows.select("*", F.inline(entries.agg(F.collect_list(F.struct("*"))).scalar()))
+
+    blocks = 2 * math.ceil(math.sqrt(tasks))
+    parts = {"block": blocks, "page": max(blocks, math.ceil(entries.count() / MAX_LIST_ENTRIES))}
+
+    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.select(
+            "*",
+            F.pmod(F.hash(*side.columns), parts[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(parts[other] - 1))).alias(other),
+        ).repartition(tasks, *parts)
+
+    pages = tiled(entries, "page", "block").hint("merge")
+    return tiled(rows, "block", "page").join(pages, list(parts)).drop(*parts)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.expressions import present, total
 from daybook.operators.components import label_components
 from daybook.operators.joins import join_lookup, stack
+from daybook.scratch import materialize_measured
 
 
 def email_clusters(signups: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def email_clusters(signups: DataFrame) -> DataFrame:
     on_device = signups.where(present("visitor_id"))
     devices = on_device.groupBy("visitor_id").agg(F.min("email").alias("hub"))
     links = join_lookup(on_device, devices, "visitor_id").select("email", "hub").toDF("a", "b")
-    emails = (
+    emails = materialize_measured(
         stack(
             signups.select("email", F.lit(1).alias("signups")),
             devices.select(F.col("hub").alias("email"), F.lit(1).alias("visitors")),

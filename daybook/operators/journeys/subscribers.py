@@ -21,13 +21,13 @@ from daybook.functions.statuses import (
 )
 from daybook.operators.joins import join_lookup, stack
 from daybook.operators.journeys.visitors import (
-    email_days,
     email_usage,
     visitor_days,
     visitor_owners,
 )
 from daybook.operators.subscriptions.signups import first_signup_days
 from daybook.operators.subscriptions.timeline import conversion_days, current_statuses, status_runs
+from daybook.scratch import materialize_measured
 
 
 def _date_if(status: str) -> Column:
@@ -87,9 +87,12 @@ def usage_by_status(
 def usage_before_cancel(
     signups: DataFrame, records: DataFrame, events: DataFrame, as_of: date, weeks: int = 8
 ) -> DataFrame:
-    """Usage in each of the weeks before a paying subscriber's first cancellation."""
+    """Usage in each of the weeks before a paying subscriber's first cancellation.
+
+    Events are cut to those weeks, and to the cancellers' devices, before any of them is shuffled.
+    """
     after_conversion = F.date_add(F.min(_date_if(CONVERSION)), 1)
-    cancellations = (
+    cancellations = materialize_measured(
         records.where(present("email"))
         .where(F.col("status").isin(CONVERSION, CANCELED) & (F.col("status_date") < as_of))
         .groupBy("email")
@@ -97,20 +100,29 @@ def usage_before_cancel(
         .select("email", first_on_or_after("cancellations", F.col("paying_since")).alias("left_on"))
         .dropna()
     )
+    cancellers, first, last = cancellations.agg(
+        F.count("*"), F.min("left_on"), F.max("left_on")
+    ).first()
+    in_reach = F.col("event_day").between(
+        F.date_sub(F.lit(first or as_of), weeks * WEEK_DAYS), last or as_of
+    )
+    devices = materialize_measured(join_lookup(visitor_owners(signups), cancellations, "email"))
+    theirs = possibly_matching(events.where(in_reach), devices.select("visitor_id"))
+
     weeks_before = F.ceil(F.datediff("left_on", "event_day") / WEEK_DAYS).cast("int")
     email_weeks = (
-        email_days(events.where(F.col("event_day") < as_of), signups)
-        .join(cancellations, "email")
+        visitor_days(theirs)
+        .join(devices, "visitor_id")
         .where(weeks_before.between(1, weeks))
         .groupBy("email", weeks_before.alias("weeks_before"))
         .agg(
-            F.bool_or("active").alias("active"),
+            F.bool_or(F.col("viewed") | F.col("clicked")).alias("active"),
             F.sum("views").alias("views"),
             F.sum("clicks").alias("clicks"),
         )
     )
-    every_week = cancellations.agg(F.count("*").alias("cancellers")).withColumn(
-        "weeks_before", F.explode(F.sequence(F.lit(1), F.lit(weeks)))
+    every_week = records.sparkSession.range(1, weeks + 1, numPartitions=1).select(
+        F.col("id").cast("int").alias("weeks_before"), F.lit(cancellers).alias("cancellers")
     )
     return (
         stack(email_weeks, every_week)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -58,10 +59,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the estimated size is within the session's broadcast threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session wants broadcast; negative if it wants no broadcasts."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def explodes(rows: DataFrame) -> bool:
+    """Whether a step of the plan turns one row into many, which Spark's estimate overlooks."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return re.search(r"^[ :+-]*Generate ", plan, re.MULTILINE) is not None
 
 
 def on_all_cores(rows: DataFrame, key: str) -> DataFrame:

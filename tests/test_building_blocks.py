@@ -26,7 +26,6 @@ def test_a_hot_key_is_spread_over_tasks_even_if_its_rows_are_identical(spark, co
     assert max(Counter(row["task"] for row in rows).values()) < len(rows) / 10
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("entries", [0, 3, 20])
 def test_a_grid_is_whole_whether_or_not_its_list_can_be_sent_everywhere(
     spark, monkeypatch, entries
@@ -36,6 +35,32 @@ def test_a_grid_is_whole_whether_or_not_its_list_can_be_sent_everywhere(
     assert sorted(grid.collect()) == list(product(range(2), range(entries)))
 
 
+def test_smallness_goes_by_true_bytes_and_the_sessions_limit(spark, configure):
+    def exploded(rows, count):
+        return rows.select(F.explode(F.sequence(F.lit(1), F.lit(count))))
+
+    assert not joins.is_small(exploded(exploded(spark.range(1), 4_000), 5_000))
+    assert not joins.is_small(spark.range(6_000).select(F.repeat(F.lit("x"), 2_000)))
+    assert joins.is_small(spark.range(6_000))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert not joins.is_small(spark.range(1))
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_large_grid_is_spread_over_tasks(spark, configure, limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", limit)
+    one_file = spark.range(0, 300, numPartitions=1)
+    grid = joins.for_each_entry(one_file, one_file.toDF("entry"))
+    sizes = dict(grid.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == 300 * 300 and max(sizes) <= 300 * 300 / 2
+
+
+def test_thinning_keeps_every_match_and_few_other_rows(spark):
+    keys = spark.range(0, 100_000, 50)
+    passed = {number for (number,) in joins.possibly_matching(spark.range(100_000), keys).collect()}
+    assert passed >= set(range(0, 100_000, 50)) and len(passed) < 2_020
+
+
 @pytest.mark.parametrize("tile_items", [1, 3, 256])
 def test_shared_totals_are_exact_however_baskets_are_tiled(spark, tile_items):
     chance = random.Random(3)
