@@ -14,10 +14,11 @@ A "value" below is a marked text, the JSON of any other type, or null for JSON's
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.expressions import let, record
+from daybook.functions import large_json
+from daybook.functions.expressions import let, record, rows_of
 
 _OBJECT = "map<string,string>"
 _STRICT = {
@@ -27,6 +28,30 @@ _STRICT = {
 }
 
 
+def with_members(rows: DataFrame, column: str, unwrap: bool = False) -> DataFrame:
+    """Add ``members``: the pairs of a JSON object of any size, each key once, or else null.
+
+    Only long texts that the JVM rejects are sent to Python for a second reading.
+
+    Args:
+        unwrap: whether a JSON string that holds an object will do as well.
+    """
+    text = F.col(column)
+    document = F.when(is_wrapped(text), parse_string(text)).otherwise(text) if unwrap else text
+    second_reading = large_json.object_pairs(F.when(F.isnull("first_reading"), text), unwrap)
+    members = let(F.coalesce("first_reading", second_reading), without_repeats)
+    # Coming out of a generator, a reading is not repeated for each expression that uses it.
+    return (
+        rows.select("*", rows_of(record(first_reading=parse_object(document))))
+        .select("*", rows_of(record(members=members)))
+        .drop("first_reading")
+    )
+
+
+def is_wrapped(text: Column) -> Column:
+    return text.rlike(r'\A\s*"')
+
+
 def parse_object(text: Column) -> Column:
     """The ``(key, value)`` pairs of a text that is exactly one JSON object, and otherwise null.
 

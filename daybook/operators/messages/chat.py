@@ -68,17 +68,51 @@ def headline_totals(parsed: DataFrame, *ids: str) -> DataFrame:
 def render(parsed: DataFrame, *ids: str) -> DataFrame:
     """``(*ids, text, cause)`` for every payload. An unreadable one gets no text, never zeros."""
     members = F.col("members")
-    text = F.format_string(
-        MESSAGE_FORMAT,
-        F.coalesce(json.as_text(json.lookup(members, REPORT_DATE)), F.lit("")),
-        or_zero(json.as_long(json.lookup(members, "total"))),
-        *(F.col(name).cast("string") for name in HEADLINES),
+    text = _text(
+        json.as_text(json.lookup(members, REPORT_DATE)), json.as_long(json.lookup(members, "total"))
     )
     return parsed.select("*", rows_of(_headlines(members))).select(
         *ids, F.when(F.isnull("cause"), text).alias("text"), "cause"
     )
 
 
+def render_metrics(metrics: DataFrame) -> DataFrame:
+    """``(report_day, text)``: what ``render`` makes of each day's payload, but from its rows.
+
+    The text is never null. A payload lists its keys in order, so its first is the smallest.
+    """
+    key, count, code = F.col("key"), F.col("long_value").cast(_SUM_TYPE), F.col("code")
+    is_active, is_trials = key.endswith(ACTIVE_SUFFIX), key.endswith(TRIALS_SUFFIX)
+    suffix_length = F.when(is_active, len(ACTIVE_SUFFIX)).when(is_trials, len(TRIALS_SUFFIX))
+    no_coupon_key = F.when(spells_no_coupon(code), F.col("active_key"))
+    is_real = F.isnotnull("active_key") & ~spells_no_coupon(code)
+    return (
+        metrics.groupBy("report_day", F.left(key, F.length(key) - suffix_length).alias("code"))
+        .agg(
+            F.max(F.when(key == REPORT_DATE, F.col("text_value"))).alias("date"),
+            F.max(F.when(key == "total", count)).alias("users"),
+            F.max(F.when(is_active, key)).alias("active_key"),
+            F.max(F.when(is_active, count)).alias("active"),
+            F.max(F.when(is_trials, count)).alias("trials"),
+        )
+        .groupBy("report_day")
+        .agg(
+            F.max("date").alias("date"),
+            F.max("users").alias("users"),
+            F.sum("active").alias("total_active_users"),
+            F.min_by("trials", no_coupon_key).alias("trials_without_coupon"),
+            F.sum(F.when(is_real, F.col("trials"))).alias("trials_with_coupon"),
+        )
+        .select("report_day", _text(F.col("date"), F.col("users")).alias("text"))
+    )
+
+
+def _text(report_date: Column, users: Column) -> Column:
+    """The message, with the columns in ``HEADLINES``. A missing figure is 0."""
+    figures = (or_zero(figure).cast("string") for figure in (users, *HEADLINES))
+    return F.format_string(MESSAGE_FORMAT, F.coalesce(report_date, F.lit("")), *figures)
+
+
 def webhook_body() -> Column:
     """The ``text`` column as the JSON object that a chat webhook takes."""
     return F.to_json(F.struct("text"))

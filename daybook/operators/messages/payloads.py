@@ -18,7 +18,7 @@ from daybook.functions.coupon_codes import (
     RATE_SUFFIX,
     TRIALS_SUFFIX,
 )
-from daybook.functions.expressions import let, present, record, rows_of
+from daybook.functions.expressions import present
 from daybook.functions.periods import day_of
 from daybook.operators.report.metrics import VALUE_COLUMNS
 from daybook.operators.report.snapshot import REPORT_DATE
@@ -51,17 +51,13 @@ def parse(payloads: DataFrame) -> DataFrame:
     keeps its last value.
     """
     payload = F.col("payload")
-    is_wrapped = payload.rlike(r'\A\s*"')
-    document = F.when(is_wrapped, json.parse_string(payload)).otherwise(payload)
-    members = let(json.parse_object(document), json.without_repeats)
     cause = (
         F.when(payload.isNull(), "the payload is missing")
-        .when(is_wrapped, "the payload is a string that holds no valid JSON object")
+        .when(json.is_wrapped(payload), "the payload is a string that holds no valid JSON object")
         .when(payload.rlike(r"\A\s*\{"), "the payload is cut off or otherwise invalid JSON")
         .otherwise("the payload is not a JSON object")
     )
-    # Coming out of a generator, the members are not parsed again for a filter that follows.
-    parsed = payloads.select("*", rows_of(record(members=members)))
+    parsed = json.with_members(payloads, "payload", unwrap=True)
     return parsed.withColumn("cause", F.when(F.isnull("members"), cause))
 
 

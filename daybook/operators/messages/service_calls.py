@@ -14,7 +14,7 @@ from daybook.functions.epoch import day_of_epoch_ms, midnight_epoch_ms, parse_da
 from daybook.functions.event_kinds import FEATURE, KINDS, PAGE, is_kind
 from daybook.functions.expressions import let, or_zero, present, record, rows_of, total
 from daybook.operators.joins import for_each_entry, join_config, join_lookup, keep_listed, stack
-from daybook.operators.usage.config import report_cells, with_labels
+from daybook.operators.usage.config import with_labels
 from daybook.scratch import materialize_measured
 
 OK = "ok"
@@ -45,7 +45,7 @@ def _reply() -> Column:
         found = let(json.lookup(body, "results"), from_results)
         return F.when(body.isNotNull(), found).otherwise(flawed("the body is no JSON object"))
 
-    found = let(json.parse_object(F.col("body")), from_body)
+    found = from_body(F.col("members"))
     return F.when(field.isNull(), flawed("the kind is unknown")).otherwise(found)
 
 
@@ -60,7 +60,8 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(F.isnotnull("flaw"), "malformed")
         .otherwise(OK)
     )
-    return responses.select("*", rows_of(_reply())).select(
+    replies = json.with_members(responses, "body").select("*", rows_of(_reply()))
+    return replies.select(
         *responses.drop("body").columns,
         outcome.alias("outcome"),
         F.when(outcome == OK, F.col("total")).alias("total"),
@@ -76,7 +77,8 @@ def reply_totals(responses: DataFrame) -> DataFrame:
 def run_tables(responses: DataFrame, segments: DataFrame, targets: DataFrame) -> DataFrame:
     """Each run's total for every segment and target; null if a call is missing or failed.
 
-    A retry replaces earlier attempts. ``run_complete`` tells whether the run has every total.
+    A retry replaces earlier attempts. A sum beyond 64 bits is null too. ``run_complete`` tells
+    whether the run has every total.
     """
     last_attempts = (
         with_outcome(responses.where(present("run_id")))
@@ -84,15 +86,17 @@ def run_tables(responses: DataFrame, segments: DataFrame, targets: DataFrame) ->
         .agg(F.max_by("total", "request_id").alias("total"))
     )
     answers = with_labels(join_config(last_attempts, segments, "segment_id"), targets)
-    cells = report_cells(segments, targets).select(
-        "segment", "kind", "label", F.size("target_ids").alias("calls_needed")
-    )
     runs = responses.select("run_id").dropna().distinct()
+    cells = for_each_entry(
+        for_each_entry(runs, segments.select("segment")),
+        targets.select("kind", "label", F.size("target_ids").alias("calls_needed")),
+    )
     answered = F.count("total") == F.max("calls_needed")
+    exact_sum = or_zero(F.sum(F.col("total").cast("decimal(28,0)")))
     return (
-        stack(answers, for_each_entry(runs, cells))
+        stack(answers, cells)
         .groupBy("run_id", "segment", "kind", "label")
-        .agg(F.when(answered, total("total")).alias("total"))
+        .agg(F.when(answered, exact_sum.try_cast("long")).alias("total"))
         .withColumn(
             "run_complete", F.every(F.isnotnull("total")).over(Window.partitionBy("run_id"))
         )
@@ -111,7 +115,7 @@ def complete_views_and_clicks(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def incomplete_runs(cells: DataFrame) -> DataFrame:
     """``(run_id, cause)`` for the runs of ``run_tables`` that lack a total."""
-    cause = F.format_string("%d of its totals lack a successful call", F.count("*"))
+    cause = F.format_string("%d of its totals lack a successful call or overflow", F.count("*"))
     return cells.where(F.isnull("total")).groupBy("run_id").agg(cause.alias("cause"))
 
 

@@ -106,6 +106,27 @@ def test_a_very_wide_payload_is_read_whole(spark):
     assert payloads.coupon_rows(parsed).where("active = total_trials").count() == 20_000
 
 
+def test_no_valid_payload_is_too_long_or_too_deep(spark, warehouse):
+    others = [f'"{"k" * 50_001}":1', f'"deep":{"[" * 30_000}{"]" * 30_000}', f'"n":{"9" * 1_200}']
+    valid = [f'{{"total":"7",{other},"report_date":"\\u00e9]","total":5}}' for other in others]
+    valid.append(json.dumps(json.dumps({"total": 5, "report_date": "é]", "pad": "x" * 20_100_000})))
+    invalid = [valid[0] + "x", valid[1].replace("[]", "[,]"), valid[2].replace(":5", ":NaN")]
+    outbox = messages.report_outbox(spark, deliver(warehouse, *valid, *invalid))
+    texts = [row["text"] for row in sorted(outbox.collect())]
+    assert texts[4:] == [None] * 3
+    assert all(text.startswith("Stats for é]\n•  Lifetime user total: 5\n") for text in texts[:4])
+
+
+def test_an_overflowing_total_spoils_only_its_own_run(spark, warehouse, output):
+    warehouse.add("dim_segment", ("All", "s", 0)).add("dim_target", ("Web", "page", ["p", "p"], 0))
+    for run, views in enumerate((2**63 - 1, 4)):
+        body = f'{{"results":[{{"views":{views},"id":{"9" * 1_200}}}]}}'
+        warehouse.add("responses", (run, run, "page", "s", "p", None, None, 200, body))
+    cells = messages.response_usage_tables(spark, warehouse.path, output.path)
+    assert dict(cells.select("run_id", "total").collect()) == {0: None, 1: 8}
+    assert [row["subject"] for row in read_alerts(output).collect()] == ["run_id 0"]
+
+
 def test_headline_totals(spark, warehouse):
     cases = {
         "{}": (0, 0, 0),
