@@ -10,7 +10,9 @@ from pathlib import Path
 
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates
 from daybook.jobs import JOBS, parameters
+from daybook.models.cancellations import TRAINING_MOMENTS
 from daybook.session import build_session
+from daybook.settings import ExtractSettings
 from daybook.sinks.output import Output
 from daybook.sources.schemas import WAREHOUSE_TABLES
 from daybook.sources.tables import Catalog, Database, Folder, Source
@@ -75,6 +77,24 @@ def _add_settings(command: argparse.ArgumentParser, names: Sequence[str]) -> Non
     if "runs" in names:
         add_day("--first-as-of", None, "first day on which a run was due")
         add_day("--as-of", today, "last day on which a run was due, by default today in UTC")
+    if "cutoff" in names:
+        add_day("--cutoff", None, "whoever left before this day is erased")
+    if "settings" in names:
+        command.add_argument(
+            "--settings",
+            metavar="FILE",
+            type=Path,
+            help="JSON file with any of statuses, no_coupon, counters and sender_id",
+        )
+    if "inbox" in names:
+        command.add_argument("--inbox", metavar="PATH", help="folder to deliver payloads to")
+    if "training_moments" in names:
+        command.add_argument(
+            "--training-moments",
+            type=int,
+            default=TRAINING_MOMENTS,
+            help="how many earlier moments, 30 days apart, to learn from (%(default)s)",
+        )
     if "batch" in names:
         command.add_argument("--batch", required=True, help="name of the load; it counts once")
     if "interval" in names:
@@ -90,12 +110,18 @@ def _setting(options: argparse.Namespace, name: str) -> object:
         return ReportDates(options.as_of, options.usage_start, options.history_start)
     if name == "runs":
         return DayRange(options.first_as_of, options.as_of)
+    if name == "settings":
+        return ExtractSettings(**(_read_json(options.settings) if options.settings else {}))
     return getattr(options, name)
 
 
+def _read_json(file: Path) -> dict:
+    return json.loads(file.read_text(encoding="utf-8"))
+
+
 def _source(options: argparse.Namespace) -> Source:
     if options.catalog:
         return Catalog(options.catalog)
     if options.database:
-        return Database(**json.loads(options.database.read_text(encoding="utf-8")))
+        return Database(**_read_json(options.database))
     return Folder(options.source, options.format) if options.format else options.source

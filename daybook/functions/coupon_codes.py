@@ -19,9 +19,9 @@ def code_or_label(code: str = "coupon_code") -> Column:
     return F.coalesce(F.col(code), F.lit(NO_COUPON))
 
 
-def has_coupon(code: str = "coupon_code") -> Column:
+def has_coupon(code: str = "coupon_code", label: str = NO_COUPON) -> Column:
     """The warehouse's test: anything but null and the exact label is a coupon. Never null."""
-    return code_or_label(code) != NO_COUPON
+    return F.coalesce(F.col(code), F.lit(label)) != label
 
 
 def spells_no_coupon(code: Column) -> Column:

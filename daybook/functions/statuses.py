@@ -14,6 +14,14 @@ PAST_DUE = "Past Due"
 CANCELED = "Canceled"
 LAPSED = "None"
 
+# The status that each of the report's churn measures counts.
+STATUS_OF_MEASURE = {
+    "conversion": CONVERSION,
+    "canceled": CANCELED,
+    "none": LAPSED,
+    "new_signup": NEW_SIGNUP,
+}
+
 # The name under which jobs gather all statuses that they do not tell apart.
 OTHER = "other"
 

@@ -13,6 +13,7 @@ from daybook.plans import (
     loading,
     messages,
     predictions,
+    privacy,
     report,
     subscriptions,
     usage,
@@ -30,6 +31,7 @@ _MODULES = (
     usage,
     journeys,
     predictions,
+    privacy,
     live_subscriptions,
     live_usage,
     live_outbox,

@@ -22,7 +22,6 @@ from daybook.operators.joins import stack
 from daybook.operators.report.snapshot import REPORT_DATE
 from daybook.operators.subscriptions.churn import COUNT_COLUMNS
 from daybook.operators.subscriptions.signups import SIGNUP_COUNTS
-from daybook.sources.schemas import SNAPSHOT_COUNTERS
 
 VALUE_COLUMNS = ("long_value", "double_value", "text_value")
 METRICS_SCHEMA = (
@@ -52,7 +51,8 @@ def _day(rows: DataFrame) -> list[str]:
 
 def snapshot_metrics(snapshot: DataFrame) -> DataFrame:
     label = metric(REPORT_DATE, text=F.col(REPORT_DATE))
-    counters = (metric(name, F.col(name)) for name in SNAPSHOT_COUNTERS)
+    names = snapshot.drop("report_day", REPORT_DATE).columns
+    counters = (metric(name, F.col(name)) for name in names)
     return snapshot.select(*_day(snapshot), rows_of(label, *counters))
 
 

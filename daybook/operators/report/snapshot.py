@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange, shift_days
 from daybook.operators.ranking import top_per_group
-from daybook.sources.schemas import SNAPSHOT_COUNTERS
 
 REPORT_DATE = "report_date"
 
 
-def _best_first() -> list[Column]:
+def _counters(snapshots: DataFrame) -> list[str]:
+    return [name for name in snapshots.columns if name != "snapshot_day"]
+
+
+def _best_first(snapshots: DataFrame) -> list[Column]:
     """The latest day, and of its snapshots the greatest counters, so row order never matters."""
-    return [F.desc(name) for name in ("snapshot_day", *SNAPSHOT_COUNTERS)]
+    return [snapshots[name].desc() for name in snapshots.columns]
 
 
 def _label(report_day: Column) -> Column:
@@ -24,13 +27,15 @@ def _label(report_day: Column) -> Column:
 
 
 def latest_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
-    """The last snapshot taken before ``as_of``, labelled with the day before it; none if absent."""
-    return (
-        snapshots.where(F.col("snapshot_day") < as_of)
-        .orderBy(*_best_first())
-        .limit(1)
-        .select(_label(F.lit(shift_days(as_of, -1))), *SNAPSHOT_COUNTERS)
-    )
+    """The last snapshot taken before ``as_of``, labelled with the day before it; none if absent.
+
+    Args:
+        snapshots: ``snapshot_day`` and then the counters. Without that column, all are current.
+    """
+    if "snapshot_day" in snapshots.columns:
+        snapshots = snapshots.where(F.col("snapshot_day") < as_of)
+    latest = snapshots.orderBy(*_best_first(snapshots)).limit(1)
+    return latest.select(_label(F.lit(shift_days(as_of, -1))), *_counters(snapshots))
 
 
 def snapshot_history(snapshots: DataFrame, days: DayRange) -> DataFrame:
@@ -38,5 +43,5 @@ def snapshot_history(snapshots: DataFrame, days: DayRange) -> DataFrame:
     report_day = F.col("report_day")
     each_day = snapshots.withColumn("report_day", days.each_day())
     taken = each_day.where(F.col("snapshot_day") <= report_day)
-    latest = top_per_group(taken, ["report_day"], _best_first(), 1)
-    return latest.select(report_day, _label(report_day), *SNAPSHOT_COUNTERS)
+    latest = top_per_group(taken, ["report_day"], _best_first(snapshots), 1)
+    return latest.select(report_day, _label(report_day), *_counters(snapshots))

@@ -8,6 +8,7 @@ the four statuses, while for ``past_due`` it means "from seven days ago on".
 from __future__ import annotations
 
 import operator
+from collections.abc import Mapping
 from datetime import date
 from functools import reduce
 
@@ -17,32 +18,18 @@ from pyspark.sql import functions as F
 from daybook.dates import DayRange
 from daybook.functions import periods, sketches
 from daybook.functions.expressions import present, record, rows_of
-from daybook.functions.statuses import (
-    CANCELED,
-    CONVERSION,
-    LAPSED,
-    NEW_SIGNUP,
-    OTHER,
-    PLACEHOLDER_DATE,
-    has_status,
-)
+from daybook.functions.statuses import OTHER, PLACEHOLDER_DATE, STATUS_OF_MEASURE, has_status
 from daybook.operators.spans import span, totals_by_day
 
-STATUS_OF_MEASURE = {
-    "conversion": CONVERSION,
-    "canceled": CANCELED,
-    "none": LAPSED,
-    "new_signup": NEW_SIGNUP,
-}
 ANY_STATUS = "past_due"
 PERIODS = ("all", "week", "month")
 COUNTS = [(measure, period) for period in PERIODS for measure in (*STATUS_OF_MEASURE, ANY_STATUS)]
 COUNT_COLUMNS = [f"churn_{measure}_{period}" for measure, period in COUNTS]
 
-SUMMARIES_SCHEMA = "status string, status_date date, emails binary, loaded_at timestamp_ntz"
+SUMMARIES_SCHEMA = "status string, status_date date, emails binary"
 
 
-def _conditions(as_of: date) -> list[Column]:
+def _conditions(as_of: date, statuses: Mapping[str, str] = STATUS_OF_MEASURE) -> list[Column]:
     """For each of ``COUNTS``, whether a record belongs to it."""
     day = F.col("status_date")
     in_period = {
@@ -51,7 +38,7 @@ def _conditions(as_of: date) -> list[Column]:
         "month": periods.in_last_month(day, as_of),
     }
     recent = {**in_period, "all": periods.since_last_week(day, as_of)}
-    in_status = {measure: has_status(status) for measure, status in STATUS_OF_MEASURE.items()}
+    in_status = {measure: has_status(status) for measure, status in statuses.items()}
     return [
         recent[period] if measure == ANY_STATUS else in_status[measure] & in_period[period]
         for measure, period in COUNTS
@@ -68,7 +55,9 @@ def _is_member(bit: int) -> Column:
     return F.bit_get("memberships", F.lit(bit)) == 1
 
 
-def churn_counts(records: DataFrame, as_of: date) -> DataFrame:
+def churn_counts(
+    records: DataFrame, as_of: date, statuses: Mapping[str, str] = STATUS_OF_MEASURE
+) -> DataFrame:
     """One row of 15 exact counts of distinct emails.
 
     Fifteen ``count_distinct`` calls would copy every record 15 times. Folding each email's
@@ -77,7 +66,7 @@ def churn_counts(records: DataFrame, as_of: date) -> DataFrame:
     return (
         records.where(present("email"))
         .groupBy("email")
-        .agg(_memberships(_conditions(as_of)))
+        .agg(_memberships(_conditions(as_of, statuses)))
         .agg(*(F.count_if(_is_member(bit)).alias(name) for bit, name in enumerate(COUNT_COLUMNS)))
     )
 
@@ -118,19 +107,15 @@ def flag_periods(records: DataFrame, as_of: date) -> DataFrame:
     return records.groupBy("status_date").agg(F.count("*").alias("records")).withColumns(flags)
 
 
-def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
+def churn_history(
+    records: DataFrame, days: DayRange, statuses: Mapping[str, str] = STATUS_OF_MEASURE
+) -> DataFrame:
     """The 15 counts as each report day would have shown them, from the rows loaded by then.
 
     A record puts its email into a count for one unbroken span of report days. Trimming each
     span to what the email's earlier spans have not covered turns distinct counts into sums.
     """
-    measures = F.create_map(
-        *(
-            F.lit(text) for measure, status in STATUS_OF_MEASURE.items() for text in (
-                status, measure
-            )
-        )
-    )
+    measures = F.map_from_arrays(F.lit(list(statuses.values())), F.lit(list(statuses)))
     # A date before the range's first month counts as a missing one does, so such records merge.
     in_reach = periods.since_last_month(F.col("status_date"), days.first)
     first_seen = (
@@ -172,7 +157,7 @@ def churn_history(records: DataFrame, days: DayRange) -> DataFrame:
 
 
 def daily_summaries(records: DataFrame) -> DataFrame:
-    """A sketch of the emails per status and date, with the latest load that it covers.
+    """A sketch of the emails per status and date.
 
     Statuses without a measure of their own share one, and a missing date is filed under the
     placeholder, which is in no week or month either.
@@ -184,15 +169,13 @@ def daily_summaries(records: DataFrame) -> DataFrame:
             F.when(is_measured, F.col("status")).otherwise(OTHER).alias("status"),
             F.coalesce("status_date", F.lit(PLACEHOLDER_DATE)).alias("status_date"),
         )
-        .agg(sketches.sketch_of("email").alias("emails"), F.max("loaded_at").alias("loaded_at"))
+        .agg(sketches.sketch_of("email").alias("emails"))
     )
 
 
 def combine_summaries(summaries: DataFrame) -> DataFrame:
     """Unite ``daily_summaries`` of separate loads. An email that is in several counts once."""
-    return summaries.groupBy("status", "status_date").agg(
-        F.hll_union_agg("emails").alias("emails"), F.max("loaded_at").alias("loaded_at")
-    )
+    return summaries.groupBy("status", "status_date").agg(F.hll_union_agg("emails").alias("emails"))
 
 
 def estimate_counts(summaries: DataFrame, as_of: date) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from daybook.dates import DayRange, shift_days
 from daybook.functions import periods
-from daybook.functions.coupon_codes import code_or_label, has_coupon
+from daybook.functions.coupon_codes import NO_COUPON, code_or_label, has_coupon
 from daybook.functions.expressions import present, record, rows_of, total
 from daybook.operators.joins import stack
 from daybook.operators.spans import span, totals_by_day
@@ -53,24 +53,24 @@ def _period_rows() -> Column:
     return rows_of(*map(period_row, PERIODS))
 
 
-def signup_counts(signups: DataFrame, as_of: date) -> DataFrame:
+def signup_counts(signups: DataFrame, as_of: date, no_coupon: str = NO_COUPON) -> DataFrame:
     """Signups without a coupon, with one and in total for the three periods, in one scan."""
-    day = periods.day_of("signup_date")
+    day, with_coupon = periods.day_of("signup_date"), has_coupon(label=no_coupon)
     tests = (periods.through_yesterday, periods.in_last_week, periods.in_last_month)
     counts = []
     for period, test in zip(PERIODS, tests):
         counts.append(F.count_if(test(day, as_of)).alias(f"{period}_total"))
-        counts.append(F.count_if(test(day, as_of) & has_coupon()).alias(f"{period}_coupon"))
+        counts.append(F.count_if(test(day, as_of) & with_coupon).alias(f"{period}_coupon"))
     return signed_up_before(signups, as_of).agg(*counts).select(_period_rows())
 
 
-def signup_history(signups: DataFrame, days: DayRange) -> DataFrame:
+def signup_history(signups: DataFrame, days: DayRange, no_coupon: str = NO_COUPON) -> DataFrame:
     """``signup_counts`` as each report day would have shown it, from the rows loaded by then."""
     day = periods.day_of("signup_date")
     daily = (
         signed_up_before(signups, shift_days(days.last, 1))
         .groupBy(day.alias("day"), F.greatest(day, periods.day_of("loaded_at")).alias("visible"))
-        .agg(F.count("*").alias("total"), F.count_if(has_coupon()).alias("coupon"))
+        .agg(F.count("*").alias("total"), F.count_if(has_coupon(label=no_coupon)).alias("coupon"))
     )
     last_reports = (
         None,

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.expressions import present
-from daybook.functions.statuses import CONVERSION, has_status, took_effect
+from daybook.functions.statuses import CONVERSION, PLACEHOLDER_DATE, has_status, took_effect
 
-CURRENT_STATUS_SCHEMA = (
-    "email string, status string, status_date date, loaded_at timestamp_ntz, first_date date"
+KNOWN_STATUS_SCHEMA = (
+    "email string, waits_for date, status string, status_date date, loaded_at timestamp_ntz, "
+    "first_date date"
 )
 
 
@@ -67,18 +68,34 @@ def current_statuses(records: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def combine_statuses(statuses: DataFrame) -> DataFrame:
-    """Reduce rows shaped like ``current_statuses`` to one per email.
+def known_statuses(records: DataFrame, as_of: date) -> DataFrame:
+    """``current_statuses``, and beside them the records that have yet to take effect.
+
+    ``waits_for`` is the date of such a record, and the placeholder for a current status.
+    """
+    day = F.col("status_date")
+    waits_for = F.when(day >= as_of, day).otherwise(F.lit(PLACEHOLDER_DATE))
+    dated = usable_records(records, date.max)
+    return combine_known(dated.withColumns({"first_date": day, "waits_for": waits_for}))
+
+
+def combine_known(known: DataFrame) -> DataFrame:
+    """Unite ``known_statuses`` of separate loads."""
+    return combine_statuses(known, "waits_for")
+
+
+def combine_statuses(statuses: DataFrame, *by: str) -> DataFrame:
+    """Reduce rows shaped like ``current_statuses`` to one per email and value of ``by``.
 
     Order and repeats do not matter, so results of separate loads can be combined again.
     """
     return (
-        statuses.groupBy("email")
+        statuses.groupBy("email", *by)
         .agg(
-            F.max(F.struct("status_date", "loaded_at", "status")).alias("latest"),
+            F.max(F.struct("status_date", "loaded_at", "status")).alias("last"),
             F.min("first_date").alias("first_date"),
         )
-        .select("email", "latest.status", "latest.status_date", "latest.loaded_at", "first_date")
+        .select("email", *by, "last.status", "last.status_date", "last.loaded_at", "first_date")
     )
 
 

@@ -8,12 +8,13 @@ from daybook.dates import DEFAULT_DATES, ReportDates
 from daybook.operators.coupons import audit, performance
 from daybook.operators.report import metrics
 from daybook.sinks.output import Output
+from daybook.sources import extract
 from daybook.sources.tables import Source, Tables
 
 
 def coupon_active_users(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct users of every code, including the codes that the report drops."""
-    return performance.active_users(Tables(spark, source)["coupon_activity"])
+    return performance.active_users(extract.coupon_uses(Tables(spark, source)))
 
 
 def coupon_stats(spark: SparkSession, source: Source) -> DataFrame:
@@ -23,7 +24,7 @@ def coupon_stats(spark: SparkSession, source: Source) -> DataFrame:
     one with several rates rows appears for each.
     """
     tables = Tables(spark, source)
-    return performance.users_and_rates(tables["coupon_activity"], tables["coupon_rates"])
+    return performance.users_and_rates(extract.coupon_uses(tables), tables["coupon_rates"])
 
 
 def coupon_metrics(spark: SparkSession, source: Source) -> DataFrame:

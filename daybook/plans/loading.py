@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_DATES, ReportDates
+from daybook.functions.statuses import took_effect
 from daybook.operators.joins import stack
 from daybook.operators.quality import events, profile
 from daybook.operators.subscriptions import timeline
@@ -15,7 +16,7 @@ from daybook.operators.usage import totals
 from daybook.scratch import materialize
 from daybook.session import side_by_side
 from daybook.sinks.output import Output
-from daybook.sinks.upsert import UpsertTable
+from daybook.sinks.upsert import UpsertTable, buckets_for_users
 from daybook.sources import delimited
 from daybook.sources.schemas import WAREHOUSE_TABLES
 from daybook.sources.tables import Source, Tables
@@ -91,18 +92,23 @@ def merge_usage_load(output: Output, batch: str, load: DataFrame) -> None:
     usage_daily_table(output).merge(batch, totals.daily_totals(load), totals.combine_daily_totals)
 
 
-def subscriber_status_table(output: Output) -> UpsertTable:
-    return UpsertTable(output, "subscriber_status", timeline.CURRENT_STATUS_SCHEMA, ["email"])
+def _status_table(output: Output) -> UpsertTable:
+    schema, keys = timeline.KNOWN_STATUS_SCHEMA, ["email", "waits_for"]
+    return UpsertTable(output, "subscriber_status", schema, keys, buckets=buckets_for_users(output))
 
 
 def merge_status_load(output: Output, batch: str, load: DataFrame, as_of: date) -> None:
     """Apply a load of status records; a late one with an older date never displaces a newer.
 
-    Records dated ``as_of`` or later have not taken effect and are left out. Offering a record
-    twice does no harm, so a later load may simply include them again.
+    Records dated ``as_of`` or later are kept waiting, and take effect without being sent again.
     """
-    statuses = timeline.current_statuses(load, as_of)
-    subscriber_status_table(output).merge(batch, statuses, timeline.combine_statuses)
+    known = timeline.known_statuses(load, as_of)
+    _status_table(output).merge(batch, known, timeline.combine_known)
+
+
+def merged_statuses(output: Output, as_of: date) -> DataFrame:
+    """Each subscriber's current status on the day of the last merge, or on a later one."""
+    return timeline.combine_statuses(_status_table(output).read().where(took_effect(as_of)))
 
 
 def merge_usage(
@@ -124,7 +130,10 @@ def merge_statuses(
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
 ) -> DataFrame:
-    """Merge a source that holds one new load of status records into the current statuses."""
+    """Merge a source that holds one new load of status records into the current statuses.
+
+    A record that is loaded before its date, such as a cancellation, takes effect on that date.
+    """
     target = Output(spark, output)
     merge_status_load(target, batch, Tables(spark, source)["signup_churn"], dates.as_of)
-    return subscriber_status_table(target).read()
+    return merged_statuses(target, dates.as_of)

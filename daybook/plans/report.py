@@ -16,14 +16,18 @@ from daybook.operators.usage import totals
 from daybook.plans.usage import CLICKS, VIEWS, usage_inputs
 from daybook.scratch import materialize
 from daybook.session import side_by_side
+from daybook.settings import STANDARD, ExtractSettings
 from daybook.sinks.alerts import alert_on_failure, record_failure
+from daybook.sinks.inbox import deliver
 from daybook.sinks.output import Output
-from daybook.sources.schemas import USAGE_TABLES, WAREHOUSE_TABLES
+from daybook.sources import extract
+from daybook.sources.schemas import USAGE_TABLES
 from daybook.sources.tables import Source, Tables
 
 METRICS = "metrics"
 PAYLOAD = "payload"
 OUTBOX = "daily_outbox"
+INBOX = "inbox"
 
 
 class MissingSnapshot(RuntimeError):
@@ -34,14 +38,18 @@ class MissingSnapshot(RuntimeError):
 
 
 def kpi_snapshot(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    settings: ExtractSettings = STANDARD,
 ) -> DataFrame:
     """The current snapshot of the 13 headline counters, labelled with the report date.
 
     The counters are kept upstream and only passed on. A stale snapshot is still used, and without
     any the result is empty.
     """
-    return snapshot.latest_snapshot(Tables(spark, source)["stats_daily"], dates.as_of)
+    snapshots = extract.snapshots(Tables(spark, source), settings.counters)
+    return snapshot.latest_snapshot(snapshots, dates.as_of)
 
 
 def daily_metrics(
@@ -49,16 +57,21 @@ def daily_metrics(
     source: Source,
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
+    settings: ExtractSettings = STANDARD,
+    inbox: str | None = None,
 ) -> DataFrame:
-    """Extract the day's named metrics and store them with their JSON payload.
+    """Extract the day's named metrics, publish them, and deliver their JSON payload.
 
     This is the warehouse half of the report: 38 fixed figures and four per coupon. Without a
-    snapshot it fails, records an alert and writes nothing else.
+    snapshot it fails, records an alert and writes nothing else. The payload is delivered last, to
+    an inbox that ``report_outbox`` takes as its source; by default, ``inbox`` in the output.
     """
     target = Output(spark, output)
     with alert_on_failure(target, "daily_metrics", f"report of {dates.report_day}"):
-        day_metrics = _extract(Tables(spark, source), dates.as_of)
-        return target.publish_day(_extract_tables(day_metrics), dates.report_day)[METRICS]
+        day_metrics = _extract(spark, Tables(spark, source), dates.as_of, settings)
+        stored = target.publish_day(_extract_tables(day_metrics), dates.report_day)
+        deliver(Output(spark, inbox or target.location(INBOX)), settings.sender_id, stored[PAYLOAD])
+    return stored[METRICS]
 
 
 def payload_json(
@@ -66,21 +79,27 @@ def payload_json(
     source: Source,
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
+    settings: ExtractSettings = STANDARD,
 ) -> DataFrame:
     """Store the day's metrics as the flat JSON object that the notifying job receives.
 
     Counts stay integers and a null figure stays a JSON null, so the receiver can tell "none" from
     "unknown".
     """
-    payload = payloads.encode(_extract(Tables(spark, source), dates.as_of))
-    return Output(spark, output).replace_day(PAYLOAD, payload, dates.report_day)
+    target = Output(spark, output)
+    with alert_on_failure(target, "payload_json", f"report of {dates.report_day}"):
+        payload = payloads.encode(_extract(spark, Tables(spark, source), dates.as_of, settings))
+        return target.replace_day(PAYLOAD, payload, dates.report_day)
 
 
 def report_text(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    settings: ExtractSettings = STANDARD,
 ) -> DataFrame:
     """Preview the day's six-line message without publishing anything."""
-    return _message(_extract(Tables(spark, source), dates.as_of)).drop("body")
+    return chat.render_metrics(_extract(spark, Tables(spark, source), dates.as_of, settings))
 
 
 def daily_report(
@@ -88,25 +107,26 @@ def daily_report(
     source: Source,
     dates: ReportDates = DEFAULT_DATES,
     output: str | None = None,
+    settings: ExtractSettings = STANDARD,
 ) -> DataFrame:
     """Publish the whole report: metrics, views, clicks, payload and message.
 
-    Everything is computed before anything is written, so bad input publishes nothing. A rerun
+    The five tables appear together or not at all, so a failed run queues no message. A rerun
     replaces its own day. The result is what was stored, as one long table.
     """
     target, day = Output(spark, output), dates.report_day
     with alert_on_failure(target, "daily_report", f"report of {day}"):
-        tables = Tables(spark, source).check(*WAREHOUSE_TABLES, *USAGE_TABLES)
+        tables = Tables(spark, source).check(*USAGE_TABLES)
         day_metrics, usage = side_by_side(
             spark,
-            lambda: _extract(tables, dates.as_of),
+            lambda: _extract(spark, tables, dates.as_of, settings),
             lambda: materialize(totals.target_totals(*usage_inputs(tables), dates.usage_days)),
         )
         results = {
             **_extract_tables(day_metrics),
             VIEWS: totals.views_table(usage),
             CLICKS: totals.clicks_table(usage),
-            OUTBOX: _message(day_metrics),
+            OUTBOX: chat.render_metrics(day_metrics).withColumn("body", chat.webhook_body()),
         }
         stored = target.publish_day(results, day)
     return metrics.whole_report(
@@ -115,54 +135,73 @@ def daily_report(
 
 
 def catch_up(
-    spark: SparkSession, source: Source, runs: DayRange, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    runs: DayRange,
+    output: str | None = None,
+    settings: ExtractSettings = STANDARD,
+    inbox: str | None = None,
 ) -> DataFrame:
     """After an outage, run the extract for each due day that has not been published yet.
 
     Each day sees only the rows loaded before its run was due, so the history is what undisturbed
     runs would have stored. The missing days are computed together, in one pass over the tables,
-    and published one by one. A day without a snapshot is skipped with an alert.
+    and published one by one. A day without a snapshot is skipped with an alert. Last, every due
+    day's payload is delivered unless it has been.
     """
-    target = Output(spark, output)
-    missing = sorted({shift_days(as_of, -1) for as_of in runs} - set(target.published_days()))
-    if missing:
-        with alert_on_failure(target, "catch_up", f"reports from {missing[0]} on"):
-            _publish_past_days(Tables(spark, source).check(*WAREHOUSE_TABLES), missing, target)
+    target, due = Output(spark, output), [shift_days(as_of, -1) for as_of in runs]
+    with alert_on_failure(target, "catch_up", f"reports from {due[0]} on"):
+        if missing := sorted(set(due) - set(target.published_days())):
+            _publish_past_days(Tables(spark, source), missing, target, settings)
+        published = target.published(PAYLOAD, "report_day date, payload string")
+        due_payloads = published.where(F.col("report_day").isin(due))
+        deliver(Output(spark, inbox or target.location(INBOX)), settings.sender_id, due_payloads)
     return metrics_history(target)
 
 
 def metrics_history(output: Output) -> DataFrame:
-    """The metrics of all published days. A day whose run was cut short is not among them."""
-    stored = output.read(METRICS, metrics.METRICS_SCHEMA)
-    return stored.where(F.col("report_day").isin(output.published_days()))
+    """The metrics of all published days. A run that was cut short is not among them."""
+    return output.published(METRICS, metrics.METRICS_SCHEMA)
 
 
-def _extract(tables: Tables, as_of: date) -> DataFrame:
+def _extract(
+    spark: SparkSession, tables: Tables, as_of: date, settings: ExtractSettings
+) -> DataFrame:
     """Compute the metric set of one run."""
-    counters = snapshot.latest_snapshot(tables.check(*WAREHOUSE_TABLES)["stats_daily"], as_of)
-    if counters.isEmpty():
-        raise MissingSnapshot(as_of)
-    values = metrics.metric_set(
+
+    def counters() -> DataFrame:
+        latest = snapshot.latest_snapshot(extract.snapshots(tables, settings.counters), as_of)
+        if latest.isEmpty():
+            raise MissingSnapshot(as_of)
+        return latest
+
+    statuses = settings.status_of_measure
+    parts = side_by_side(
+        spark,
         counters,
-        churn.churn_counts(tables["signup_churn"], as_of),
-        performance.users_and_rates(tables["coupon_activity"], tables["coupon_rates"]),
-        signups.signup_counts(tables["trial_signups"], as_of),
+        lambda: churn.churn_counts(extract.status_records(tables), as_of, statuses),
+        lambda: performance.users_and_rates(extract.coupon_uses(tables), tables["coupon_rates"]),
+        lambda: signups.signup_counts(extract.signups(tables), as_of, settings.no_coupon),
     )
+    values = metrics.metric_set(*parts)
     return materialize(values.select(F.lit(shift_days(as_of, -1)).alias("report_day"), "*"))
 
 
-def _publish_past_days(tables: Tables, report_days: list[date], output: Output) -> None:
+def _publish_past_days(
+    tables: Tables, report_days: list[date], output: Output, settings: ExtractSettings
+) -> None:
     days = DayRange(min(report_days), max(report_days))
+    snapshot_days = tables.select("stats_daily", "snapshot_day")
     activity, rates = tables["coupon_activity"], tables["coupon_rates"]
     history = materialize(
         metrics.metric_set(
-            snapshot.snapshot_history(tables["stats_daily"], days),
-            churn.churn_history(tables["signup_churn"], days),
+            snapshot.snapshot_history(extract.snapshots(tables, settings.counters), days),
+            churn.churn_history(tables["signup_churn"], days, settings.status_of_measure),
             performance.users_and_rates_history(activity, rates, days),
-            signups.signup_history(tables["trial_signups"], days),
+            signups.signup_history(tables["trial_signups"], days, settings.no_coupon),
         )
     )
-    first_snapshot = tables["stats_daily"].agg(F.min("snapshot_day")).first()[0] or date.max
+    first_snapshot = snapshot_days.agg(F.min("snapshot_day")).first()[0] or date.max
     for day in report_days:
         if day >= first_snapshot:
             output.publish_day(_extract_tables(history.where(F.col("report_day") == day)), day)
@@ -173,9 +212,3 @@ def _publish_past_days(tables: Tables, report_days: list[date], output: Output)
 
 def _extract_tables(day_metrics: DataFrame) -> dict[str, DataFrame]:
     return {METRICS: day_metrics.hint("rebalance"), PAYLOAD: payloads.encode(day_metrics)}
-
-
-def _message(day_metrics: DataFrame) -> DataFrame:
-    """The message goes by way of the payload, so it is the one that the notifying job renders."""
-    rendered = chat.render(payloads.parse(payloads.encode(day_metrics)), "report_day")
-    return rendered.select("report_day", "text", chat.webhook_body().alias("body"))

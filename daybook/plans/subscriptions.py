@@ -5,16 +5,19 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from daybook import session
 from daybook.dates import DEFAULT_DATES, ReportDates
 from daybook.functions import sketches
 from daybook.operators.report import metrics
 from daybook.operators.subscriptions import churn, lifecycle, retention, signups, timeline
+from daybook.scratch import materialize
+from daybook.settings import STANDARD, ExtractSettings
 from daybook.sinks.output import Output
 from daybook.sinks.upsert import UpsertTable
-from daybook.sources.tables import Source, Tables
+from daybook.sources import extract
+from daybook.sources.schemas import conform
+from daybook.sources.tables import Folder, Source, Tables
 
 
 def _status_runs(spark: SparkSession, source: Source, dates: ReportDates) -> DataFrame:
@@ -22,14 +25,18 @@ def _status_runs(spark: SparkSession, source: Source, dates: ReportDates) -> Dat
 
 
 def churn_stats(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    settings: ExtractSettings = STANDARD,
 ) -> DataFrame:
     """Distinct subscribers per status over all time, the last week and the last month.
 
     An email counts under every status that it has a record of. The past_due counts test no status:
     they count everyone with a recent record.
     """
-    return churn.churn_counts(Tables(spark, source)["signup_churn"], dates.as_of)
+    records = extract.status_records(Tables(spark, source))
+    return churn.churn_counts(records, dates.as_of, settings.status_of_measure)
 
 
 def churn_members(
@@ -73,29 +80,44 @@ def churn_stats_approx(
 ) -> DataFrame:
     """Store a small summary per status and day, and estimate the churn counts from those alone.
 
-    A later run reads only the records loaded since the stored summaries were made.
+    A later run reads only the files that are new or were rewritten, whatever dates they hold. A
+    catalog or a database has no files to go by, and is read whole. Either way nothing is missed,
+    and summarising a record again changes nothing.
     """
-    target, records = Output(spark, output), Tables(spark, source)["signup_churn"]
+    target, tables = Output(spark, output), Tables(spark, source)
     keys = ["status", "status_date"]
     summaries = UpsertTable(target, "churn_summaries", churn.SUMMARIES_SCHEMA, keys)
-    covered_until = summaries.read().agg(F.max("loaded_at").cast("string")).first()[0]
-    if covered_until:
-        records = records.where(F.col("loaded_at") >= F.lit(covered_until).cast("timestamp_ntz"))
-    with session.defaults(spark, sketches.BUILD_SETTINGS):
-        summaries.merge(uuid.uuid4().hex, churn.daily_summaries(records), churn.combine_summaries)
+
+    def summarise(records: DataFrame) -> None:
+        with session.defaults(spark, sketches.BUILD_SETTINGS):
+            daily = churn.daily_summaries(records)
+            summaries.merge(uuid.uuid4().hex, daily, churn.combine_summaries)
+
+    if isinstance(folder := tables.source, Folder):
+        covered = UpsertTable(target, "churn_summary_files", "path string, version long", ["path"])
+        unread = materialize(folder.list_files(spark, "signup_churn").subtract(covered.read()))
+        if paths := [file["path"] for file in unread.collect()]:
+            summarise(conform(folder.read_files(spark, "signup_churn", paths), "signup_churn"))
+            covered.upsert(uuid.uuid4().hex, unread)
+    else:
+        summarise(extract.status_records(tables))
     estimates = churn.estimate_counts(summaries.read(), dates.as_of)
     return target.replace_day("churn_estimates", estimates, dates.report_day)
 
 
 def signup_stats(
-    spark: SparkSession, source: Source, dates: ReportDates = DEFAULT_DATES
+    spark: SparkSession,
+    source: Source,
+    dates: ReportDates = DEFAULT_DATES,
+    settings: ExtractSettings = STANDARD,
 ) -> DataFrame:
     """Trial signups without a coupon, with one and in total for three periods.
 
     Rows are counted, not people, and none from the day of the run on. A period without signups
     gives null, null and 0.
     """
-    return signups.signup_counts(Tables(spark, source)["trial_signups"], dates.as_of)
+    rows = extract.signups(Tables(spark, source))
+    return signups.signup_counts(rows, dates.as_of, settings.no_coupon)
 
 
 def signup_metrics(

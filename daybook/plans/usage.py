@@ -108,12 +108,13 @@ def segment_events(
 ) -> DataFrame:
     """Export the event rows behind each segment's views and clicks, a folder per segment.
 
-    Repeated events stay repeated, so the export can be summed to check a published figure.
+    Repeated events stay repeated, so the export can be summed to check a published figure. Not
+    every name can be a folder's, so that is the name's plain beginning and a hash of all of it.
     """
     rows = totals.events_by_segment(*usage_inputs(Tables(spark, source)), dates.usage_days)
-    stored = Output(spark, output).replace("segment_events", rows, folders_by=["segment"])
-    # A folder name cannot tell empty text from null, and a segment's name is never null.
-    return stored.fillna({"segment": ""})
+    plain = F.regexp_replace(F.substring("segment", 1, 40), r"\W", "_")
+    filed = rows.withColumn("folder", F.concat_ws("-", plain, F.hex(F.xxhash64("segment"))))
+    return Output(spark, output).replace("segment_events", filed, ["folder"]).drop("folder")
 
 
 def usage_totals_backfill(

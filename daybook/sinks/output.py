@@ -6,6 +6,7 @@ neither is a folder in it that these jobs did not create. Each write returns the
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -17,13 +18,15 @@ from pyspark.sql.types import StructType
 
 from daybook import files, scratch
 from daybook.dates import DayRange
-from daybook.functions.periods import month_start
 from daybook.session import side_by_side
 
-# Folders of empty marker files: one per table that a job created, one per finished report day.
+# Folders of empty marker files: one per table that a job created, one per finished report run.
 _OWN_TABLES = "_tables"
 _PUBLISHED = "_published"
 
+# Holds a folder for each report day, and in it one for each run, finished or not.
+RUNS = "runs"
+
 
 class Output:
     """The folder that a job writes to; without a path, a new one in the shared scratch folder."""
@@ -74,17 +77,19 @@ class Output:
         return self.read(folder, undated.schema).withColumn("report_day", day).select(*rows.columns)
 
     def replace_range(self, table: str, rows: DataFrame, day: str, days: DayRange) -> DataFrame:
-        """Replace a range of days in a history table, and keep the days outside it.
+        """Replace every day of a range, even by no rows, in a table that has a folder per day.
 
-        A history has a few rows for every day, so it is stored in folders by month. Days that
-        share a month with the range are carried over into the rewritten folder.
+        The folders of other days are not touched.
         """
-        by_month = rows.withColumn("month", month_start(day))
-        edge_months = F.col("month").isin(days.first.replace(day=1), days.last.replace(day=1))
-        neighbours = self.read(table, by_month.schema).where(edge_months & ~days.contains(day))
-        months = by_month.unionByName(neighbours).hint("rebalance", "month")
-        _overwrite(months, self.claim(table), "dynamic", ["month"])
-        return self.read(table, rows.schema).where(days.contains(day))
+        location, rows = self.claim(table), scratch.materialize(rows.where(days.contains(day)))
+        stale = {f"{day}={each}" for each in days} & set(files.list_names(self.spark, location))
+        if stale:
+            stale -= {f"{day}={each}" for (each,) in rows.select(day).distinct().collect()}
+        tasks = min(len(days), self.spark.sparkContext.defaultParallelism)
+        _overwrite(rows.repartition(tasks, day), location, "dynamic", [day])
+        for folder in stale:
+            _overwrite(rows.drop(day).limit(0), files.join(location, folder), "static")
+        return rows
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Append the rows whose key is not stored yet, so that a rerun adds nothing."""
@@ -94,15 +99,43 @@ class Output:
         return self.read(table, rows.schema)
 
     def publish_day(self, tables: Mapping[str, DataFrame], day: date) -> dict[str, DataFrame]:
-        """``replace_day`` for several tables. The day counts as published once all are written."""
-        writes = (partial(self.replace_day, table, rows, day) for table, rows in tables.items())
-        stored = side_by_side(self.spark, *writes)
-        files.create_marker(self.spark, self.location(_PUBLISHED, day.isoformat()))
+        """Replace a report day in several tables, in all of them or in none.
+
+        The run writes into a folder of its own, and then creates one marker that names the folder
+        and the tables. Until then, ``published`` goes on showing the day as it was.
+        """
+        earlier = files.list_names(self.spark, self.location(_PUBLISHED), f"{day}.*")
+        run = f"{len(earlier):06d}-{uuid.uuid4().hex}"
+        folder = files.join(RUNS, str(day), run)
+        dated = {
+            files.join(folder, table): rows.select(
+                F.lit(day).alias("report_day"), *rows.drop("report_day").columns
+            )
+            for table, rows in tables.items()
+        }
+        stored = side_by_side(self.spark, *(partial(self._stage, *each) for each in dated.items()))
+        marker = ".".join([str(day), run, *tables])
+        files.create_marker(self.spark, self.location(_PUBLISHED, marker))
         return dict(zip(tables, stored))
 
+    def _stage(self, folder: str, rows: DataFrame) -> DataFrame:
+        rows.write.parquet(self.location(folder))
+        return self.read(folder, rows.schema)
+
+    def published(self, table: str, schema: str | None = None) -> DataFrame:
+        """A table of ``publish_day``: each day as the last finished run left it.
+
+        With a ``schema``, a table that was never published is empty instead of an error.
+        """
+        latest = {day: run for day, run, *tables in self._finished_runs() if table in tables}
+        folders = (self.location(RUNS, day, run, table) for day, run in latest.items())
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*folders)
+
     def published_days(self) -> list[date]:
-        names = files.list_names(self.spark, self.location(_PUBLISHED))
-        return [date.fromisoformat(name) for name in names]
+        return sorted({date.fromisoformat(day) for day, *_ in self._finished_runs()})
+
+    def _finished_runs(self) -> list[list[str]]:
+        return [name.split(".") for name in files.list_names(self.spark, self.location(_PUBLISHED))]
 
 
 def _overwrite(rows: DataFrame, location: str, mode: str, folders_by: Sequence[str] = ()) -> None:

@@ -1,9 +1,9 @@
 """A keyed Parquet table that takes batches of changes, each exactly once and all or nothing.
 
 A batch is written to a new folder and counts only when its marker file exists, so a stop at any
-point leaves the previous state readable, and a batch costs what it changes rather than a rewrite
-of the table. Readers take each key's newest version. From time to time the versions are folded
-into a snapshot, after which older data folders are no longer read and may be expired.
+point leaves the previous state readable. Rows lie in buckets by the hash of their first key, sorted
+by key, and readers take each key's newest version. A batch reads and writes only the buckets of its
+own keys. When versions pile up in a bucket, that bucket alone is folded into a snapshot.
 
 One job writes to a table at a time.
 """
@@ -11,19 +11,23 @@ One job writes to a table at a time.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook import files
-from daybook.operators.joins import is_small, stack
+from daybook.operators.joins import is_small
 from daybook.scratch import materialize
+from daybook.session import shuffle_partitions
 from daybook.sinks.output import Output
 
+MAX_BUCKETS = 1_024
+
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
 
@@ -34,6 +38,7 @@ class _Commit(NamedTuple):
     number: str
     kind: str
     folder: str
+    buckets: str
     batch: str
 
 
@@ -42,25 +47,39 @@ def _escaped(batch: str) -> str:
     return quote(batch, safe="").replace("-", "%2D")
 
 
+def buckets_for_users(output: Output) -> int:
+    """For a table that grows with the users: as many buckets as the cluster is set up for."""
+    return min(shuffle_partitions(output.spark), MAX_BUCKETS)
+
+
 class UpsertTable:
     """A table in an output location whose rows are inserted, updated and removed by key.
 
     Args:
         schema: the table's columns as DDL.
         keys: the columns that identify a row; never null.
-        snapshot_every: how many batches may pile up before they are folded into a snapshot.
+        snapshot_every: how many batches may pile up in a bucket before it is folded.
+        buckets: for a new table. A stored one keeps the number that it was created with.
     """
 
     def __init__(
-        self, output: Output, name: str, schema: str, keys: Sequence[str], snapshot_every: int = 16
+        self,
+        output: Output,
+        name: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int = 16,
+        buckets: int = 1,
     ) -> None:
         self._spark = output.spark
         self._path = output.location(name)
+        self._data = output.location(name, "data")
         self._markers = output.location(name, "commits")
         self._schema = StructType.fromDDL(schema)
-        self._stored_schema = StructType.fromDDL(f"{schema}, removed boolean")
+        self._stored_schema = StructType.fromDDL(f"{schema}, removed boolean, commit int")
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._buckets = next((int(commit.buckets) for commit in self._commits()), buckets)
 
     @property
     def checkpoint_location(self) -> str:
@@ -73,19 +92,14 @@ class UpsertTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``matching``, only those that share its values of key columns.
 
-        Versions are narrowed before they are compared, so reading the keys of a small batch
-        shuffles little, however large the table is.
+        Those must include the first key. Only their buckets are read, and versions are narrowed
+        before they are compared, so the keys of a small batch cost little however large the table.
         """
-        commits = self._live_commits()
-        versions = stack(*map(self._versions, commits or [None]))
-        if commits and matching is not None:
-            wanted = F.broadcast(matching) if is_small(matching) else matching
-            versions = versions.join(wanted, matching.columns, "left_semi")
-        if len(commits) > 1:
-            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("commit"))
-            is_newest = F.row_number().over(newest_first) == 1
-            versions = versions.withColumn("is_newest", is_newest).where("is_newest")
-        return versions.where(~F.col("removed").eqNullSafe(True)).select(*self._schema.names)
+        live = self._live_folders()
+        if live and matching is not None and self._buckets > 1:
+            touched = {bucket for (bucket,) in matching.select(self._bucket()).distinct().collect()}
+            live = {bucket: live[bucket] for bucket in touched & live.keys()}
+        return self._newest(list(live.values()), matching)
 
     def upsert(self, batch: str, changes: DataFrame) -> None:
         """Apply a batch with at most one row per key, unless one of that name was applied.
@@ -95,8 +109,10 @@ class UpsertTable:
         if self.has_batch(batch):
             return
         self._commit(_CHANGES, batch, changes)
-        if len(self._live_commits()) > self._snapshot_every:
-            self._commit(_SNAPSHOT, batch, self.read())
+        live = self._live_folders().items()
+        piled_up = {bucket: own for bucket, own in live if len(own) > self._snapshot_every}
+        if piled_up:
+            self._commit(_SNAPSHOT, batch, self._newest(list(piled_up.values())), piled_up)
 
     def merge(self, batch: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Fold a batch into the table, unless one of that name was applied.
@@ -106,30 +122,72 @@ class UpsertTable:
         """
         if self.has_batch(batch):
             return
-        if self._live_commits():
+        if self._commits():
             rows = materialize(rows)
             rows = rows.unionByName(self.read(matching=rows.select(*self._keys)))
         self.upsert(batch, combine(rows))
 
-    def _commit(self, kind: str, batch: str, rows: DataFrame) -> None:
-        number = max((int(commit.number) for commit in self._live_commits()), default=0) + 1
-        commit = _Commit(f"{number:010d}", kind, uuid.uuid4().hex, _escaped(batch))
+    def superseded(self) -> list[str]:
+        """The folders that snapshots have replaced.
+
+        Nothing here removes them, because a reader that started earlier may still need them. A
+        retention job can, once its longest query has had time to end.
+        """
+        live = {folder for own in self._live_folders().values() for folder in own}
+        return [folder for _, _, folder in self._committed_folders() if folder not in live]
+
+    def _bucket(self) -> Column:
+        key = self._schema[self._keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), self._buckets).alias("bucket")
+
+    def _newest(self, buckets: list[list[str]], matching: DataFrame | None = None) -> DataFrame:
+        folders = [folder for own in buckets for folder in own]
+        versions = self._spark.read.schema(self._stored_schema).parquet(
+            *folders, recursiveFileLookup=True
+        )
+        if folders and matching is not None:
+            wanted = matching.hint("broadcast" if is_small(matching) else "merge")
+            versions = versions.join(wanted, matching.columns, "left_semi")
+        if len(folders) > len(buckets):
+            newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("commit"))
+            is_newest = F.row_number().over(newest_first) == 1
+            versions = versions.withColumn("is_newest", is_newest).where("is_newest")
+        return versions.where(~F.col("removed").eqNullSafe(True)).select(*self._schema.names)
+
+    def _commit(self, kind: str, batch: str, rows: DataFrame, folded: Iterable[int] = ()) -> None:
+        number, name = len(self._commits()) + 1, uuid.uuid4().hex
+        commit = _Commit(f"{number:010d}", kind, name, str(self._buckets), _escaped(batch))
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
-        rows.select(*typed).write.parquet(files.join(self._path, "data", commit.folder))
+        rows = rows.withColumn("commit", F.lit(number)).select(*typed, self._bucket())
+        if self._buckets > 1:
+            rows = rows.hint("rebalance", "bucket")
+        folder = files.join(self._data, name)
+        rows.sortWithinPartitions("bucket", *self._keys).write.parquet(folder, partitionBy="bucket")
+        for bucket in folded:
+            # A bucket whose rows were all removed still needs its folder in the snapshot.
+            files.create_marker(self._spark, files.join(folder, f"bucket={bucket}", "_folded"))
         files.create_marker(self._spark, files.join(self._markers, "-".join(commit)))
 
-    def _live_commits(self) -> list[_Commit]:
-        """The commits back to the latest snapshot, newest first."""
-        commits = []
-        for name in files.names_from_last(self._spark, self._markers):
-            commits.append(_Commit(*name.split("-")))
-            if commits[-1].kind == _SNAPSHOT:
-                break
-        return commits
-
-    def _versions(self, commit: _Commit | None) -> DataFrame:
-        paths = [files.join(self._path, "data", commit.folder)] if commit else []
-        rows = self._spark.read.schema(self._stored_schema).parquet(*paths)
-        return rows.withColumn("commit", F.lit(int(commit.number) if commit else 0))
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split("-")) for name in files.list_names(self._spark, self._markers)]
+
+    def _committed_folders(self) -> list[tuple[_Commit, int, str]]:
+        """Each folder of a bucket, with its commit and the bucket's number, oldest first."""
+        commits = {commit.folder: commit for commit in self._commits()}
+        stored = files.list_names(self._spark, self._data, "*/bucket=*")
+        return sorted(
+            (commits[name], int(bucket), files.join(self._data, name, f"bucket={bucket}"))
+            for name, bucket in (folder.split("/bucket=") for folder in stored)
+            if name in commits
+        )
+
+    def _live_folders(self) -> dict[int, list[str]]:
+        """By bucket, its folders from its latest snapshot on."""
+        live = defaultdict(list)
+        for commit, bucket, folder in self._committed_folders():
+            if commit.kind == _SNAPSHOT:
+                live[bucket].clear()
+            live[bucket].append(folder)
+        return live

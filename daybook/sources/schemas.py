@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -124,27 +125,32 @@ def ddl(table: str) -> str:
     return ", ".join(f"{column} {declared}" for column, declared in SCHEMAS[table].items())
 
 
-def conform(rows: DataFrame, table: str) -> DataFrame:
+def conform(rows: DataFrame, table: str, columns: Mapping[str, str] | None = None) -> DataFrame:
     """The table's declared columns with their declared types; other columns are left out.
 
+    Args:
+        columns: names and types to ask for instead of the declared ones.
+
     Raises:
         SchemaError: naming every column that is missing or incompatible.
     """
     stored_types = {column.lower(): stored for column, stored in rows.dtypes}
-    problems = []
-    for column, declared in SCHEMAS[table].items():
-        if column not in stored_types:
+    problems, casts = [], []
+    for column, declared in (SCHEMAS[table] if columns is None else columns).items():
+        stored = stored_types.get(column.lower())
+        if stored is None:
             problems.append(f"{table}.{column} is missing")
-        elif not re.fullmatch(_ACCEPTED[declared], stored_types[column]):
-            problems.append(f"{table}.{column} is {stored_types[column]}, not {declared}")
+        elif not is_accepted(stored, declared):
+            problems.append(f"{table}.{column} is {stored}, not {declared}")
+        quoted = "`" + column.replace("`", "``") + "`"
+        casts.append(f"CAST({_in_utc(quoted, stored)} AS {declared}) AS {quoted}")
     if problems:
         raise SchemaError("; ".join(problems))
-    return rows.selectExpr(
-        *(
-            f"CAST({_in_utc(column, stored_types[column])} AS {declared}) AS {column}"
-            for column, declared in SCHEMAS[table].items()
-        )
-    )
+    return rows.selectExpr(*casts)
+
+
+def is_accepted(stored: str, declared: str) -> bool:
+    return re.fullmatch(_ACCEPTED[declared], stored) is not None
 
 
 def _in_utc(column: str, stored: str) -> str:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+import re
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial, reduce
@@ -15,10 +16,15 @@ from pyspark.sql import functions as F
 from daybook import files
 from daybook.functions.event_kinds import KINDS
 from daybook.session import side_by_side
-from daybook.sources.schemas import SCHEMAS, conform, ddl
+from daybook.sources.schemas import SCHEMAS, conform, ddl, is_accepted
 
 # Columns by which a growing table is split among parallel database reads, best first.
 _SPLIT_COLUMNS = ("loaded_at", "payload_id", "request_id", "visitor_id")
+_SPLIT_COLUMNS += ("signup_date", "status_date")
+
+# To find a column's quantiles, the database counts the rows below this many values per query.
+_PROBES_PER_QUERY = 128
+_MAX_PROBE_QUERIES = 12
 
 
 @dataclass(frozen=True)
@@ -37,6 +43,18 @@ class Folder:
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.format(self.format).load(self._location(table))
 
+    def list_files(self, spark: SparkSession, table: str) -> DataFrame:
+        """``(path, version)`` of a table's files. A file that is rewritten has another version."""
+        found = spark.read.load(self._location(table), "binaryFile", recursiveFileLookup=True)
+        return found.select("path", F.xxhash64("modificationTime", "length").alias("version"))
+
+    def read_files(self, spark: SparkSession, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of ``list_files``."""
+        location = self._location(table)
+        base = location if files.is_folder(spark, location) else self.path
+        patterns = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        return spark.read.load(patterns, self.format, basePath=base)
+
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
         location = self._location(table)
         is_folder = files.is_folder(spark, location)
@@ -90,33 +108,62 @@ class Database:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         name = self.names.get(table, table)
-        whole = conform(self._query(spark, name), table)
-        column = next((column for column in _SPLIT_COLUMNS if column in SCHEMAS[table]), None)
-        return self._query(spark, name, self._slices(spark, name, column)) if column else whole
+        whole, declared = self._query(spark, name), SCHEMAS[table]
+        stored = {column.lower(): kind for column, kind in whole.dtypes}
+        for column in _SPLIT_COLUMNS:
+            if column in declared and is_accepted(stored.get(column, ""), declared[column]):
+                return self._query(spark, name, self._slices(spark, name, column))
+        return whole
 
     def read_stream(self, spark: SparkSession, table: str) -> DataFrame:
         raise ValueError(f"{table} cannot be streamed over JDBC; use files or a catalog table")
 
     def _slices(self, spark: SparkSession, name: str, column: str) -> list[str] | None:
-        """Conditions that cut a column's range into equal parts and together match every row."""
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}) bounds"
-        low, high = self._query(spark, bounds).first()
-        if low == high or self.connections < 2:
+        """Conditions that each match about as many rows, and together match every row."""
+        cuts = [_literal(point) for point in self._quantiles(spark, name, column)]
+        if not cuts:
             return None
-        steps = range(1, self.connections)
-        points = sorted({low + (high - low) * step // self.connections for step in steps})
-        cuts = [f"'{point}'" if isinstance(point, date) else str(point) for point in points]
         return [
             f"{column} < {cuts[0]} OR {column} IS NULL",
             *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(cuts)),
             f"{column} >= {cuts[-1]}",
         ]
 
+    def _quantiles(self, spark: SparkSession, name: str, column: str) -> list:
+        """Values that share a column's rows out evenly, whatever its gaps and outliers.
+
+        The database counts the rows below some values, in SQL that every dialect has, and then
+        below more values wherever too many rows lie between two of them.
+        """
+        figures = f"MIN({column}) AS low, MAX({column}) AS high, COUNT({column}) AS filled"
+        low, high, rows = self._query(spark, f"(SELECT {figures} FROM {name}) bounds").first()
+        if low == high or self.connections < 2:
+            return []
+        below, share = {low: 0, high: int(rows)}, int(rows) / self.connections
+        for _ in range(_MAX_PROBE_QUERIES):
+            crowded = [(a, b) for a, b in pairwise(sorted(below)) if below[b] - below[a] > share]
+            steps = max(2, _PROBES_PER_QUERY // max(len(crowded), 1))
+            inside = {a + (b - a) * step // steps for a, b in crowded for step in range(1, steps)}
+            if not (probes := sorted(inside - below.keys())):
+                break
+            figures = ", ".join(
+                f"COUNT(CASE WHEN {column} < {_literal(probe)} THEN 1 END) AS below_{number}"
+                for number, probe in enumerate(probes)
+            )
+            counts = self._query(spark, f"(SELECT {figures} FROM {name}) counts").first()
+            below.update(zip(probes, map(int, counts)))
+        wanted = (share * part for part in range(1, self.connections))
+        return sorted({min(below, key=lambda point: abs(below[point] - goal)) for goal in wanted})
+
     def _query(self, spark: SparkSession, name: str, slices: list[str] | None = None) -> DataFrame:
         properties = {"preferTimestampNTZ": "true", "fetchsize": "10000", **self.properties}
         return spark.read.jdbc(self.url, name, predicates=slices, properties=properties)
 
 
+def _literal(value: object) -> str:
+    return f"'{value}'" if isinstance(value, date) else str(value)
+
+
 # A plain path stands for a folder of Parquet tables.
 Source = str | os.PathLike | Folder | Catalog | Database
 
@@ -127,15 +174,27 @@ class Tables:
     def __init__(self, spark: SparkSession, source: Source, streaming: bool = False) -> None:
         if isinstance(source, str | os.PathLike):
             source = Folder(os.fspath(source))
+        self.source = source
         self._spark = spark
         self._read = source.read_stream if streaming else source.read
+        self._stored: dict[str, DataFrame] = {}
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._opened:
-            self._opened[table] = conform(self._read(self._spark, table), table)
+            self._opened[table] = conform(self.stored(table), table)
         return self._opened[table]
 
+    def select(self, table: str, *columns: str) -> DataFrame:
+        """Some declared columns of a table. Its others do not matter, present or absent."""
+        return conform(self.stored(table), table, {name: SCHEMAS[table][name] for name in columns})
+
+    def stored(self, table: str) -> DataFrame:
+        """A table as it is stored, unchecked and with all its columns."""
+        if table not in self._stored:
+            self._stored[table] = self._read(self._spark, table)
+        return self._stored[table]
+
     def check(self, *tables: str) -> Tables:
         """Open tables now, so that a job fails on a mismatch before it has done any work."""
         side_by_side(self._spark, *(partial(self.__getitem__, table) for table in tables))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.operators.messages import chat, payloads
 from daybook.scratch import materialize
-from daybook.sinks.alerts import record_alerts
+from daybook.sinks.alerts import alert_on_failure, record_alerts
 from daybook.sinks.output import Output
 from daybook.sinks.upsert import UpsertTable
 from daybook.sources.tables import Source, Tables
@@ -28,8 +28,16 @@ def stream_report_outbox(
     A payload that is unreadable, older or delivered again never replaces a message.
     """
     target = Output(spark, output)
-    table = UpsertTable(target, "current_messages", _SCHEMA, _KEYS)
-    parsed = payloads.parse(Tables(spark, source, streaming=True)["payloads"])
+    with alert_on_failure(target, "stream_report_outbox", "payloads"):
+        return _queue_arrivals(Tables(spark, source, streaming=True)["payloads"], target, interval)
+
+
+def current_messages_table(output: Output) -> UpsertTable:
+    return UpsertTable(output, "current_messages", _SCHEMA, _KEYS)
+
+
+def _queue_arrivals(deliveries: DataFrame, target: Output, interval: str | None) -> DataFrame:
+    table, parsed = current_messages_table(target), payloads.parse(deliveries)
     unaddressed = F.isnull("sender_id") | F.isnull("report_day")
     cause = F.coalesce("cause", F.when(unaddressed, "the sender or the report day is missing"))
     messages = chat.render(parsed, *_KEYS, "sent_at", "payload_id").withColumn("cause", cause)

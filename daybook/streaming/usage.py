@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.dates import DEFAULT_DATES, DayRange, ReportDates
+from daybook.operators.joins import possibly_matching
 from daybook.operators.usage import spells, totals
 from daybook.scratch import materialize
 from daybook.sinks.output import Output
-from daybook.sinks.upsert import UpsertTable
+from daybook.sinks.upsert import UpsertTable, buckets_for_users
 from daybook.sources.tables import Source, Tables
 from daybook.streaming.runner import run_into
 
@@ -43,7 +44,8 @@ def stream_segment_usage(
 
     def count_in(batch: str, events: DataFrame) -> None:
         current = Tables(spark, source)
-        config = (current[static] for static in ("segment_members", "dim_segment", "dim_target"))
+        members = possibly_matching(current["segment_members"], events.select("visitor_id"))
+        config = members, current["dim_segment"], current["dim_target"]
         table.merge(batch, totals.daily_target_totals(events, *config, open_ended), add_up)
 
     events = Tables(spark, source, streaming=True).events().drop("loaded_at")
@@ -60,8 +62,10 @@ def stream_visitor_spells(
 
     A spell ends when more than seven days pass before the next active day.
     """
-    keys = ["visitor_id", "first_day"]
-    table = UpsertTable(Output(spark, output), "visitor_spells", spells.SPELLS_SCHEMA, keys)
+    target, keys = Output(spark, output), ["visitor_id", "first_day"]
+    table = UpsertTable(
+        target, "visitor_spells", spells.SPELLS_SCHEMA, keys, buckets=buckets_for_users(target)
+    )
 
     def unite_with_stored(batch: str, events: DataFrame) -> None:
         arrived = materialize(spells.single_day_spells(events))

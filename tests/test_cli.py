@@ -33,6 +33,14 @@ def test_the_result_of_a_query_is_stored_under_its_name(spark, warehouse, output
     assert spark.read.parquet(output.location("kpi_snapshot")).first()[:2] == ("01/01/2024", 5)
 
 
+def test_the_extracts_settings_are_described_in_a_file(spark, warehouse, output, tmp_path):
+    settings = tmp_path / "settings.json"
+    settings.write_text(json.dumps({"counters": ["trials"]}))
+    warehouse.add("stats_daily", ("2024-01-01", 5, 3))
+    run("kpi_snapshot", warehouse, output, "--as-of", "2024-01-02", "--settings", str(settings))
+    assert spark.read.parquet(output.location("kpi_snapshot")).collect() == [("01/01/2024", 3)]
+
+
 def test_catching_up_takes_a_range_of_days(warehouse, output):
     warehouse.add("stats_daily", ("2024-01-01", 5))
     run("catch_up", warehouse, output, "--first-as-of", "2024-01-02", "--as-of", "2024-01-03")
@@ -54,7 +62,7 @@ def test_an_export_is_staged_and_then_merged(output, tmp_path):
     cli.main(
         ["merge_statuses", "--source", output.location("staged"), "--batch", "1", *into_output]
     )
-    assert loading.subscriber_status_table(output).read().first()[:2] == ("a", "None")
+    assert loading.merged_statuses(output, day("2024-03-31")).first()[:2] == ("a", "None")
 
 
 def test_a_database_is_described_in_a_file(spark, output, tmp_path):

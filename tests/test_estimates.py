@@ -33,7 +33,6 @@ def test_summaries_stay_small_and_those_of_separate_loads_can_be_united(spark):
             "string(id) AS email",
             "'Canceled' AS status",
             "DATE '2024-03-30' AS status_date",
-            "TIMESTAMP_NTZ '2024-03-30' AS loaded_at",
         )
 
     summaries = churn.daily_summaries(load(0, 300_000)).union(
@@ -44,7 +43,15 @@ def test_summaries_stay_small_and_those_of_separate_loads_can_be_united(spark):
     assert [row["estimate"] for row in estimates.collect()] == [close_to(500_000)] * 3
 
 
-def test_a_later_run_adds_new_loads_without_rereading_the_history(spark, warehouse, output):
+def test_a_later_run_reads_every_new_file_and_no_other(spark, warehouse, output, monkeypatch):
+    read, daily_summaries = [], churn.daily_summaries
+
+    def counted(records):
+        read.append(records.count())
+        return daily_summaries(records)
+
+    monkeypatch.setattr(churn, "daily_summaries", counted)
+
     def canceled():
         estimates = subscriptions.churn_stats_approx(spark, warehouse.path, output=output.path)
         return estimates.where("measure = 'canceled' AND period = 'all'").first()["estimate"]
@@ -53,8 +60,9 @@ def test_a_later_run_adds_new_loads_without_rereading_the_history(spark, warehou
     warehouse.add("signup_churn", ("", "Canceled", None, "2024-03-05"))
     assert canceled() == 2
     warehouse.add("signup_churn", ("rest of that load", "Canceled", None, "2024-03-05"))
-    warehouse.add("signup_churn", ("in the history only", "Canceled", None, "2024-03-02"))
-    assert canceled() == 3
+    warehouse.add("signup_churn", ("stamped before the last run", "Canceled", None, "2024-03-02"))
+    assert canceled() == canceled() == 4
+    assert read == [2, 2]
 
 
 def test_reach_estimates(spark, source):

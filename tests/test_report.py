@@ -10,10 +10,12 @@ import pytest
 
 from daybook.dates import DayRange, ReportDates
 from daybook.operators.messages import payloads
-from daybook.plans import coupons, report, usage
+from daybook.plans import coupons, messages, report, usage
+from daybook.settings import ExtractSettings
 from daybook.sinks.alerts import read_alerts
 from daybook.sinks.output import Output
 from daybook.sources.schemas import SchemaError
+from daybook.streaming.outbox import stream_report_outbox
 from tests.comparison import assert_same_rows
 from tests.warehouse import day
 
@@ -25,6 +27,7 @@ Stats for 03/30/2024
    ○  Total Active Trial Users without a coupon: 20
    ○  Total Active Trial Users with a coupon: 18"""
 
+REPORT_TABLES = ("metrics", "payload", "views", "clicks", "daily_outbox")
 DUE_RUNS = DayRange(date(2024, 3, 29), date(2024, 3, 31))
 
 
@@ -68,12 +71,21 @@ def product(warehouse):
     )
 
 
-def stored(output, table):
-    return output.spark.read.parquet(output.location(table))
+def files_of(output, report_day):
+    metrics = output.published("metrics").inputFiles()
+    return {file for file in metrics if report_day in file} or pytest.fail("nothing is published")
 
 
-def files_of(output, *names):
-    return sorted(Path(output.location(*names)).rglob("*.parquet"))
+def fail_writing(patch, *parts):
+    """Make a run fail when it writes to a folder whose path has all the parts."""
+    stage = Output._stage
+
+    def failing(self, folder, rows):
+        if set(parts) <= set(folder.split("/")):
+            raise ConnectionError("outage")
+        return stage(self, folder, rows)
+
+    patch.setattr(Output, "_stage", failing)
 
 
 def test_the_latest_snapshot_wins_and_then_its_greatest_counters(spark, warehouse):
@@ -96,25 +108,25 @@ def test_views_and_clicks_come_in_configured_order(spark, product):
 
 def test_the_report_publishes_all_its_tables(spark, product, output):
     report.daily_report(spark, product.path, output=output.path)
-    assert stored(output, "metrics").count() == 38 + 4 * 4
-    assert stored(output, "views").count() == 6
-    assert stored(output, "clicks").count() == 4
-    assert json.loads(stored(output, "payload").first()["payload"])["VIP_conversion_rate"] == 12.5
-    assert json.loads(stored(output, "daily_outbox").first()["body"]) == {"text": MESSAGE}
+    assert output.published("metrics").count() == 38 + 4 * 4
+    assert output.published("views").count() == 6
+    assert output.published("clicks").count() == 4
+    assert json.loads(output.published("payload").first()["payload"])["VIP_conversion_rate"] == 12.5
+    assert json.loads(output.published("daily_outbox").first()["body"]) == {"text": MESSAGE}
     assert read_alerts(output).isEmpty()
 
 
 def test_a_rerun_replaces_its_own_day_only(spark, product, output):
     report.daily_report(spark, product.path, ReportDates(date(2024, 3, 30)), output.path)
-    other_day = files_of(output, "metrics", "report_day=2024-03-29")
+    other_day = files_of(output, "2024-03-29")
     first = report.daily_report(spark, product.path, output=output.path).collect()
     product.add("page_events", (2, "silent", "2024-03-01", 6))
     second = report.daily_report(spark, product.path, output=output.path).collect()
 
     assert len(second) == len(first)
     assert {(row["key"], row["long_value"]) for row in set(second) - set(first)} == {("Tablet", 6)}
-    assert files_of(output, "metrics", "report_day=2024-03-29") == other_day
-    assert stored(output, "daily_outbox").count() == 2
+    assert files_of(output, "2024-03-29") == other_day
+    assert output.published("daily_outbox").count() == 2
 
 
 @pytest.mark.parametrize("job", [report.daily_report, report.daily_metrics])
@@ -157,22 +169,15 @@ def test_the_payload_holds_exactly_the_metrics(spark, odd_source):
 
 def test_catching_up_after_a_stop_equals_undisturbed_runs(spark, product, output, monkeypatch):
     product.add("trial_signups", ("SAVE", "2024-03-01", "late", 1, "2024-03-30"))
-    replace_day = Output.replace_day
-
-    def stop_halfway_through_second_day(self, table, rows, report_day):
-        if (table, report_day) == ("payload", day("2024-03-29")):
-            raise ConnectionError("outage")
-        return replace_day(self, table, rows, report_day)
-
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Output, "replace_day", stop_halfway_through_second_day)
+        fail_writing(patch, "2024-03-29", "payload")
         report.catch_up(spark, product.path, DUE_RUNS, output.path)
     assert {row[0] for row in report.metrics_history(output).collect()} == {day("2024-03-28")}
-    finished_day = files_of(output, "metrics", "report_day=2024-03-28")
+    finished_day = files_of(output, "2024-03-28")
 
     history = report.catch_up(spark, product.path, DUE_RUNS, output.path)
     assert_same_rows(history.collect(), report.catch_up(spark, product.path, DUE_RUNS).collect())
-    assert files_of(output, "metrics", "report_day=2024-03-28") == finished_day
+    assert files_of(output, "2024-03-28") == finished_day
     signups = history.where("key = 'all_total_new_signups'").orderBy("report_day")
     assert [row["long_value"] for row in signups.collect()] == [0, 0, 1]
 
@@ -188,3 +193,69 @@ def test_catching_up_skips_a_day_without_a_snapshot(spark, product, output):
     history = report.catch_up(spark, product.path, runs, output.path)
     assert {row["report_day"] for row in history.collect()} == {day("2024-03-20")}
     assert [row["subject"] for row in read_alerts(output).collect()] == ["report of 2024-03-19"]
+
+
+def test_a_day_appears_whole_or_stays_as_it_was(spark, product, output, monkeypatch):
+    def visible():
+        return [output.published(table, "report_day date").inputFiles() for table in REPORT_TABLES]
+
+    for total in (1400, 1500):
+        product.add("stats_daily", ("2024-03-30", total))
+        before = visible()
+        for table in REPORT_TABLES:
+            with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+                fail_writing(patch, table)
+                report.daily_report(spark, product.path, output=output.path)
+            assert visible() == before
+        report.daily_report(spark, product.path, output=output.path)
+        [message] = output.published("daily_outbox").collect()
+        assert message["text"] == MESSAGE.replace("1200", str(total))
+
+
+def test_a_very_long_code_still_gives_the_six_lines(spark, product):
+    code = "x" * 50_001
+    product.add("coupon_activity", (code, "z")).add("coupon_rates", (code, 1, 0, "0"))
+    text = report.report_text(spark, product.path).first()["text"]
+    assert text == MESSAGE.replace(": 5", ": 6").replace(": 18", ": 19")
+
+
+def test_the_notifying_job_works_from_what_the_extract_delivered(spark, product, output, tmp_path):
+    def queued():
+        notified = messages.report_outbox(spark, output.location("inbox"), str(tmp_path / "chat"))
+        return sorted(row["text"] for row in notified.collect())
+
+    for _ in range(2):
+        report.daily_metrics(spark, product.path, output=output.path)
+    assert queued() == [report.report_text(spark, product.path).first()["text"]] == [MESSAGE]
+
+    product.add("stats_daily", ("2024-03-30", 1201))
+    report.daily_metrics(spark, product.path, output=output.path)
+    assert queued() == [MESSAGE, MESSAGE.replace("1200", "1201")]
+
+
+def test_the_extract_needs_only_the_columns_it_reads_and_takes_settings(spark, product, tmp_path):
+    narrow = {
+        "stats_daily": pa.table({"SEATS": [7]}),
+        "signup_churn": pa.table({"email": ["a"], "status": ["Gone"], "status_date": [date.max]}),
+        "trial_signups": pa.table({"coupon_code": ["-"], "signup_date": [day("2024-03-30")]}),
+        "coupon_activity": pa.table({"coupon_code": ["VIP"], "email": ["a"]}),
+        "coupon_rates": pq.read_table(product.folder("coupon_rates")),
+    }
+    for name, table in narrow.items():
+        pq.write_table(table, tmp_path / f"{name}.parquet")
+
+    settings = ExtractSettings({"canceled": "Gone"}, no_coupon="-", counters=["seats"])
+    metrics = report.daily_metrics(spark, tmp_path, settings=settings)
+    values = dict(metrics.select("key", "long_value").collect())
+    assert (len(values), values["seats"], values["churn_canceled_all"]) == (26 + 4, 7, 1)
+    assert values["all_new_signups_without_coupon"] == 1
+    with pytest.raises(SchemaError, match="stats_daily.total is missing"):
+        report.daily_metrics(spark, tmp_path)
+
+
+@pytest.mark.parametrize("job", [report.payload_json, messages.report_outbox, stream_report_outbox])
+def test_a_job_without_input_records_an_alert_and_fails(spark, output, tmp_path, job):
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        job(spark, tmp_path / "nowhere", output=output.path)
+    [alert] = read_alerts(output).collect()
+    assert alert["job"] == job.__name__ and "nowhere" in alert["cause"]

@@ -10,7 +10,7 @@ from daybook import files, scratch
 from daybook.dates import DEFAULT_DATES, DayRange
 from daybook.operators.subscriptions import timeline
 from daybook.operators.usage import totals
-from daybook.plans import loading, usage
+from daybook.plans import loading, privacy, usage
 from daybook.sinks.output import Output
 from daybook.sinks.upsert import UpsertTable
 from daybook.sources.tables import Tables
@@ -43,6 +43,11 @@ def test_a_history_keeps_the_days_outside_the_range(spark, output):
     stored = spark.read.parquet(output.location("history")).select("day", "version")
     assert sorted(stored.collect()) == sorted(expected.items())
 
+    cleared = DayRange(day("2024-01-30"), day("2024-02-02"))
+    assert output.replace_range("history", stored.limit(0), "day", cleared).isEmpty()
+    left = spark.read.parquet(output.location("history")).select("day", "version")
+    assert dict(left.collect()) == {key: expected[key] for key in expected.keys() - set(cleared)}
+
 
 def changes(spark, values):
     return spark.sql(f"SELECT * FROM VALUES {values} AS rows(key, value, removed)")
@@ -59,6 +64,42 @@ def test_upserts_insert_update_remove_and_ignore_replays(spark, output, snapshot
     assert sorted(table.read().collect()) == [(1, "b"), (3, "c"), (4, None)]
 
 
+def test_a_batch_reads_and_rewrites_only_its_own_buckets(spark, output):
+    def opened(buckets):
+        return UpsertTable(output, "table", "key int, value string", ["key"], 2, buckets)
+
+    opened(8).upsert("all", spark.range(100).selectExpr("id AS key", "'a' AS value"))
+    table = opened(3)
+    original = set(table.read().inputFiles())
+    assert len(original) == 8
+    assert len(table.read(matching=spark.sql("SELECT 7 AS key")).inputFiles()) == 1
+
+    for value in "bc":
+        table.upsert(value, changes(spark, f"(7, '{value}', false)"))
+    live = set(table.read().inputFiles())
+    assert (len(live), len(live & original)) == (8, 7)
+    assert dict(table.read().collect()) == dict.fromkeys(range(100), "a") | {7: "c"}
+    assert len(table.superseded()) == 3
+    assert not any(f"{folder}/" in file for folder in table.superseded() for file in live)
+
+
+def test_a_bucket_whose_rows_were_all_removed_stays_empty(spark, output):
+    table = UpsertTable(output, "table", "key int, value string", ["key"], snapshot_every=1)
+    table.upsert("in", changes(spark, "(1, 'a', false)"))
+    table.upsert("out", changes(spark, "(1, null, true)"))
+    assert table.read().isEmpty() and len(table.superseded()) == 2
+
+
+def test_a_cancellation_loaded_before_its_date_takes_effect_on_it(spark, warehouse, output):
+    warehouse.add("signup_churn", ("a", "Conversion", "2024-03-01"), ("a", "Canceled", "2024-04-05"))
+    assert loading.merge_statuses(spark, warehouse.path, "1", output=output.path).first()[1:3] == (
+        "Conversion",
+        day("2024-03-01"),
+    )
+    [later] = loading.merged_statuses(output, day("2024-04-06")).collect()
+    assert (later["status"], later["first_date"]) == ("Canceled", day("2024-03-01"))
+
+
 def thirds(rows):
     return [(str(part), rows.where(F.day("loaded_at") % 3 == part)) for part in range(3)]
 
@@ -92,7 +133,7 @@ def test_the_order_of_status_loads_does_not_matter(spark, odd_source):
         output = Output(spark)
         for batch, load in loads:
             loading.merge_status_load(output, batch, load, as_of)
-        assert_same_rows(loading.subscriber_status_table(output).read().collect(), expected)
+        assert_same_rows(loading.merged_statuses(output, as_of).collect(), expected)
 
 
 def test_loading_events_again_stores_each_row_once(spark, warehouse, output):
@@ -111,6 +152,29 @@ def test_an_export_of_segment_events_replaces_the_earlier_one(spark, odd_source,
     assert usage.segment_events(spark, warehouse.path, output=output.path).isEmpty()
 
 
+def test_any_segment_name_survives_the_export(spark, warehouse, output):
+    names = ["", "__HIVE_DEFAULT_PARTITION__", "a/b", "a=b", "é" * 300, "é" * 301]
+    warehouse.add("dim_segment", *((name, "s", 0) for name in names))
+    warehouse.add("dim_target", ("Web", "page", ["p"], 0)).add("segment_members", ("s", 1))
+    warehouse.add("page_events", (1, "p", "2024-03-01", 1))
+    exported = usage.segment_events(spark, warehouse.path, output=output.path)
+    assert sorted(row["segment"] for row in exported.collect()) == names
+    assert len(files.list_names(spark, output.location("segment_events"))) == len(names)
+
+
+def test_erasure_spares_shared_devices_and_finds_nothing_the_second_time(spark, warehouse, output):
+    left = [(email, "Canceled", "2023-10-01") for email in ("gone", "back", "unclear")]
+    warehouse.add("signup_churn", *left, ("unclear", None, "2023-10-01"))
+    warehouse.add("trial_signups", *[(None, "2023-09-01", "gone", device) for device in (1, 2, 3)])
+    warehouse.add("trial_signups", (None, "2024-01-01", "back", 2), (None, None, None, 3))
+    warehouse.add("page_events", *[(device, "p") for device in (1, 1, 2, 3, None)])
+    counts = privacy.subscriber_erasure(spark, warehouse.path, output=output.path)
+    expected = [("signup_churn", 3, 1, 1), ("trial_signups", 2, 3, 1), ("page_events", 3, 2, 1)]
+    assert_same_rows(counts.where("rows_kept > 0").collect(), expected)
+    again = privacy.subscriber_erasure(spark, output.location("cleaned"))
+    assert [row["rows_erased"] for row in again.collect()] == [0] * 6
+
+
 def cluster_session(settings):
     """A stand-in for a session on a cluster, with only what ``shared_folder`` asks of it."""
     folders = [None]

@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from daybook.plans import loading
 from daybook.sources import delimited
@@ -70,6 +71,15 @@ def test_database_tables_are_read_whole_in_slices(spark, odd_source, table, slic
     assert_same_rows(read.collect(), rows.collect())
 
 
+def test_an_outlying_id_does_not_unbalance_the_slices(spark, sample_tables):
+    url = "jdbc:derby:memory:members;create=true"
+    members = Tables(spark, sample_tables)["segment_members"]
+    members.toDF("SEGMENT_ID", "VISITOR_ID").write.jdbc(url, "segment_members")
+    read = Tables(spark, Database(url, connections=32))["segment_members"]
+    sizes = dict(read.groupBy(F.spark_partition_id()).count().collect()).values()
+    assert sum(sizes) == members.count() and max(sizes) <= 3 * sum(sizes) / 32
+
+
 def test_the_staged_copies_are_a_source_with_the_same_rows(spark, odd_source, output):
     loading.warehouse_scan(spark, odd_source, output.path)
     staged, original = Tables(spark, output.location("staged")), Tables(spark, odd_source)
