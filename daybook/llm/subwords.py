@@ -24,6 +24,14 @@ HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 TELLING_FEATURES = 4096
 COMMON_FEATURES = 64
 
+# A feature is telling if it is more than this many times as frequent with label 1, by a log
+# likelihood ratio that amounts to three standard deviations.
+TELLING_ODDS = 3
+TELLING_SURPRISE = 4.5
+
+# A text that repeats a word vouches for it no more often than this.
+USES_PER_TEXT = 2
+
 _FOLD = bytes.maketrans(
     (ascii_uppercase + punctuation).encode(), (ascii_lowercase + " " * len(punctuation)).encode()
 )
@@ -72,24 +80,26 @@ def feature_rows(words: pa.Array, features: np.ndarray) -> pa.ListArray:
 def choose_features(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the features that get a vector, and the log odds of label 1 that each adds.
 
-    A feature is telling if a likelihood-ratio test says so, allowing for how many were tested.
-    Vectors for the other rare features would only let a model memorise its examples.
+    Other rare features get none, because they would only let a model memorise its examples.
     """
+    word_uses = np.zeros((2, len(words.distinct)))
+    for text, label in enumerate(labels):
+        own, counts = np.unique(words.of_text(text), return_counts=True)
+        word_uses[label, own] += np.minimum(counts, USES_PER_TEXT)
+
     features, evidence = [], []
     for owner, hashes in _hashed_features(words.distinct):
         coded = pa.array(hashes).dictionary_encode()
-        by_word = _by_owner(owner, coded.indices.to_numpy(), len(words.distinct))
-        texts_with = np.zeros((2, len(coded.dictionary)))
-        for text, label in enumerate(labels):
-            texts_with[label][by_word.take(np.unique(words.of_text(text))).values.to_numpy()] += 1
-
-        texts = texts_with.sum(axis=0)
-        shares = (texts_with.sum(axis=1, keepdims=True) + 1) / (texts.sum() + 2)
-        surprise = (texts_with * np.log(np.maximum(texts_with, 1) / (shares * texts))).sum(axis=0)
-        log_odds = np.diff(np.log(texts_with / shares + 1), axis=0)[0]
-        is_telling = (log_odds > 0) & (surprise > np.log1p(np.count_nonzero(texts > 2)))
+        by_label = np.stack([np.bincount(coded.indices, own[owner]) for own in word_uses])
+        uses = by_label.sum(axis=0)
+        shares = (by_label.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+        borderline = shares * [[1], [TELLING_ODDS]]
+        expected = uses * borderline / borderline.sum()
+        surprise = (by_label * np.log(np.maximum(by_label, 1) / expected)).sum(axis=0)
+        log_odds = np.diff(np.log(by_label / shares + 1), axis=0)[0]
+        is_telling = (by_label[1] > expected[1]) & (surprise > TELLING_SURPRISE)
         telling = np.argsort(-surprise * is_telling, kind="stable")[:TELLING_FEATURES]
-        common = np.argsort(-texts, kind="stable")[:COMMON_FEATURES]
+        common = np.argsort(-uses, kind="stable")[:COMMON_FEATURES]
         chosen = np.union1d(telling[is_telling[telling]], common)
         features.append(coded.dictionary.to_numpy()[chosen])
         evidence.append((log_odds * is_telling)[chosen])
