@@ -15,43 +15,62 @@ from daybook.session import on_all_cores
 
 Batches = Iterator[pa.RecordBatch]
 
+# A batch holds whole texts, and at most this much of them besides its last one.
 BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
-def map_texts(
-    rows: DataFrame, task: Callable[[Batches], Batches], schema: str, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
+def in_small_batches(rows: DataFrame, key: str) -> DataFrame:
+    """Prepare rows of texts for a step in Python: on all cores, a few megabytes at a time.
+
+    Spark's own batches are several times larger, and each is held twice outside the executor's
+    heap. Their size is a setting of the session, which is made here unless the user has made it.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    return on_all_cores(rows, key)
+
+
+def map_texts(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` over rows that start with an id and have a ``text``.
 
     The task sees the id as a 64-bit integer and the text as valid UTF-8, empty where it was null.
-    A batch holds whole texts, and at most ``batch_bytes`` of them besides its last one.
     """
 
     def bounded(batches: Batches) -> Batches:
-        return task(batch[part] for batch in batches for part in _parts(batch["text"], batch_bytes))
+        yield from task(batch[part] for batch in batches for part in _parts(batch["text"]))
+        release_memory()
 
     key = rows.columns[0]
     rows = rows.withColumns({key: F.col(key).cast("long"), "text": _readable("text")})
-    return on_all_cores(rows, key).mapInArrow(bounded, schema)
+    return in_small_batches(rows, key).mapInArrow(bounded, schema)
 
 
 def per_text(text: str, compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column with one value per text. ``compute`` sees the texts as in ``map_texts``."""
 
     @F.arrow_udf(result_type)
-    def bounded(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in _parts(texts, BATCH_BYTES)])
+    def bounded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[part]) for part in _parts(texts)])
+        release_memory()
 
     return bounded(_readable(text))
 
 
+def release_memory() -> None:
+    """Give freed memory back. A Python worker outlives its task, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _readable(text: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
-def _parts(texts: pa.Array, batch_bytes: int) -> list[slice]:
+def _parts(texts: pa.Array) -> list[slice]:
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]
-    _, firsts = np.unique(starts // batch_bytes, return_index=True)
+    _, firsts = np.unique(starts // BATCH_BYTES, return_index=True)
     return [slice(first, end) for first, end in pairwise([*firsts.tolist(), len(texts)])]
 
 

@@ -15,9 +15,8 @@ from itertools import islice, pairwise
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from daybook.llm.batches import per_text
+from daybook.llm.batches import in_small_batches, per_text
 from daybook.llm.html_tree import PARAGRAPHS, Element, parse
-from daybook.session import on_all_cores
 
 # Tags, and words of a class, id or role, that mark what surrounds an article.
 FURNITURE_TAGS = frozenset(
@@ -62,7 +61,7 @@ def extract(pages: DataFrame) -> DataFrame:
     def compute(htmls: pa.Array) -> pa.Array:
         return pa.array([main_text(page) for page in htmls.to_pylist()], htmls.type)
 
-    return on_all_cores(pages, "html").withColumn("text", per_text("html", compute, "string"))
+    return in_small_batches(pages, "html").withColumn("text", per_text("html", compute, "string"))
 
 
 def main_text(page: str) -> str:

@@ -26,9 +26,6 @@ from daybook.scratch import materialize_measured
 # Token ids are stored as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
 
-# Larger batches repeat more of their words, which are encoded once per batch.
-BATCH_BYTES = 12 * 2**20
-
 
 def cut(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Encode documents and cut them into pieces: ``doc_id, start, length, doc_tokens, ids``.
@@ -63,7 +60,7 @@ def cut(documents: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -
             yield pieces_of(batch, encoder)
 
     schema = "doc_id long, start long, length long, doc_tokens long, ids binary"
-    return map_texts(documents.select("doc_id", "text"), task, schema, BATCH_BYTES)
+    return map_texts(documents.select("doc_id", "text"), task, schema)
 
 
 def place(pieces: DataFrame, capacity: int, pool_size: int = 16_384) -> DataFrame:

@@ -112,8 +112,8 @@ def _hashed_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]
     lengths = np.diff(bounds)
     owner = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
     powers = np.cumprod(np.full(lengths.max(), HASH_BASE))
-    weighted = characters * powers[np.arange(len(owner)) - bounds[owner]]
-    yield owner[bounds[:-1]], np.add.reduceat(weighted, bounds[:-1])
+    places = np.arange(len(owner), dtype=np.int32) - bounds.astype(np.int32)[owner]
+    yield owner[bounds[:-1]], np.add.reduceat(powers[places] * characters, bounds[:-1])
 
     grams = characters
     for length in range(2, GRAM_LENGTHS.stop):

@@ -31,8 +31,6 @@ CHARACTER_BITS = 21
 UTF8_LENGTH_STARTS = (0, 0x80, 0x800, 0x10000)
 NO_PIECE, ROOT = 0, 1
 
-BATCH_BYTES = 8 * 2**20
-
 
 class Vocabulary:
     """Pieces with their log probabilities, as a trie whose states are the pieces' prefixes.
@@ -97,7 +95,7 @@ def count_tokens(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], **_totals(batch["text"], vocabulary)})
 
     schema = "doc_id long, pre_tokens long, tokens long, log_probability double"
-    return map_texts(documents.select("doc_id", "text"), task, schema, BATCH_BYTES)
+    return map_texts(documents.select("doc_id", "text"), task, schema)
 
 
 def _totals(texts: pa.Array, vocabulary: Vocabulary) -> dict[str, np.ndarray]:

@@ -15,10 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.batches import Batches, bounds_of, per_text
+from daybook.llm.batches import Batches, bounds_of, in_small_batches, per_text, release_memory
 from daybook.llm.recurrent import Adam, Pass, Weights, initial_weights, sigmoid
 from daybook.llm.subwords import HASH_BASE, Words, choose_features, feature_rows
-from daybook.session import on_all_cores
 
 WINDOW_WORDS = 64
 WINDOW_STRIDE = 48
@@ -76,7 +75,7 @@ def score(documents: DataFrame, model: Model) -> DataFrame:
     The score depends on the whole ``text`` and on nothing else. A null text scores as an empty one,
     which is read as one blank word. Repeated rows each get their row, and no rows give no rows.
     """
-    return on_all_cores(documents, "doc_id").withColumn("score", _score(model))
+    return in_small_batches(documents, "doc_id").withColumn("score", _score(model))
 
 
 def drop_toxic(documents: DataFrame, model: Model, threshold: float = 0.5) -> DataFrame:
@@ -121,6 +120,7 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
 
     def task(batches: Batches) -> Batches:
         model = fit(*_within_bounds(batches, training), training)
+        release_memory()
         yield pa.record_batch({"model": [model.to_bytes()]})
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "text")
