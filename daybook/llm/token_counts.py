@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
-from itertools import count
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,9 @@ CHARACTER_BITS = 21
 UTF8_LENGTH_STARTS = (0, 0x80, 0x800, 0x10000)
 NO_PIECE, ROOT = 0, 1
 
+# With this few pre-tokens unfinished, arrays no longer pay, and each goes on by itself.
+FEW_BRANCHES = 16
+
 
 class Vocabulary:
     """Pieces with their log probabilities, as a trie whose states are the pieces' prefixes.
@@ -46,6 +49,7 @@ class Vocabulary:
                 edge = state << CHARACTER_BITS | ord(character)
                 state = edges.setdefault(edge, ROOT + 1 + len(edges))
             ends[state] = score
+        self._next = edges
         self._edges, self._targets = np.array([(-1, NO_PIECE), *sorted(edges.items())]).T.copy()
         self.scores = np.full(ROOT + 1 + len(edges), -np.inf)
         self.scores[list(ends)] = list(ends.values())
@@ -61,6 +65,28 @@ class Vocabulary:
         after[alive] = np.where(self._edges[found] == wanted, self._targets[found], NO_PIECE)
         return after
 
+    def walk(
+        self, characters: list[int], under_way: list[tuple], best: float, counted: int
+    ) -> tuple[int, float]:
+        """The count and score at the end of a single branch, from those of the node it leaves.
+
+        Args:
+            under_way: the state of each open piece, longest first, with the score and count before.
+        """
+        for character in characters:
+            begun = (*under_way, (ROOT, best, counted))
+            moved = [
+                (self._next.get(state << CHARACTER_BITS | character, NO_PIECE), score, count)
+                for state, score, count in begun
+            ]
+            cuts = [(score + self.scores.item(state), count + 1) for state, score, count in moved]
+            if cuts[-1][0] == -math.inf:
+                spelled = len(chr(character).encode()) if self.byte_fallback else 1
+                cuts[-1] = best + self.unknown_score, counted + spelled
+            best, counted = max(cuts, key=itemgetter(0))
+            under_way = [piece for piece in moved if piece[0] != NO_PIECE]
+        return counted, best
+
 
 def read_pieces(path: str) -> dict[str, float]:
     """The ordinary pieces of a SentencePiece model with their log probabilities.
@@ -118,17 +144,14 @@ def best_cuts(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
     characters, bounds = code_points(pre_tokens)
     tokens, scores = np.zeros(len(pre_tokens), np.int64), np.zeros(len(pre_tokens))
     unfinished = np.flatnonzero(np.diff(bounds))
-    node_of = np.zeros_like(unfinished)
+    node_of, positions = np.zeros_like(unfinished), bounds[unfinished]
 
     # For each node at this depth: its forward score and count. Then a column for each piece that
     # may still be under way there, longest first: its state, and the score and count before it.
     best, counted = np.zeros(1), np.zeros(1, np.int64)
     states = counted_before = np.zeros((1, 0), np.int64)
     best_before = np.zeros((1, 0))
-    for depth in count():
-        if not len(unfinished):
-            return tokens, scores
-        positions = bounds[unfinished] + depth
+    while len(unfinished) > FEW_BRANCHES:
         edges = node_of << CHARACTER_BITS | characters[positions]
         edges, node_of = np.unique(edges, return_inverse=True)
         parent, character = np.divmod(edges, 1 << CHARACTER_BITS)
@@ -150,8 +173,16 @@ def best_cuts(pre_tokens: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray,
         ends = positions + 1 == bounds[unfinished + 1]
         tokens[unfinished[ends]] = counted[node_of[ends]]
         scores[unfinished[ends]] = best[node_of[ends]]
-        unfinished, node_of = unfinished[~ends], node_of[~ends]
+        unfinished, node_of, positions = unfinished[~ends], node_of[~ends], positions[~ends] + 1
         under_way = states.any(axis=0)
         states, best_before, counted_before = (
             columns[:, under_way] for columns in (states, best_before, counted_before)
         )
+
+    for own, node, position in zip(unfinished, node_of, positions):
+        pieces = zip(*(columns[node].tolist() for columns in (states, best_before, counted_before)))
+        rest = characters[position : bounds[own + 1]].tolist()
+        tokens[own], scores[own] = vocabulary.walk(
+            rest, list(pieces), best.item(node), counted.item(node)
+        )
+    return tokens, scores

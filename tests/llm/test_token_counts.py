@@ -19,6 +19,12 @@ def all_cuts(word, pieces):
             yield from ((score + rest, 1 + n) for rest, n in all_cuts(word[len(piece) :], pieces))
 
 
+@pytest.fixture(params=[0, 200], ids=["in arrays", "branch by branch"])
+def either_way(request, monkeypatch):
+    monkeypatch.setattr(token_counts, "FEW_BRANCHES", request.param)
+
+
+@pytest.mark.usefixtures("either_way")
 def test_shared_prefixes_give_each_word_its_own_best_cut():
     pieces = {"a": -3.1, "b": -2.7, "ab": -3.3, "ba": -6.9, "abb": -4.03, "baba": -5.001}
     words = ["".join(letters) for size in range(8) for letters in product("ab", repeat=size)]
@@ -27,6 +33,7 @@ def test_shared_prefixes_give_each_word_its_own_best_cut():
     assert tuple(tokens) == expected_tokens and scores == pytest.approx(expected_scores)
 
 
+@pytest.mark.usefixtures("either_way")
 @pytest.mark.parametrize(("byte_fallback", "expected"), [(True, 12), (False, 6)])
 def test_unknown_characters_are_spelled_out(byte_fallback, expected):
     vocabulary = Vocabulary({"a": -1.5}, byte_fallback)
@@ -39,7 +46,7 @@ def test_counts_are_those_of_the_tokenizers_library(spark):
     spelled = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
     unigram = Tokenizer(models.Unigram([("<unk>", 0.0), *spelled, *pieces.items()], 0, True))
     rows = [(1, None), (2, ""), (3, " "), (4, "Two  spaces,\na line and 🦄 or 世界"), (5, "a▁b")]
-    rows += [(6, prose(0, 20_000)), (7, "unbelievable" * 100), (None, "twice"), (None, "twice")]
+    rows += [(6, prose(0, 20_000)), (7, "unbelievable" * 9000), (None, "twice"), (None, "twice")]
 
     def counts(text):
         words = text.replace("▁", " ").split(" ") if text else []
