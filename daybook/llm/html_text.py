@@ -29,6 +29,9 @@ FURNITURE_WORDS = frozenset(
     " pagination popup promo related replies reply share sharing sidebar social sponsor sponsored"
     " subscribe toolbar topbar widget".split()
 )
+# Of those, the ones that mark other people's writing, even if it is laid out as articles.
+FOREIGN_WORDS = frozenset("aside comments related replies sponsored".split())
+
 # Words that mark an article's container, and words after which the next describes only the layout.
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 LAYOUT_WORDS = frozenset("has no with without".split())
@@ -142,24 +145,30 @@ def _blocks_around(element: Element | None) -> Iterator[Element]:
 def _furniture(elements: list[Element]) -> set[Element]:
     """The elements that are furniture or lie in it.
 
-    Whatever holds the page's ``main`` is not, nor is a form around an article, nor an article's own
-    header, which holds its title.
+    Whatever holds the page's ``main``, or an article with a headline, is only a wrapper unless it
+    is marked as foreign. So is a form around an article or a headline. An article's own header,
+    which holds its title, is part of it.
     """
-    holds_main, holds_article = set(), set()
+    holds_main, holds_headline, holds_article = set(), set(), set()
     for element in reversed(elements):
-        if element.tag in ("main", "body") or element in holds_main:
-            holds_main.update((element, element.parent))
+        if element.tag == "h1" or element in holds_headline:
+            holds_headline.add(element.parent)
         if element.tag == "article" or element in holds_article:
             holds_article.add(element.parent)
+        is_titled = element.tag == "article" and element in holds_headline
+        if element.tag in ("main", "body") or is_titled or element in holds_main:
+            holds_main.update((element, element.parent))
 
     found = set()
     for element in elements[1:]:
         marks = FURNITURE_WORDS.intersection(_names(element)) | (FURNITURE_TAGS & {element.tag})
-        if element in holds_article:
+        if element in holds_article or element in holds_headline:
             marks -= {"form"}
         if element.parent.block.tag == "article":
             marks -= {"header"}
-        if element.parent in found or (element not in holds_main and (marks or _hidden(element))):
+        if element in holds_main:
+            marks &= FOREIGN_WORDS if element.tag in ("div", "section", "aside") else set()
+        if element.parent in found or marks or (element not in holds_main and _hidden(element)):
             found.add(element)
     return found
 
@@ -178,6 +187,7 @@ def _is_content(element: Element) -> bool:
 
 
 def _hidden(element: Element) -> bool:
-    attributes = element.attributes
-    has_flag = "hidden" in attributes and "hidden" in re.split(r"[\s=]", _QUOTED.sub("", attributes))
-    return has_flag or bool(":" in attributes and _HIDING_STYLE.search(attributes))
+    if not (attributes := element.attributes):
+        return False
+    has_flag = "hidden" in re.split(r"[\s=]", _QUOTED.sub("", attributes))
+    return has_flag or _HIDING_STYLE.search(attributes) is not None

@@ -20,7 +20,10 @@ AROUND = f"""<!DOCTYPE html><html><head><title>Title</title><style>p {{ margin:
     "article",
     [
         f"<article><h1>Head</h1><p><b>{ONE}<br><p>{TWO}</p></article>",
-        f"<article><header><h1>Head</h1></header><div><p>{ONE}</div><div>{LINKS}</div>{TWO}</article>",
+        f"<article><header><h1>Head</h1></header><div><p>{ONE}</div>{LINKS}{TWO}</article>",
+        f'<div class="sidebar-left"><article class="tag-ads"><h1>Head</h1><p>{ONE}<p>{TWO}</div>'
+        f"<aside><article><h1>More</h1><p>{OTHER}</article></aside>",
+        f"<form><div><h1>Head</h1><p>{ONE}<p>{TWO}</div></form>",
         f"<div><h1>Head</h1><div><p>{ONE}</p><p>{TWO}</p></div></div><div>{LINKS}</div>",
         f"<div><div>Head</div><div>{ONE}</div><div>{TWO}</div></div><div>Printed today</div>",
         f"<main><section><h2>Head</h2></section><section><p>{ONE}<p>{TWO}</section></main>",
