@@ -23,6 +23,9 @@ WINDOW_WORDS = 64
 WINDOW_STRIDE = 48
 WINDOWS_PER_PASS = 512
 
+# In each training step, one clean window is cut to each of these numbers of words.
+SHORT_EXAMPLES = (1, 3, 9)
+
 
 @dataclass(frozen=True)
 class Training:
@@ -164,7 +167,11 @@ def fit(texts: pa.Array, labels: np.ndarray, training: Training = Training()) ->
         by_label = [worst[labels == label] for label in (0, 1)]
         for rate in phase_rates:
             batch = np.hstack([random.choice(own, training.batch_per_label) for own in by_label])
-            optimiser.step(_gradients(weights, rows, *windows.words_of(batch), targets), rate)
+            inputs, present = windows.words_of(batch)
+            # Any part of a clean window is clean too, which teaches the network about short texts.
+            for short, length in enumerate(SHORT_EXAMPLES[: training.batch_per_label // 4]):
+                present[length:, short] = False
+            optimiser.step(_gradients(weights, rows, inputs, present, targets), rate)
     return Model(features, weights)
 
 
