@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 
@@ -75,8 +76,9 @@ class Hasher:
 
 
 def probes_home(visitors: np.ndarray, residents: np.ndarray) -> np.ndarray:
-    """Row by row, given keys of one table: whether the visitor probes the resident's home."""
-    return (visitors == residents[:, :1]).any(axis=1)
+    """Given keys of one table along the last axis: whether a visitor probes a resident's home."""
+    hits = (probe == residents[..., 0] for probe in np.moveaxis(visitors, -1, 0))
+    return reduce(np.logical_or, hits)
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:

@@ -70,7 +70,8 @@ def near_duplicate_groups(
         .join(partners, "node", "left")
         .select("digest", n_links.alias("n_links"), "component_id")
     )
-    linkable = join_lookup(materialize_measured(usable.select("vec_id", digest)), by_digest, "digest")
+    digests = materialize_measured(usable.select("vec_id", digest))
+    linkable = join_lookup(digests, by_digest, "digest")
     alone = rows.where(~_is_usable()).select("vec_id", F.lit(0), "vec_id")
     return (
         linkable.select("vec_id", "n_links", "component_id")
@@ -202,21 +203,22 @@ class Members:
         A pair belongs to the first table in which it meets, and if each probes the other's home
         there, to the greater node's home. So it counts once without ever being shuffled.
         """
-        vectors = unit(self._matrix("embedding", first, end))
         keys = self._matrix("keys", first, end).reshape(end - first, -1, PROBES)
         visitors = np.flatnonzero(self._visits[first:end])
         residents = np.flatnonzero(self._resides[first:end])
-        is_close = vectors[visitors] @ vectors[residents].T >= threshold
-        a, b = np.nonzero(is_close & (visitors[:, None] != residents))
-        a, b = visitors[a], residents[b]
-        for earlier in keys.swapaxes(0, 1)[:table]:
-            if not a.size:
+        theirs, ours = keys[visitors, None], keys[None, residents]
+        is_own = self._nodes[first + visitors, None] < self._nodes[first + residents]
+        is_own |= ~probes_home(ours[:, :, table], theirs[:, :, table])
+        for earlier in range(table):
+            a, b = theirs[:, :, earlier], ours[:, :, earlier]
+            is_own &= ~(probes_home(a, b) | probes_home(b, a))
+            if not is_own.any():
                 break
-            is_new = ~(probes_home(earlier[a], earlier[b]) | probes_home(earlier[b], earlier[a]))
-            a, b = a[is_new], b[is_new]
-        one_way = ~probes_home(keys[b, table], keys[a, table])
-        is_own = one_way | (self._nodes[first + a] < self._nodes[first + b])
-        return first + a[is_own], first + b[is_own]
+        if is_own.any():
+            vectors = unit(self._matrix("embedding", first, end))
+            is_own &= vectors[visitors] @ vectors[residents].T >= threshold
+        a, b = np.nonzero(is_own)
+        return first + visitors[a], first + residents[b]
 
     def summarise(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The linked nodes, the smallest node that each reaches, and the rows it is linked with."""
