@@ -49,7 +49,7 @@ class Segmenter:
 
     @classmethod
     def learn(cls, texts: DataFrame, known_words: Iterable[str] = ()) -> Segmenter:
-        """Count the words of a ``text`` column. Each known word gets an average word's count more."""
+        """Count the words of a ``text`` column. Known words get an average count on top."""
         words = texts.select(F.explode(_letter_runs(F.col("text"))).alias("word"))
         counted = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
         counts = dict(counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())

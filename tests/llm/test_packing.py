@@ -53,7 +53,7 @@ def test_every_sequence_is_as_full_as_the_lengths_left_allow(lengths):
     for pattern, repeats in packing.minimum_slack_patterns(Counter(lengths), 30):
         for _ in range(repeats):
             *others, longest = sorted(left.elements())
-            subsets = (part for size in range(len(others) + 1) for part in combinations(others, size))
+            subsets = (part for n in range(len(others) + 1) for part in combinations(others, n))
             sums = {longest + sum(part) for part in subsets}
             assert sum(pattern) == max(each for each in sums if each <= 30)
             assert Counter(pattern) <= left

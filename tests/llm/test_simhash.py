@@ -66,7 +66,8 @@ def test_the_grid_finds_every_close_pair(spark, distance, segments):
     }
     prints = sorted(bits - (bits >> 63 << 64) for bits in unsigned)
     found = simhash.close_pairs(table(spark, "fingerprint long", zip(prints)), distance, segments)
-    close = {(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance}
+    pairs = combinations(prints, 2)
+    close = {(a, b) for a, b in pairs if ((a ^ b) % 2**64).bit_count() <= distance}
     assert set(found.collect()) == close
 
 

@@ -63,7 +63,8 @@ def test_held_out_hosts_get_the_odds_of_plain_naive_bayes(spark):
         words = [pick.choice(NEUTRAL), *pick.sample(FINE if number % 3 else UNWANTED, 2)]
         url = f"http://{''.join(words[:2])}.test/{words[2]}/{number}"
         rows.append((url, number % 3 == 0, number >= 240))
-    parsed = url_filter.parse(table(spark, "url string, bad boolean, held boolean", rows), SEGMENTER)
+    urls = table(spark, "url string, bad boolean, held boolean", rows)
+    parsed = url_filter.parse(urls, SEGMENTER)
     model = NaiveBayes.train(parsed, F.when(~F.col("held"), F.col("bad")))
     judged = url_filter.judge(parsed, [], model).collect()
 
