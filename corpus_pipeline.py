@@ -24,7 +24,7 @@ RECIPE = replace(queries.RECIPE, share=0.8, max_epochs=1)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The rows that a model of the labelled documents finds clean, each judged by its text alone."""
+    """The rows that a model of the labelled documents finds clean, by their texts alone."""
     model = queries.toxicity_model(spark, sf_dir)
     return toxicity.drop_toxic(docs.select(*DOCUMENT_COLUMNS), model, queries.TOXIC_FROM)
 
