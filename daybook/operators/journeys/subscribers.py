@@ -19,7 +19,7 @@ from daybook.functions.statuses import (
     first_on_or_after,
     has_status,
 )
-from daybook.operators.joins import join_lookup, stack
+from daybook.operators.joins import join_lookup, possibly_matching, stack
 from daybook.operators.journeys.visitors import (
     email_usage,
     visitor_days,
