@@ -32,17 +32,14 @@ def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
         the weight of each item's own baskets, and ``weight_all``, that of all baskets.
     """
     sums = [total(name).alias(name) for name in baskets.columns if name != "items"]
-    merged = materialize(baskets.groupBy(F.sort_array("items").alias("items")).agg(*sums))
-
-    def tile_starts(first: Column) -> Column:
-        return F.explode(F.sequence(first, F.size("items"), F.lit(tile_items)))
-
+    merged = baskets.groupBy(F.sort_array("items").alias("items")).agg(*sums)
+    merged = materialize(merged.withColumn("basket", F.monotonically_increasing_id()))
+    is_wide = F.size("items") > tile_items
     tiles = (
-        merged.where(F.size("items") > 0)
-        .withColumn("a", tile_starts(F.lit(1)))
-        .withColumn("b", tile_starts(F.col("a")))
-        .withColumns({side: F.slice("items", side, tile_items) for side in ("a", "b")})
+        merged.where(~is_wide)
+        .withColumns({"a": F.col("items"), "b": F.col("items")})
         .drop("items")
+        .unionByName(_tiles_of(merged.where(is_wide), tile_items))
         .repartition(shuffle_partitions(baskets.sparkSession), "a", "b")
     )
     # The diagonal, where an item meets itself, holds the item's own total.
@@ -63,6 +60,25 @@ def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
     )
 
 
+def _tiles_of(baskets: DataFrame, tile_items: int) -> DataFrame:
+    """Slices ``a`` and ``b`` of each basket's ``items``, for every two slices and each with itself.
+
+    The slices are dealt out before they are paired, so no task makes all tiles of a basket.
+    """
+    own, other, carried = F.col("own"), F.col("other"), baskets.drop("items").columns
+    starts = F.sequence(F.lit(1), "size", F.lit(tile_items))
+    return (
+        baskets.withColumn("size", F.size("items"))
+        .withColumn("own", F.explode(starts))
+        .withColumn("items", F.slice("items", own, tile_items))
+        .repartition(shuffle_partitions(baskets.sparkSession), "basket", "own")
+        .withColumn("other", F.explode(starts))
+        .groupBy(*carried, F.least(own, other), F.greatest(own, other))
+        .agg(F.min("items").alias("a"), F.max("items").alias("b"))
+        .select(*carried, "a", "b")
+    )
+
+
 def jaccard() -> Column:
     """The Jaccard index of a row of ``shared_totals``."""
     return F.col("weight") / (F.col("weight_a") + F.col("weight_b") - F.col("weight"))
