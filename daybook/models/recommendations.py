@@ -97,8 +97,8 @@ def count_hits(suggestions: DataFrame, history: DataFrame, later: DataFrame) ->
     users = history.groupBy("feature_id").agg(F.count("*").alias("score"), F.lit(0).alias("taste"))
     popular = suggest(materialize_measured(_ranked(users)), history, tastes=1)
     return (
-        suggestions.withColumn("is_own", F.lit(True))
-        .unionByName(popular.withColumn("is_own", F.lit(False)))
+        suggestions.withColumn("own", F.lit(True))
+        .unionByName(popular.withColumn("own", F.lit(False)))
         .join(later, later.columns)
-        .agg(F.count_if("is_own").alias("hits"), F.count_if(~F.col("is_own")).alias("baseline_hits"))
+        .agg(F.count_if("own").alias("hits"), F.count_if(~F.col("own")).alias("baseline_hits"))
     )

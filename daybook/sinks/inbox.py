@@ -28,11 +28,12 @@ def deliver(inbox: Output, sender_id: int, payloads: DataFrame) -> None:
         .agg(F.max_by("payload", "sent_at").alias("latest"), F.count("*").alias("earlier"))
     )
     sender, now = F.lit(sender_id).cast("long"), datetime.now(UTC).replace(tzinfo=None)
+    payload_id = F.shiftrightunsigned(F.xxhash64(sender, "report_day", "earlier"), 1)
     deliveries = (
         payloads.join(delivered, "report_day", "left")
         .where(~F.col("payload").eqNullSafe(F.col("latest")))
         .select(
-            F.shiftrightunsigned(F.xxhash64(sender, "report_day", "earlier"), 1).alias("payload_id"),
+            payload_id.alias("payload_id"),
             sender.alias("sender_id"),
             "report_day",
             F.lit(str(now)).cast("timestamp_ntz").alias("sent_at"),

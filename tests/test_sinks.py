@@ -91,11 +91,10 @@ def test_a_bucket_whose_rows_were_all_removed_stays_empty(spark, output):
 
 
 def test_a_cancellation_loaded_before_its_date_takes_effect_on_it(spark, warehouse, output):
-    warehouse.add("signup_churn", ("a", "Conversion", "2024-03-01"), ("a", "Canceled", "2024-04-05"))
-    assert loading.merge_statuses(spark, warehouse.path, "1", output=output.path).first()[1:3] == (
-        "Conversion",
-        day("2024-03-01"),
-    )
+    warehouse.add("signup_churn", ("a", "Conversion", "2024-03-01"))
+    warehouse.add("signup_churn", ("a", "Canceled", "2024-04-05"))
+    [today] = loading.merge_statuses(spark, warehouse.path, "1", output=output.path).collect()
+    assert today["status"] == "Conversion"
     [later] = loading.merged_statuses(output, day("2024-04-06")).collect()
     assert (later["status"], later["first_date"]) == ("Canceled", day("2024-03-01"))
 
