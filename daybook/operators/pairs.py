@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.expressions import total
+from daybook.operators.joins import for_each_entry
 from daybook.scratch import materialize
 from daybook.session import shuffle_partitions
 
@@ -19,13 +20,16 @@ from daybook.session import shuffle_partitions
 TILE_ITEMS = 256
 
 
-def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame:
+def shared_totals(
+    baskets: DataFrame, tile_items: int = TILE_ITEMS, with_unshared: bool = False
+) -> DataFrame:
     """For every two items that share a basket, the summed weights of those baskets.
 
     Args:
         baskets: ``items``, an array of different items, a ``weight`` and any further columns to
             add up. A basket of n items puts n * (n - 1) / 2 rows into the result, so it is always
             tiny next to the answer.
+        with_unshared: whether two items that share no basket get a row of zeros.
 
     Returns:
         ``item_a`` before ``item_b`` and each summed column, with ``weight_a`` and ``weight_b``,
@@ -52,12 +56,13 @@ def shared_totals(baskets: DataFrame, tile_items: int = TILE_ITEMS) -> DataFrame
     )
     on_diagonal = F.col("item_a") == F.col("item_b")
     own = cells.where(on_diagonal).select("item_a", "weight")
-    return (
-        cells.where(~on_diagonal)
-        .join(own.toDF("item_a", "weight_a"), "item_a")
-        .join(own.toDF("item_b", "weight_b"), "item_b")
-        .withColumn("weight_all", merged.agg(F.sum("weight")).scalar())
-    )
+    own_a, own_b = own.toDF("item_a", "weight_a"), own.toDF("item_b", "weight_b")
+    if with_unshared:
+        every_pair = for_each_entry(own_a, own_b).where(F.col("item_a") < F.col("item_b"))
+        pairs = every_pair.join(cells, ["item_a", "item_b"], "left").fillna(0)
+    else:
+        pairs = cells.where(~on_diagonal).join(own_a, "item_a").join(own_b, "item_b")
+    return pairs.withColumn("weight_all", merged.agg(F.sum("weight")).scalar())
 
 
 def _tiles_of(baskets: DataFrame, tile_items: int) -> DataFrame:

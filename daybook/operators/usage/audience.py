@@ -97,15 +97,13 @@ def segment_overlap(page_events: DataFrame, members: DataFrame, days: DayRange)
         .groupBy("visitor_id")
         .agg(total("num_events").alias("views"))
     )
-    segment_ids = F.collect_set("segment_id").alias("items")
     baskets = (
         members.groupBy("visitor_id")
-        .agg(segment_ids)
+        .agg(F.collect_set("segment_id").alias("items"))
         .join(views, "visitor_id", "left")
         .select("items", F.lit(1).alias("weight"), "views")
     )
-    # A weightless basket of all segments gives a row to those that share nobody.
-    return pairs.shared_totals(stack(baskets, members.agg(segment_ids))).select(
+    return pairs.shared_totals(baskets, with_unshared=True).select(
         F.col("item_a").alias("segment_a"),
         F.col("item_b").alias("segment_b"),
         F.col("weight_a").alias("members_a"),

@@ -9,7 +9,7 @@ from daybook.operators.messages import chat, payloads
 from daybook.scratch import materialize
 from daybook.sinks.alerts import alert_on_failure, record_alerts
 from daybook.sinks.output import Output
-from daybook.sinks.upsert import UpsertTable
+from daybook.sinks.upsert import UpsertTable, buckets_for_users
 from daybook.sources.tables import Source, Tables
 from daybook.streaming.runner import first_arrivals, run_into
 
@@ -33,7 +33,8 @@ def stream_report_outbox(
 
 
 def current_messages_table(output: Output) -> UpsertTable:
-    return UpsertTable(output, "current_messages", _SCHEMA, _KEYS)
+    buckets = buckets_for_users(output)
+    return UpsertTable(output, "current_messages", _SCHEMA, _KEYS, buckets=buckets)
 
 
 def _queue_arrivals(deliveries: DataFrame, target: Output, interval: str | None) -> DataFrame:
