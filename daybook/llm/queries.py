@@ -37,14 +37,14 @@ END_OF_DOCUMENT_ID = 1
 
 # The curated sources of each domain. Every other source counts as crawled from the web.
 DOMAIN_SOURCES = {
-    "reference": ("src1", "src2"),
+    "wiki": ("src1", "src2"),
     "books": ("src3", "src4", "src5"),
     "news": ("src6", "src7", "src8", "src9"),
 }
 
 RECIPE = mixing.Recipe(
     levels=(
-        mixing.Level("domain", {"web": 0.45, "books": 0.2, "news": 0.2, "reference": 0.15}),
+        mixing.Level("domain", {"web": 0.45, "books": 0.2, "news": 0.2, "wiki": 0.15}),
         mixing.Level("lang", {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}, default_weight=0.02),
         mixing.Level("source", {"src0": 4}),
     ),
@@ -127,7 +127,7 @@ def url_verdicts(spark: SparkSession, source: str) -> DataFrame:
     parsed = materialize_measured(url_filter.parse(pages.select("page_id", "url"), segmenter))
     is_unwanted = F.arrays_overlap("host_words", F.lit(UNWANTED_HOST_WORDS))
     model = url_filter.NaiveBayes.train(parsed, is_unwanted)
-    return url_filter.judge(parsed, URL_RULES, model).select(
+    return url_filter.decide(parsed, URL_RULES, model).select(
         "page_id", "host", "path", "rule", "verdict", "log_odds", "host_words"
     )
 

@@ -2,7 +2,7 @@
 
 Host names run words together, so they are split by the Viterbi path of a unigram word model. A
 multinomial naive Bayes model then scores those words and the path's. Both models are counted over
-all rows and have a bounded size, so judging a URL shuffles nothing, however hot its host.
+all rows and have a bounded size, so deciding on a URL shuffles nothing, however hot its host.
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ class NaiveBayes:
         return summed(_features())
 
 
-def judge(parsed: DataFrame, rules: Sequence[Rule], model: NaiveBayes) -> DataFrame:
+def decide(parsed: DataFrame, rules: Sequence[Rule], model: NaiveBayes) -> DataFrame:
     """Add ``rule``, ``verdict`` and ``log_odds`` to parsed URLs, replacing columns of those names.
 
     The longest rule that fits decides; of equally long ones, that with the longer host, and then

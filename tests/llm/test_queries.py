@@ -71,9 +71,9 @@ def test_sequences_hold_every_token_with_little_padding(spark, sample_tables, ro
 
 
 def test_the_model_blocks_unwanted_hosts_and_no_others(spark, sample_tables):
-    judged = queries.url_verdicts(spark, sample_tables).where("rule IS NULL").collect()
+    decided = queries.url_verdicts(spark, sample_tables).where("rule IS NULL").collect()
     unwanted = re.compile(r"\b(spam|bets|pills|ads|casino|adult)\b")
-    verdicts = Counter((bool(unwanted.search(row.host)), row.verdict) for row in judged)
+    verdicts = Counter((bool(unwanted.search(row.host)), row.verdict) for row in decided)
     assert set(verdicts) == {(True, "block"), (False, "allow")}
 
 

@@ -52,9 +52,9 @@ def test_the_longest_rule_decides_and_the_model_does_the_rest(spark):
     urls = with_clashes(table(spark, "url string", cases), "host", "rule", "features", "blocked")
     parsed = url_filter.parse(urls, SEGMENTER)
     untrained = NaiveBayes.train(parsed.limit(0), F.lit(True))
-    found = url_filter.judge(parsed, URL_RULES, untrained)
+    found = url_filter.decide(parsed, URL_RULES, untrained)
     assert_same_rows(found.select("url", "host", "path", "rule", "verdict").collect(), cases)
-    assert url_filter.judge(parsed.limit(0), [], untrained).collect() == []
+    assert url_filter.decide(parsed.limit(0), [], untrained).collect() == []
 
 
 def test_held_out_hosts_get_the_odds_of_plain_naive_bayes(spark):
@@ -66,16 +66,16 @@ def test_held_out_hosts_get_the_odds_of_plain_naive_bayes(spark):
     urls = table(spark, "url string, bad boolean, held boolean", rows)
     parsed = url_filter.parse(urls, SEGMENTER)
     model = NaiveBayes.train(parsed, F.when(~F.col("held"), F.col("bad")))
-    judged = url_filter.judge(parsed, [], model).collect()
+    decided = url_filter.decide(parsed, [], model).collect()
 
     def tokens(row):
         return [*row.host_words, *(f"/{word}" for word in re.findall("[a-z]+", row.path))]
 
     counts = [Counter(), Counter()]
-    for row in judged:
+    for row in decided:
         counts[row.bad].update([] if row.held else tokens(row))
     fine, bad = (each + Counter(set(counts[0] + counts[1])) for each in counts)
-    for row in judged:
+    for row in decided:
         odds = math.prod(bad[t] / bad.total() / (fine[t] / fine.total()) for t in tokens(row))
         assert row.log_odds == pytest.approx(math.log(odds * 81 / 161), abs=1e-4)
         assert row.verdict == ("block" if row.bad else "allow")
