@@ -38,9 +38,8 @@ def duplicate_groups(documents: DataFrame, max_filter_words: int = MAX_FILTER_WO
     )
     repeats = RepeatFilter(digests, max_filter_words)
     suspects = repeats.possibly_repeated(digests)
-    groups = suspects.groupBy("sha256").agg(
-        F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
-    )
+    figures = F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    groups = materialize_measured(suspects.groupBy("sha256").agg(*figures))
     alone = repeats.certainly_unique(digests).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long")}
     )
