@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 from daybook.llm.batches import Batches, bounds_of
 from daybook.llm.components import smallest_linked, with_component_ids
 from daybook.llm.cross_polytope import Hasher, probes_home, unit, width_for
-from daybook.operators.joins import join_lookup
+from daybook.operators.joins import join_lookup, possibly_matching
 from daybook.scratch import materialize_measured
 from daybook.session import shuffle_partitions
 
@@ -144,6 +144,7 @@ def _tiles(points: DataFrame) -> DataFrame:
     own_row = F.sequence(row_start, row_start + columns - 1)
     own_column = F.sequence(column, rows * columns - 1, columns)
     own_tiles = F.when(at_home, F.array_union(own_row, own_column)).otherwise(own_row)
+    table = F.floor(F.col("position") / PROBES)
     member = F.struct(
         "node",
         "copies",
@@ -152,13 +153,14 @@ def _tiles(points: DataFrame) -> DataFrame:
         (tile - tile % columns == row_start).alias("visits"),
         (at_home & (tile % columns == column)).alias("resides"),
     )
-    table = F.floor(F.col("position") / PROBES).alias("table")
+    meetings = materialize_measured(join_lookup(visits, shared_buckets, "bucket"))
     return (
-        join_lookup(visits, shared_buckets, "bucket")
+        possibly_matching(points, meetings.select("node"))
+        .join(meetings, "node")
+        .withColumn("keys", F.slice("keys", 1, (table + 1) * PROBES))
         .withColumn("tile", F.explode(own_tiles))
-        .join(points, "node")
         .repartition(shuffle_partitions(points.sparkSession), "bucket", "tile")
-        .groupBy("bucket", "tile", table, "label", F.size("embedding"))
+        .groupBy("bucket", "tile", table.alias("table"), "label", F.size("embedding"))
         .agg(F.collect_list(member).alias("members"))
         .select("table", "members")
     )
