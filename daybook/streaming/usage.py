@@ -15,6 +15,7 @@ from daybook.dates import DEFAULT_DATES, DayRange, ReportDates
 from daybook.operators.joins import possibly_matching
 from daybook.operators.usage import spells, totals
 from daybook.scratch import materialize
+from daybook.session import estimated_bytes
 from daybook.sinks.output import Output
 from daybook.sinks.upsert import UpsertTable, buckets_for_users
 from daybook.sources.tables import Source, Tables
@@ -44,7 +45,10 @@ def stream_segment_usage(
 
     def count_in(batch: str, events: DataFrame) -> None:
         current = Tables(spark, source)
-        members = possibly_matching(current["segment_members"], events.select("visitor_id"))
+        members, visitors = current["segment_members"], events.select("visitor_id")
+        # Narrowing takes a pass over the batch, which pays only if the memberships are larger.
+        if estimated_bytes(events) < estimated_bytes(members):
+            members = possibly_matching(members, visitors)
         config = members, current["dim_segment"], current["dim_target"]
         table.merge(batch, totals.daily_target_totals(events, *config, open_ended), add_up)
 

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from daybook import files, plain_sql
 from daybook.jobs import JOBS
+from daybook.operators.usage import totals
 from daybook.sinks.alerts import read_alerts
 from daybook.sources.tables import Catalog, Folder, Tables
 from daybook.streaming.outbox import stream_report_outbox
 from daybook.streaming.subscriptions import stream_status_counts
-from daybook.streaming.usage import stream_visitor_spells
+from daybook.streaming.usage import stream_segment_usage, stream_visitor_spells
 from tests.comparison import assert_matches_sql
 from tests.odd_rows import odd_tables
 from tests.warehouse import day
@@ -63,6 +64,21 @@ def test_a_late_row_unites_two_spells(spark, warehouse, output):
     assert spells.collect() == [(1, day("2024-03-01"), day("2024-03-15"), 3, 7)]
 
 
+def test_a_small_batch_shuffles_only_its_own_visitors_memberships(spark, warehouse, monkeypatch):
+    shuffled, memberships = [], totals.memberships
+
+    def counted(members, segments):
+        shuffled.append(members.count())
+        return memberships(members, segments)
+
+    monkeypatch.setattr(totals, "memberships", counted)
+    warehouse.add("dim_segment", ("All", "s", 0)).add("dim_target", ("Web", "page", ["p"], 0))
+    warehouse.add("segment_members", *(("s", visitor) for visitor in range(20_000)))
+    warehouse.add("page_events", (7, "p", "2024-03-01", 3))
+    assert stream_segment_usage(spark, warehouse.path).first()["total"] == 3
+    assert shuffled == [1]
+
+
 def test_an_unreadable_payload_never_replaces_a_message(spark, warehouse, output):
     good = (1, 9, "2024-03-30", "2024-03-31 06:00", '{"total":7}')
     # Made up, and cut off on purpose.
