@@ -62,12 +62,16 @@ def _merge_in_tasks(links: DataFrame) -> DataFrame:
 def smallest_linked(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The nodes of the links ``a[i] - b[i]``, and the smallest node that each can reach."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+    return nodes, nodes[roots(*ends.reshape(2, -1), len(nodes))]
+
+
+def roots(a: np.ndarray, b: np.ndarray, count: int) -> np.ndarray:
+    """For nodes numbered below ``count``: the smallest that each can reach by the links."""
+    root = np.arange(count)
+    while a.size:
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
         while not np.array_equal(above := root[root], root):
             root = above
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return nodes, nodes[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from daybook.llm.batches import Batches, bounds_of
-from daybook.llm.components import smallest_linked, with_component_ids
+from daybook.llm.components import roots, with_component_ids
 from daybook.llm.cross_polytope import Hasher, probes_home, unit, width_for
 from daybook.operators.joins import join_lookup, possibly_matching
 from daybook.scratch import materialize_measured
@@ -28,7 +28,7 @@ from daybook.session import shuffle_partitions
 PROBES = 4
 
 # A tile compares about this many vectors with as many others.
-TILE_VECTORS = 512
+TILE_VECTORS = 1024
 
 # Vectors are rotated in groups of about this many numbers, which stay in the processor's cache.
 NUMBERS_PER_ROTATION = 2**16
@@ -174,7 +174,7 @@ def _verify(tiles: DataFrame, threshold: float) -> DataFrame:
             members = Members(batch["members"].flatten())
             bounds = pairwise(bounds_of(batch["members"].value_lengths()).tolist())
             found = [
-                members.summarise(*links)
+                members.summarise(first, end, *links)
                 for table, (first, end) in zip(batch["table"].to_pylist(), bounds)
                 if (links := members.links(first, end, table, threshold))[0].size
             ]
@@ -200,7 +200,7 @@ class Members:
     def links(
         self, first: int, end: int, table: int, threshold: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the linked pairs that one tile accounts for.
+        """The linked pairs that one tile accounts for, as positions in the tile.
 
         A pair belongs to the first table in which it meets, and if each probes the other's home
         there, to the greater node's home. So it counts once without ever being shuffled.
@@ -220,14 +220,14 @@ class Members:
             vectors = unit(self._matrix("embedding", first, end))
             is_own &= vectors[visitors] @ vectors[residents].T >= threshold
         a, b = np.nonzero(is_own)
-        return first + visitors[a], first + residents[b]
-
-    def summarise(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """The linked nodes, the smallest node that each reaches, and the rows it is linked with."""
-        nodes, roots = smallest_linked(self._nodes[a], self._nodes[b])
-        ends = np.searchsorted(nodes, self._nodes[np.concatenate([a, b])])
-        partners = np.bincount(ends, self._copies[np.concatenate([b, a])])
-        return np.stack([nodes, roots, partners.astype(np.int64)])
+        return visitors[a], residents[b]
+
+    def summarise(self, first: int, end: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """A tile's linked nodes, one node for all that are connected, and each one's partners."""
+        nodes, copies = self._nodes[first:end], self._copies[first:end]
+        partners = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
+        summary = np.stack([nodes, nodes[roots(a, b, len(nodes))], partners.astype(np.int64)])
+        return summary[:, partners > 0]
 
     def _matrix(self, name: str, first: int, end: int) -> np.ndarray:
         values, bounds = self._lists[name]
