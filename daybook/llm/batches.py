@@ -16,7 +16,7 @@ from daybook.session import on_all_cores
 Batches = Iterator[pa.RecordBatch]
 
 # A batch holds whole texts, and at most this much of them besides its last one.
-BATCH_BYTES = 4 * 2**20
+BATCH_BYTES = 2 * 2**20
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 

@@ -8,13 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import starmap
 from string import ascii_lowercase, ascii_uppercase, punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daybook.llm.batches import bounds_of, code_points
+from daybook.llm.batches import bounds_of, code_points, release_memory
 
 GRAM_LENGTHS = range(3, 7)
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -87,23 +89,28 @@ def choose_features(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.nd
         own, counts = np.unique(words.of_text(text), return_counts=True)
         word_uses[label, own] += np.minimum(counts, USES_PER_TEXT)
 
-    features, evidence = [], []
-    for owner, hashes in _hashed_features(words.distinct):
-        coded = pa.array(hashes).dictionary_encode()
-        by_label = np.stack([np.bincount(coded.indices, own[owner]) for own in word_uses])
-        uses = by_label.sum(axis=0)
-        shares = (by_label.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
-        borderline = shares * [[1], [TELLING_ODDS]]
-        expected = uses * borderline / borderline.sum()
-        surprise = (by_label * np.log(np.maximum(by_label, 1) / expected)).sum(axis=0)
-        log_odds = np.diff(np.log(by_label / shares + 1), axis=0)[0]
-        is_telling = (by_label[1] > expected[1]) & (surprise > TELLING_SURPRISE)
-        telling = np.argsort(-surprise * is_telling, kind="stable")[:TELLING_FEATURES]
-        common = np.argsort(-uses, kind="stable")[:COMMON_FEATURES]
-        chosen = np.union1d(telling[is_telling[telling]], common)
-        features.append(coded.dictionary.to_numpy()[chosen])
-        evidence.append((log_odds * is_telling)[chosen])
-    return np.concatenate(features), np.concatenate(evidence)
+    by_kind = starmap(partial(_choose_of_one_kind, word_uses), _hashed_features(words.distinct))
+    features, evidence = map(np.concatenate, zip(*by_kind))
+    return features, evidence
+
+
+def _choose_of_one_kind(
+    word_uses: np.ndarray, owner: np.ndarray, hashes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    release_memory()
+    coded = pa.array(hashes).dictionary_encode()
+    by_label = np.stack([np.bincount(coded.indices, own[owner]) for own in word_uses])
+    uses = by_label.sum(axis=0)
+    shares = (by_label.sum(axis=1, keepdims=True) + 1) / (uses.sum() + 2)
+    borderline = shares * [[1], [TELLING_ODDS]]
+    expected = uses * borderline / borderline.sum()
+    surprise = (by_label * np.log(np.maximum(by_label, 1) / expected)).sum(axis=0)
+    log_odds = np.diff(np.log(by_label / shares + 1), axis=0)[0]
+    is_telling = (by_label[1] > expected[1]) & (surprise > TELLING_SURPRISE)
+    telling = np.argsort(-surprise * is_telling, kind="stable")[:TELLING_FEATURES]
+    common = np.argsort(-uses, kind="stable")[:COMMON_FEATURES]
+    chosen = np.union1d(telling[is_telling[telling]], common)
+    return coded.dictionary.to_numpy()[chosen], (log_odds * is_telling)[chosen]
 
 
 def _hashed_features(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
