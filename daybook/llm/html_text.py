@@ -2,39 +2,22 @@
 
 Elements that say they are furniture, by tag, role or class, are left out. Each remaining paragraph
 passes points for its length and commas to its ancestors, whose scores are discounted by their link
-density. The best container is kept, with the siblings that look like more of the same.
+density. The best container is kept, with its headline and the siblings that look like more of the
+same. Where a page marks up an article with a headline and text, only containers in it compete.
 """
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import islice, pairwise
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from daybook.llm.batches import in_small_batches, per_text
-from daybook.llm.html_tree import PARAGRAPHS, Element, parse
-
-# Tags, and words of a class, id or role, that mark what surrounds an article.
-FURNITURE_TAGS = frozenset(
-    "nav header footer aside form menu dialog button select label template svg object".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert alertdialog banner breadcrumb"
-    " breadcrumbs comment comments complementary consent contentinfo cookie cookies dialog disqus"
-    " footer gdpr header masthead menu menubar modal nav navbar navigation newsletter notice pager"
-    " pagination popup promo related replies reply share sharing sidebar social sponsor sponsored"
-    " subscribe toolbar topbar widget".split()
-)
-# Of those, the ones that mark other people's writing, even if it is laid out as articles.
-FOREIGN_WORDS = frozenset("aside comments related replies sponsored".split())
-
-# Words that mark an article's container, and words after which the next describes only the layout.
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-LAYOUT_WORDS = frozenset("has no with without".split())
+from daybook.llm.html_furniture import find_furniture, is_content
+from daybook.llm.html_tree import HEADINGS, PARAGRAPHS, Element, parse
 
 # Parts of a list, table or quotation, which belong to the container around them.
 INNER_TAGS = frozenset("ul ol dl li dd table thead tbody tr blockquote figure".split())
@@ -46,11 +29,6 @@ SIBLING_SHARE = 0.2
 PROSE_LINK_DENSITY = 0.25
 MENU_LINK_DENSITY = 0.8
 
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_QUOTED = re.compile(r""""[^"]*"|'[^']*'""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 
 def extract(pages: DataFrame) -> DataFrame:
     """``pages`` with the main ``text`` of their ``html``, which replaces any column of that name.
@@ -69,7 +47,7 @@ def extract(pages: DataFrame) -> DataFrame:
 
 def main_text(page: str) -> str:
     elements, runs = parse(page)
-    furniture = _furniture(elements)
+    furniture = find_furniture(elements, runs)
     blocks, tree = [], ScoredTree(elements)
     for run in runs:
         parts = [(element, text) for element, text in run if element not in furniture]
@@ -88,12 +66,14 @@ class ScoredTree:
         self._elements = elements
         self._has_blocks = {each.parent.block for each in elements[1:] if each.block is each}
         self._points, self._characters, self._linked = Counter(), Counter(), Counter()
+        self._paragraphs = []
 
     def add(self, element: Element, text: str, linked: int) -> None:
+        self._paragraphs.append(element)
         self._characters[element] += len(text)
         self._linked[element] += linked
         points = min(len(text) / 25, 1) + min(len(text) / 100, 3) + sum(map(text.count, ",，、"))
-        holds_own_text = element in self._has_blocks or _is_content(element) or not element.parent
+        holds_own_text = element in self._has_blocks or is_content(element) or not element.parent
         containers = islice(_blocks_around(element), 0 if holds_own_text else 1, None)
         for divisor, container in zip(LEVEL_DIVISORS, containers):
             self._points[container] += points / divisor
@@ -103,23 +83,46 @@ class ScoredTree:
         for element in reversed(self._elements[1:]):
             self._characters[element.parent] += self._characters[element]
             self._linked[element.parent] += self._linked[element]
-        best = max(self._points, key=self._score)
+        marked = self._marked_articles()
+        rivals = [each for each in self._points if each.article in marked] or self._points
+        best = max(rivals, key=self._score)
         around = [each for each in _blocks_around(best) if each.tag not in INNER_TAGS]
         best = next((each for each in around if each.tag == "article"), around[0])
 
         kept = {best}
         for element in self._elements:
-            if element.parent is best.parent and self._continues(element, best):
-                kept.add(element)
-            elif element.parent in kept and not self._is_menu(element):
+            if element.parent in kept:
+                belongs = not self._is_menu(element)
+            elif best in marked and element.tag != "article":
+                belongs = False
+            elif element.parent is best.parent:
+                belongs = self._continues(element, best)
+            else:
+                belongs = self._is_twin(element, best)
+            if belongs:
                 kept.add(element)
-        return kept
+        return kept | self._headline(kept, best)
+
+    def _marked_articles(self) -> set[Element]:
+        """The articles that have text and a headline which, unlike a teaser's, is not a link."""
+        prose = [each for each in self._paragraphs if self._link_density(each) < PROSE_LINK_DENSITY]
+        titled = {each.article for each in prose if each.tag == "h1" and each.article}
+        return titled & {each.article for each in prose if each.tag not in HEADINGS}
+
+    def _headline(self, kept: set[Element], best: Element) -> set[Element]:
+        """The headline just before an untitled text, if less than the whole page holds both."""
+        first = next((at for at, each in enumerate(self._paragraphs) if each in kept), 0)
+        before, opening = self._paragraphs[first - 1], self._paragraphs[first]
+        if not first or before.tag != "h1" or opening.tag in HEADINGS or self._linked[before]:
+            return set()
+        shared = set(_blocks_around(before)).intersection(_blocks_around(best))
+        return {before} if any(each.tag not in ("html", "body") for each in shared) else set()
 
     def _link_density(self, element: Element) -> float:
         return self._linked[element] / max(self._characters[element], 1)
 
     def _score(self, element: Element) -> float:
-        points = self._points[element] + CONTENT_BONUS * _is_content(element)
+        points = self._points[element] + CONTENT_BONUS * is_content(element)
         return points * (1 - self._link_density(element))
 
     def _continues(self, sibling: Element, best: Element) -> bool:
@@ -131,6 +134,16 @@ class ScoredTree:
             or self._score(sibling) >= max(CONTENT_BONUS, SIBLING_SHARE * self._score(best))
         )
 
+    def _is_twin(self, element: Element, best: Element) -> bool:
+        """Whether an element would be a sibling of the same make, but for a wrapper around each."""
+        ours, theirs = best.parent, element.parent
+        return (
+            element.attributes == best.attributes != ""
+            and (theirs.parent, theirs.attributes) == (ours.parent, ours.attributes)
+            and self._link_density(element) < PROSE_LINK_DENSITY
+            and self._points[element] >= SIBLING_SHARE * self._points[best]
+        )
+
     def _is_menu(self, element: Element) -> bool:
         is_group = element.tag in ("div", "section", "ul", "ol", "table")
         return is_group and self._link_density(element) > MENU_LINK_DENSITY
@@ -140,54 +153,3 @@ def _blocks_around(element: Element | None) -> Iterator[Element]:
     while element:
         yield element.block
         element = element.block.parent
-
-
-def _furniture(elements: list[Element]) -> set[Element]:
-    """The elements that are furniture or lie in it.
-
-    Whatever holds the page's ``main``, or an article with a headline, is only a wrapper unless it
-    is marked as foreign. So is a form around an article or a headline. An article's own header,
-    which holds its title, is part of it.
-    """
-    holds_main, holds_headline, holds_article = set(), set(), set()
-    for element in reversed(elements):
-        if element.tag == "h1" or element in holds_headline:
-            holds_headline.add(element.parent)
-        if element.tag == "article" or element in holds_article:
-            holds_article.add(element.parent)
-        is_titled = element.tag == "article" and element in holds_headline
-        if element.tag in ("main", "body") or is_titled or element in holds_main:
-            holds_main.update((element, element.parent))
-
-    found = set()
-    for element in elements[1:]:
-        marks = FURNITURE_WORDS.intersection(_names(element)) | (FURNITURE_TAGS & {element.tag})
-        if element in holds_article or element in holds_headline:
-            marks -= {"form"}
-        if element.parent.block.tag == "article":
-            marks -= {"header"}
-        if element in holds_main:
-            marks &= FOREIGN_WORDS if element.tag in ("div", "section", "aside") else set()
-        if element.parent in found or marks or (element not in holds_main and _hidden(element)):
-            found.add(element)
-    return found
-
-
-def _names(element: Element) -> list[str]:
-    if not element.attributes:
-        return []
-    names = " ".join(_NAMES.findall(element.attributes))
-    words = ["", *map(str.lower, _NAME_WORDS.findall(names))]
-    return [word for before, word in pairwise(words) if before not in LAYOUT_WORDS]
-
-
-def _is_content(element: Element) -> bool:
-    is_named = not CONTENT_WORDS.isdisjoint([element.tag, *_names(element)])
-    return is_named and element.tag not in PARAGRAPHS
-
-
-def _hidden(element: Element) -> bool:
-    if not (attributes := element.attributes):
-        return False
-    has_flag = "hidden" in re.split(r"[\s=]", _QUOTED.sub("", attributes))
-    return has_flag or _HIDING_STYLE.search(attributes) is not None

@@ -6,7 +6,8 @@ import html
 import re
 from collections import defaultdict
 
-PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre caption figcaption address".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PARAGRAPHS = HEADINGS | frozenset("p li dt dd pre caption figcaption address".split())
 BLOCKS = PARAGRAPHS | frozenset(
     "html body main article section div nav header footer aside form fieldset dialog menu ul ol dl"
     " table thead tbody tfoot tr td th blockquote figure details summary center hgroup hr".split()
@@ -38,11 +39,13 @@ _LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
-    """``block`` is the element itself or, for an inline one, the nearest block around it."""
+    """``block`` and ``article`` are the nearest of each around the element, itself included."""
 
     def __init__(self, tag: str, attributes: str, parent: Element | None) -> None:
         self.tag, self.attributes, self.parent = tag, attributes, parent
         self.block = self if tag in BLOCKS else parent.block
+        self.article = self if tag == "article" else parent and parent.article
+        self.in_code = bool(parent) and (parent.in_code or parent.tag in ("pre", "code"))
         self.in_link = (tag == "a" and "href" in attributes.lower()) or bool(
             parent and parent.in_link
         )
@@ -87,6 +90,8 @@ def parse(page: str) -> tuple[list[Element], list[Run]]:
         else:
             while tag in BLOCKS and current.block.tag in ("p", *_ENDED_BY.get(tag, ())):
                 close(current.block)
+            if tag == "a" and still_open[tag] and still_open[tag][-1].block is current.block:
+                close(still_open[tag][-1])
             current = Element(tag, attributes, current)
             elements.append(current)
             still_open[tag].append(current)

@@ -1,6 +1,8 @@
 """All pages here are made up."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from daybook.llm import html_text
 from tests.comparison import assert_same_rows
@@ -8,12 +10,21 @@ from tests.llm.rows import prose, table, with_clashes
 
 ONE, TWO, OTHER = (f"{prose(seed, 30)}, {prose(seed + 9, 30)}." for seed in range(3))
 LINKS = '<ul><li><a href="/a">Home</a><li><a href="/b">About us</a></ul>'
+BODY = f"<p>{ONE}</p><p>{TWO}</p>"
+TITLED = f"<h1>Head</h1>{BODY}"
+REMARKS = f"<div><b>Someone</b><p>{OTHER}</p></div>" * 30
 AROUND = f"""<!DOCTYPE html><html><head><title>Title</title><style>p {{ margin: 0 }}</style>
 <script>var end = "</p>";</script><body class="has-sidebar"><header><h1>Site</h1></header>
 <nav>{LINKS}</nav><div id="cookieNotice"><p>{OTHER}</div><!-- <p>{OTHER}</p> -->
 <div class="ad">{OTHER}</div> %s <div class="sidebar"><p>{OTHER}</p></div>
 <section id="comments">{f"<article><p>{OTHER}</p></article>" * 9}</section>
 <form><label>Mail <input></label></form><footer>{OTHER}</footer>"""
+TAGS = "html body main article header div section h1 h2 p pre ul li td a span form".split()
+FRAGMENTS = [
+    *(f"<{tag}{names}>" for tag in TAGS for names in ("", " class=post", " id=nav", " href=x")),
+    *(f"</{tag}>" for tag in TAGS),
+    "<h2>Comments</h2>",
+]
 
 
 @pytest.mark.parametrize(
@@ -31,12 +42,66 @@ AROUND = f"""<!DOCTYPE html><html><head><title>Title</title><style>p {{ margin:
         f"<form><article><h1>Head</h1><ul><li>{ONE}<li>{TWO}</ul></article></form>",
         f'<div class="post"><h1>Head</h1><p>{ONE}<span class="ad">Buy</span><aside>{OTHER}</aside>'
         f'<p hidden>{OTHER}<p style="display: none">{OTHER}<p title="a > hidden b">{TWO}</div>',
+        f'<div class="post"><div class="entry-header"><h1>Head</h1></div><div>{BODY}</div></div>',
+        f"<main><header><h1>Head</h1></header>{BODY}</main>",
+        f"<main><header><h1>Site</h1></header><article>{TITLED}</article></main>",
+        f"<article><div><header><h1>Head</h1></header>{BODY}</div></article>",
+        f"<div><h1>Head</h1><div><div>{BODY}</div></div></div>",
+        f'<div class="content-sidebar-wrap"><div class="content">{TITLED}</div></div>',
+        f'<div class="sidebar-right"><div role="main"><h2>Head</h2>{BODY}</div></div>',
+        f'<div class="post category-social tag-cookies"><h2>Head</h2>{BODY}</div>',
+        f'<div><a href="/">Home<a href="/b">Blog</a><article>{TITLED}</article></div>',
+        f'<article>{TITLED}<div class="adslot">{OTHER}</div><div id=sharebar>Share</div>'
+        f'<div aria-hidden="true">{OTHER}</div><video>No player</video></article>',
+        f'<div><div class="a"><div class="b"><h1>Head</h1><p>{ONE}</div></div>'
+        f'<div class="a"><div class="b"><p>{TWO}</div></div>'
+        '<div class="a"><div class="b"><p>Imprint</div></div></div>',
     ],
 )
 def test_only_the_article_is_kept(article):
     assert html_text.main_text(AROUND % article) == f"Head\n\n{ONE}\n\n{TWO}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div>{TITLED}</div><div><h3>Comments</h3>{REMARKS}</div>",
+        f"<div>{TITLED}<h3>2 Kommentare</h3><p>{OTHER}<p>{OTHER}</div>",
+        f"<article>{TITLED}</article><div>{f'<p>{OTHER}' * 30}</div>",
+        f"<article>{TITLED}{f'<article><p>{OTHER}</article>' * 5}</article>",
+        f'<div>{TITLED}</div><ol class="commentlist">{f"<li>{OTHER}" * 9}</ol>',
+        f'<main>{TITLED}<div itemprop="comment"><p>{OTHER}</div></main>',
+    ],
+    ids=range(6),
+)
+def test_comments_go_even_if_they_are_longer_than_the_article(page):
+    assert html_text.main_text(page) == f"Head\n\n{ONE}\n\n{TWO}"
+
+
+@pytest.mark.parametrize(
+    ("chapter", "title"),
+    [
+        ('<h2 id="social-history">Social history</h2><p>%s', "Social history"),
+        ('<section id="related-work"><h2>Related work</h2><p>%s</section>', "Related work"),
+        ("<h2>Comments</h2><p>%s", "Comments"),
+        ('<pre>x = 1 <span class="comment"># one</span></pre><p>%s', "x = 1 # one"),
+        (f"<h2>Comments (30)</h2>{REMARKS}<h2>Update</h2><p>%s", "Update"),
+    ],
+    ids=range(5),
+)
+def test_text_that_only_sounds_like_furniture_stays(chapter, title):
+    page = f"<article><h1>Head</h1><p>{ONE}</p>{chapter % TWO}</article>"
+    assert html_text.main_text(page) == f"Head\n\n{ONE}\n\n{title}\n\n{TWO}"
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=30))
+@settings(max_examples=500, deadline=None, derandomize=True)
+def test_any_tag_soup_gives_words_of_the_page_in_order(fragments):
+    page = "".join(f"{fragment} w{number} " for number, fragment in enumerate(fragments))
+    numbers = [int(word[1:]) for word in html_text.main_text(page).split() if word != "Comments"]
+    assert numbers == sorted(set(numbers))
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
