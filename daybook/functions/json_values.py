@@ -31,21 +31,28 @@ _STRICT = {
 def with_members(rows: DataFrame, column: str, unwrap: bool = False) -> DataFrame:
     """Add ``members``: the pairs of a JSON object of any size, each key once, or else null.
 
-    Only long texts that the JVM rejects are sent to Python for a second reading.
+    A first scan looks for texts that may be too large for the JVM's parser. Only those take a
+    path with a second reading in Python, which would slow every row that passed by it.
 
     Args:
         unwrap: whether a JSON string that holds an object will do as well.
     """
     text = F.col(column)
     document = F.when(is_wrapped(text), parse_string(text)).otherwise(text) if unwrap else text
-    second_reading = large_json.object_pairs(F.when(F.isnull("first_reading"), text), unwrap)
-    members = let(F.coalesce("first_reading", second_reading), without_repeats)
-    # Coming out of a generator, a reading is not repeated for each expression that uses it.
-    return (
-        rows.select("*", rows_of(record(first_reading=parse_object(document))))
-        .select("*", rows_of(record(members=members)))
-        .drop("first_reading")
-    )
+
+    def read(part: DataFrame) -> DataFrame:
+        # Coming out of a generator, a reading is not repeated for each expression that uses it.
+        return part.select("*", rows_of(record(pairs=parse_object(document))))
+
+    is_large = large_json.may_reach_a_limit(text, document)
+    if rows.isStreaming or not rows.where(is_large).isEmpty():
+        again = large_json.object_pairs(F.when(F.isnull("pairs"), text), unwrap)
+        large = read(rows.where(is_large)).withColumn("pairs", F.coalesce("pairs", again))
+        parsed = read(rows.where(~is_large)).unionByName(large)
+    else:
+        parsed = read(rows)
+    members = rows_of(record(members=without_repeats(F.col("pairs"))))
+    return parsed.select("*", members).drop("pairs")
 
 
 def is_wrapped(text: Column) -> Column:

@@ -117,6 +117,21 @@ def test_no_valid_payload_is_too_long_or_too_deep(spark, warehouse):
     assert all(text.startswith("Stats for é]\n•  Lifetime user total: 5\n") for text in texts[:4])
 
 
+def test_payloads_on_both_sides_of_each_limit_are_read_however_they_are_escaped(spark, warehouse):
+    sizes = (980, 989, 990, 991, 998, 999, 1_000, 1_001)
+    values = [value for n in sizes for value in ("9" * n, f"[0, -{'9' * n}]", "[" * n + "]" * n)]
+    values += [f"{'1' * 600}.{'1' * 600}", '{"a":' * 1_100 + "1" + "}" * 1_100]
+    keys = ["k" * 11_999, "k" * 50_001, '",' * 25_001, "\\" * 50_001, "😀" * 25_001]
+    members = [f'"other":{value}' for value in values]
+    members += [f"{json.dumps(key, ensure_ascii=False)}:1" for key in keys]
+    plain = ['{"total":5}', *(f'{{{member},"total":5}}' for member in members)]
+    spelled_out = {point: f"\\u{point:04x}" for point in range(128)}
+    texts = [*plain, *map(json.dumps, plain), *(f'"{one.translate(spelled_out)}"' for one in plain)]
+    decoded = messages.payload_decode(spark, deliver(warehouse, *texts, None))
+    totals = decoded.where("key = 'total'").select("payload_id", "long_value").collect()
+    assert_same_rows(totals, [(number, 5) for number in range(len(texts))])
+
+
 def test_an_overflowing_total_spoils_only_its_own_run(spark, warehouse, output):
     warehouse.add("dim_segment", ("All", "s", 0)).add("dim_target", ("Web", "page", ["p", "p"], 0))
     for run, views in enumerate((2**63 - 1, 4)):
