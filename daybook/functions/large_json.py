@@ -1,7 +1,8 @@
 """A second reading of JSON that the JVM's parser refuses for its size.
 
 That parser stops at 1,000 levels of nesting, numbers of 1,000 digits, keys of 50,000 characters
-and strings of 20 million. This one has no such limit. Values are as in ``json_values``.
+and strings of 20 million, and at a few hundred keys with the same hash. This one has no such limit.
+Values are as in ``json_values``.
 """
 
 from __future__ import annotations
@@ -15,16 +16,11 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from daybook.functions.expressions import let
-
 # This code travels with the tasks, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Within the limits for certain: a text, number or count of brackets of this length, a key of this
-# many characters, however they are encoded, and a string of this many bytes.
+# No shorter text can reach one of the limits.
 SAFE_LENGTH = 990
-SAFE_KEY_LENGTH = 12_000
-SAFE_STRING_BYTES = 19_000_000
 
 # No job looks deeper into a document than this. Deeper values are checked and then left empty.
 READ_DEPTH = 8
@@ -36,36 +32,15 @@ class _Number(str):
     """A number as it was written."""
 
 
-def may_reach_a_limit(text: Column, document: Column) -> Column:
-    """True for every text that is refused for its size, and for few others; never null.
-
-    Args:
-        document: the text itself, or the JSON that it holds as a string.
-    """
-
-    def has_large_part(content: Column) -> Column:
-        unescaped = F.regexp_replace(content, r"\\.", "_")
-        has_long_string = unescaped.rlike(f'"[^"]{{{SAFE_KEY_LENGTH}}}')
-        return (
-            content.rlike(rf"[:,\[]\s*+[-+.eE0-9]{{{SAFE_LENGTH}}}")
-            | (F.regexp_count(content, F.lit(r"[\[{]")) > SAFE_LENGTH)
-            | ((F.octet_length(content) > SAFE_KEY_LENGTH) & has_long_string)
-        )
-
-    size = F.octet_length(text)
-    is_large = (size > SAFE_STRING_BYTES) | ((size > SAFE_LENGTH) & let(document, has_large_part))
-    return F.coalesce(is_large, F.lit(False))
-
-
 def object_pairs(text: Column, unwrap: bool) -> Column:
-    """The pairs of a text that is one JSON object, or with ``unwrap`` a string holding one."""
+    """The pairs of a long text that is one JSON object, or with ``unwrap`` a string holding one."""
 
     @F.arrow_udf("array<struct<key: string, value: string>>")
     def read(texts: pa.Array) -> pa.Array:
         pair = pa.struct({"key": texts.type, "value": texts.type})
         return pa.array([one and _pairs(one, unwrap) for one in texts.to_pylist()], pa.list_(pair))
 
-    return read(F.make_valid_utf8(text))
+    return read(F.when(F.octet_length(text) > SAFE_LENGTH, F.make_valid_utf8(text)))
 
 
 def _pairs(text: str, unwrap: bool) -> list[tuple[str, str | None]] | None:

@@ -1,6 +1,7 @@
 """Payloads and service replies. All JSON here is made up, and much of it is broken on purpose."""
 
 import json
+from itertools import product
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -132,6 +133,12 @@ def test_payloads_on_both_sides_of_each_limit_are_read_however_they_are_escaped(
     assert_same_rows(totals, [(number, 5) for number in range(len(texts))])
 
 
+def test_keys_that_collide_in_the_parsers_hash_table_are_all_read(spark):
+    keys = map("".join, product(["Ab", "BA"], repeat=10))
+    rows = spark.createDataFrame([(json.dumps(dict.fromkeys(keys, 1)),)], ["payload"])
+    assert payloads.metric_rows(payloads.parse(rows)).where("long_value = 1").count() == 2**10
+
+
 def test_an_overflowing_total_spoils_only_its_own_run(spark, warehouse, output):
     warehouse.add("dim_segment", ("All", "s", 0)).add("dim_target", ("Web", "page", ["p", "p"], 0))
     for run, views in enumerate((2**63 - 1, 4)):

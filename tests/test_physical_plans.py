@@ -53,10 +53,6 @@ def test_a_payload_is_parsed_in_one_place(spark, sample_tables, plan_of, job):
     assert sum("from_json" in step for step in steps) == 1
 
 
-def test_ordinary_payloads_never_pass_through_python(spark, sample_tables, plan_of):
-    assert "Python" not in plan_of(messages.coupon_summary(spark, sample_tables))
-
-
 @pytest.mark.parametrize(
     "job", [usage.top_segment_visitors, usage.usage_weekly_movers, coupons.top_coupons_weekly]
 )
