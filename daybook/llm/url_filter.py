@@ -2,7 +2,8 @@
 
 Host names run words together, so they are split by the Viterbi path of a unigram word model. A
 multinomial naive Bayes model then scores those words and the path's. Both models are counted over
-all rows and have a bounded size, so deciding on a URL shuffles nothing, however hot its host.
+all rows. The word counts grow with the corpus, so they stay a table, in which each distinct host
+looks up its own substrings. A host is split once, however many URLs it has.
 """
 
 from __future__ import annotations
@@ -20,9 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.llm.batches import per_text
+from daybook.operators.joins import join_lookup, stack
+from daybook.scratch import materialize_measured
+from daybook.session import shuffle_partitions
 
-# The word model lists this many of the commonest words. Any other string counts as unknown.
-DICTIONARY_WORDS = 200_000
 LONGEST_WORD = 24
 
 # Tokens are hashed to this many features.
@@ -41,23 +43,40 @@ class Segmenter:
     """Splits names into their likeliest words, given how often each word occurs.
 
     An unknown string is as likely as a word seen once, and ten times less for each of its letters.
+    Where ``counts`` is an excerpt of a vocabulary, ``total`` is the sum over the whole of it.
     """
 
-    def __init__(self, counts: Mapping[str, float]) -> None:
-        self._once = -math.log(sum(counts.values()) + 2)
+    def __init__(self, counts: Mapping[str, float], total: float | None = None) -> None:
+        self._once = -math.log((sum(counts.values()) if total is None else total) + 2)
         self._known = {word: math.log(count) + self._once for word, count in counts.items()}
 
-    @classmethod
-    def learn(cls, texts: DataFrame, known_words: Iterable[str] = ()) -> Segmenter:
+    @staticmethod
+    def learn(texts: DataFrame, known_words: Iterable[str] = ()) -> CorpusSegmenter:
         """Count the words of a ``text`` column. Known words get an average count on top."""
+        known = sorted(set(known_words))
+        listed = texts.sparkSession.tvf.explode(F.lit(known).cast("array<string>")).toDF("word")
         words = texts.select(F.explode(_letter_runs(F.col("text"))).alias("word"))
-        counted = words.where(F.length("word") <= LONGEST_WORD).groupBy("word").count()
-        counts = dict(counted.orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect())
-        average = sum(counts.values()) / len(counts) if counts else 1
-        return cls(counts | {word: counts.get(word, 0) + average for word in known_words})
+        words = words.where(F.length("word") <= LONGEST_WORD)
+        counted = materialize_measured(
+            stack(words, listed.withColumn("known", F.lit(True)))
+            .groupBy("word")
+            .agg(F.count_if(F.isnull("known")).alias("seen"), F.count("known").alias("known"))
+        )
+        seen, different = counted.agg(F.sum("seen"), F.count_if(F.col("seen") > 0)).first()
+        average = seen / different if different else 1.0
+        counts = counted.select("word", (F.col("seen") + F.col("known") * average).alias("count"))
+        return CorpusSegmenter(counts, (seen or 0) + len(known) * average)
 
     def words(self, name: str) -> list[str]:
-        return [word for run in re.findall(r"[^\W\d_]+", name.lower()) for word in self._split(run)]
+        return [word for run in _runs_of(name) for word in self._split(run)]
+
+    def with_host_words(self, rows: DataFrame) -> DataFrame:
+        def segment(hosts: pa.Array) -> pa.Array:
+            coded = hosts.dictionary_encode()
+            words = [self.words(name) for name in coded.dictionary.to_pylist()]
+            return pa.array(words, pa.list_(hosts.type)).take(coded.indices)
+
+        return rows.withColumn("host_words", per_text("host", segment, "array<string>"))
 
     def log_probability(self, word: str) -> float:
         return self._known.get(word, self._once - len(word) * math.log(10))
@@ -79,22 +98,76 @@ class Segmenter:
         return words[::-1]
 
 
-def parse(urls: DataFrame, segmenter: Segmenter) -> DataFrame:
+@dataclass(frozen=True)
+class CorpusSegmenter:
+    """Splits names as ``Segmenter`` does, by a table ``word, count`` of any size and its sum."""
+
+    counts: DataFrame
+    total: float
+
+    def words(self, name: str) -> list[str]:
+        """The words of one name. This runs Spark jobs, so many names go through ``parse``."""
+        host = self.counts.sparkSession.range(1).select(F.lit(name).alias("host"))
+        return self._split(host).first()["host_words"]
+
+    def with_host_words(self, rows: DataFrame) -> DataFrame:
+        words = materialize_measured(self._split(rows.select("host").distinct()))
+        # In a struct, the caller's columns cannot clash with those of the join.
+        packed = rows.drop("host_words").select("host", F.struct("*").alias("row"))
+        return join_lookup(packed, words, "host", "left").select("row.*", "host_words")
+
+    def _split(self, hosts: DataFrame) -> DataFrame:
+        """``host, host_words`` of distinct hosts, each by the counts of its own substrings."""
+        total = self.total
+
+        @F.arrow_udf("array<string>")
+        def segment(names: pa.Array, excerpts: pa.Array) -> pa.Array:
+            def split(name: str, excerpt: pa.Scalar) -> list[str]:
+                counts = {each["word"]: each["count"] for each in excerpt.as_py() or ()}
+                return Segmenter(counts, total).words(name)
+
+            return pa.array(list(map(split, names.to_pylist(), excerpts)), pa.list_(names.type))
+
+        # Substrings carry a number in place of the host, which may be long. Storing it fixes it.
+        numbered = materialize_measured(hosts.withColumn("number", F.monotonically_increasing_id()))
+        numbered = numbered.repartition(shuffle_partitions(hosts.sparkSession), "number")
+        longest = per_text("host", _longest_candidates, "array<string>")
+        substrings = (
+            numbered.select("number", F.explode(longest).alias("longest"))
+            .withColumn("letters", F.explode(F.sequence(F.lit(1), F.length("longest"))))
+            .select("number", F.left("longest", "letters").alias("word"))
+        )
+        excerpts = (
+            join_lookup(substrings, self.counts, "word")
+            .groupBy("number")
+            .agg(F.collect_set(F.struct("word", "count")).alias("excerpt"))
+        )
+        return numbered.join(excerpts.hint("merge"), "number", "left").select(
+            "host", segment(F.make_valid_utf8("host"), "excerpt").alias("host_words")
+        )
+
+
+def _runs_of(name: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+", name.lower())
+
+
+def _longest_candidates(names: pa.Array) -> pa.Array:
+    """For each name, the longest word that could start at each letter. The others are prefixes."""
+    candidates = [
+        [run[start : start + LONGEST_WORD] for run in _runs_of(name) for start in range(len(run))]
+        for name in names.to_pylist()
+    ]
+    return pa.array(candidates, pa.list_(names.type))
+
+
+def parse(urls: DataFrame, segmenter: Segmenter | CorpusSegmenter) -> DataFrame:
     """Add the ``host``, ``path`` and ``host_words`` of ``url``, replacing columns of those names.
 
     The host runs from the first ``://`` to a ``/``, ``?`` or ``#``, with A-Z lower-cased, and the
     path from there to a ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
     """
-
-    def segment(hosts: pa.Array) -> pa.Array:
-        coded = hosts.dictionary_encode()
-        words = [segmenter.words(name) for name in coded.dictionary.to_pylist()]
-        return pa.array(words, pa.list_(hosts.type)).take(coded.indices)
-
     host = F.translate(_url_part(1), ascii_uppercase, ascii_lowercase)
-    return urls.withColumns({"host": host, "path": path_of_url()}).withColumn(
-        "host_words", per_text("host", segment, "array<string>")
-    )
+    return segmenter.with_host_words(urls.withColumns({"host": host, "path": path_of_url()}))
 
 
 def path_of_url() -> Column:

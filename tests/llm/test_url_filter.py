@@ -13,7 +13,7 @@ from daybook.llm import url_filter
 from daybook.llm.queries import URL_RULES
 from daybook.llm.url_filter import NaiveBayes, Segmenter
 from tests.comparison import assert_same_rows
-from tests.llm.rows import table, with_clashes
+from tests.llm.rows import prose, table, with_clashes
 
 FINE = "garden recipes school travel library science".split()
 UNWANTED = "casino poker pills jackpot".split()
@@ -36,6 +36,37 @@ def test_words_are_learned_from_text(spark):
     assert segmenter.words("CountryRoads-24.countryads") == ["country", "roads", "country", "ads"]
 
 
+def test_the_rarest_word_of_a_large_vocabulary_stays_whole(spark):
+    word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    common = spark.range(250_000).select(F.concat_ws(" ", word, word).alias("text"))
+    rare = table(spark, "text string", [("zebra wood " * 3 + "zebrawood",)])
+    urls = table(spark, "url string", [("http://zebrawood/",)])
+    parsed = url_filter.parse(urls, Segmenter.learn(common.union(rare)))
+    assert parsed.first().host_words == ["zebrawood"]
+
+
+def test_joined_counts_split_as_the_whole_dictionary_does(spark, as_if_large):
+    text = f"{prose(0, 2_000)} {'x' * url_filter.LONGEST_WORD}"
+    counts = Counter(text.split())
+    counts.update(dict.fromkeys(["ba", "casino"], counts.total() / len(counts)))
+    hosts = [prose(seed, 4).replace(" ", "") + ".test" for seed in range(40)]
+    hosts += ["bacasino.test"] * 30 + ["", "10.0.0.1", "ωω", "İ²zÉ-ba", "x" * 2_000]
+
+    urls = table(spark, "url string", [(f"http://{host}/",) for host in hosts]).repartition(4)
+    learned = Segmenter.learn(table(spark, "text string", [(text,)]), ["ba", "casino", "ba"])
+    parsed = url_filter.parse(with_clashes(urls, "row", "number", "host_words"), learned)
+    assert learned.total == pytest.approx(counts.total())
+    found = parsed.select("host", "host_words", "salt", "row", "`a.b`").collect()
+    expected = [(host, Segmenter(counts).words(host), *["mine"] * 3) for host in hosts]
+    assert sorted(found) == sorted(expected)
+
+
+def test_no_texts_and_no_urls_are_no_error(spark):
+    learned = Segmenter.learn(table(spark, "text string"))
+    assert learned.words("some.test") == ["some", "test"]
+    assert url_filter.parse(table(spark, "url string"), learned).collect() == []
+
+
 def test_the_longest_rule_decides_and_the_model_does_the_rest(spark):
     long_path = "/en/" + "a/" * 50_000
     cases = [
