@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A notice of a license. Licenses of one ``family`` are worded alike and compete for a text."""
+    """A notice of a license. Licenses of one ``family`` read alike and compete for a passage."""
 
     license: str
     family: str

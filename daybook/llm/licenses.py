@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.expressions import let, record, rows_of
 from daybook.llm.license_notices import NOTICES, Template
 from daybook.session import on_all_cores
 
@@ -72,8 +73,9 @@ def scan(
     """``doc_id, license, containment, passage``: a row for each license that a document carries.
 
     Whole texts are compared as lower-cased runs of letters and digits. A passage is the template's
-    length plus a quarter on either side. Of a family, only the licenses that match a document best
-    are reported, all of them if they tie, each with the first of its best passages.
+    length plus a quarter on either side. Licenses of a family compete only where they match the
+    same words: there the best one counts, or all of them if they tie. Every license that counts
+    somewhere is reported, with the first of its best passages among those places.
 
     Null and empty texts match nothing. Rows that share an id, or have none, count as one document.
     Other columns are ignored, and no rows give no rows.
@@ -83,7 +85,9 @@ def scan(
     texts = on_all_cores(documents.select("doc_id", "text"), "doc_id")
     last_start = F.greatest(F.size("words") - search.shingle_words - PART_SHINGLES + 1, F.lit(0))
     starts = F.sequence(F.lit(0), last_start, F.lit(WINDOW_SHINGLES - PART_SHINGLES + 1))
-    windows = texts.select("doc_id", _words("text")).withColumn("start", F.explode(starts))
+    # The hash tells apart the texts of one id. Out of a generator, it is taken once per text.
+    read = rows_of(record(text_hash=F.xxhash64("text"), words=_words("text")))
+    windows = texts.select("doc_id", read).withColumn("start", F.explode(starts))
 
     margin = F.ceil(F.col("length") / 4).cast("int")
     begins = F.col("start") - F.col("part_start")
@@ -93,34 +97,73 @@ def scan(
     passages = (
         _with_band_keys(windows, WINDOW_SHINGLES, bands, search)
         .join(F.broadcast(index), "key")
-        .select("doc_id", "template", first.alias("first"), passage.alias("passage"))
+        .select("doc_id", "text_hash", "template", first.alias("first"), passage.alias("passage"))
         .distinct()
     )
 
-    shared = F.array_intersect("shingles", _shingles(F.split("passage", " "), search.shingle_words))
+    quoted = _shingles(F.split("passage", " "), search.shingle_words)
     containment = F.col("containment")
-    return (
+    matches = (
         passages.join(F.broadcast(notices), "template")
-        .withColumn("containment", F.size(shared) / F.size("shingles"))
+        .withColumns({"quoted": quoted, "shared": F.array_intersect("shingles", quoted)})
+        .withColumn("containment", F.size("shared") / F.size("shingles"))
         .where(containment >= search.min_containment)
+    )
+    return (
+        _unbeaten(matches, search.shingle_words)
         .groupBy("doc_id", "family", "license")
         .agg(
             F.max(containment).alias("containment"),
             F.min(F.struct(-containment, "first", "passage"))["passage"].alias("passage"),
         )
-        .withColumn("best", F.max(containment).over(Window.partitionBy("doc_id", "family")))
-        .where(containment == F.col("best"))
         .select("doc_id", "license", "containment", "passage")
     )
 
 
+def _unbeaten(matches: DataFrame, shingle_words: int) -> DataFrame:
+    """The matches that share no word with a better one of their family.
+
+    A match claims the words that it needs, without the passage's margins, so that neighbouring
+    notices do not compete. They meet word by word, which is linear in the matches of a text.
+    """
+    rivals = ("doc_id", "text_hash", "family")
+    begins = F.col("first") + F.col("offset")
+    positions = F.sequence(begins, begins + F.col("size") + shingle_words - 2)
+    return (
+        matches.select("*", F.inline(_shortest_stretches(F.col("quoted"), F.col("shared"))))
+        .withColumn("position", F.explode(positions))
+        .withColumn("passage", F.when(F.col("position") == begins, F.col("passage")))
+        .withColumn("best", F.max("containment").over(Window.partitionBy(*rivals, "position")))
+        .groupBy(*rivals, "license", "containment", "first", "offset", "size")
+        .agg(F.max("best").alias("best"), F.min("passage").alias("passage"))
+        .where(F.col("containment") == F.col("best"))
+    )
+
+
+def _shortest_stretches(quoted: Column, shared: Column) -> Column:
+    """The ``offset`` and ``size`` of the shortest slices of ``quoted`` with all of ``shared``."""
+
+    def needed(shingles: Column) -> Column:
+        return F.array_max(F.transform(shared, lambda each: F.array_position(shingles, each)))
+
+    def stretch(offset: Column) -> Column:
+        return record(offset=offset, size=let(F.slice(quoted, offset + 1, F.size(quoted)), needed))
+
+    def shortest(stretches: Column) -> Column:
+        return F.filter(stretches, lambda each: each["size"] == F.array_min(stretches["size"]))
+
+    last = F.size(quoted) - let(F.reverse(quoted), needed).cast("int")
+    offsets = F.filter(F.sequence(F.lit(0), last), lambda at: F.array_contains(shared, quoted[at]))
+    return let(F.transform(offsets, stretch), shortest)
+
+
 def _notices(spark: SparkSession, templates: Sequence[Template], shingle_words: int) -> DataFrame:
     rows = [{"template": number, **each._asdict()} for number, each in enumerate(templates)]
     schema = "array<struct<template: int, license: string, family: string, text: string>>"
     return (
         spark.tvf.inline(F.from_json(F.lit(json.dumps(rows)), schema))
         .select("template", "license", "family", _words("text"))
-        .withColumn("shingles", _shingles(F.col("words"), shingle_words))
+        .withColumn("shingles", F.array_distinct(_shingles(F.col("words"), shingle_words)))
     )
 
 
@@ -183,11 +226,11 @@ def _words(text: str) -> Column:
 
 
 def _shingles(words: Column, length: int) -> Column:
-    """The distinct shingles. Too few words for one give a shorter one that matches none."""
+    """The shingles in order. Too few words for one give a shorter one that matches none."""
     count = F.greatest(F.size(words) - length + 1, F.lit(1))
     columns = (F.slice(words, first, count) for first in range(1, length + 1))
 
     def joined(left: Column, right: Column) -> Column:
         return F.zip_with(left, right, lambda so_far, word: F.concat_ws(" ", so_far, word))
 
-    return F.array_distinct(reduce(joined, columns))
+    return reduce(joined, columns)

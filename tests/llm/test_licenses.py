@@ -1,4 +1,6 @@
+import math
 import re
+from itertools import product
 
 import pytest
 
@@ -10,15 +12,29 @@ from tests.llm.rows import TEXTS, plan_of, prose, table, with_clashes
 
 def shingles(text):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return set(zip(words, words[1:], words[2:]))
+    return list(zip(words, words[1:], words[2:]))
+
+
+def plain_quotes(own, notice):
+    """The share and the word positions of each stretch that quotes enough of a notice."""
+    wanted, length = set(shingles(notice.text)), len(shingles(notice.text))
+    longest = length + 2 * math.ceil((length + 2) / 4)
+    for start in (at for at, shingle in enumerate(own) if shingle in wanted):
+        stretch = own[start : start + longest]
+        shared = wanted.intersection(stretch)
+        last = max(map(stretch.index, shared))
+        if len(shared) / len(wanted) >= 0.8 and stretch[0] not in stretch[1 : last + 1]:
+            yield len(shared) / len(wanted), set(range(start, start + last + 3))
 
 
 def plain_matches(doc_id, text):
-    own = shingles(text)
-    shares = [(each, len(own & shingles(each.text)) / len(shingles(each.text))) for each in NOTICES]
-    for notice, share in shares:
-        if 0.8 <= share == max(other for each, other in shares if each.family == notice.family):
-            yield doc_id, notice.license, share
+    own, best = shingles(text), {}
+    quotes = [(notice, *quote) for notice in NOTICES for quote in plain_quotes(own, notice)]
+    for notice, share, span in quotes:
+        rivals = (other for each, other, at in quotes if each.family == notice.family and at & span)
+        if share == max(rivals):
+            best[notice.license] = max(share, best.get(notice.license, 0))
+    return [(doc_id, *match) for match in best.items()]
 
 
 def test_matches_are_those_of_brute_force(spark):
@@ -40,6 +56,30 @@ def test_matches_are_those_of_brute_force(spark):
     assert_same_rows([row[:3] for row in found.collect()], list(expected))
 
 
+def test_licenses_of_a_family_compete_only_for_the_same_words(spark):
+    # Made-up documents. The whole LGPL notice also holds 11 of the 12 shingles of the GPL's.
+    gpl = "GNU General Public License, version 2"
+    affero = "Affero General Public License, version 3"
+    published = "Public License as published by the Free Software Foundation, either version 3"
+    lesser, general = f"GNU Lesser General {published}", f"General {published}"
+    both = {"GPL-2.0": 1.0, "AGPL-3.0": 0.8}
+    cases = [
+        ([f"{gpl} {prose(1, 200)} {affero}"], both),
+        ([f"{affero} {prose(1, 12)} {gpl}"], both),
+        ([gpl, affero], both),
+        ([f"{lesser} {lesser} {prose(1, 200)} {lesser}"], {"LGPL-3.0": 1.0}),
+        ([f"{lesser} {prose(1, 200)} {general}"], {"LGPL-3.0": 1.0, "GPL-3.0": 11 / 12}),
+    ]
+    rows, expected = [], []
+    for doc_id, (shift, (texts, shares)) in enumerate(product(range(7), cases)):
+        rows += [(doc_id, f"{prose(2, shift)} {text}") for text in texts]
+        expected += [(doc_id, *match) for match in shares.items()]
+
+    found = licenses.scan(table(spark, TEXTS, rows)).collect()
+    assert_same_rows([row[:3] for row in found], expected)
+    assert all(("lesser" in row.passage) == (row.license == "LGPL-3.0") for row in found)
+
+
 def test_bands_reach_the_recall_for_the_shortest_template():
     bands = licenses.Search(recall=0.999).bands(fewest_shingles=1)
     missed = 1 - 1 / licenses.WINDOW_SHINGLES
