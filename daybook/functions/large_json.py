@@ -2,11 +2,13 @@
 
 That parser stops at 1,000 levels of nesting, numbers of 1,000 digits, keys of 50,000 characters
 and strings of 20 million, and at a few hundred keys with the same hash. This one has no such limit.
-Values are as in ``json_values``.
+Values are as in ``json_values``. Whatever is too large to hand back inside a nested value is
+replaced by its digest, so values that differ anywhere still differ.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import sys
@@ -22,7 +24,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # No shorter text can reach one of the limits.
 SAFE_LENGTH = 990
 
-# No job looks deeper into a document than this. Deeper values are checked and then left empty.
+# No job looks deeper into a document than this. Deeper values are checked and then digested.
 READ_DEPTH = 8
 
 _TOKENS = re.compile(r'[\[\]{}]|(?:"(?:[^"\\]++|\\.?)*+"?|[^"\[\]{}]++)++', re.DOTALL)
@@ -32,6 +34,10 @@ class _Number(str):
     """A number as it was written."""
 
 
+class _Object(tuple):
+    """The pairs of an object as they were written, repeated keys included."""
+
+
 def object_pairs(text: Column, unwrap: bool) -> Column:
     """The pairs of a long text that is one JSON object, or with ``unwrap`` a string holding one."""
 
@@ -50,18 +56,20 @@ def _pairs(text: str, unwrap: bool) -> list[tuple[str, str | None]] | None:
             document = _load(_shallow(document))
     except ValueError:
         return None
-    if not isinstance(document, dict):
+    if not isinstance(document, _Object):
         return None
-    return [(_well_formed(key), _value(value)) for key, value in document.items()]
+    return [(_well_formed(key), _value(value)) for key, value in dict(document).items()]
 
 
 def _load(text: str) -> object:
     # NaN and Infinity are not JSON, and ``int`` refuses them.
-    return json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=int)
+    return json.loads(
+        text, object_pairs_hook=_Object, parse_int=_Number, parse_float=_Number, parse_constant=int
+    )
 
 
 def _shallow(text: str) -> str:
-    """The text with whatever lies below ``READ_DEPTH`` checked, innermost first, and emptied."""
+    """The text with whatever lies below ``READ_DEPTH`` checked, innermost first, and digested."""
     levels = [[]]
     for token in _TOKENS.findall(text):
         if token in "[{":
@@ -70,7 +78,8 @@ def _shallow(text: str) -> str:
         if token in "]}" and len(levels) > 1:
             closed = "".join(levels.pop())
             if len(levels) > READ_DEPTH:
-                closed = json.dumps(type(_load(closed))())
+                digest = _digest(_nested(_load(closed)))
+                closed = json.dumps([digest] if token == "]" else {"": digest})
             levels[-1].append(closed)
     if len(levels) > 1:
         raise ValueError("a bracket is never closed")
@@ -84,15 +93,26 @@ def _value(value: object) -> str | None:
 
 
 def _nested(value: object) -> str:
-    """JSON that the JVM can read again, with every type and every count under a short name."""
-    if isinstance(value, dict):
-        named = (f"{json.dumps(key[:SAFE_LENGTH])}:{_nested(each)}" for key, each in value.items())
+    """JSON that the JVM can read again, with every type and every count under a short name.
+
+    A stand-in for a long key, string or number is longer than any that is kept, so it equals none.
+    """
+    if isinstance(value, _Object):
+        named = (f"{json.dumps(_short(key))}:{_nested(each)}" for key, each in value)
         return "{" + ",".join(named) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(_nested, value)) + "]"
     if isinstance(value, _Number):
-        return value if len(value) < SAFE_LENGTH else "0.5"
-    return json.dumps(" " if isinstance(value, str) else value)
+        return value if len(value) < SAFE_LENGTH else f"0.{int(_digest(value), 16):0{SAFE_LENGTH}}"
+    return json.dumps(f" {_short(value)}" if isinstance(value, str) else value)
+
+
+def _short(text: str) -> str:
+    return text if len(text) <= SAFE_LENGTH else text[:SAFE_LENGTH] + _digest(text)
+
+
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode(errors="surrogatepass")).hexdigest()
 
 
 def _well_formed(text: str) -> str:

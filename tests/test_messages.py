@@ -139,6 +139,36 @@ def test_keys_that_collide_in_the_parsers_hash_table_are_all_read(spark):
     assert payloads.metric_rows(payloads.parse(rows)).where("long_value = 1").count() == 2**10
 
 
+def test_an_oversize_payload_is_restated_by_any_nested_change_but_not_by_layout(spark, warehouse):
+    def deep(value, levels=1_100):
+        return '{"a":[' * levels + value + "]}" * levels
+
+    key, digits = "k" * 50_001, "9" * 1_200
+    changed = [
+        (f'{{"{key}a":1}}', f'{{"{key}b":1}}'),
+        ('["a"]', '["b"]'),
+        (f'["{key}a\\ud800"]', f'["{key}b\\ud800"]'),
+        (f"[{digits}1]", f"[{digits}2]"),
+        (f"[{digits}]", "[0.5]"),
+        ('{"a":1,"a":3}', '{"a":2,"a":3}'),
+        *((deep("1", levels), deep("2", levels)) for levels in (3, 4, 5, 1_100)),
+        (deep("1"), deep('"1"')),
+        (deep("[]"), deep("{}")),
+    ]
+    alike = [
+        (f'{{"{key}a":["{key}a",{digits}]}}', f'{{ "{key}\\u0061": ["{key}\\u0061", {digits}] }}'),
+        (deep('"a",1'), deep(' "\\u0061" ,\n1 ')),
+    ]
+    rows = [
+        (2 * sender + i, sender, "2024-03-30", "2024-03-31", f'{{"n":{digits},"other":{value}}}')
+        for sender, values in enumerate(changed + alike)
+        for i, value in enumerate(values)
+    ]
+    audit = messages.payload_delivery_audit(spark, warehouse.add("payloads", *rows).path)
+    restated = [row["restated_days"] for row in audit.orderBy("sender_id").collect()]
+    assert restated == [1] * len(changed) + [0] * len(alike)
+
+
 def test_an_overflowing_total_spoils_only_its_own_run(spark, warehouse, output):
     warehouse.add("dim_segment", ("All", "s", 0)).add("dim_target", ("Web", "page", ["p", "p"], 0))
     for run, views in enumerate((2**63 - 1, 4)):
