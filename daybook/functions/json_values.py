@@ -14,12 +14,16 @@ A "value" below is a marked text, the JSON of any other type, or null for JSON's
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions import large_json
 from daybook.functions.expressions import let, record, rows_of
 
+KeyTest = Callable[[Column], Column]
+
 _OBJECT = "map<string,string>"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -28,21 +32,26 @@ _STRICT = {
 }
 
 
-def with_members(rows: DataFrame, column: str, unwrap: bool = False) -> DataFrame:
+def with_members(
+    rows: DataFrame, column: str, unwrap: bool = False, keep: KeyTest | None = None
+) -> DataFrame:
     """Add ``members``: the pairs of a JSON object of any size, each key once, or else null.
 
     Only long texts that the JVM rejects are sent to Python for a second reading.
 
     Args:
         unwrap: whether a JSON string that holds an object will do as well.
+        keep: which keys to hand on; by default all. The whole object is checked either way.
     """
     text = F.col(column)
     document = F.when(is_wrapped(text), parse_string(text)).otherwise(text) if unwrap else text
     second_reading = large_json.object_pairs(F.when(F.isnull("first_reading"), text), unwrap)
+    if keep:
+        second_reading = F.filter(second_reading, lambda pair: keep(pair["key"]))
     members = let(F.coalesce("first_reading", second_reading), without_repeats)
     # Coming out of a generator, a reading is not repeated for each expression that uses it.
     return (
-        rows.select("*", rows_of(record(first_reading=parse_object(document))))
+        rows.select("*", rows_of(record(first_reading=parse_object(document, keep))))
         .select("*", rows_of(record(members=members)))
         .drop("first_reading")
     )
@@ -52,10 +61,11 @@ def is_wrapped(text: Column) -> Column:
     return text.rlike(r'\A\s*"')
 
 
-def parse_object(text: Column) -> Column:
+def parse_object(text: Column, keep: KeyTest | None = None) -> Column:
     """The ``(key, value)`` pairs of a text that is exactly one JSON object, and otherwise null.
 
-    The pairs are in document order, repeated keys included.
+    The pairs are in document order, repeated keys included. Those whose key fails ``keep`` are
+    dropped at once, because every later step copies or searches all the pairs that it gets.
     """
     marked = F.regexp_replace(text, r'[:\[]\s*+"', "$0 ")
     framed = F.concat(F.lit('{"items":[{"edge":""},'), marked, F.lit(',{"edge":""}]}'))
@@ -63,6 +73,8 @@ def parse_object(text: Column) -> Column:
     def document(frame: Column) -> Column:
         before, content, after = (F.get(frame["items"], position) for position in range(3))
         intact = frame["corrupt"].isNull() & (before["edge"] == "") & (after["edge"] == "")
+        if keep:
+            content = F.map_filter(content, lambda key, _: keep(key))
         return F.when(intact, F.map_entries(content))
 
     return let(F.from_json(framed, f"items array<{_OBJECT}>, corrupt string", _STRICT), document)

@@ -65,6 +65,12 @@ def headline_totals(parsed: DataFrame, *ids: str) -> DataFrame:
     )
 
 
+def is_message_key(key: Column) -> Column:
+    """Whether ``render`` reads a key of the payload."""
+    is_coupon_figure = key.endswith(ACTIVE_SUFFIX) | key.endswith(TRIALS_SUFFIX)
+    return is_coupon_figure | (key == REPORT_DATE) | (key == "total")
+
+
 def render(parsed: DataFrame, *ids: str) -> DataFrame:
     """``(*ids, text, cause)`` for every payload. An unreadable one gets no text, never zeros."""
     members = F.col("members")

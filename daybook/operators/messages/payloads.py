@@ -44,11 +44,11 @@ def encode(metrics: DataFrame) -> DataFrame:
     )
 
 
-def parse(payloads: DataFrame) -> DataFrame:
+def parse(payloads: DataFrame, keep: json.KeyTest | None = None) -> DataFrame:
     """Add ``members``, the object's keys and values, or else the ``cause`` why it is unreadable.
 
     A payload is readable if it is a JSON object or a JSON string that holds one. A repeated key
-    keeps its last value.
+    keeps its last value. A job that reads only some keys saves work by passing ``keep``.
     """
     payload = F.col("payload")
     cause = (
@@ -57,7 +57,7 @@ def parse(payloads: DataFrame) -> DataFrame:
         .when(payload.rlike(r"\A\s*\{"), "the payload is cut off or otherwise invalid JSON")
         .otherwise("the payload is not a JSON object")
     )
-    parsed = json.with_members(payloads, "payload", unwrap=True)
+    parsed = json.with_members(payloads, "payload", unwrap=True, keep=keep)
     return parsed.withColumn("cause", F.when(F.isnull("members"), cause))
 
 

@@ -38,7 +38,8 @@ def current_messages_table(output: Output) -> UpsertTable:
 
 
 def _queue_arrivals(deliveries: DataFrame, target: Output, interval: str | None) -> DataFrame:
-    table, parsed = current_messages_table(target), payloads.parse(deliveries)
+    table = current_messages_table(target)
+    parsed = payloads.parse(deliveries, keep=chat.is_message_key)
     unaddressed = F.isnull("sender_id") | F.isnull("report_day")
     cause = F.coalesce("cause", F.when(unaddressed, "the sender or the report day is missing"))
     messages = chat.render(parsed, *_KEYS, "sent_at", "payload_id").withColumn("cause", cause)

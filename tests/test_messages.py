@@ -6,7 +6,7 @@ from itertools import product
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from daybook.operators.messages import payloads
+from daybook.operators.messages import chat, payloads
 from daybook.plans import messages
 from daybook.sinks.alerts import read_alerts
 from tests.comparison import assert_same_rows
@@ -97,6 +97,21 @@ def test_unreadable_payloads_are_quarantined_with_a_cause(spark, warehouse, outp
     assert [row["payload"] for row in quarantined.dropna(subset="cause").collect()] == UNREADABLE
 
 
+def test_dropping_unread_keys_changes_no_message_and_no_cause(spark):
+    figures = (
+        f'"total":1,"other":2,"no coupon code{ACTIVE}":3,"No Coupon Code{ACTIVE}":4,"other":5,'
+        f'"No Coupon Code_total_trials":6,"no coupon code_total_trials":7,"{ACTIVE}":null,'
+        f'"_total_trials":8,"é{ACTIVE}":"9","é_total_trials":1.0,"no coupon code{ACTIVE}":10,'
+        '"nested":{"total":11},"report_date":"x","tot\\u0061l":12,"report_date":null'
+    )
+    valid = ["{}", '{"other":1}', f"{{{figures}}}", f'{{{figures},"n":{"9" * 1_200}}}']
+    texts = [*valid, *map(json.dumps, valid), f'{{{figures},"other":tru}}', *UNREADABLE]
+    rows = spark.createDataFrame([(text,) for text in texts], "payload string")
+    whole = chat.render(payloads.parse(rows), "payload").collect()
+    assert chat.render(payloads.parse(rows, chat.is_message_key), "payload").collect() == whole
+    assert sum("total: 12\n" in (row["text"] or "") for row in whole) == 4
+
+
 def test_a_very_wide_payload_is_read_whole(spark):
     figures = {
         f"{code}{suffix}": code for code in range(20_000) for suffix in (ACTIVE, "_total_trials")

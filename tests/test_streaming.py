@@ -5,9 +5,11 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from daybook import files, plain_sql
 from daybook.jobs import JOBS
+from daybook.operators.messages import chat
 from daybook.operators.usage import totals
 from daybook.sinks.alerts import read_alerts
 from daybook.sources.tables import Catalog, Folder, Tables
@@ -93,6 +95,19 @@ def test_an_unreadable_payload_never_replaces_a_message(spark, warehouse, output
     assert alerts == ["payload_id 2", "payload_id 3"]
 
 
+def test_only_the_keys_of_the_message_are_carried_to_it(spark, warehouse, monkeypatch):
+    def list_keys(parsed, *ids):
+        return parsed.select(*ids, F.array_join("members.key", " ").alias("text"), "cause")
+
+    monkeypatch.setattr(chat, "render", list_keys)
+    # Made up. The second number is too long for the JVM's parser, so Python reads that payload.
+    for sender, number in enumerate(("9", "9" * 1_200)):
+        text = f'{{"trials":{number},"total":7,"A_total_trials":2,"A_conversion_rate":0.5}}'
+        warehouse.add("payloads", (sender, sender, "2024-03-30", "2024-03-31", text))
+    outbox = stream_report_outbox(spark, warehouse.path)
+    assert [row["text"] for row in outbox.collect()] == ["total A_total_trials"] * 2
+
+
 def test_with_an_interval_a_stream_keeps_taking_new_rows(spark, warehouse, output):
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_visitor_spells, spark, warehouse.path, output.path, "1 second")
