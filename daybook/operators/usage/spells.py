stream_visitor_spells: unite and store spells in one shuffle

Symptom: stream_visitor_spells shuffled 95 MB for 0.04 GB of events.
Evidence: after the daily totals (35 MB), rows moved by visitor to be united (35 MB) and then again by the table's bucket to be written (24 MB), although the bucket follows from the visitor.
Fix: UpsertTable.deal_out sends each visitor to a task within its bucket, where spells are united and written; the number of tasks grows with the batch, and stored tables keep their layout.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 608 s, shuffle 1.17 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2143 -> 2001 s, shuffle 7.08 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 648 -> 633 s, shuffle 1.12 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,20 +28,29 @@ def single_day_spells(events: DataFrame) -> DataFrame:
     )
 
 
-def changes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def changes(
+    stored: DataFrame, arrived: DataFrame, deal_out: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """What has to change in a table of spells to take in new ones.
 
     A visitor's spells are united if they overlap or lie at most ``MAX_GAP_DAYS`` apart. The result
     has each spell that gained something, and a ``removed`` row for each stored spell that now
     lies inside one with an earlier start.
+
+    Args:
+        deal_out: shuffles rows by a ``shard`` that it derives from the visitor. The spells are
+            then united there, without another shuffle.
     """
-    in_order = Window.partitionBy("visitor_id").orderBy("first_day")
+    spells = stack(stored.withColumn("stored_start", F.col("first_day")), arrived)
+    visitor = ["visitor_id"]
+    if deal_out:
+        spells, visitor = deal_out(spells), ["visitor_id", "shard"]
+    in_order = Window.partitionBy(*visitor).orderBy("first_day")
     reach = F.max(F.array_max("days")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        stack(stored.withColumn("stored_start", F.col("first_day")), arrived)
-        .withColumn("after_gap", F.datediff("first_day", reach) > MAX_GAP_DAYS)
+        spells.withColumn("after_gap", F.datediff("first_day", reach) > MAX_GAP_DAYS)
         .withColumn("spell", F.count_if("after_gap").over(in_order))
-        .groupBy("visitor_id", "spell")
+        .groupBy(*visitor, "spell")
         .agg(
             F.min("first_day").alias("start"),
             F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),

@@ -10,6 +10,7 @@ One job writes to a table at a time.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
@@ -101,14 +102,27 @@ class UpsertTable:
             live = {bucket: live[bucket] for bucket in touched & live.keys()}
         return self._newest(list(live.values()), matching)
 
-    def upsert(self, batch: str, changes: DataFrame) -> None:
+    def deal_out(self, rows: DataFrame, tasks: int) -> DataFrame:
+        """Shuffle rows by their first key to at least ``tasks`` tasks, each within one bucket.
+
+        The added column ``shard`` is the task. Steps that group by it as well leave the rows
+        where they are, and ``upsert`` can write their result from there.
+        """
+        shards = self._buckets * max(1, math.ceil(tasks / self._buckets))
+        shard = F.pmod(self._key_hash(), shards).cast("int")
+        return rows.withColumn("shard", shard).repartitionById(shards, "shard")
+
+    def upsert(self, batch: str, changes: DataFrame, dealt_out: bool = False) -> None:
         """Apply a batch with at most one row per key, unless one of that name was applied.
 
         Rows whose optional ``removed`` column is true take their key out of the table.
+
+        Args:
+            dealt_out: whether the rows still lie as ``deal_out`` left them, which saves a shuffle.
         """
         if self.has_batch(batch):
             return
-        self._commit(_CHANGES, batch, changes)
+        self._commit(_CHANGES, batch, changes, dealt_out=dealt_out)
         live = self._live_folders().items()
         piled_up = {bucket: own for bucket, own in live if len(own) > self._snapshot_every}
         if piled_up:
@@ -136,9 +150,12 @@ class UpsertTable:
         live = {folder for own in self._live_folders().values() for folder in own}
         return [folder for _, _, folder in self._committed_folders() if folder not in live]
 
-    def _bucket(self) -> Column:
+    def _key_hash(self) -> Column:
         key = self._schema[self._keys[0]]
-        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), self._buckets).alias("bucket")
+        return F.xxhash64(F.col(key.name).cast(key.dataType))
+
+    def _bucket(self) -> Column:
+        return F.pmod(self._key_hash(), self._buckets).alias("bucket")
 
     def _newest(self, buckets: list[list[str]], matching: DataFrame | None = None) -> DataFrame:
         folders = [folder for own in buckets for folder in own]
@@ -154,14 +171,21 @@ class UpsertTable:
             versions = versions.withColumn("is_newest", is_newest).where("is_newest")
         return versions.where(~F.col("removed").eqNullSafe(True)).select(*self._schema.names)
 
-    def _commit(self, kind: str, batch: str, rows: DataFrame, folded: Iterable[int] = ()) -> None:
+    def _commit(
+        self,
+        kind: str,
+        batch: str,
+        rows: DataFrame,
+        folded: Iterable[int] = (),
+        dealt_out: bool = False,
+    ) -> None:
         number, name = len(self._commits()) + 1, uuid.uuid4().hex
         commit = _Commit(f"{number:010d}", kind, name, str(self._buckets), _escaped(batch))
         if "removed" not in rows.columns:
             rows = rows.withColumn("removed", F.lit(False))
         typed = (F.col(field.name).cast(field.dataType) for field in self._stored_schema)
         rows = rows.withColumn("commit", F.lit(number)).select(*typed, self._bucket())
-        if self._buckets > 1:
+        if self._buckets > 1 and not dealt_out:
             rows = rows.hint("rebalance", "bucket")
         folder = files.join(self._data, name)
         rows.sortWithinPartitions("bucket", *self._keys).write.parquet(folder, partitionBy="bucket")

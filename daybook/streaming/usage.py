@@ -7,6 +7,7 @@ batch that can be summed per visitor before any join or window, which a hot visi
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,7 +75,10 @@ def stream_visitor_spells(
     def unite_with_stored(batch: str, events: DataFrame) -> None:
         arrived = materialize(spells.single_day_spells(events))
         stored = table.read(matching=arrived.select("visitor_id"))
-        table.upsert(batch, spells.changes(stored, arrived))
+        # Spark has sized the batch's partitions to its data. A task that both unites and writes
+        # spells sorts twice, so it gets half of one.
+        deal_out = partial(table.deal_out, tasks=2 * arrived.rdd.getNumPartitions())
+        table.upsert(batch, spells.changes(stored, arrived, deal_out), dealt_out=True)
 
     events = Tables(spark, source, streaming=True).events()
     activity = events.select("visitor_id", "event_day", "num_events")

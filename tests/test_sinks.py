@@ -83,6 +83,16 @@ def test_a_batch_reads_and_rewrites_only_its_own_buckets(spark, output):
     assert not any(f"{folder}/" in file for folder in table.superseded() for file in live)
 
 
+@pytest.mark.parametrize(("tasks", "files_per_bucket"), [(0, 1), (3, 1), (7, 3)])
+def test_dealt_out_rows_make_one_file_per_task(spark, output, tasks, files_per_bucket):
+    table = UpsertTable(output, "table", "key int, value string", ["key"], buckets=3)
+    rows = spark.range(200).selectExpr("id AS key", "'a' AS value")
+    table.upsert("all", table.deal_out(rows, tasks), dealt_out=True)
+    assert len(table.read().inputFiles()) == 3 * files_per_bucket
+    assert_same_rows(table.read().collect(), rows.collect())
+    assert table.read(matching=spark.sql("SELECT 7 AS key")).collect() == [(7, "a")]
+
+
 def test_a_bucket_whose_rows_were_all_removed_stays_empty(spark, output):
     table = UpsertTable(output, "table", "key int, value string", ["key"], snapshot_every=1)
     table.upsert("in", changes(spark, "(1, 'a', false)"))

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from daybook import files, plain_sql
@@ -66,6 +67,30 @@ def test_a_late_row_unites_two_spells(spark, warehouse, output):
     assert spells.collect() == [(1, day("2024-03-01"), day("2024-03-15"), 3, 7)]
 
 
+def test_one_shuffle_serves_both_uniting_and_storing_spells(spark, warehouse, monkeypatch, capsys):
+    write = DataFrameWriter.parquet
+
+    def explained(writer, *args, **options):
+        writer._df.explain()
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    stream_visitor_spells(spark, warehouse.add("page_events", (1, "p", "2024-03-01", 1)).path)
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_spells_skip_rows_without_activity_and_count_repeated_ones(spark, warehouse, output):
+    active = (1, None, "2024-03-01", 2)
+    idle = [(None, "p", "2024-03-01", 1), (1, "p", None, 1)]
+    idle += [(1, "p", "2024-03-02", count) for count in (None, 0, -1)]
+    warehouse.add("page_events", *idle)
+    assert stream_visitor_spells(spark, warehouse.path, output.path).isEmpty()
+    for event_total in (4, 8):
+        warehouse.add("page_events", active, active, *idle)
+        spells = stream_visitor_spells(spark, warehouse.path, output.path)
+        assert spells.collect() == [(1, day("2024-03-01"), day("2024-03-01"), 1, event_total)]
+
+
 def test_a_small_batch_shuffles_only_its_own_visitors_memberships(spark, warehouse, monkeypatch):
     shuffled, memberships = [], totals.memberships
 
