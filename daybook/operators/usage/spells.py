stream_visitor_spells: build the list of days after the shuffle

Symptom: the shuffle that brings a visitor's days together was as large as the one before it, 37 against 35 MB, with 2.1 against 3.7 million rows.
Evidence: each newly arrived day carried a list of one date that only repeated its first_day.
Fix: new days travel without the list, which is filled in where the spells are united.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 608 s, shuffle 1.17 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 2143 -> 2001 s, shuffle 7.08 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 2.25 -> 2.25 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 648 -> 633 s, shuffle 1.12 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -18,13 +18,15 @@ SPELLS_SCHEMA = "visitor_id bigint, first_day date, days array<date>, event_tota
 
 
 def single_day_spells(events: DataFrame) -> DataFrame:
-    """Every active day of every visitor as a spell of its own."""
+    """Every active day of every visitor as a spell of its own.
+
+    These spells have no ``days``: a list of one would only repeat ``first_day`` in the shuffle.
+    """
     return (
         events.where(present("event_day"))
         .where(is_activity())
         .groupBy("visitor_id", F.col("event_day").alias("first_day"))
         .agg(F.sum("num_events").alias("event_total"))
-        .withColumn("days", F.array("first_day"))
     )
 
 
@@ -46,14 +48,15 @@ def changes(
     if deal_out:
         spells, visitor = deal_out(spells), ["visitor_id", "shard"]
     in_order = Window.partitionBy(*visitor).orderBy("first_day")
-    reach = F.max(F.array_max("days")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    days = F.coalesce("days", F.array("first_day"))
+    reach = F.max(F.array_max(days)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spells.withColumn("after_gap", F.datediff("first_day", reach) > MAX_GAP_DAYS)
         .withColumn("spell", F.count_if("after_gap").over(in_order))
         .groupBy(*visitor, "spell")
         .agg(
             F.min("first_day").alias("start"),
-            F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"),
+            F.array_distinct(F.flatten(F.collect_list(days))).alias("days"),
             F.sum("event_total").alias("event_total"),
             F.collect_list("stored_start").alias("stored_starts"),
             F.bool_or(F.isnull("stored_start")).alias("gained"),

@@ -5,8 +5,9 @@ import re
 import pytest
 
 from daybook.dates import DEFAULT_DATES
-from daybook.operators.usage import totals
+from daybook.operators.usage import spells, totals
 from daybook.plans import coupons, messages, subscriptions, usage
+from daybook.sinks.upsert import UpsertTable
 from daybook.sources.tables import Tables
 
 
@@ -47,6 +48,15 @@ def test_days_and_ids_reach_each_event_scan(spark, sample_tables, plan_of):
     assert not re.search("NestedLoop|Cartesian|Python", plan)
 
 
+def test_single_days_are_shuffled_without_a_list_of_days(spark, sample_tables, output, plan_of):
+    table = UpsertTable(output, "spells", spells.SPELLS_SCHEMA, ["visitor_id", "first_day"])
+    arrived = spells.single_day_spells(Tables(spark, sample_tables).events())
+    changes = spells.changes(table.read(), arrived, lambda rows: table.deal_out(rows, tasks=2))
+    after_shuffles, _, before = plan_of(changes).partition("Exchange")
+    assert "array(first_day" in after_shuffles
+    assert "array(" not in before
+
+
 @pytest.mark.parametrize("job", [messages.coupon_summary, messages.metric_daily_changes])
 def test_a_payload_is_parsed_in_one_place(spark, sample_tables, plan_of, job):
     steps = plan_of(job(spark, sample_tables)).splitlines()
