@@ -19,7 +19,9 @@ from daybook.dates import DayRange
 from daybook.functions import periods, sketches
 from daybook.functions.expressions import present, record, rows_of
 from daybook.functions.statuses import OTHER, PLACEHOLDER_DATE, STATUS_OF_MEASURE, has_status
+from daybook.operators.joins import stack
 from daybook.operators.spans import span, totals_by_day
+from daybook.session import shuffle_partitions
 
 ANY_STATUS = "past_due"
 PERIODS = ("all", "week", "month")
@@ -107,6 +109,36 @@ def flag_periods(records: DataFrame, as_of: date) -> DataFrame:
     return records.groupBy("status_date").agg(F.count("*").alias("records")).withColumns(flags)
 
 
+def _first_seen(records: DataFrame, days: DayRange, statuses: Mapping[str, str]) -> DataFrame:
+    """The first ``load_day`` of each email's measures and dates, partitioned by email.
+
+    A date before the range's first month counts as a missing one does, in period ``all`` only.
+    Such records are most of a long history, and they shuffle just once, as one row per email.
+    Recent ones are first merged by date, so that the calendar bounds a busy email's rows.
+    """
+    measures = F.map_from_arrays(F.lit(list(statuses.values())), F.lit(list(statuses)))
+    measure, load_day = F.try_element_at(measures, "status"), periods.day_of("loaded_at")
+    in_reach = periods.since_last_month(F.col("status_date"), days.first)
+    recent = (
+        records.where(present("email") & in_reach)
+        .groupBy("email", "status_date", measure.alias("status"))
+        .agg(F.min(load_day).alias("load_day"))
+        # Each row becomes up to six spans, so these partitions must not be merged by their bytes.
+        .repartition(shuffle_partitions(records.sparkSession), "email")
+    )
+    first_report = F.greatest(load_day, F.lit(days.first))
+    older = (
+        records.where(present("email") & (F.isnull("status_date") | ~in_reach))
+        .where(measure.isNotNull() & (load_day <= days.last))
+        .groupBy("email")
+        .agg(*(F.min(F.when(measure == name, first_report)).alias(name) for name in statuses))
+        .select("email", rows_of(*(record(status=name, load_day=F.col(name)) for name in statuses)))
+        .where(present("load_day"))
+    )
+    # Both parts are partitioned alike, and Spark keeps that for their union.
+    return stack(recent, older)
+
+
 def churn_history(
     records: DataFrame, days: DayRange, statuses: Mapping[str, str] = STATUS_OF_MEASURE
 ) -> DataFrame:
@@ -115,17 +147,6 @@ def churn_history(
     A record puts its email into a count for one unbroken span of report days. Trimming each
     span to what the email's earlier spans have not covered turns distinct counts into sums.
     """
-    measures = F.map_from_arrays(F.lit(list(statuses.values())), F.lit(list(statuses)))
-    # A date before the range's first month counts as a missing one does, so such records merge.
-    in_reach = periods.since_last_month(F.col("status_date"), days.first)
-    first_seen = (
-        records.where(present("email"))
-        .withColumn("status_date", F.when(in_reach, F.col("status_date")))
-        .groupBy("email", "status_date", F.try_element_at(measures, "status").alias("status"))
-        .agg(F.min(periods.day_of("loaded_at")).alias("load_day"))
-        .repartition("email")
-    )
-
     day, loaded = F.col("status_date"), F.col("load_day")
     loaded_with_date = F.when(day.isNotNull(), loaded)
     loaded_and_past = F.when(day.isNotNull(), F.greatest(day, loaded))
@@ -134,7 +155,7 @@ def churn_history(
     def count(measure: Column | str, period: str) -> Column:
         return F.concat(F.lit("churn_"), F.lit(measure), F.lit(f"_{period}"))
 
-    spans = first_seen.select(
+    spans = _first_seen(records, days, statuses).select(
         "email",
         rows_of(
             span(count(F.col("status"), "all"), loaded, F.lit(days.last)),
@@ -152,7 +173,8 @@ def churn_history(
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     uncovered_from = F.greatest("first_day", F.date_add(F.max("last_day").over(earlier), 1))
-    disjoint = spans.withColumn("first_day", uncovered_from).drop("email")
+    in_range = (F.col("first_day") <= days.last) & (F.col("last_day") >= days.first)
+    disjoint = spans.where(in_range).withColumn("first_day", uncovered_from).drop("email")
     return totals_by_day(disjoint, COUNT_COLUMNS, days).withColumnRenamed("day", "report_day")
 
 

@@ -145,7 +145,7 @@ def catch_up(
     """After an outage, run the extract for each due day that has not been published yet.
 
     Each day sees only the rows loaded before its run was due, so the history is what undisturbed
-    runs would have stored. The missing days are computed together, in one pass over the tables,
+    runs would have stored. The missing days are computed together, in shared scans of the tables,
     and published one by one. A day without a snapshot is skipped with an alert. Last, every due
     day's payload is delivered unless it has been.
     """

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from daybook.dates import DEFAULT_DATES
+from daybook.operators.subscriptions import churn
 from daybook.operators.usage import spells, totals
 from daybook.plans import coupons, messages, subscriptions, usage
 from daybook.sinks.upsert import UpsertTable
@@ -29,6 +30,17 @@ def test_churn_counts_take_one_scan_and_copy_no_rows(spark, sample_tables, plan_
     assert "loaded_at" not in plan
 
 
+def test_old_status_records_shuffle_once_as_a_row_per_email(spark, sample_tables, plan_of):
+    records = Tables(spark, sample_tables)["signup_churn"]
+    plan = plan_of(churn.churn_history(records, DEFAULT_DATES.usage_days))
+    plan = re.sub(r"#\d+L?", "", plan)
+    recent, older, _ = plan.split("FileScan")
+    before_union, _, recent = recent.rpartition("Window")[2].partition("Union")
+    assert [part.count("Exchange") for part in (before_union, recent, older)] == [0, 2, 1]
+    assert "keys=[email], functions=[partial_min" in older
+    assert "REPARTITION_BY_NUM" in recent
+
+
 def test_signup_counts_take_one_filtered_scan_of_two_columns(spark, sample_tables, plan_of):
     plan = plan_of(subscriptions.signup_stats(spark, sample_tables))
     assert plan.count("FileScan") == 1

@@ -1,6 +1,7 @@
 """Hand-worked cases for a run on 2024-03-31: the week starts on 03-24 and the month on 02-29."""
 
 from datetime import date
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +89,24 @@ def test_a_backfilled_day_equals_the_run_of_that_day(spark, odd_source, as_of):
     assert backfilled.collect() == churn.churn_counts(loaded, as_of).collect()
 
 
+def test_a_short_history_counts_an_email_once_across_old_and_recent_records(
+    spark, warehouse, as_if_large
+):
+    statuses = ("Conversion", "None", "Paused", None)
+    dates = (None, "1970-01-01", "2024-02-27", "2024-02-29", "2024-03-23", "2099-12-31")
+    loads = ("2024-01-01", "2024-03-29", "2024-03-30 23:59:59", "2024-03-31")
+    kinds = list(product(statuses, dates, loads))
+    rows = [(str(i), *kind) for i, pair in enumerate(product(kinds, kinds)) for kind in pair]
+    rows += [(email, *kind) for email in (None, "") for kind in kinds]
+    records = Tables(spark, warehouse.add("signup_churn", *rows).path)["signup_churn"]
+    days = DayRange(date(2024, 3, 28), date(2024, 3, 30))
+    history = sorted(churn.churn_history(records, days).collect())
+    for report_day, counts in zip(days, history, strict=True):
+        as_of = shift_days(report_day, 1)
+        loaded = records.where(F.col("loaded_at") < periods.midnight(as_of))
+        assert counts == (report_day, *churn.churn_counts(loaded, as_of).first())
+
+
 def test_intervals_merge_renewals_and_settle_ties(spark, warehouse):
     warehouse.add(
         "signup_churn",
